@@ -1,11 +1,106 @@
-"""Comparing results, and building small inputs."""
+"""Building small inputs, and comparing results."""
 
+import contextlib
+import io
+import json
 import math
 from collections.abc import Iterable
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tillhouse.schemas import MESSAGE, REQUEST, TRANSACTION
+from tillhouse.search.index import VectorIndex
+
+RECEIVED = datetime(2024, 4, 2, 12)
+
+
+def table(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
+    """A DataFrame of the given rows."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def sale(**changes: object) -> dict:
+    """A sound transaction, with the given fields changed."""
+    sound = {
+        "user_id": "ann",
+        "product_id": "atlas",
+        "category": "books",
+        "price": 10.0,
+        "quantity": 1,
+        "timestamp": "2024-03-01T10:00:00",
+    }
+    return sound | changes
+
+
+def bronze_of(spark: SparkSession, sales: Iterable[dict]) -> DataFrame:
+    """Transactions as bronze rows."""
+    return table(spark, (tuple(one.values()) for one in sales), TRANSACTION)
+
+
+def payload(content: dict | bytes | None) -> bytes | None:
+    """A transaction as a message value; bytes stay as they are."""
+    return json.dumps(content).encode() if isinstance(content, dict) else content
+
+
+def messages_of(
+    spark: SparkSession, contents: Iterable[dict | bytes | None], first_offset: int = 0
+) -> DataFrame:
+    """Messages at consecutive offsets of one partition."""
+    numbered = enumerate(map(payload, contents), first_offset)
+    return table(spark, ((0, offset, RECEIVED, value) for offset, value in numbered), MESSAGE)
+
+
+def requests_of(spark: SparkSession, questions: Iterable[object], first_id: int = 0) -> DataFrame:
+    """One request per question."""
+    bodies = (json.dumps({"question": question}) for question in questions)
+    return table(spark, ((n, RECEIVED, body) for n, body in enumerate(bodies, first_id)), REQUEST)
+
+
+def texts_of(spark: SparkSession, texts: dict[int, str | None]) -> DataFrame:
+    """Texts by doc_id."""
+    return table(spark, texts.items(), "doc_id long, text string")
+
+
+def vectors_of(spark: SparkSession, vectors: Iterable, key: str = "request_id") -> DataFrame:
+    """Vectors numbered from 0."""
+    return table(spark, enumerate(vectors), f"{key} long, embedding array<float>")
+
+
+def index_of(spark: SparkSession, vectors: Iterable, dimension: int) -> VectorIndex:
+    """An index of vectors numbered from 0, each with its number as text."""
+    entries = vectors_of(spark, vectors, "doc_id").selectExpr("*", "string(doc_id) AS text")
+    return VectorIndex(entries, dimension, "test-model")
+
+
+def usable_vectors(data_dir: str, name: str) -> tuple[list[int], np.ndarray]:
+    """The ids, in order, and the vectors of a sample table's rows with 64 finite numbers."""
+    rows = pq.read_table(f"{data_dir}/{name}.parquet")
+    vectors = dict(zip(rows.column(0).to_pylist(), rows["embedding"].to_pylist()))
+    ids = sorted(key for key, own in vectors.items() if own and np.isfinite(own).sum() == len(own) == 64)
+    return ids, np.array([vectors[key] for key in ids])
+
+
+def all_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Every rounded squared distance, computed the plain way."""
+    right = np.asarray(right, dtype=float)
+    return np.array([((right - one) ** 2).sum(axis=1) for one in left]).round(9)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
 
 
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -2,6 +2,7 @@
 
 import pytest
 
+from tests.awkward import write_with_awkward_rows
 from tests.support import assert_matches_sql
 from tillhouse.queries import (
     answers,
@@ -76,6 +77,7 @@ STATED = {
     retrieval.retrieval_coverage: retrieval_sql.HITS_PER_ENTRY,
     retrieval.retrieval_drift: retrieval_sql.CHANGED_HITS,
     retrieval.question_groups: retrieval_sql.LINKED_QUESTIONS,
+    answers.validate_requests: answers_sql.CHECKED_REQUESTS,
     answers.answer_questions: answers_sql.CATEGORY_ANSWERS,
     answers.stream_answers: answers_sql.ANSWERS_ACROSS_REBUILD,
     answers.messages_to_answers: answers_sql.ANSWERS_WITH_SOURCES,
@@ -86,3 +88,18 @@ STATED = {
     answers.context_within_budget: answers_sql.BUDGETED_CONTEXTS,
     answers.answer_fallback: answers_sql.ANSWERS_OR_APOLOGIES,
 }
+
+
+@pytest.fixture(scope="module")
+def data_dir(sample_dir, tmp_path_factory):
+    return write_with_awkward_rows(sample_dir, tmp_path_factory.mktemp("tables"))
+
+
+@pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
+def test_query_matches_its_sql(spark, data_dir, query):
+    assert_matches_sql(query(spark, data_dir), STATED[query], data_dir)
+
+
+def test_published_fields_match_their_sql(spark, data_dir):
+    published = ingest.publish_transactions(spark, data_dir)
+    assert_matches_sql(published.drop("value"), ingest_sql.PUBLISHED_FIELDS, data_dir)

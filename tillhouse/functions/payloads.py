@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, MapType, StringType, StructType
 
 from tillhouse.functions.binding import let
 
@@ -31,10 +31,13 @@ def parse_object(text: Column, shape: StructType | MapType) -> Column:
     overlooks whatever follows the first value, so the text is parsed inside an envelope whose last
     field is only reached when the text ends properly.
     """
-    envelope = F.concat(F.lit('{"payload":'), text, F.lit(',"whole":true}'))
-    schema = StructType().add("payload", shape).add("whole", BooleanType())
-    parsed = F.from_json(envelope, schema, {"allowSingleQuotes": "false"})
-    return let(parsed, lambda found: F.when(found["whole"], found["payload"]))
+    envelope = F.concat(F.lit('{"sent":['), text, F.lit('],"whole":true}'))
+    schema = StructType().add("sent", ArrayType(shape)).add("whole", BooleanType())
+
+    def only_value(found: Column) -> Column:
+        return F.when(found["whole"] & (F.size(found["sent"]) == 1), found["sent"][0])
+
+    return let(F.from_json(envelope, schema, {"allowSingleQuotes": "false"}), only_value)
 
 
 def top_level_fields(text: Column) -> Column:

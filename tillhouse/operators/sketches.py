@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import is_finite, revenue
 
-# HyperLogLog with 2^15 registers takes at most 16 KiB and has a standard error of 0.6%.
+# HyperLogLog with 2^15 registers takes about 32 KiB and has a standard error of 0.6%.
 _REGISTER_BITS = 15
 # Quantiles are off by at most one rank in this many.
 _QUANTILE_ACCURACY = 2000

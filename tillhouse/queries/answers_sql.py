@@ -35,6 +35,8 @@ FROM {REQUESTS} LEFT JOIN {_category_hits(silver)} USING (request_id)
 WHERE {asked} GROUP BY request_id, question"""
 
 
+CHECKED_REQUESTS = f"SELECT request_id, status, question FROM {REQUESTS}"
+
 CATEGORY_ANSWERS = _category_answers(SILVER)
 
 _AT_REBUILD = cleaned(history_and(f"{DECODED} WHERE broker_time < '2024-04-11'"))
