@@ -1,21 +1,14 @@
-"""Words of a text, and the vector positions they hash to."""
+"""The words of a text."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WORD_POSITIONS = 256
-
 
 def words(text: Column) -> Column:
     """The lower-cased runs of Unicode letters and numbers, in order."""
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def word_position(word: Column) -> Column:
-    """The first byte of the word's MD5, which any other tool can work out too."""
-    return F.conv(F.substring(F.md5(word), 1, 2), 16, 10).cast("int")
-
-
 def normal_form(text: Column) -> Column:
     """The text's words joined by single spaces, which levels case, punctuation and spacing."""
     return F.array_join(words(text), " ")

@@ -1,4 +1,8 @@
-"""Vectors held in array columns. Arithmetic is in double precision."""
+"""Vectors in array columns. Arithmetic is in double precision.
+
+A dense vector is an array of numbers. A sparse one is an array of terms, (position, weight), sorted
+by position. Sparse embeddings have positive weights and length 1, or no terms at all.
+"""
 
 import math
 
@@ -7,23 +11,28 @@ from pyspark.sql import functions as F
 
 
 def is_usable(vector: Column, dimension: int) -> Column:
-    """True if the vector holds exactly `dimension` finite numbers; never null."""
+    """True if the dense vector holds exactly `dimension` finite numbers; never null."""
     # NaN sorts above infinity, and a search that finds nothing among null elements gives null.
     below_infinity = F.array_max(vector) < math.inf
     above_minus_infinity = ~F.array_contains(vector, F.lit(-math.inf).cast("float"))
     return ((F.size(vector) == dimension) & below_infinity & above_minus_infinity).eqNullSafe(True)
 
 
-def _element_sum(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+def squared_distance(left: Column, right: Column) -> Column:
+    """The squared Euclidean distance of two dense vectors."""
+    gaps = F.zip_with(left, right, lambda one, other: one.cast("double") - other)
+    return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
 
 
-def checksum(vector: Column) -> Column:
-    """The sum of position times value: one number to compare stored vectors by."""
-    return _element_sum(F.transform(vector, lambda value, place: value.cast("double") * place))
+def as_terms(vector: Column) -> Column:
+    """Every number of a dense vector as a term."""
 
+    def term(value: Column, position: Column) -> Column:
+        return F.struct(position.alias("position"), value.cast("double").alias("weight"))
 
-def squared_distance(left: Column, right: Column) -> Column:
-    """The squared Euclidean distance."""
-    gaps = F.zip_with(left, right, lambda one, other: one.cast("double") - other)
-    return _element_sum(F.transform(gaps, lambda gap: gap * gap))
+    return F.transform(vector, term)
+
+
+def checksum(terms: Column) -> Column:
+    """The sum of position times weight: one number to compare stored vectors by."""
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term["position"] * term["weight"])

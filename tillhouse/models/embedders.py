@@ -1,9 +1,10 @@
 """The embedder interface, and two deterministic embedders that need no outside service.
 
 Both hash words to positions (Weinberger et al., "Feature Hashing for Large Scale Multitask
-Learning", 2009), so they match wording and not meaning.
+Learning", 2009), so they match wording and not meaning. Their vectors are sparse.
 """
 
+import hashlib
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -13,12 +14,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.text import WORD_POSITIONS, word_position, words
+from tillhouse.functions.text import words
 from tillhouse.operators.skew import lookup
-from tillhouse.search import kernel
+from tillhouse.search import arrays
 from tillhouse.search.index import VectorIndex
 from tillhouse.sources.scratch import materialize
 
+WORD_POSITIONS = 256
+
 
 class Embedder(Protocol):
     """Turns texts into vectors. Its `name` and `dimension` are stored with an index."""
@@ -45,8 +48,7 @@ class HashingEmbedder(Embedder):
     dimension = WORD_POSITIONS
 
     def embed(self, rows: DataFrame, text: str, key: str, tolerant: bool = False) -> DataFrame:
-        vector = _unit_vector(F.transform(words(F.col(text)), word_position))
-        return rows.withColumn("embedding", F.when(F.isnotnull(text), vector))
+        return rows.withColumn("embedding", F.when(F.isnotnull(text), _hashed(words(F.col(text)))))
 
 
 @dataclass(frozen=True)
@@ -68,17 +70,13 @@ class WeightedEmbedder(Embedder):
 
     def embed(self, rows: DataFrame, text: str, key: str, tolerant: bool = False) -> DataFrame:
         occurrences = rows.select(key, F.explode(words(F.col(text))).alias("word"))
-        placed = self.weights.withColumn("position", word_position(F.col("word")))
-        terms = (
-            lookup(occurrences, placed, "word", spread_by=[key])
-            .groupBy(key, "position")
-            .agg(F.sum("weight").alias("weight"))
+        weighted = (
+            lookup(occurrences, self.weights, "word", spread_by=[key])
             .groupBy(key)
-            .agg(F.collect_list(F.struct("position", "weight")).alias("_terms"))
+            .agg(F.collect_list(F.struct("word", "weight")).alias("_words"))
         )
-        vector = _unit_vector(F.col("_terms.position"), F.col("_terms.weight"))
-        embedding = F.when(F.isnotnull(text), vector)
-        return rows.join(terms, key, "left").withColumn("embedding", embedding).drop("_terms")
+        embedding = F.when(F.isnotnull(text), _hashed(F.col("_words.word"), F.col("_words.weight")))
+        return rows.join(weighted, key, "left").withColumn("embedding", embedding).drop("_words")
 
     def parts(self) -> dict[str, DataFrame]:
         return {"weights": self.weights}
@@ -100,17 +98,26 @@ def embedder_for(index: VectorIndex, embedder: Embedder | None = None) -> Embedd
     return embedder
 
 
-def _unit_vector(positions: Column, weights: Column | None = None) -> Column:
-    """Add up the weights, or ones, at their positions and scale to length 1 unless all are zero."""
+def _hashed(text_words: Column, *word_weights: Column) -> Column:
+    """Add up the words' weights, or ones, at the first byte of their MD5, and scale to length 1.
+
+    Hashing each distinct word of a batch once is several times faster than array expressions.
+    """
 
-    @F.arrow_udf("array<double>")
-    def scatter(*lists: pa.Array) -> pa.Array:
-        places, *amounts = (pc.list_flatten(values).to_numpy() for values in lists)
-        places = places + WORD_POSITIONS * pc.list_parent_indices(lists[0]).to_numpy()
-        sums = np.bincount(places, *amounts, minlength=WORD_POSITIONS * len(lists[0]))
-        sums = sums.reshape(-1, WORD_POSITIONS).astype(np.float64)
-        lengths = np.sqrt(kernel.squared_lengths(sums))[:, None]
-        return kernel.as_vectors(np.divide(sums, lengths, out=sums, where=lengths > 0))
+    @F.arrow_udf("array<struct<position: int, weight: double>>")
+    def hashed(*lists: pa.Array) -> pa.Array:
+        found, *weights = map(pc.list_flatten, lists)
+        found = found.dictionary_encode()
+        hashes = [hashlib.md5(word.encode()).digest()[0] for word in found.dictionary.to_pylist()]
+        places = pc.list_parent_indices(lists[0]).to_numpy() * WORD_POSITIONS
+        places = places + np.array(hashes, dtype=int)[found.indices.to_numpy()]
+        places, term_of = np.unique(places, return_inverse=True)
+
+        sums = np.bincount(term_of, *weights)
+        row, position = np.divmod(places, WORD_POSITIONS)
+        weight = sums / np.sqrt(np.bincount(row, sums**2))[row]
+        terms = pa.StructArray.from_arrays([position.astype(np.int32), weight], ["position", "weight"])
+        return arrays.as_lists(terms, np.bincount(row, minlength=len(lists[0])))
 
     # Marked so that the optimizer never copies the embedding into a filter and runs it twice.
-    return scatter.asNondeterministic()(*[positions] if weights is None else [positions, weights])
+    return hashed.asNondeterministic()(text_words, *word_weights)

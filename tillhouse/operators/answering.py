@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.context import PROMPT_TEMPLATE, joined, prompt, within_budget
-from tillhouse.functions.vectors import is_usable
 from tillhouse.models.embedders import Embedder, embedder_for
 from tillhouse.models.generators import ContextGenerator, Generator
 from tillhouse.operators.indexing import build_index
@@ -33,8 +32,7 @@ def answer(found: DataFrame, index: VectorIndex, generator: Generator | None = N
     The status is ok, invalid (no question, so no answer), embed_failed or generate_failed. A
     failure gets the apology as its answer, with the cause in `error`. Other columns pass through.
     """
-    embedded = is_usable(F.col("embedding"), index.dimension)
-    context = F.when(F.isnotnull("question") & embedded, joined(F.col("hits.text")))
+    context = F.when(F.isnotnull("question") & index.usable(), joined(F.col("hits.text")))
     cause = F.col("embed_error") if "embed_error" in found.columns else F.lit(None)
     asked = found.withColumns(
         {

@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.vectors import checksum, is_usable
+from tillhouse.functions.vectors import checksum
 from tillhouse.models.embedders import Embedder, HashingEmbedder, embedder_for
 from tillhouse.search.index import VectorIndex
 
@@ -45,18 +45,17 @@ def text_changes(index: VectorIndex, texts: DataFrame) -> DataFrame:
 
 def inspect_entries(index: VectorIndex) -> DataFrame:
     """Each entry's text, its vector's `dimension`, whether it is `usable`, and then its `checksum`."""
-    vector = F.col("embedding")
-    usable = is_usable(vector, index.dimension)
+    dimension = F.lit(index.dimension) if index.is_sparse else F.array_size("embedding")
     return index.entries.select(
         index.key,
         "text",
-        F.array_size(vector).alias("dimension"),
-        usable.alias("usable"),
-        F.when(usable, checksum(vector)).alias("checksum"),
+        dimension.alias("dimension"),
+        index.usable().alias("usable"),
+        F.when(index.usable(), checksum(index.terms())).alias("checksum"),
     )
 
 
 def nonzero_weights(index: VectorIndex) -> DataFrame:
     """One row per entry and `position` of its vector that has a `weight`."""
-    weights = index.entries.select("*", F.posexplode("embedding").alias("position", "weight"))
+    weights = index.entries.select("*", F.inline(index.terms()))
     return weights.where(F.col("weight") != 0).drop("embedding")

@@ -148,10 +148,13 @@ def totals_as_of(history: DataFrame, arrivals: DataFrame, days: DataFrame) -> Da
 
 
 def add_totals(stored: DataFrame, new: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The groups of `new` with their stored rows and sales added, and the `action` that takes."""
-    before = stored.select(*by, F.struct("n_rows", "total_sales").alias("before"))
-    return new.join(before, list(by), "left").select(
-        *by,
-        *((F.col(name) + F.zeroifnull(f"before.{name}")).alias(name) for name in ("n_rows", "total_sales")),
-        F.when(F.isnull("before"), "inserted").otherwise("updated").alias("action"),
+    """Add `new` rows and sales to those `stored` for the same groups, and name the `action`."""
+    return (
+        new.unionByName(stored.select(*new.columns))
+        .groupBy(*by)
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.sum("total_sales").alias("total_sales"),
+            F.when(F.count("*") > 1, "updated").otherwise("inserted").alias("action"),
+        )
     )

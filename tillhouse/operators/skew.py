@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.sources.scratch import materialize
 
+_ROWS_PER_SALT = 500
+
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over, and at least one per core."""
@@ -29,13 +31,13 @@ def lookup(
 ) -> DataFrame:
     """Join many `rows` to a `table` with one row per `key`, where both may be large.
 
-    The rows of a key that would overfill a task are salted by `spread_by`, and its table row is
-    repeated for each salt. Fewer keys than tasks can be that large, which bounds their list.
+    The rows of the fullest keys are salted by `spread_by`, and their table rows are repeated for
+    each salt. Fewer keys than there are tasks can overfill a task, which bounds their list.
     """
     tasks = task_count(rows.sparkSession)
-    counts = rows.groupBy(key).count()
-    fullest = counts.orderBy(F.desc("count"), key).limit(tasks)
-    hot = F.broadcast(fullest.select(key, F.least("count", F.lit(tasks)).alias("_salts")))
+    fullest = rows.groupBy(key).count().orderBy(F.desc("count"), key).limit(tasks)
+    n_salts = F.least(F.ceil(F.col("count") / _ROWS_PER_SALT), F.lit(4 * tasks))
+    hot = F.broadcast(fullest.select(key, n_salts.alias("_salts")))
     salts = F.coalesce("_salts", F.lit(1))
 
     # Null keys match nothing, but an outer join still has to carry them somewhere.
@@ -52,7 +54,8 @@ def running_total(
     """Add `running`, the group's sum of `amount` up to this row in `order`, and its `overall` sum.
 
     The rows are cut into ranges of even size, so a large group spans many tasks. Each range is
-    summed alone and then shifted by the ranges before it. `order` must have no ties in a group.
+    summed alone and then shifted by the ranges before it. `order` must have no ties in a group,
+    and `by` no nulls.
     """
     ranged = materialize(
         rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())

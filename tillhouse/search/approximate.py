@@ -7,7 +7,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.search import kernel
+from tillhouse.search import arrays
 from tillhouse.search.cells import Cells, search_cells
 from tillhouse.search.exact import attach_hits, usable_questions, with_nearest
 from tillhouse.search.index import DEFAULT_K, VectorIndex
@@ -50,6 +50,6 @@ def _cells_needed(
     hit_cells = pc.list_flatten(truth["cell"]).to_numpy()
     if len(hit_cells) == 0:
         return 1
-    ranks = cells.ranks(kernel.as_matrix(truth["embedding"], index.dimension))
+    ranks = cells.ranks(arrays.as_matrix(truth["embedding"], index.dimension))
     hit_ranks = ranks[pc.list_parent_indices(truth["cell"]).to_numpy(), hit_cells]
     return int(np.quantile(hit_ranks, recall, method="higher")) + 1

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.search import kernel
+from tillhouse.search import arrays, kernel
 from tillhouse.search.clustering import Clustering, cell_of, seed_centres
 from tillhouse.search.index import VectorIndex
 from tillhouse.search.tiles import Match, search_tiles
@@ -42,7 +42,7 @@ class Cells:
         """Read the description of an index that has been cut into cells."""
         centres = index.parts["centres"].toArrow().sort_by("cell")["centre"]
         sizes, margins = _fold(_summaries(index.parts["cells"].toArrow().to_batches()), len(centres))
-        return cls(kernel.as_matrix(centres, index.dimension), sizes, margins)
+        return cls(arrays.as_matrix(centres, index.dimension), sizes, margins)
 
     def ranks(self, vectors: np.ndarray) -> np.ndarray:
         """For each vector and cell, how many centres are nearer than that cell's."""
@@ -87,7 +87,7 @@ def cut_into_cells(index: VectorIndex, clustering: Clustering | None = None) ->
     numbers = np.arange(len(centres), dtype=np.int32)
     parts = {
         "centres": spark.createDataFrame(
-            pa.table({"cell": numbers, "centre": kernel.as_vectors(centres)})
+            pa.table({"cell": numbers, "centre": arrays.as_vectors(centres)})
         ),
         "cells": _describe(entries, centres),
     }
@@ -112,7 +112,7 @@ def search_cells(
     @F.arrow_udf("array<struct<shard: int, cells: array<int>>>")
     def route(vectors: pa.Array, limits: pa.Array) -> pa.Array:
         known = Cells(**shared.value)
-        matrix, reach = kernel.as_matrix(vectors, dimension), limits.to_numpy()
+        matrix, reach = arrays.as_matrix(vectors, dimension), limits.to_numpy()
         return pa.concat_arrays(
             [
                 _stops(choose(known, matrix[some], reach[some]) & (known.sizes > 0), shards)
@@ -153,9 +153,9 @@ def _stops(visit: np.ndarray, shards: np.ndarray) -> pa.ListArray:
         row * len(shards) + shards[cell], return_index=True, return_counts=True
     )
     stops = pa.StructArray.from_arrays(
-        [shards[cell[first]], kernel.as_lists(cell.astype(np.int32), n_cells)], ["shard", "cells"]
+        [shards[cell[first]], arrays.as_lists(cell.astype(np.int32), n_cells)], ["shard", "cells"]
     )
-    return kernel.as_lists(stops, np.bincount(row[first], minlength=len(visit)))
+    return arrays.as_lists(stops, np.bincount(row[first], minlength=len(visit)))
 
 
 def _least_leads(vectors: np.ndarray, distances: np.ndarray, own: np.ndarray) -> np.ndarray:
@@ -171,7 +171,7 @@ def _describe(entries: DataFrame, centres: np.ndarray) -> DataFrame:
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            matrix, cells = kernel.as_matrix(batch["embedding"], dimension), batch["cell"].to_numpy()
+            matrix, cells = arrays.as_matrix(batch["embedding"], dimension), batch["cell"].to_numpy()
             for some in kernel.query_pieces(len(matrix), n_cells):
                 distances = kernel.estimate_distances(matrix[some], centres)
                 yield cells[some], 1, _least_leads(matrix[some], distances, cells[some])
@@ -180,7 +180,7 @@ def _describe(entries: DataFrame, centres: np.ndarray) -> DataFrame:
         sizes, margins = _fold(summaries, n_cells)
         cells = np.flatnonzero(sizes).astype(np.int32)
         yield pa.record_batch(
-            {"cell": cells, "n_entries": sizes[cells], "margins": kernel.as_vectors(margins[cells])}
+            {"cell": cells, "n_entries": sizes[cells], "margins": arrays.as_vectors(margins[cells])}
         )
 
     return (
@@ -193,7 +193,7 @@ def _describe(entries: DataFrame, centres: np.ndarray) -> DataFrame:
 
 def _summaries(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in filter(len, batches):
-        margins = kernel.as_matrix(batch["margins"], len(batch["margins"][0]))
+        margins = arrays.as_matrix(batch["margins"], len(batch["margins"][0]))
         yield batch["cell"].to_numpy(), batch["n_entries"].to_numpy(), margins
 
 

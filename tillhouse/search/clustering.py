@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.search import kernel
+from tillhouse.search import arrays, kernel
 from tillhouse.search.index import VectorIndex
 from tillhouse.search.sums import sum_over_vectors
 
@@ -45,7 +45,7 @@ def cell_of(spark: SparkSession, vector: Column, centres: np.ndarray) -> Column:
 
     @F.arrow_udf("struct<cell: int, distance: double>")
     def place(vectors: pa.Array) -> pa.Array:
-        matrix = kernel.as_matrix(vectors, shared.value.shape[1])
+        matrix = arrays.as_matrix(vectors, shared.value.shape[1])
         cells = nearest_centre(matrix, shared.value)
         distances = kernel.squared_lengths(matrix - shared.value[cells])
         return pa.StructArray.from_arrays([cells, distances], ["cell", "distance"])
@@ -58,7 +58,9 @@ def seed_centres(index: VectorIndex, n_entries: int, n_cells: int) -> np.ndarray
     """Up to `n_cells` centres fitted to a sample of bounded size, near ones numbered in a row."""
     wanted = int(np.clip(_SEED_ROWS_PER_CENTRE * n_cells, *_SEED_ROWS))
     drawn = index.searchable().select("embedding").sample(min(1.0, wanted / max(n_entries, 1)), _SEED)
-    sample = np.unique(kernel.as_matrix(drawn.toArrow()["embedding"], index.dimension), axis=0)
+    # Adding zero turns -0.0 into 0.0, so that equal vectors have equal bytes.
+    sample = arrays.as_matrix(drawn.toArrow()["embedding"], index.dimension) + 0.0
+    sample = sample[arrays.distinct_rows(sample)[0]]
     if len(sample) <= n_cells:
         return sample
     centres = np.random.default_rng(_SEED).choice(sample, n_cells, replace=False)
@@ -80,7 +82,7 @@ def settle(
     pivots = centres = seed_centres(index, vectors.count(), n_cells)
     if len(centres) < n_cells:
         distinct = vectors.distinct().limit(n_cells).toArrow()["embedding"]
-        pivots = centres = kernel.as_matrix(distinct, index.dimension)
+        pivots = centres = arrays.as_matrix(distinct, index.dimension)
     if len(centres) == 0:
         return Clustering(pivots, centres)
 
@@ -116,7 +118,7 @@ def _farthest(vectors: DataFrame, centres: np.ndarray, count: int) -> np.ndarray
     """The distinct vectors that the centres serve worst, to start empty cells again from."""
     distance = cell_of(vectors.sparkSession, F.col("embedding"), centres)["distance"]
     worst = vectors.distinct().withColumn("distance", distance).orderBy(F.desc("distance"))
-    return kernel.as_matrix(worst.limit(count).toArrow()["embedding"], centres.shape[1])
+    return arrays.as_matrix(worst.limit(count).toArrow()["embedding"], centres.shape[1])
 
 
 def _sums(vectors: np.ndarray, cells: np.ndarray, n_cells: int) -> np.ndarray:

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from tillhouse.search import kernel
+from tillhouse.search import arrays
 from tillhouse.search.index import VectorIndex
 
 _LEVELS = 127
@@ -19,12 +19,14 @@ _LEVELS = 127
 
 def compress(index: VectorIndex) -> VectorIndex:
     """The searchable entries with `scale` and `codes` in place of `embedding`."""
+    if index.is_sparse:
+        raise ValueError("only dense vectors get smaller by this")
     dimension = index.dimension
 
     @F.arrow_udf("binary")
     def codes(vectors: pa.Array, scales: pa.Array) -> pa.Array:
         scale = scales.to_numpy()[:, None]
-        shares = kernel.as_matrix(vectors, dimension) / np.where(scale > 0, scale, 1)
+        shares = arrays.as_matrix(vectors, dimension) / np.where(scale > 0, scale, 1)
         levels = np.rint(shares * _LEVELS).astype(np.int8)
         return pa.array(levels.view(f"V{dimension}").ravel().tolist(), pa.binary())
 
@@ -41,7 +43,7 @@ def restore(index: VectorIndex) -> VectorIndex:
     @F.arrow_udf("array<double>")
     def vectors(codes: pa.Array, scales: pa.Array) -> pa.Array:
         levels = np.frombuffer(b"".join(codes.to_pylist()), np.int8).reshape(-1, dimension)
-        return kernel.as_vectors(levels / _LEVELS * scales.to_numpy()[:, None])
+        return arrays.as_vectors(levels / _LEVELS * scales.to_numpy()[:, None])
 
     entries = index.entries.withColumn("embedding", vectors.asNondeterministic()("codes", "scale"))
     return replace(index, entries=entries.drop("codes", "scale"))

@@ -2,32 +2,27 @@
 
 - an index that fits one block is broadcast, and the questions stream past it;
 - otherwise, a few questions are broadcast, and the index streams past them;
-- otherwise both are partitioned by cell, and a question visits only cells it can't rule out.
+- otherwise both are shuffled, dense vectors by cell and sparse ones by position, and a question
+  goes only where a bound can't rule out one of its hits.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
 
-from tillhouse.functions.vectors import is_usable
 from tillhouse.operators.skew import lookup, top_k
-from tillhouse.search import kernel
+from tillhouse.search import broadcast, kernel
 from tillhouse.search.cells import Cells, cut_into_cells, search_cells
 from tillhouse.search.index import DEFAULT_K, VectorIndex
-from tillhouse.search.tiles import Match, match_nearest, pair_matcher, pair_schema, search_tiles
+from tillhouse.search.postings import nearest_by_position
+from tillhouse.search.tiles import Match, match_nearest, search_tiles
 from tillhouse.sources.scratch import materialize
 
-# Beyond this many entries, searching a question costs far more than shuffling it.
-_WORTH_REBALANCING = 8192
 # Questions count as few up to this share of a block.
 _FEW_QUESTIONS = 1 / 16
-# Hits can carry long texts, so they are sent back for this many questions at a time.
-_RESULT_ROWS = 512
 
 
 def with_nearest(
@@ -40,16 +35,19 @@ def with_nearest(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    block = _single_block(index, carry)
+    block = broadcast.single_block(index, carry)
     if block is not None:
-        return _stream_questions_past(block, questions, index, k, carry)
+        return broadcast.with_nearest_in_block(questions, block, index, k, carry)
 
     questions = materialize(questions)
     askable = usable_questions(questions, index)
     if askable.count() <= _FEW_QUESTIONS * index.block_rows:
-        pairs = _stream_index_past(askable, index, match_nearest(k))
+        pairs = broadcast.match_few_questions(askable, index, match_nearest(k))
+    elif index.is_sparse:
+        pairs = nearest_by_position(askable, _first_copies(index, k), k)
     else:
-        pairs = _nearest_by_cell(askable, index, k)
+        by_cell = index if "cells" in index.parts else cut_into_cells(_first_copies(index, k))
+        pairs = _nearest_by_cell(askable, by_cell, k)
     return attach_hits(questions, pairs, index, k, carry)
 
 
@@ -65,7 +63,7 @@ def with_nearest_in_group(
     `group` is a whole number with few values, such as the day of an index's edition.
     """
     questions, index = materialize(questions), replace(index, entries=materialize(index.entries))
-    probes = questions.where(is_usable(F.col("embedding"), index.dimension)).withColumns(
+    probes = questions.where(index.usable()).withColumns(
         {"shard": F.col(group), "cells": F.array(F.lit(0)), "limit": F.lit(np.inf)}
     )
     entries = index.searchable().withColumns({"shard": F.col(group), "cell": F.lit(0)})
@@ -84,18 +82,12 @@ def pairs_within(
         raise ValueError("radius must not be negative")
     match = match or (lambda queries, entries, _: kernel.within(queries, entries, radius))
     askable = usable_questions(questions, index, radius)
-    block = _single_block(index)
-    if block is None:
-        index = _with_cells(index)
-        return search_cells(askable, index, Cells.of(index), Cells.reachable, match)
-
-    shared, pairs = questions.sparkSession.sparkContext.broadcast(block), pair_matcher(index, match)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pairs(pa.table(batch), shared.value)
-
-    return _balanced(askable, block).mapInArrow(search, pair_schema(questions, index))
+    block = broadcast.single_block(index)
+    if block is not None:
+        return broadcast.match_against_block(askable, block, index, match)
+    if "cells" not in index.parts:
+        index = cut_into_cells(replace(index, entries=index.entries.select(index.key, "embedding")))
+    return search_cells(askable, index, Cells.of(index), Cells.reachable, match)
 
 
 def ranked_hits(found: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -106,7 +98,7 @@ def ranked_hits(found: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def usable_questions(questions: DataFrame, index: VectorIndex, limit: float = np.inf) -> DataFrame:
     """The questions whose vector can be compared with the index, each with a distance `limit`."""
-    usable = questions.where(is_usable(F.col("embedding"), index.dimension))
+    usable = questions.where(index.usable())
     return usable.select("request_id", "embedding", F.lit(float(limit)).alias("limit"))
 
 
@@ -124,64 +116,17 @@ def attach_hits(
     return found.withColumn("hits", F.coalesce("hits", F.array()))
 
 
-def _single_block(index: VectorIndex, carry: Sequence[str] = ()) -> pa.Table | None:
-    """The searchable entries in key order if they fit one block, else None."""
-    entries = index.searchable().select(*dict.fromkeys([index.key, "embedding", *carry]))
-    texts = [field.name for field in entries.schema if isinstance(field.dataType, StringType)]
-    row_bytes = F.octet_length(F.concat_ws("", *texts)) + 8 * (index.dimension + len(entries.columns))
-    size = entries.agg(F.sum(row_bytes)).first()[0] or 0
-    return entries.toArrow().sort_by(index.key) if size <= index.block_bytes else None
-
-
-def _balanced(questions: DataFrame, block: pa.Table) -> DataFrame:
-    return questions.hint("rebalance") if len(block) > _WORTH_REBALANCING else questions
-
-
-def _with_cells(index: VectorIndex) -> VectorIndex:
-    return index if "cells" in index.parts else cut_into_cells(index)
-
-
-def _stream_questions_past(
-    block: pa.Table, questions: DataFrame, index: VectorIndex, k: int, carry: Sequence[str]
-) -> DataFrame:
-    shared = questions.sparkSession.sparkContext.broadcast(block)
-    hit = index.entries.select(index.key, F.lit(0.0).alias("distance"), *carry)
-    fields, names, dimension = [index.key, *carry], hit.columns, index.dimension
-
-    @F.arrow_udf(ArrayType(hit.schema.toNullable()))
-    def hits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        entries = kernel.as_matrix(shared.value["embedding"], dimension)
-        payload = [shared.value[name].combine_chunks() for name in fields]
-        for vectors in batches:
-            row, entry, distance = kernel.nearest(kernel.as_matrix(vectors, dimension), entries, k)
-            row = np.flatnonzero(vectors.is_valid())[row]
-            n_hits = np.bincount(row, minlength=len(vectors))
-            for some in kernel.pieces(len(vectors), _RESULT_ROWS):
-                theirs = slice(*np.searchsorted(row, [some.start, some.stop]))
-                keys, *carried = (column.take(entry[theirs]) for column in payload)
-                found = pa.StructArray.from_arrays([keys, distance[theirs], *carried], names)
-                yield kernel.as_lists(found, n_hits[some])
-
-    usable = F.when(is_usable(F.col("embedding"), dimension), F.col("embedding"))
-    # Marked so that the optimizer never copies the search into a filter and runs it twice.
-    return _balanced(questions, block).withColumn("hits", hits.asNondeterministic()(usable))
-
-
-def _stream_index_past(questions: DataFrame, index: VectorIndex, match: Match) -> DataFrame:
-    shared = questions.sparkSession.sparkContext.broadcast(questions.toArrow())
-    key, pairs = index.key, pair_matcher(index, match)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pairs(shared.value, pa.table(batch).sort_by(key))
-
-    entries = index.searchable().select(key, "embedding")
-    return entries.mapInArrow(search, pair_schema(questions, index))
+def _first_copies(index: VectorIndex, k: int) -> VectorIndex:
+    """Keys and vectors without each vector's copies after the k-th, which lose every tie."""
+    vectors = index.searchable().select(index.key, "embedding")
+    # Sorting by a hash first spares most comparisons of whole vectors.
+    hashed = vectors.withColumn("hash", F.xxhash64("embedding"))
+    first = top_k(hashed, ["hash", "embedding"], [index.key], k).select(*vectors.columns)
+    return replace(index, entries=materialize(first))
 
 
 def _nearest_by_cell(questions: DataFrame, index: VectorIndex, k: int) -> DataFrame:
     """A question's home cell shows how far its k-th hit can be; then all cells in reach count."""
-    index = _with_cells(index)
     cells = Cells.of(index)
 
     def home(known: Cells, vectors: np.ndarray, _: np.ndarray) -> np.ndarray:

@@ -10,6 +10,7 @@ from tillhouse.functions.vectors import is_usable
 from tillhouse.operators.components import connected_components, join_roots
 from tillhouse.operators.skew import lookup
 from tillhouse.search import kernel
+from tillhouse.search.arrays import LazyMatrix
 from tillhouse.search.exact import pairs_within
 from tillhouse.search.index import VectorIndex
 from tillhouse.search.tiles import Match
@@ -21,18 +22,20 @@ def group_questions(questions: DataFrame, dimension: int, radius: float) -> Data
 
     Questions at most `radius` apart are linked, and a group is named after its lowest request.
     """
-    usable = questions.where(is_usable(F.col("embedding"), dimension))
-    usable = materialize(usable.select("request_id", "embedding"))
-    others = VectorIndex(usable.withColumnRenamed("request_id", "other_id"), dimension, "", "other_id")
-    links = pairs_within(usable, others, radius, _spanning_links(radius))
-    roots = connected_components(links.select("request_id", "other_id"))
-
-    members = usable.join(roots, F.col("request_id") == F.col("node"), "left").select(
-        "request_id", F.coalesce("root", "request_id").alias("group_id")
+    usable = materialize(questions.where(is_usable(F.col("embedding"), dimension)))
+    # Copies of a vector act as one node, named after the first of them.
+    nodes = materialize(
+        usable.groupBy("embedding").agg(F.min("request_id").alias("node"), F.count("*").alias("copies"))
     )
-    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    sized = lookup(members, sizes, "group_id", spread_by=["request_id"])
-    return sized.select("request_id", "group_id", "group_size")
+    index = VectorIndex(nodes, dimension, model="", key="node")
+    links = pairs_within(nodes.withColumnRenamed("node", "request_id"), index, radius, _spanning_links(radius))
+    roots = connected_components(links.select("request_id", "node"))
+
+    grouped = nodes.join(roots, "node", "left").withColumn("group_id", F.coalesce("root", "node"))
+    sizes = grouped.groupBy("group_id").agg(F.sum("copies").alias("group_size"))
+    sized = lookup(grouped, sizes, "group_id", spread_by=["node"])
+    members = lookup(usable, sized, "embedding", spread_by=["request_id"])
+    return members.select("request_id", "group_id", "group_size")
 
 
 def _spanning_links(radius: float) -> Match:
@@ -42,21 +45,19 @@ def _spanning_links(radius: float) -> Match:
     that are only linked through others, so their distance is left open.
     """
 
-    def match(left: np.ndarray, right: np.ndarray, _: np.ndarray) -> Iterator[kernel.Pairs]:
-        left_first, left_copy_of = kernel.distinct_rows(left)
-        right_first, right_copy_of = kernel.distinct_rows(right)
-        roots = np.arange(len(left_first) + len(right_first))
-        for row, column, _ in kernel.within(left[left_first], right[right_first], radius):
-            roots = join_roots(roots, row, len(left_first) + column)
-        left_roots, right_roots = roots[left_copy_of], roots[len(left_first) + right_copy_of]
+    def match(left: np.ndarray, right: LazyMatrix, _: np.ndarray) -> Iterator[kernel.Pairs]:
+        roots = np.arange(len(left) + len(right))
+        for row, column, _ in kernel.within(left, right, radius):
+            roots = join_roots(roots, row, len(left) + column)
+        left_roots, right_roots = np.split(roots, [len(left)])
 
         # Each linked right vector points at its root, which is a left one, and each linked left
         # vector at one right vector of its group.
-        columns = np.flatnonzero(right_roots < len(left_first))
-        partner = np.full(len(roots), -1)
+        columns = np.flatnonzero(right_roots < len(left))
+        partner = np.full(len(left), -1)
         partner[right_roots[columns]] = columns
         rows = np.flatnonzero(partner[left_roots] >= 0)
-        yield left_first[right_roots[columns]], columns, np.full(len(columns), np.nan)
+        yield right_roots[columns], columns, np.full(len(columns), np.nan)
         yield rows, partner[left_roots[rows]], np.full(len(rows), np.nan)
 
     return match

@@ -2,10 +2,11 @@
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillhouse.functions.vectors import is_usable
+from tillhouse.functions.vectors import as_terms, is_usable
 
 DEFAULT_K = 4
 
@@ -17,8 +18,9 @@ _DEFAULT_BLOCK_BYTES = 64 << 20
 class VectorIndex:
     """`entries` has a unique, non-null `key` column, an `embedding`, and usually a `text`.
 
-    `model` names the embedder that made the vectors. `parts` are side tables that are saved and
-    loaded with the entries, such as word weights or cell centres.
+    The embeddings, and those of questions, are all dense or all sparse (see `functions.vectors`).
+    `model` names the embedder that made them. `parts` are side tables that are saved and loaded
+    with the entries, such as word weights or cell centres.
     """
 
     entries: DataFrame
@@ -27,9 +29,23 @@ class VectorIndex:
     key: str = "doc_id"
     parts: dict[str, DataFrame] = field(default_factory=dict)
 
+    @property
+    def is_sparse(self) -> bool:
+        """True if the embeddings list only their non-zero positions."""
+        return isinstance(self.entries.schema["embedding"].dataType.elementType, StructType)
+
+    def usable(self) -> Column:
+        """Whether the `embedding` of an entry, or of a question, can be compared; never null."""
+        vector = F.col("embedding")
+        return vector.isNotNull() if self.is_sparse else is_usable(vector, self.dimension)
+
+    def terms(self) -> Column:
+        """The `embedding` as an array of (position, weight)."""
+        return F.col("embedding") if self.is_sparse else as_terms(F.col("embedding"))
+
     def searchable(self) -> DataFrame:
         """The entries whose vector can be compared."""
-        return self.entries.where(is_usable(F.col("embedding"), self.dimension))
+        return self.entries.where(self.usable())
 
     @property
     def block_bytes(self) -> int:

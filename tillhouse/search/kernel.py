@@ -8,41 +8,21 @@ too close to call are measured directly.
 from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
+
+from tillhouse.search.arrays import LazyMatrix, distinct_rows, pieces
 
 DECIMALS = 9
 STEP = 10.0**-DECIMALS
 
-# Scores are computed in pieces that stay in the processor's cache.
+# Estimates are computed in pieces that stay in the processor's cache.
 _PIECE_PAIRS = 1 << 19
 _PIECE_ENTRIES = 2048
+# A query's estimates are looked through in this many lanes, by each lane's minimum first.
+_LANES = 128
 
 Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
-def as_matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
-    """The non-null vectors of an Arrow column as rows of doubles."""
-    return pc.list_flatten(vectors).to_numpy().astype(np.float64, copy=False).reshape(-1, dimension)
-
-
-def as_lists(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray:
-    """Cut `values` into consecutive lists of the given lengths."""
-    return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(lengths)], pa.int32()), values)
-
-
-def as_vectors(matrix: np.ndarray) -> pa.ListArray:
-    """The rows of a matrix as an Arrow column."""
-    return as_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
-
-
-def distinct_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each distinct row first occurs, and which of those each row is a copy of."""
-    as_bytes = np.ascontiguousarray(matrix).view(f"V{8 * matrix.shape[1]}").ravel()
-    _, first, copy_of = np.unique(as_bytes, return_index=True, return_inverse=True)
-    return first, copy_of
-
-
 def squared_lengths(vectors: np.ndarray) -> np.ndarray:
     """The squared length of each vector along the last axis."""
     return np.einsum("...i,...i->...", vectors, vectors)
@@ -50,10 +30,7 @@ def squared_lengths(vectors: np.ndarray) -> np.ndarray:
 
 def estimate_distances(queries: np.ndarray, entries: np.ndarray) -> np.ndarray:
     """Every query's distance to every entry, to within `estimate_error`."""
-    estimates = (-2 * queries) @ entries.T
-    estimates += squared_lengths(entries)
-    estimates += squared_lengths(queries)[:, None]
-    return estimates
+    return _query_terms(queries) @ _entry_terms(entries, len(entries))
 
 
 def estimate_error(lengths: np.ndarray, distances: np.ndarray, dimension: int) -> np.ndarray:
@@ -61,92 +38,117 @@ def estimate_error(lengths: np.ndarray, distances: np.ndarray, dimension: int) -
     return 4 * (dimension + 4) * np.finfo(float).eps * (lengths + np.abs(distances))
 
 
-def pieces(total: int, size: int) -> Iterator[slice]:
-    """Consecutive slices of `size` that cover `total` items."""
-    return (slice(start, start + size) for start in range(0, total, size))
-
-
 def query_pieces(n_queries: int, n_entries: int) -> Iterator[slice]:
-    """Slices of as many queries as should be scored at once."""
+    """Slices of as many queries as should be estimated at once."""
     return pieces(n_queries, _PIECE_PAIRS // min(max(n_entries, 1), _PIECE_ENTRIES))
 
 
 def nearest(
-    queries: np.ndarray, entries: np.ndarray, k: int, limits: np.ndarray | float = np.inf
+    queries: np.ndarray,
+    entries: np.ndarray | LazyMatrix,
+    k: int,
+    limits: np.ndarray | float = np.inf,
 ) -> Pairs:
     """(query, entry, distance) of each query's `k` nearest entries, by query and nearest first.
 
     Ties go to the earlier entry. Entries beyond a query's limit may be left out.
     """
     first, copy_of = distinct_rows(queries)
-    limits, queries = np.broadcast_to(limits, len(queries))[first], queries[first]
-    lengths = squared_lengths(entries)
-
-    distances = np.full((len(queries), k), np.inf)
-    found = np.zeros((len(queries), k), dtype=np.int64)
-    for some in query_pieces(len(queries), len(entries)):
-        for part in pieces(len(entries), _PIECE_ENTRIES):
-            # A later entry loses ties, so it must be a whole step nearer than the k-th so far.
-            reach = np.minimum(limits[some], distances[some, -1] - STEP)
-            row, column, distance = _close(queries[some], entries[part], lengths[part], reach, k)
-            if len(row):
-                _keep_best(distances[some], found[some], (row, column + part.start, distance))
+    reach = np.broadcast_to(limits, len(queries))[first]
+    distances = np.full((len(first), k), np.inf)
+    found = np.zeros((len(first), k), dtype=np.int64)
+    for pairs in _sweep(queries[first], entries, reach, k):
+        improved = _keep_best(distances, found, pairs)
+        # A later entry loses ties, so it must be a whole step nearer than the k-th so far.
+        reach[improved] = np.minimum(reach[improved], distances[improved, -1] - STEP)
 
     distances, found = distances[copy_of], found[copy_of]
     filled = np.isfinite(distances)
     return np.nonzero(filled)[0], found[filled], distances[filled]
 
 
-def within(queries: np.ndarray, entries: np.ndarray, radius: float) -> Iterator[Pairs]:
+def within(queries: np.ndarray, entries: np.ndarray | LazyMatrix, radius: float) -> Iterator[Pairs]:
     """(query, entry, distance) of all pairs at most `radius` apart, a bounded piece at a time."""
-    lengths = squared_lengths(entries)
-    reach = np.full(len(queries), radius, dtype=float)
-    for some in query_pieces(len(queries), len(entries)):
-        for part in pieces(len(entries), _PIECE_ENTRIES):
-            row, column, distance = _close(queries[some], entries[part], lengths[part], reach[some])
-            inside = distance <= radius
-            if inside.any():
-                yield row[inside] + some.start, column[inside] + part.start, distance[inside]
+    for query, entry, distance in _sweep(queries, entries, np.full(len(queries), float(radius))):
+        inside = distance <= radius
+        yield query[inside], entry[inside], distance[inside]
+
+
+def _sweep(
+    queries: np.ndarray, entries: np.ndarray | LazyMatrix, reach: np.ndarray, k: int | None = None
+) -> Iterator[Pairs]:
+    """Measure the pairs that may be in a query's reach, which the caller can lower on the way."""
+    dimension, lengths, query_terms = queries.shape[1], squared_lengths(queries), _query_terms(queries)
+    for part in pieces(len(entries), _PIECE_ENTRIES):
+        vectors = entries[part]
+        lanes = min(_LANES, len(vectors))
+        entry_terms = _entry_terms(vectors, width=len(vectors) + -len(vectors) % lanes)
+        for some in query_pieces(len(queries), len(vectors)):
+            estimates = query_terms[some] @ entry_terms
+            estimates[:, len(vectors) :] = np.inf
+            row, column = _shortlist(estimates, lanes, lengths[some], reach[some], dimension, k)
+            if len(row):
+                query = row + some.start
+                distance = _measured(estimates[row, column], queries, query, vectors, column, lengths)
+                yield query, column + part.start, distance
+
+
+def _query_terms(queries: np.ndarray) -> np.ndarray:
+    return np.column_stack([-2 * queries, np.ones(len(queries)), squared_lengths(queries)])
 
 
-def _close(
+def _entry_terms(entries: np.ndarray, width: int) -> np.ndarray:
+    """One column per entry, padded to `width`, whose product with a query's terms is a distance."""
+    terms = np.zeros((width, entries.shape[1] + 2))
+    own = terms[: len(entries)]
+    own[:, :-2], own[:, -2], own[:, -1] = entries, squared_lengths(entries), 1
+    return terms.T
+
+
+def _shortlist(
+    estimates: np.ndarray,
+    lanes: int,
+    lengths: np.ndarray,
+    reach: np.ndarray,
+    dimension: int,
+    k: int | None,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Where an estimate may be within its row's reach and among the row's `k` lowest."""
+    by_lane = estimates.reshape(len(estimates), -1, lanes)
+    lowest = by_lane.min(axis=1)
+    if k is not None and k <= lanes:
+        reach = np.minimum(reach, np.partition(lowest, k - 1, axis=1)[:, k - 1] + STEP / 2)
+    cut = reach + STEP / 2 + 2 * estimate_error(lengths, reach, dimension)
+    cut = np.minimum(cut, np.finfo(float).max)[:, None]
+    row, lane = np.divmod(np.flatnonzero(lowest <= cut), lanes)
+    which, depth = np.nonzero(by_lane[row, :, lane] <= cut[row])
+    return row[which], depth * lanes + lane[which]
+
+
+def _measured(
+    estimates: np.ndarray,
     queries: np.ndarray,
+    query: np.ndarray,
     entries: np.ndarray,
-    entry_lengths: np.ndarray,
-    reach: np.ndarray,
-    k: int | None = None,
-) -> Pairs:
-    """The pairs that may be within a query's reach and among its `k` nearest, measured."""
-    dimension, lengths = queries.shape[1], squared_lengths(queries)
-    scores = (-2 * queries) @ entries.T
-    scores += entry_lengths
-
-    def highest_score(distance: np.ndarray, length: np.ndarray) -> np.ndarray:
-        return distance + STEP / 2 + 2 * estimate_error(length, distance, dimension) - length
-
-    cut = highest_score(reach, lengths)
-    hopeful = np.flatnonzero(scores.min(axis=1) <= cut)
-    scores, cut, lengths = scores[hopeful], cut[hopeful], lengths[hopeful]
-    if k is not None and k < len(entries):
-        kth = np.partition(scores, k - 1, axis=1)[:, k - 1] + lengths
-        cut = np.minimum(cut, highest_score(kth + STEP / 2, lengths))
-    row, column = np.divmod(np.flatnonzero(scores <= cut[:, None]), len(entries))
-
-    estimate = np.maximum(scores[row, column] + lengths[row], 0)
-    error = estimate_error(lengths[row], estimate, dimension)
-    row = hopeful[row]
-    unsure = np.flatnonzero((estimate - error).round(DECIMALS) != (estimate + error).round(DECIMALS))
+    entry: np.ndarray,
+    lengths: np.ndarray,
+) -> np.ndarray:
+    """The pairs' rounded distances, computed anew where an estimate could round either way."""
+    distances = np.maximum(estimates, 0)
+    error = estimate_error(lengths[query], distances, queries.shape[1])
+    unsure = np.flatnonzero((distances - error).round(DECIMALS) != (distances + error).round(DECIMALS))
     for some in pieces(len(unsure), _PIECE_ENTRIES):
         pair = unsure[some]
-        estimate[pair] = squared_lengths(queries[row[pair]] - entries[column[pair]])
-    return row, column, estimate.round(DECIMALS)
-
-
-def _keep_best(distances: np.ndarray, found: np.ndarray, new: Pairs) -> None:
-    """Merge new pairs into each query's sorted row of best distances and entries, in place."""
-    n, k = distances.shape
-    old = np.repeat(np.arange(n), k), found.ravel(), distances.ravel()
-    row, column, distance = map(np.concatenate, zip(old, new))
-    order = np.lexsort((column, distance, row))
-    best = order[np.searchsorted(row[order], np.arange(n))[:, None] + np.arange(k)]
-    distances[:], found[:] = distance[best], column[best]
+        distances[pair] = squared_lengths(queries[query[pair]] - entries[entry[pair]])
+    return distances.round(DECIMALS)
+
+
+def _keep_best(distances: np.ndarray, found: np.ndarray, new: Pairs) -> np.ndarray:
+    """Merge pairs into their queries' sorted rows of best distances and entries; return those."""
+    touched, k = np.unique(new[0]), distances.shape[1]
+    old = np.repeat(touched, k), found[touched].ravel(), distances[touched].ravel()
+    query, entry, distance = map(np.concatenate, zip(old, new))
+    order = np.lexsort((entry, distance, query))
+    best = order[np.searchsorted(query[order], touched)[:, None] + np.arange(k)]
+    distances[touched], found[touched] = distance[best], entry[best]
+    return touched

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.vectors import is_usable
-from tillhouse.search import kernel
+from tillhouse.search import arrays
 from tillhouse.search.index import VectorIndex
 from tillhouse.search.sums import sum_over_vectors
 
@@ -16,8 +16,8 @@ def reduce_index(index: VectorIndex, n_axes: int) -> VectorIndex:
 
     The part `projection` holds the mean and the axes; `project` applies it to questions.
     """
-    if not 0 < n_axes <= index.dimension:
-        raise ValueError(f"n_axes must be between 1 and {index.dimension}")
+    if index.is_sparse or not 0 < n_axes <= index.dimension:
+        raise ValueError(f"this takes dense vectors and between 1 and {index.dimension} axes")
     projection = _learn_projection(index, n_axes)
     return VectorIndex(
         project(index.searchable(), projection),
@@ -36,8 +36,8 @@ def project(rows: DataFrame, projection: DataFrame) -> DataFrame:
     @F.arrow_udf("array<double>")
     def coordinates(vectors: pa.Array) -> pa.Array:
         # Unlike a matrix product, this adds in one fixed order, so equal vectors stay equal.
-        projected = np.einsum("ni,ai->na", kernel.as_matrix(vectors, len(mean)) - mean, axes)
-        return kernel.as_lists(projected.ravel(), len(axes) * np.asarray(vectors.is_valid()))
+        projected = np.einsum("ni,ai->na", arrays.as_matrix(vectors, len(mean)) - mean, axes)
+        return arrays.as_lists(projected.ravel(), len(axes) * np.asarray(vectors.is_valid()))
 
     usable = is_usable(F.col("embedding"), len(mean))
     projected = coordinates.asNondeterministic()(F.when(usable, F.col("embedding")))

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.search import kernel
+from tillhouse.search import arrays
 
 
 def sum_over_vectors(
@@ -20,7 +20,7 @@ def sum_over_vectors(
     shape = statistic(np.empty((0, dimension))).shape
 
     def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matrices = (kernel.as_matrix(batch["embedding"], dimension) for batch in batches)
+        matrices = (arrays.as_matrix(batch["embedding"], dimension) for batch in batches)
         partial = sum(map(statistic, matrices), np.zeros(shape))
         yield pa.record_batch({"place": np.arange(partial.size), "value": partial.ravel()})
 

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from tillhouse.operators.skew import task_count
-from tillhouse.search import kernel
+from tillhouse.search import arrays, kernel
 from tillhouse.search.index import VectorIndex
 
 # Takes question vectors, entry vectors in key order and the questions' limits.
-Match = Callable[[np.ndarray, np.ndarray, np.ndarray], Iterable[kernel.Pairs]]
+Match = Callable[[np.ndarray, arrays.LazyMatrix, np.ndarray], Iterable[kernel.Pairs]]
 
 _SMALLEST_SIDE = 2048
+_QUESTIONS_AT_ONCE = 16384
 
 
 def match_nearest(k: int) -> Match:
@@ -42,15 +43,12 @@ def pair_matcher(
     key, dimension = index.key, index.dimension
 
     def pairs(questions: pa.Table, entries: pa.Table) -> Iterator[pa.RecordBatch]:
-        vectors = [kernel.as_matrix(side["embedding"], dimension) for side in (questions, entries)]
-        for question, entry, distance in match(*vectors, questions["limit"].to_numpy()):
-            yield from pa.table(
-                {
-                    "request_id": questions["request_id"].take(question),
-                    key: entries[key].take(entry),
-                    "distance": distance,
-                }
-            ).to_batches()
+        vectors, keys = arrays.LazyMatrix(entries["embedding"], dimension), entries[key]
+        for some in questions.to_batches(_QUESTIONS_AT_ONCE):
+            asked = arrays.as_matrix(some["embedding"], dimension)
+            for question, entry, distance in match(asked, vectors, some["limit"].to_numpy()):
+                found = [some["request_id"].take(question), keys.take(entry), distance]
+                yield from pa.table(found, ["request_id", key, "distance"]).to_batches()
 
     return pairs
 

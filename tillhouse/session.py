@@ -9,6 +9,8 @@ def local_session(cores: int, **settings: str) -> SparkSession:
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": str(cores),
+        # Recording where each expression was written makes building a plan much slower.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         # Listing a few years of date folders on a local disk is faster than a job that does it.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     }

@@ -54,7 +54,9 @@ class KeyedTable:
         """The current rows that share the key columns `on` with coming changes, if there are any."""
         if not self.exists:
             return changes.limit(0)
-        return self._current(self._scan().join(changes.select(*on), list(on), "left_semi"))
+        stored = self._scan()
+        same = [stored[column].eqNullSafe(changes[column]) for column in on]
+        return self._current(stored.join(changes, same, "left_semi"))
 
     def replace(self, rows: DataFrame) -> None:
         """Start over with these rows and no memory of earlier loads."""

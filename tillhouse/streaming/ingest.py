@@ -1,5 +1,8 @@
 """Streams that append the topic's messages to a table."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -52,6 +55,14 @@ def ingest_first_sightings(
     # Adding zero turns -0.0 into 0.0, which is the same price spelled differently.
     fields = F.struct(*TRANSACTION_COLUMNS).withField("price", F.col("price") + 0.0)
     digest = F.unhex(F.sha2(F.to_json(fields), 256))
-    first = transactions.withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
+    thinned = transactions.mapInArrow(_distinct_in_batch, transactions.schema)
+    first = thinned.withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
     with state_on_disk(spark):
         return append_stream(first, path, run)
+
+
+def _distinct_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stream's `dropDuplicates` has no map-side step, so a flood of copies would meet in one task."""
+    for batch in batches:
+        groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+        yield from groups.aggregate([]).to_batches()

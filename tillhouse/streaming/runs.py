@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.sources.keyed import Load
+from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.tables import PARQUET
 from tillhouse.sources.topics import Start, Topic
 
@@ -61,7 +62,8 @@ def for_each_batch(
     def on_batch(batch: DataFrame, number: int) -> None:
         # The query's id is kept in its checkpoint, so a new checkpoint starts a new series.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, Load(query_id or "stream", number))
+        with scratch_scope():
+            handle(batch, Load(query_id or "stream", number))
 
     return _writer(rows, path, run).outputMode(output_mode).foreachBatch(on_batch).start()
 
