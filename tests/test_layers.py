@@ -134,6 +134,13 @@ def test_a_merge_applies_each_load_once(spark, layers):
     )
 
 
+def test_a_merge_adds_to_a_null_group_like_to_any_other(spark, layers):
+    undated = to_silver(bronze_of(spark, [sale(timestamp="bad")]))
+    for number in range(2):
+        incremental.merge_totals(undated, layers.gold, ["date"], Load("feed", number))
+    assert_same_rows(read_keyed(spark, layers.gold), [(None, 2, 20.0, "updated")])
+
+
 def test_reconciliation_raises_on_lost_sales_and_lost_rows(spark, layers, folder):
     topic = FolderTopic(f"{folder}/topic")
     topic.publish(messages_of(spark, DIRTY))

@@ -7,7 +7,19 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.support import all_distances, assert_same_rows, index_of, plan_of, vectors_of
+from tests.support import (
+    all_distances,
+    assert_same_rows,
+    index_of,
+    plan_of,
+    requests_of,
+    texts_of,
+    vectors_of,
+)
+from tillhouse.models.clients import offline_embedding_client
+from tillhouse.operators.answering import retrieve
+from tillhouse.operators.indexing import build_index
+from tillhouse.operators.requests import valid_questions
 from tillhouse.plans.indexes import save_by_cell
 from tillhouse.search import kernel
 from tillhouse.search.approximate import with_approximate_nearest
@@ -62,11 +74,12 @@ def any_blocks(request):
 def test_the_kernel_is_exact_among_ties_and_far_from_the_origin(seed, n_entries, k, scale, offset):
     grid = np.random.default_rng(seed).integers(-3, 4, size=(n_entries + 20, 4)) * scale + offset
     queries, entries = grid[:20], grid[20:]
-    found = zip(*(values.tolist() for values in kernel.nearest(queries, entries, k)))
+    block = kernel.Block(queries, entries)
+    found = zip(*(values.tolist() for values in kernel.nearest(block, k)))
     assert list(found) == [(row, *hit) for row, _, *hit in true_hits(queries, entries, k)]
 
     radius = float(np.round(2 * scale**2, 9))
-    pieces = kernel.within(queries, entries, radius)
+    pieces = kernel.within(block, radius)
     inside = sorted(pair for rows, columns, _ in pieces for pair in zip(rows, columns))
     assert inside == list(zip(*np.nonzero(all_distances(queries, entries) <= radius)))
 
@@ -89,6 +102,22 @@ def test_a_large_index_gives_the_same_hits(spark, small_blocks, n_questions, k):
     assert_same_rows(hits, [(*hit, str(hit[2])) for hit in expected])
 
 
+@pytest.mark.parametrize("wordless", [[], ["", "?"]], ids=["all with words", "some without"])
+def test_a_large_sparse_index_gives_the_same_hits(spark, configure, wordless):
+    configure(BLOCK_BYTES_SETTING, 8 * 8 * 256)
+    draw = np.random.default_rng(5)
+
+    def sentences(count):
+        return [" ".join(f"w{n}" for n in draw.zipf(1.7, draw.integers(1, 9)) % 60) for _ in range(count)]
+
+    texts = [*sentences(150), *["w1 w2 w1"] * 80, *wordless]
+    asked = [*sentences(60), "", "unknown", "w1 w1 w2"]
+    index = build_index(texts_of(spark, dict(enumerate(texts))))
+    found = retrieve(valid_questions(requests_of(spark, asked)), index, carry=())
+    embed = offline_embedding_client(256)
+    assert_same_rows(ranked_hits(found), true_hits(embed(asked), embed(texts), 4))
+
+
 @pytest.mark.parametrize("n_entries", [0, 3])
 def test_fewer_entries_than_k_are_all_returned(spark, folder, n_entries):
     index, questions = index_of(spark, ENTRIES[:n_entries], DIMENSION), vectors_of(spark, QUESTIONS)

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, table, texts_of
 from tillhouse.models.embedders import HashingEmbedder
 from tillhouse.plans.indexes import replace_index
+from tillhouse.sources import files
 from tillhouse.sources.indexes import load_index
 from tillhouse.sources.keyed import DELETED, KeyedTable, Load, read_keyed
-from tillhouse.sources.scratch import materialize, scratch_folder
+from tillhouse.sources.scratch import materialize, scratch_folder, scratch_scope
 from tillhouse.sources.versions import Versions
 
 CHANGE = f"key string, value int, {DELETED} boolean"
@@ -90,6 +91,14 @@ def test_intermediate_results_go_to_the_sessions_checkpoint_folder(spark):
     assert Path(file.removeprefix("file:")).is_relative_to(shared.removeprefix("file:"))
 
 
+def test_a_scope_removes_its_own_scratch_folders_only(spark):
+    before = scratch_folder(spark)
+    with scratch_scope():
+        inside = scratch_folder(spark)
+    after = scratch_folder(spark)
+    assert [files.exists(spark, path) for path in (before, inside, after)] == [True, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

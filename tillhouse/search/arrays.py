@@ -22,16 +22,16 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray
 
 @dataclass(frozen=True)
 class LazyMatrix:
-    """A column of non-null vectors that becomes a matrix one slice at a time, to save memory."""
+    """A column of non-null vectors that becomes a matrix some rows at a time, to save memory."""
 
-    vectors: pa.Array | pa.ChunkedArray
+    vectors: pa.Array
     dimension: int
 
     def __len__(self) -> int:
         return len(self.vectors)
 
-    def __getitem__(self, rows: slice) -> np.ndarray:
-        return as_matrix(self.vectors[rows], self.dimension)
+    def __getitem__(self, rows: np.ndarray) -> np.ndarray:
+        return as_matrix(self.vectors.take(rows), self.dimension)
 
 
 def as_lists(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray:

@@ -41,10 +41,11 @@ def with_nearest_in_block(
 
     @F.arrow_udf(ArrayType(hit.schema.toNullable()))
     def hits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        entries = arrays.LazyMatrix(shared.value["embedding"], dimension)
+        entries = arrays.LazyMatrix(shared.value["embedding"].combine_chunks(), dimension)
         payload = [shared.value[name].combine_chunks() for name in fields]
         for vectors in batches:
-            row, entry, distance = kernel.nearest(arrays.as_matrix(vectors, dimension), entries, k)
+            asked = arrays.as_matrix(vectors, dimension)
+            row, entry, distance = kernel.nearest(kernel.Block(asked, entries), k)
             row = np.flatnonzero(vectors.is_valid())[row]
             n_hits = np.bincount(row, minlength=len(vectors))
             for some in arrays.pieces(len(vectors), _RESULT_ROWS):

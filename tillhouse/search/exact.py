@@ -8,6 +8,7 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -23,6 +24,7 @@ from tillhouse.sources.scratch import materialize
 
 # Questions count as few up to this share of a block.
 _FEW_QUESTIONS = 1 / 16
+_HOME_CELLS = 6
 
 
 def with_nearest(
@@ -80,7 +82,7 @@ def pairs_within(
     """
     if radius < 0:
         raise ValueError("radius must not be negative")
-    match = match or (lambda queries, entries, _: kernel.within(queries, entries, radius))
+    match = match or partial(kernel.within, radius=radius)
     askable = usable_questions(questions, index, radius)
     block = broadcast.single_block(index)
     if block is not None:
@@ -126,11 +128,11 @@ def _first_copies(index: VectorIndex, k: int) -> VectorIndex:
 
 
 def _nearest_by_cell(questions: DataFrame, index: VectorIndex, k: int) -> DataFrame:
-    """A question's home cell shows how far its k-th hit can be; then all cells in reach count."""
+    """A question's nearest cells show how far its k-th hit can be; then all in reach count."""
     cells = Cells.of(index)
 
     def home(known: Cells, vectors: np.ndarray, _: np.ndarray) -> np.ndarray:
-        return known.closest(vectors, 1, k)
+        return known.closest(vectors, _HOME_CELLS, k)
 
     nearby = search_cells(questions, index, cells, home, match_nearest(k))
     best = top_k(nearby, ["request_id"], ["distance"], k)

@@ -10,7 +10,6 @@ from tillhouse.functions.vectors import is_usable
 from tillhouse.operators.components import connected_components, join_roots
 from tillhouse.operators.skew import lookup
 from tillhouse.search import kernel
-from tillhouse.search.arrays import LazyMatrix
 from tillhouse.search.exact import pairs_within
 from tillhouse.search.index import VectorIndex
 from tillhouse.search.tiles import Match
@@ -45,16 +44,17 @@ def _spanning_links(radius: float) -> Match:
     that are only linked through others, so their distance is left open.
     """
 
-    def match(left: np.ndarray, right: LazyMatrix, _: np.ndarray) -> Iterator[kernel.Pairs]:
-        roots = np.arange(len(left) + len(right))
-        for row, column, _ in kernel.within(left, right, radius):
-            roots = join_roots(roots, row, len(left) + column)
-        left_roots, right_roots = np.split(roots, [len(left)])
+    def match(block: kernel.Block) -> Iterator[kernel.Pairs]:
+        n_left = len(block.queries)
+        roots = np.arange(n_left + len(block.entries))
+        for row, column, _ in kernel.within(block, radius):
+            roots = join_roots(roots, row, n_left + column)
+        left_roots, right_roots = np.split(roots, [n_left])
 
         # Each linked right vector points at its root, which is a left one, and each linked left
         # vector at one right vector of its group.
-        columns = np.flatnonzero(right_roots < len(left))
-        partner = np.full(len(left), -1)
+        columns = np.flatnonzero(right_roots < n_left)
+        partner = np.full(n_left, -1)
         partner[right_roots[columns]] = columns
         rows = np.flatnonzero(partner[left_roots] >= 0)
         yield right_roots[columns], columns, np.full(len(columns), np.nan)

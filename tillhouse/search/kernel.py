@@ -5,7 +5,8 @@ depend on the order of addition. A matrix product estimates it, and only pairs w
 too close to call are measured directly.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -23,6 +24,19 @@ _LANES = 128
 Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
+class Block(NamedTuple):
+    """What one task compares.
+
+    Entries beyond a query's limit may be left out. Each of the `visits` names some queries and,
+    in rising order, the entries that they are compared with; without any, all are compared.
+    """
+
+    queries: np.ndarray
+    entries: np.ndarray | LazyMatrix
+    limits: np.ndarray | float = np.inf
+    visits: list[tuple[np.ndarray, np.ndarray]] | None = None
+
+
 def squared_lengths(vectors: np.ndarray) -> np.ndarray:
     """The squared length of each vector along the last axis."""
     return np.einsum("...i,...i->...", vectors, vectors)
@@ -43,54 +57,56 @@ def query_pieces(n_queries: int, n_entries: int) -> Iterator[slice]:
     return pieces(n_queries, _PIECE_PAIRS // min(max(n_entries, 1), _PIECE_ENTRIES))
 
 
-def nearest(
-    queries: np.ndarray,
-    entries: np.ndarray | LazyMatrix,
-    k: int,
-    limits: np.ndarray | float = np.inf,
-) -> Pairs:
+def nearest(block: Block, k: int) -> Pairs:
     """(query, entry, distance) of each query's `k` nearest entries, by query and nearest first.
 
-    Ties go to the earlier entry. Entries beyond a query's limit may be left out.
+    Ties go to the earlier entry. Equal queries are searched once.
     """
-    first, copy_of = distinct_rows(queries)
-    reach = np.broadcast_to(limits, len(queries))[first]
+    first, copy_of = distinct_rows(block.queries)
+    limits = np.broadcast_to(block.limits, len(copy_of))[first]
+    visits = block.visits and [(np.unique(copy_of[rows]), entries) for rows, entries in block.visits]
     distances = np.full((len(first), k), np.inf)
     found = np.zeros((len(first), k), dtype=np.int64)
-    for pairs in _sweep(queries[first], entries, reach, k):
-        improved = _keep_best(distances, found, pairs)
-        # A later entry loses ties, so it must be a whole step nearer than the k-th so far.
-        reach[improved] = np.minimum(reach[improved], distances[improved, -1] - STEP)
 
-    distances, found = distances[copy_of], found[copy_of]
-    filled = np.isfinite(distances)
-    return np.nonzero(filled)[0], found[filled], distances[filled]
+    def reach(query: np.ndarray, first_entry: int) -> np.ndarray:
+        # Entries after the k-th so far lose a tie with it, so they must be a whole step nearer.
+        to_beat = distances[query, -1] - STEP * (found[query, -1] < first_entry)
+        return np.minimum(limits[query], to_beat)
+
+    for pairs in _sweep(Block(block.queries[first], block.entries, limits, visits), reach, k):
+        _keep_best(distances, found, pairs)
+    filled = np.isfinite(distances[copy_of])
+    return np.nonzero(filled)[0], found[copy_of][filled], distances[copy_of][filled]
 
 
-def within(queries: np.ndarray, entries: np.ndarray | LazyMatrix, radius: float) -> Iterator[Pairs]:
+def within(block: Block, radius: float) -> Iterator[Pairs]:
     """(query, entry, distance) of all pairs at most `radius` apart, a bounded piece at a time."""
-    for query, entry, distance in _sweep(queries, entries, np.full(len(queries), float(radius))):
+    for query, entry, distance in _sweep(block, lambda some, _: np.full(len(some), radius)):
         inside = distance <= radius
         yield query[inside], entry[inside], distance[inside]
 
 
 def _sweep(
-    queries: np.ndarray, entries: np.ndarray | LazyMatrix, reach: np.ndarray, k: int | None = None
+    block: Block, reach: Callable[[np.ndarray, int], np.ndarray], k: int | None = None
 ) -> Iterator[Pairs]:
-    """Measure the pairs that may be in a query's reach, which the caller can lower on the way."""
+    """Measure, piece by piece, the pairs that may be within their query's reach at that time."""
+    queries, entries, _, visits = block
+    if visits is None:
+        visits = [(np.arange(len(queries)), np.arange(len(entries)))]
     dimension, lengths, query_terms = queries.shape[1], squared_lengths(queries), _query_terms(queries)
-    for part in pieces(len(entries), _PIECE_ENTRIES):
-        vectors = entries[part]
-        lanes = min(_LANES, len(vectors))
-        entry_terms = _entry_terms(vectors, width=len(vectors) + -len(vectors) % lanes)
-        for some in query_pieces(len(queries), len(vectors)):
-            estimates = query_terms[some] @ entry_terms
-            estimates[:, len(vectors) :] = np.inf
-            row, column = _shortlist(estimates, lanes, lengths[some], reach[some], dimension, k)
+    parts = ((rows, own[part]) for rows, own in visits for part in pieces(len(own), _PIECE_ENTRIES))
+
+    for rows, columns in parts:
+        vectors, lanes = entries[columns], min(_LANES, len(columns))
+        entry_terms = _entry_terms(vectors, width=len(columns) + -len(columns) % lanes)
+        for some in query_pieces(len(rows), len(columns)):
+            query = rows[some]
+            estimates = query_terms[query] @ entry_terms
+            estimates[:, len(columns) :] = np.inf
+            row, column = _shortlist(estimates, lanes, lengths[query], reach(query, columns[0]), dimension, k)
             if len(row):
-                query = row + some.start
-                distance = _measured(estimates[row, column], queries, query, vectors, column, lengths)
-                yield query, column + part.start, distance
+                distance = _measured(estimates[row, column], queries, query[row], vectors, column, lengths)
+                yield query[row], columns[column], distance
 
 
 def _query_terms(queries: np.ndarray) -> np.ndarray:
@@ -114,15 +130,22 @@ def _shortlist(
     k: int | None,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Where an estimate may be within its row's reach and among the row's `k` lowest."""
-    by_lane = estimates.reshape(len(estimates), -1, lanes)
+
+    def highest_estimate(distance: np.ndarray, length: np.ndarray) -> np.ndarray:
+        slack = STEP / 2 + 2 * estimate_error(length, distance, dimension)
+        return np.minimum(distance + slack, np.finfo(float).max)
+
+    hopeful = np.flatnonzero(estimates.min(axis=1) <= highest_estimate(reach, lengths))
+    if len(hopeful) == 0:
+        return hopeful, hopeful
+    by_lane, reach = estimates[hopeful].reshape(len(hopeful), -1, lanes), reach[hopeful]
     lowest = by_lane.min(axis=1)
     if k is not None and k <= lanes:
         reach = np.minimum(reach, np.partition(lowest, k - 1, axis=1)[:, k - 1] + STEP / 2)
-    cut = reach + STEP / 2 + 2 * estimate_error(lengths, reach, dimension)
-    cut = np.minimum(cut, np.finfo(float).max)[:, None]
+    cut = highest_estimate(reach, lengths[hopeful])[:, None]
     row, lane = np.divmod(np.flatnonzero(lowest <= cut), lanes)
     which, depth = np.nonzero(by_lane[row, :, lane] <= cut[row])
-    return row[which], depth * lanes + lane[which]
+    return hopeful[row[which]], depth * lanes + lane[which]
 
 
 def _measured(
@@ -143,12 +166,11 @@ def _measured(
     return distances.round(DECIMALS)
 
 
-def _keep_best(distances: np.ndarray, found: np.ndarray, new: Pairs) -> np.ndarray:
-    """Merge pairs into their queries' sorted rows of best distances and entries; return those."""
+def _keep_best(distances: np.ndarray, found: np.ndarray, new: Pairs) -> None:
+    """Merge pairs into their queries' sorted rows of best distances and entries, in place."""
     touched, k = np.unique(new[0]), distances.shape[1]
     old = np.repeat(touched, k), found[touched].ravel(), distances[touched].ravel()
     query, entry, distance = map(np.concatenate, zip(old, new))
     order = np.lexsort((entry, distance, query))
     best = order[np.searchsorted(query[order], touched)[:, None] + np.arange(k)]
     distances[touched], found[touched] = distance[best], entry[best]
-    return touched

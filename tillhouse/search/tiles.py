@@ -14,16 +14,14 @@ from tillhouse.operators.skew import task_count
 from tillhouse.search import arrays, kernel
 from tillhouse.search.index import VectorIndex
 
-# Takes question vectors, entry vectors in key order and the questions' limits.
-Match = Callable[[np.ndarray, arrays.LazyMatrix, np.ndarray], Iterable[kernel.Pairs]]
+Match = Callable[[kernel.Block], Iterable[kernel.Pairs]]
 
 _SMALLEST_SIDE = 2048
-_QUESTIONS_AT_ONCE = 16384
 
 
 def match_nearest(k: int) -> Match:
     """Keep each question's `k` nearest entries."""
-    return lambda questions, entries, limits: [kernel.nearest(questions, entries, k, limits)]
+    return lambda block: [kernel.nearest(block, k)]
 
 
 def pair_schema(questions: DataFrame, index: VectorIndex) -> StructType:
@@ -39,16 +37,22 @@ def pair_schema(questions: DataFrame, index: VectorIndex) -> StructType:
 def pair_matcher(
     index: VectorIndex, match: Match
 ) -> Callable[[pa.Table, pa.Table], Iterator[pa.RecordBatch]]:
-    """The task-side step from a block of questions and one of entries, in key order, to pairs."""
+    """The task-side step from some questions and some entries, in key order, to their pairs.
+
+    Questions that list `cells` are compared with the entries of those cells only.
+    """
     key, dimension = index.key, index.dimension
 
     def pairs(questions: pa.Table, entries: pa.Table) -> Iterator[pa.RecordBatch]:
-        vectors, keys = arrays.LazyMatrix(entries["embedding"], dimension), entries[key]
-        for some in questions.to_batches(_QUESTIONS_AT_ONCE):
-            asked = arrays.as_matrix(some["embedding"], dimension)
-            for question, entry, distance in match(asked, vectors, some["limit"].to_numpy()):
-                found = [some["request_id"].take(question), keys.take(entry), distance]
-                yield from pa.table(found, ["request_id", key, "distance"]).to_batches()
+        block = kernel.Block(
+            arrays.as_matrix(questions["embedding"], dimension),
+            arrays.LazyMatrix(entries["embedding"].combine_chunks(), dimension),
+            questions["limit"].to_numpy(),
+            _visits(questions, entries) if "cells" in questions.column_names else None,
+        )
+        for question, entry, distance in match(block):
+            found = [questions["request_id"].take(question), entries[key].take(entry), distance]
+            yield from pa.table(found, ["request_id", key, "distance"]).to_batches()
 
     return pairs
 
@@ -77,13 +81,8 @@ def search_tiles(probes: DataFrame, index: VectorIndex, match: Match) -> DataFra
 
     def search_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile = pa.Table.from_batches(batches).combine_chunks()
-        entries = tile.filter(tile["cell"].is_valid()).sort_by([("cell", "ascending"), (key, "ascending")])
-        visitor = pc.list_parent_indices(tile["cells"]).to_numpy()
-        visited = pc.list_flatten(tile["cells"]).to_numpy()
-        questions = tile.select(["request_id", "embedding", "limit"])
-        found = np.unique(entries["cell"].to_numpy(), return_index=True, return_counts=True)
-        for cell, first, size in zip(*found):
-            yield from pairs(questions.take(visitor[visited == cell]), entries.slice(first, size))
+        is_entry = tile["cell"].is_valid()
+        yield from pairs(tile.filter(pc.invert(is_entry)), tile.filter(is_entry).sort_by(key))
 
     n_tasks = max(1, min(n_tiles, 16 * task_count(probes.sparkSession)))
     return (
@@ -95,6 +94,20 @@ def search_tiles(probes: DataFrame, index: VectorIndex, match: Match) -> DataFra
     )
 
 
+def _visits(questions: pa.Table, entries: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each cell that has both, the rows of its visitors and of its entries."""
+
+    def by_cell(rows: np.ndarray, cells: np.ndarray) -> dict[int, np.ndarray]:
+        order = np.argsort(cells, kind="stable")
+        found, starts = np.unique(cells[order], return_index=True)
+        return dict(zip(found, np.split(rows[order], starts[1:])))
+
+    lists = questions["cells"]
+    visitors = by_cell(pc.list_parent_indices(lists).to_numpy(), pc.list_flatten(lists).to_numpy())
+    members = by_cell(np.arange(len(entries)), entries["cell"].to_numpy())
+    return [(visitors[cell], rows) for cell, rows in members.items() if cell in visitors]
+
+
 def _lay_out(probes: DataFrame, index: VectorIndex) -> tuple[DataFrame, int]:
     """How each shard is tiled, and the number of tiles. Shards are few: cells, or days."""
     spark = probes.sparkSession
@@ -102,8 +115,9 @@ def _lay_out(probes: DataFrame, index: VectorIndex) -> tuple[DataFrame, int]:
     n_probes = probes.groupBy("shard").agg(F.count("*").alias("n_probes"))
     shards = n_entries.join(n_probes, "shard").collect()
 
-    work_per_task = sum(shard.n_entries * shard.n_probes for shard in shards) // task_count(spark)
-    side = min(index.block_rows, max(_SMALLEST_SIDE, math.isqrt(work_per_task)))
+    # Large tiles copy the least, but there must be enough of them to keep all tasks busy.
+    work = sum(shard.n_entries * shard.n_probes for shard in shards)
+    side = min(index.block_rows, max(_SMALLEST_SIDE, math.isqrt(work // (2 * task_count(spark)))))
     layout, n_tiles = [], 0
     for shard in shards:
         n_blocks, n_slices = math.ceil(shard.n_entries / side), math.ceil(shard.n_probes / side)
