@@ -31,6 +31,8 @@ def test_from_records_to_an_answer(spark, folder, run):
     run("compact @bronze")
     run("refresh @bronze @silver @gold @index")
     run("backfill @bronze @silver 2024-03-01 2024-03-02")
+    run("track index @topic @live --start earliest --available-now")
+    assert run("status @live") == run("status @index") and run("retired @live") == ""
     assert "35.34" in run("reconcile @topic @bronze @silver @gold @index")
     assert json.loads(run("status @index"))["searchable"] == 2
     assert run("ask @index --k 1", "How are books doing?") == "Total sales for category books is 5.34\n"
@@ -44,6 +46,12 @@ def test_answering_a_table_from_an_index_of_texts(spark, folder, run):
     assert read_table(spark, f"{folder}/answers").first().answer == "lamps sell well\n\natlases don't"
 
 
+def test_a_ready_made_query_is_run_by_name(run, sample_dir):
+    assert "unknown_category" in run("query quality.contract_violations", sample_dir)
+    with pytest.raises(SystemExit):
+        run("query quality.no_such_query", sample_dir)
+
+
 def test_status_fails_without_an_index(run):
     with pytest.raises(FileNotFoundError):
         run("status @index")

@@ -2,11 +2,13 @@
 
 import random
 import statistics
+from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, bronze_of, plan_of, sale, table
+from tests.support import assert_same_rows, bronze_of, messages_of, plan_of, sale, table
 from tillhouse.operators.cleaning import to_silver
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.messages import decode
@@ -15,6 +17,9 @@ from tillhouse.operators.sales import best_sellers, total_sales
 from tillhouse.operators.skew import lookup, running_total
 from tillhouse.queries.inputs import Inputs
 from tillhouse.sources.tables import overwrite_table
+from tillhouse.sources.topics import FolderTopic
+from tillhouse.streaming.ingest import ingest_silver
+from tillhouse.streaming.runs import CATCH_UP
 
 
 @pytest.fixture
@@ -31,6 +36,24 @@ def test_gold_reads_three_columns_and_sums_before_its_only_shuffle(spark, folder
     assert "partial_sum" in plan and plan.count("hashpartitioning") == 1
 
 
+@pytest.mark.parametrize("streamed", [False, True], ids=["batch", "stream"])
+def test_a_busy_date_is_written_by_many_tasks_and_a_quiet_one_by_one(
+    spark, folder, configure, streamed
+):
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    days = ["2024-03-02" if n % 500 == 0 else "2024-03-01" for n in range(8000)]
+    sent = [sale(user_id=str(n), timestamp=day) for n, day in enumerate(days)]
+    topic, silver = FolderTopic(f"{folder}/topic"), f"{folder}/silver"
+    topic.publish(messages_of(spark, sent).repartition(4))
+    if streamed:
+        for query in ingest_silver(spark, topic, silver, f"{folder}/quarantine", CATCH_UP):
+            query.awaitTermination()
+    else:
+        overwrite_table(to_silver(decode(topic.read(spark))), silver, ["date"])
+    n_files = Counter(file.parent.name for file in Path(silver).glob("date=*/*.parquet"))
+    assert n_files["date=2024-03-01"] > 1 and n_files["date=2024-03-02"] == 1
+
+
 def test_cleaning_is_pushed_to_the_scan(spark, sample_dir):
     plan = plan_of(Inputs(spark, sample_dir).silver())
     assert "IsNotNull(user_id)" in plan and "Exchange" not in plan and "Python" not in plan

@@ -1,6 +1,7 @@
 """Every way of searching, against comparing all pairs."""
 
 import math
+import re
 
 import numpy as np
 import pytest
@@ -157,6 +158,13 @@ def test_approximate_search_reaches_its_recall_on_data_without_clusters(spark, f
     assert np.mean([hit.distance <= fourth[hit.request_id] for hit in hits]) >= 0.93
 
 
+def test_a_search_reads_only_the_stored_cells_that_it_visits(spark, folder, small_blocks):
+    index = save_by_cell(index_of(spark, ENTRIES, DIMENSION), folder)
+    hits = ranked_hits(with_nearest(vectors_of(spark, QUESTIONS[4:5]), index))
+    assert re.search(r"PartitionFilters: \[.*cell#\d+ (IN|=)", plan_of(hits))
+    assert_same_rows(hits, true_hits(QUESTIONS[4:5], ENTRIES, 4))
+
+
 def test_diverse_hits_pass_over_copies(spark):
     index = index_of(spark, [[1, 0], [1, 0], [1, 0], [0, 2], [0, -2], [-3, 0]], 2)
     found = with_diverse_nearest(vectors_of(spark, [[0, 0], None]), index)

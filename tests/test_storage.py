@@ -51,6 +51,16 @@ def test_upserts_and_deletes_act_like_a_dict_across_folding(spark, folder):
         assert len(Versions(spark, folder).current["folders"]) <= 2
 
 
+def test_retired_folders_are_those_that_no_recent_version_uses(spark, folder):
+    versions, names = Versions(spark, folder), []
+    for _ in range(4):
+        names.append(versions.new_folder())
+        versions.publish({"folders": [names[0], names[-1]]})
+    for name in [*names, versions.new_folder()]:
+        Path(versions.locate(name)).mkdir()
+    assert versions.retired_folders(keep=2) == [versions.locate(names[1])]
+
+
 def test_a_failed_upsert_leaves_neither_rows_nor_its_load(spark, folder):
     rows = table(spark, [("a", 1, False)], CHANGE)
     KeyedTable(spark, folder, ["key"]).upsert(rows, Load("feed", 0))

@@ -2,11 +2,12 @@
 
 import argparse
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
+from importlib import import_module
 from urllib.parse import urlsplit
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models.clients import HttpModel
 from tillhouse.models.hosted import HostedEmbedder, HostedGenerator
@@ -17,9 +18,12 @@ from tillhouse.sources.bronze import compact_bronze, read_bronze
 from tillhouse.sources.indexes import load_index
 from tillhouse.sources.tables import PARQUET, read_table
 from tillhouse.sources.topics import FolderTopic, KafkaTopic, Topic
-from tillhouse.streaming.answers import answer_stream
-from tillhouse.streaming.ingest import ingest
+from tillhouse.sources.versions import Versions
+from tillhouse.streaming import totals
+from tillhouse.streaming.answers import answer_stream, track_index
+from tillhouse.streaming.ingest import ingest, ingest_first_sightings
 from tillhouse.streaming.runs import Run
+from tillhouse.streaming.sessions import track_sessions
 
 Arguments = argparse.Namespace
 
@@ -35,6 +39,18 @@ def _ingest(spark: SparkSession, given: Arguments) -> None:
     ingest(spark, given.topic, given.bronze, run, table_format=given.format).awaitTermination()
 
 
+def _track(spark: SparkSession, given: Arguments) -> None:
+    """Keep a table or the index current from the topic."""
+    run = Run(given.start, given.available_now)
+    _TRACKERS[given.what](spark, given.topic, given.path, run).awaitTermination()
+
+
+def _retired(spark: SparkSession, given: Arguments) -> None:
+    """Print the folders that an index or a keyed table no longer uses."""
+    for path in Versions(spark, given.path).retired_folders():
+        print(path)
+
+
 def _compact(spark: SparkSession, given: Arguments) -> None:
     """Merge bronze's small files and print the files that this retires."""
     for path in compact_bronze(spark, given.bronze):
@@ -102,6 +118,23 @@ def _answer_stream(spark: SparkSession, given: Arguments) -> None:
     answer_stream(spark, given.requests, _answerer(given), given.answers, run).awaitTermination()
 
 
+def _query(spark: SparkSession, given: Arguments) -> None:
+    """Run a ready-made query over a folder of input tables, and show or store its result."""
+    result = given.query(spark, given.data_dir)
+    if given.output:
+        result.write.parquet(given.output)
+    else:
+        result.show()
+
+
+def _ready_made(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    module, _, function = name.partition(".")
+    try:
+        return getattr(import_module(f"tillhouse.queries.{module}"), function)
+    except (ImportError, AttributeError):
+        raise argparse.ArgumentTypeError(f"tillhouse.queries has no {name}") from None
+
+
 def _topic(address: str) -> Topic:
     parts = urlsplit(address)
     if parts.scheme != "kafka":
@@ -128,9 +161,21 @@ def _answerer(given: Arguments) -> answers.Answerer:
     return answers.Answerer(given.index, given.k, _embedder(given), generator)
 
 
+_TRACKERS = {
+    "gold": totals.track_gold,
+    "hourly-sales": totals.track_hourly_sales,
+    "violations": totals.track_violations,
+    "frequent-products": totals.track_frequent_products,
+    "first-sightings": ingest_first_sightings,
+    "sessions": track_sessions,
+    "index": track_index,
+}
+
 # How arguments are read. Those not listed are plain paths or text.
 _ARGUMENTS = {
     "topic": {"type": _topic, "help": "kafka://HOST:PORT/NAME, or a folder of message files"},
+    "what": {"choices": _TRACKERS},
+    "query": {"type": _ready_made, "help": "MODULE.NAME, such as sales.top_products"},
     "first": {"type": date.fromisoformat},
     "last": {"type": date.fromisoformat},
     "--start": {"choices": ["latest", "earliest"], "default": "latest"},
@@ -146,6 +191,8 @@ _ANSWERING = f"--k --generator {_EMBEDDING}"
 _COMMANDS = {
     "publish": (_publish, "records topic"),
     "ingest": (_ingest, "topic bronze --start --available-now --format"),
+    "track": (_track, "what topic path --start --available-now"),
+    "retired": (_retired, "path"),
     "compact": (_compact, "bronze"),
     "tables": (_tables, "bronze silver gold --format"),
     "index": (_index, f"gold index --format {_EMBEDDING}"),
@@ -158,6 +205,7 @@ _COMMANDS = {
     "ask": (_ask, f"index question {_ANSWERING}"),
     "answer": (_answer, f"requests index answers {_ANSWERING}"),
     "answer-stream": (_answer_stream, f"requests index answers --available-now {_ANSWERING}"),
+    "query": (_query, "query data_dir --output"),
 }
 
 

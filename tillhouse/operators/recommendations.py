@@ -14,7 +14,7 @@ from tillhouse.sources.scratch import materialize
 
 # The model: how many steps apart two purchases are related, and how many relatives describe a product.
 _STEPS = 4
-_RELATIVES = 20
+_RELATIVES = 10
 # No task sorts or lists more than about this many products for one buyer.
 _LANE = 10_000
 

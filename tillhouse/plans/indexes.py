@@ -22,7 +22,10 @@ def replace_index(
 def merge_index(
     texts: DataFrame, path: str, embedder: Embedder | None = None, key: str = "doc_id"
 ) -> VectorIndex:
-    """Reach the same index as `replace_index`, embedding only new and changed texts."""
+    """Bring the stored index up to these texts, embedding only new and changed ones.
+
+    The embedder stays the index's own, with any word weights that it has learned.
+    """
     spark = texts.sparkSession
     if not index_exists(spark, path):
         return replace_index(texts, path, embedder, key)

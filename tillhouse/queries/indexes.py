@@ -66,7 +66,8 @@ def index_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_compress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the saved vectors in a quarter of the space; return their numbers as restored."""
-    stored = indexes.save_compressed(Inputs(spark, data_dir).saved_index(), _index_path(spark))
+    index = Inputs(spark, data_dir).saved_index().without_texts()
+    stored = indexes.save_compressed(index, _index_path(spark))
     numbers = F.posexplode("embedding").alias("position", "restored")
     return restore(stored).entries.select("doc_id", numbers)
 

@@ -23,17 +23,18 @@ def with_approximate_nearest(
     k: int = DEFAULT_K,
     carry: Sequence[str] = (),
     recall: float = 0.97,
+    n_cells: int | None = None,
 ) -> DataFrame:
     """Like `with_nearest` on an index with cells, finding about `recall` of the true hits.
 
-    Distances are true ones. How many cells that takes depends on the data, so it is measured: a
-    few hundred of the questions are first searched exactly.
+    Distances are true ones. How many cells a question must visit depends on the data, so unless
+    `n_cells` is given it is measured: a few hundred of the questions are first searched exactly.
     """
-    if "cells" not in index.parts:
+    if not index.has_cells:
         raise ValueError("approximate search needs an index that has been cut into cells")
     questions, cells = materialize(questions), Cells.of(index)
     askable = usable_questions(questions, index)
-    n_cells = _cells_needed(askable, index, cells, k, recall)
+    n_cells = n_cells or _cells_needed(askable, index, cells, k, recall)
 
     def nearby(known: Cells, vectors: np.ndarray, _: np.ndarray) -> np.ndarray:
         return known.closest(vectors, n_cells, k)

@@ -124,7 +124,9 @@ def search_cells(
         questions.withColumn("stops", route.asNondeterministic()("embedding", "limit"))
     )
     probes = routed.select("request_id", "embedding", "limit", F.inline("stops"))
-    entries = index.entries.withColumn("shard", F.lit(shards)[F.col("cell")])
+    visited = [cell for (cell,) in probes.select(F.explode("cells")).distinct().collect()]
+    entries = index.entries.where(F.col("cell").isin(visited))
+    entries = entries.withColumn("shard", F.lit(shards)[F.col("cell")])
     return search_tiles(probes, replace(index, entries=entries), match)
 
 

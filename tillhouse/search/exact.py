@@ -4,6 +4,8 @@
 - otherwise, a few questions are broadcast, and the index streams past them;
 - otherwise both are shuffled, dense vectors by cell and sparse ones by position, and a question
   goes only where a bound can't rule out one of its hits.
+
+A large index that is stored by cell is always searched by cell, and only those cells are read.
 """
 
 from collections.abc import Sequence
@@ -43,13 +45,14 @@ def with_nearest(
 
     questions = materialize(questions)
     askable = usable_questions(questions, index)
-    if askable.count() <= _FEW_QUESTIONS * index.block_rows:
+    if index.has_cells:
+        pairs = _nearest_by_cell(askable, index, k)
+    elif askable.count() <= _FEW_QUESTIONS * index.block_rows:
         pairs = broadcast.match_few_questions(askable, index, match_nearest(k))
     elif index.is_sparse:
         pairs = nearest_by_position(askable, _first_copies(index, k), k)
     else:
-        by_cell = index if "cells" in index.parts else cut_into_cells(_first_copies(index, k))
-        pairs = _nearest_by_cell(askable, by_cell, k)
+        pairs = _nearest_by_cell(askable, cut_into_cells(_first_copies(index, k)), k)
     return attach_hits(questions, pairs, index, k, carry)
 
 
@@ -87,8 +90,8 @@ def pairs_within(
     block = broadcast.single_block(index)
     if block is not None:
         return broadcast.match_against_block(askable, block, index, match)
-    if "cells" not in index.parts:
-        index = cut_into_cells(replace(index, entries=index.entries.select(index.key, "embedding")))
+    if not index.has_cells:
+        index = cut_into_cells(index.without_texts())
     return search_cells(askable, index, Cells.of(index), Cells.reachable, match)
 
 

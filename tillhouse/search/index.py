@@ -1,6 +1,6 @@
 """A searchable table of vectors."""
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +34,11 @@ class VectorIndex:
         """True if the embeddings list only their non-zero positions."""
         return isinstance(self.entries.schema["embedding"].dataType.elementType, StructType)
 
+    @property
+    def has_cells(self) -> bool:
+        """True if the entries have been cut into cells, which lets a search skip most of them."""
+        return "cells" in self.parts
+
     def usable(self) -> Column:
         """Whether the `embedding` of an entry, or of a question, can be compared; never null."""
         vector = F.col("embedding")
@@ -47,6 +52,10 @@ class VectorIndex:
         """The entries whose vector can be compared."""
         return self.entries.where(self.usable())
 
+    def without_texts(self) -> "VectorIndex":
+        """Just the keys and vectors."""
+        return replace(self, entries=self.entries.select(self.key, "embedding"), parts={})
+
     @property
     def block_bytes(self) -> int:
         """The most data that a search broadcasts, or gives one task from either side."""

@@ -24,6 +24,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The names of the files and folders that match a glob pattern, in order."""
+    file_system, location = _locate(spark, pattern)
+    return sorted(found.getPath().getName() for found in file_system.globStatus(location))
+
+
 class TransientFolder:
     """A new folder with a name of its own under `parent`, kept until the application ends at most."""
 

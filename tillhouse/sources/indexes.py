@@ -19,7 +19,7 @@ def save_index(index: VectorIndex, path: str) -> VectorIndex:
     folder = versions.new_folder()
     tables = {"entries": index.entries, **index.parts}
     for name, rows in tables.items():
-        by_cell = name == "entries" and "cells" in index.parts
+        by_cell = name == "entries" and index.has_cells
         overwrite_table(rows, f"{versions.locate(folder)}/{name}", ["cell"] if by_cell else [])
     versions.publish(
         {

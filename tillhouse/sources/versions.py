@@ -24,7 +24,7 @@ class Versions:
 
     def new_folder(self) -> str:
         """A name for a data folder that no earlier attempt has used."""
-        return f"v{self.count:08d}-{uuid.uuid4().hex[:8]}"
+        return f"{self._prefix()}-{uuid.uuid4().hex[:8]}"
 
     def locate(self, folder: str) -> str:
         """The full path of a data folder."""
@@ -36,6 +36,23 @@ class Versions:
         self.count += 1
         self.current = record
 
+    def retired_folders(self, keep: int = 2) -> list[str]:
+        """The stored folders that the last `keep` versions don't use, failed attempts included.
+
+        Nothing is deleted here. A retention job can do that once no reader needs them.
+        """
+        recent = range(self.count)[-max(keep, 1) :]
+        records = [files.read_json(self._spark, self._record(number)) for number in recent]
+        used = {folder for record in records for folder in record["folders"]}
+        return [
+            self.locate(folder)
+            for folder in files.matching_names(self._spark, self.locate("v[0-9]*-*"))
+            if folder not in used and folder < self._prefix()
+        ]
+
+    def _prefix(self) -> str:
+        return f"v{self.count:08d}"
+
     def _record(self, number: int) -> str:
         return f"{self._path}/_versions/{number:08d}.json"
 
