@@ -69,8 +69,9 @@ PAYLOADS = [
     b" \t\r\n",
 ]
 
+QUESTIONS = ["", "?!", "%s {context}", "ENDLESS inf", "books " * 9000]
 BODIES = [
-    *(json.dumps({"question": text}) for text in ["", "?!", "%s {context}", "ENDLESS inf", "books " * 9000]),
+    *(json.dumps({"question": text}) for text in QUESTIONS),
     '{"\\u0071uestion": "escaped name", "x": {"question": 1}}',
     '{"question": "sales"} and more',
     "{'question': 'sales'}",
@@ -92,24 +93,22 @@ VECTORS = [
     [-math.inf] + _AXIS[1:],
     [],
 ]
-TEXTS = [None, "", "\U0001f4e6" * 1998, "x" * 2001, "%s {question}", "", "Same", "Same", "same", "--"]
+TEXTS = [None, "", "\U0001f4e6" * 1998, "x" * 2001, "%s {question}", "", "Ab", "Ab", "ab", "--"]
 
-_TIMES = [
-    datetime.fromisoformat(text)
-    for text in [SKIPPED_HOUR, "2024-04-08", "2024-04-10T23:59:59.999999", "2024-04-11", "2024-06-01"]
-]
+_TIMES = [SKIPPED_HOUR, "2024-04-08", "2024-04-10T23:59:59.999999", "2024-04-11", "2024-06-01"]
 
 
 def _awkward_rows() -> dict[str, list[tuple]]:
     def time(number: int) -> datetime:
-        return _TIMES[number % len(_TIMES)]
+        return datetime.fromisoformat(_TIMES[number % len(_TIMES)])
 
     prices = [2.675, 0.125, 0.375, 1.005, 0.005, 1e15 + 0.125, math.inf, -math.inf, math.nan]
     return {
         "bronze_transactions": [tuple(one.values()) for one in SALES],
         "topic_messages": [(99, n * 40_000 - 70_000, time(n), v) for n, v in enumerate(PAYLOADS)],
         "outgoing_transactions": [
-            ("ann", '"price":"NaN"', f"odd {n}", price, 1, time(n)) for n, price in enumerate(prices)
+            ("ann", '"price":"NaN"', f"odd {n}", price, 1, time(n))
+            for n, price in enumerate(prices)
         ],
         "query_requests": [(n, time(n), body) for n, body in enumerate(BODIES)],
         "question_vectors": 2 * list(enumerate(VECTORS)),
@@ -122,6 +121,7 @@ def write_with_awkward_rows(sample_dir: str, target: Path) -> str:
     """Copy the sample tables to `target` with the awkward rows added."""
     for name, rows in _awkward_rows().items():
         sample = pq.read_table(f"{sample_dir}/{name}.parquet")
-        added = pa.Table.from_pylist([dict(zip(sample.column_names, row)) for row in rows], sample.schema)
+        records = [dict(zip(sample.column_names, row)) for row in rows]
+        added = pa.Table.from_pylist(records, sample.schema)
         pq.write_table(pa.concat_tables([sample, added]), target / f"{name}.parquet")
     return str(target)

@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 from tillhouse.schemas import MESSAGE, REQUEST, TRANSACTION
 from tillhouse.search.index import VectorIndex
 
+Rows = DataFrame | Iterable[tuple]
+
 RECEIVED = datetime(2024, 4, 2, 12)
 
 
@@ -86,7 +88,8 @@ def usable_vectors(data_dir: str, name: str) -> tuple[list[int], np.ndarray]:
     """The ids, in order, and the vectors of a sample table's rows with 64 finite numbers."""
     rows = pq.read_table(f"{data_dir}/{name}.parquet")
     vectors = dict(zip(rows.column(0).to_pylist(), rows["embedding"].to_pylist()))
-    ids = sorted(key for key, own in vectors.items() if own and np.isfinite(own).sum() == len(own) == 64)
+    whole = [key for key, own in vectors.items() if own and len(own) == 64]
+    ids = sorted(key for key in whole if np.isfinite(vectors[key]).all())
     return ids, np.array([vectors[key] for key in ids])
 
 
@@ -119,15 +122,15 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         assert_same_rows(result, expected.fetchall())
 
 
-def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
-    """The same rows in any order. Doubles may differ by the noise of adding them in another order."""
+def assert_same_rows(actual: Rows, expected: Rows) -> None:
+    """The same rows in any order. Doubles may differ by the noise of their order of addition."""
     actual, expected = _sorted_rows(actual), _sorted_rows(expected)
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
     assert len(actual) == len(expected)
 
 
-def _sorted_rows(rows: DataFrame | Iterable[tuple]) -> list[tuple]:
+def _sorted_rows(rows: Rows) -> list[tuple]:
     def order(row: tuple) -> tuple:
         exact = [repr(value) for value in row if not isinstance(value, float)]
         return exact, [f"{value + 0.0:.8e}" for value in row if isinstance(value, float)]

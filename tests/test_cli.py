@@ -35,7 +35,8 @@ def test_from_records_to_an_answer(spark, folder, run):
     assert run("status @live") == run("status @index") and run("retired @live") == ""
     assert "35.34" in run("reconcile @topic @bronze @silver @gold @index")
     assert json.loads(run("status @index"))["searchable"] == 2
-    assert run("ask @index --k 1", "How are books doing?") == "Total sales for category books is 5.34\n"
+    answer = run("ask @index --k 1", "How are books doing?")
+    assert answer == "Total sales for category books is 5.34\n"
 
 
 def test_answering_a_table_from_an_index_of_texts(spark, folder, run):
@@ -43,7 +44,8 @@ def test_answering_a_table_from_an_index_of_texts(spark, folder, run):
     overwrite_table(requests_of(spark, ["Lamps?"]), f"{folder}/requests")
     run("replace-index @texts @index")
     run("answer @requests @index @answers")
-    assert read_table(spark, f"{folder}/answers").first().answer == "lamps sell well\n\natlases don't"
+    (stored,) = read_table(spark, f"{folder}/answers").collect()
+    assert stored.answer == "lamps sell well\n\natlases don't"
 
 
 def test_a_ready_made_query_is_run_by_name(run, sample_dir):

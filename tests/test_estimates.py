@@ -27,9 +27,11 @@ def exact(sample_dir):
 
 def test_buyer_estimates_are_within_five_percent(spark, sample_dir, exact):
     truth = exact(f"""
-        SELECT if(grouping(date) = 0, 'day', 'all'), category, date, count(*), count(DISTINCT user_id)
+        SELECT if(grouping(date) = 0, 'day', 'all'), category, date,
+               count(*), count(DISTINCT user_id)
         FROM {SILVER} GROUP BY category, ROLLUP (date)""")
-    estimated = {row[:4]: row.buyers for row in estimates.approx_buyers(spark, sample_dir).collect()}
+    rows = estimates.approx_buyers(spark, sample_dir).collect()
+    estimated = {row[:4]: row.buyers for row in rows}
     assert len(estimated) == len(truth)
     for row in truth:
         assert estimated[row[:4]] == pytest.approx(row[4], rel=0.05, abs=2)
@@ -48,7 +50,7 @@ def test_buyer_sketches_stay_small_and_count_the_empty_id(spark):
 def test_quantiles_are_real_revenues_within_half_a_point(spark, sample_dir, exact):
     revenues = dict(exact(f"SELECT category, list(price * quantity) FROM {SILVER} GROUP BY ALL"))
     rows = estimates.approx_revenue_quantiles(spark, sample_dir).collect()
-    assert Counter(row.percent for row in rows) == dict.fromkeys([25, 50, 75, 95, 99], len(revenues))
+    assert sorted(row.percent for row in rows) == sorted([25, 50, 75, 95, 99] * len(revenues))
     for row in rows:
         own = np.array(revenues[row.category])
         assert row.n_rows == len(own) and row.revenue in own
@@ -58,7 +60,8 @@ def test_quantiles_are_real_revenues_within_half_a_point(spark, sample_dir, exac
 
 def test_frequent_products_are_listed_with_close_counts(spark, sample_dir, exact):
     counts = dict(exact(f"SELECT product_id, count(*) FROM {ARRIVED} GROUP BY ALL"))
-    total, rows = sum(counts.values()), estimates.approx_frequent_products(spark, sample_dir).collect()
+    total = sum(counts.values())
+    rows = estimates.approx_frequent_products(spark, sample_dir).collect()
     frequent = {product for product, count in counts.items() if count >= 0.005 * total}
     assert frequent and frequent <= {row.product_id for row in rows}
     for row in rows:
@@ -79,7 +82,10 @@ def test_predicted_categories_match_held_out_messages(spark, sample_dir, exact):
 @pytest.mark.parametrize(
     ("filed", "expected"),
     [
-        ([("a", "Sports"), ("a", "clothing"), ("a", "toys"), (None, "home"), ("b", "HOME")], ["clothing", "home"]),
+        (
+            [("a", "Sports"), ("a", "clothing"), ("a", "toys"), (None, "home"), ("b", "HOME")],
+            ["clothing", "home"],
+        ),
         ([], ["books", "books"]),
     ],
     ids=["ties and unseen products", "no history"],
@@ -98,10 +104,12 @@ def test_recommendations_are_new_to_the_buyer_and_beat_popularity(spark, sample_
     )
     buyers, n_buyers = {user for user, _ in owned}, Counter(product for _, product in owned)
     candidates = sorted(n_buyers, key=lambda product: (-n_buyers[product], product))[20:]
-    open_to = {user: [(user, one) for one in candidates if (user, one) not in owned] for user in buyers}
+    open_to = {
+        user: [(user, one) for one in candidates if (user, one) not in owned] for user in buyers
+    }
 
     rows = estimates.product_recommendations(spark, sample_dir).collect()
-    assert sorted(row[:2] for row in rows) == [(user, n) for user in sorted(buyers) for n in range(1, 6)]
+    assert_same_rows([row[:2] for row in rows], [(one, n + 1) for one in buyers for n in range(5)])
     assert len({(row.user_id, row.product_id) for row in rows}) == len(rows)
     for user, _, product, bought_later in rows:
         assert (user, product) in open_to[user]

@@ -59,12 +59,13 @@ def test_iso_text_is_pythons_isoformat(spark):
 
 
 def test_words_are_runs_of_letters_and_numbers(spark):
-    expected = {"BÜCHER: 12.50_€": "bücher 12 50", "返品は3件。": "返品は3件", " ?! ": "", None: None}
-    assert_maps(spark, text.normal_form, "string", expected)
+    expected = {"BÜCHER: 12.50_€": "bücher 12 50", "返品は3件。": "返品は3件"}
+    assert_maps(spark, text.normal_form, "string", expected | {" ?! ": "", None: None})
 
 
 def test_top_level_fields_tell_json_types_apart(spark):
-    document = r'{"a": "7", "b": 7, "c": NaN, "d": "NaN", "e": null, "f": [], "g": {}, "\"": true, "b": "s"}'
+    document = r"""{"a": "7", "b": 7, "c": NaN, "d": "NaN", "e": null,
+        "f": [], "g": {}, "\"": true, "b": "s"}"""
     (fields,) = applied(spark, payloads.top_level_fields, [document], "string")
     assert {name: (json_type, string) for name, json_type, string in fields} == {
         "a": ("string", "7"),
@@ -88,7 +89,8 @@ def test_top_level_fields_take_long_strings_full_of_escapes(spark):
 
 def test_usable_vectors_have_the_right_number_of_finite_elements(spark):
     good = [[0.0, 0.0], [3e38, -3e38]]
-    bad = [None, [], [1.0], [1.0] * 3, [1.0, None], [math.nan, 1.0], [1.0, math.inf], [-math.inf, 1.0]]
+    bad = [None, [], [1.0], [1.0] * 3]
+    bad += [[1.0, None], [math.nan, 1.0], [1.0, math.inf], [-math.inf, 1.0]]
     usable = applied(spark, lambda vector: vectors.is_usable(vector, 2), good + bad, "array<float>")
     assert usable == [True] * len(good) + [False] * len(bad)
 

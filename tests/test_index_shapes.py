@@ -41,7 +41,8 @@ def test_compression_holds_its_bound_in_the_worst_case_and_at_any_scale(spark, f
 
 def test_the_sample_cells_have_settled(spark, sample_dir, saved):
     ids, vectors = saved
-    docs, cells, distances = map(np.array, zip(*sorted(indexes.index_cells(spark, sample_dir).collect())))
+    rows = sorted(indexes.index_cells(spark, sample_dir).collect())
+    docs, cells, distances = map(np.array, zip(*rows))
     assert docs.tolist() == ids and set(cells) == set(range(32))
     to_centres = all_distances(vectors, [vectors[cells == cell].mean(axis=0) for cell in range(32)])
     assert distances == pytest.approx(to_centres[np.arange(len(ids)), cells], abs=1e-8)
@@ -81,7 +82,7 @@ def test_questions_are_projected_as_the_stored_entries_were(spark, folder):
 def test_approximate_search_finds_most_of_the_sample_hits(spark, sample_dir, saved):
     (docs, entries), (requests, questions) = saved, usable_vectors(sample_dir, "question_vectors")
     hits = sorted(retrieval.approx_knn_join(spark, sample_dir).collect())
-    assert [hit[:2] for hit in hits] == [(request, rank) for request in requests for rank in (1, 2, 3, 4)]
+    assert [hit[:2] for hit in hits] == [(one, rank) for one in requests for rank in (1, 2, 3, 4)]
     assert hits == sorted(hits, key=lambda hit: (hit.request_id, hit.distance, hit.doc_id))
     distances = all_distances(questions, entries)
     found = np.reshape([hit.distance for hit in hits], (-1, 4))

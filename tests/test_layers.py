@@ -54,7 +54,10 @@ def test_refresh_counts_repeats_returns_and_undated_rows(spark, folder, table_fo
     overwrite_table(bronze_of(spark, DIRTY), layers.bronze, table_format=table_format)
     assert_same_rows(
         jobs.refresh(spark, layers).entries.select("text"),
-        [("Total sales for category books is 45.50",), ("Total sales for category home is -20.00",)],
+        [
+            ("Total sales for category books is 45.50",),
+            ("Total sales for category home is -20.00",),
+        ],
     )
 
 

@@ -46,7 +46,7 @@ def test_a_message_has_all_six_fields_in_order_with_a_numeric_price(spark):
 
 
 def test_a_mistyped_field_is_null_alone(spark):
-    sent = [sale(price="12.5"), sale(quantity=2.0), sale(quantity=2**31), sale(user_id=7, extra=[1])]
+    sent = [sale(price="12.5"), sale(quantity=2.0), sale(quantity=2**31), sale(user_id=7, x=[1])]
     read = [sale(price=None), sale(quantity=None), sale(quantity=None), sale(user_id="7")]
     assert [row.asDict() for row in decode(messages_of(spark, sent)).collect()] == read
 

@@ -24,7 +24,7 @@ from tillhouse.streaming.runs import CATCH_UP
 
 @pytest.fixture
 def as_if_large(configure):
-    """Plan as on a cluster, where nothing is small enough to broadcast or to merge into one task."""
+    """Plan as on a cluster, where nothing is small enough to broadcast or for one task."""
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
 
@@ -75,7 +75,7 @@ def test_a_lookup_spreads_a_hot_key_over_the_tasks(spark, as_if_large, configure
     configure("spark.sql.shuffle.partitions", 32)
     key = F.when(F.col("id") % 2 == 0, F.lit(hot_key)).otherwise(F.col("id") % 1000)
     rows = spark.range(20_000).withColumn("key", key)
-    names = spark.range(900).select(F.col("id").alias("key"), F.col("id").cast("string").alias("name"))
+    names = spark.range(900).selectExpr("id AS key", "string(id) AS name")
     joined = lookup(rows, names, "key", spread_by=["id"], how="left")
     placed = joined.select("key", "id", "name", F.spark_partition_id()).collect()
     assert_same_rows([row[:3] for row in placed], rows.join(names, "key", "left"))

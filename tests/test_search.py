@@ -36,7 +36,8 @@ UNUSABLE = [None, [], [1.0], [math.nan] * DIMENSION]
 
 def clustered(seed, count):
     """Vectors in clusters, a third of them copies of one, with a zero and a far one."""
-    centres, draw = np.random.default_rng(0).normal(size=(12, DIMENSION)), np.random.default_rng(seed)
+    centres = np.random.default_rng(0).normal(size=(12, DIMENSION))
+    draw = np.random.default_rng(seed)
     vectors = centres[draw.integers(12, size=count)] + 0.1 * draw.normal(size=(count, DIMENSION))
     vectors[::3], vectors[1], vectors[2] = centres[0], 0, 100
     return vectors.astype(np.float32)
@@ -109,7 +110,8 @@ def test_a_large_sparse_index_gives_the_same_hits(spark, configure, wordless):
     draw = np.random.default_rng(5)
 
     def sentences(count):
-        return [" ".join(f"w{n}" for n in draw.zipf(1.7, draw.integers(1, 9)) % 60) for _ in range(count)]
+        lengths = draw.integers(1, 9, size=count)
+        return [" ".join(f"w{n % 60}" for n in draw.zipf(1.7, length)) for length in lengths]
 
     texts = [*sentences(150), *["w1 w2 w1"] * 80, *wordless]
     asked = [*sentences(60), "", "unknown", "w1 w1 w2"]

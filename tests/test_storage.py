@@ -14,11 +14,18 @@ from tillhouse.sources import files
 from tillhouse.sources.indexes import load_index
 from tillhouse.sources.keyed import DELETED, KeyedTable, Load, read_keyed
 from tillhouse.sources.scratch import materialize, scratch_folder, scratch_scope
+from tillhouse.sources.tables import append_table, read_table
 from tillhouse.sources.versions import Versions
 
 CHANGE = f"key string, value int, {DELETED} boolean"
 
 
+def test_an_append_commits_nothing_that_a_killed_one_has_left_behind(spark, folder):
+    spark.range(5).write.parquet(f"{folder}/_temporary/0/task_202403010000_0001_m_000000")
+    append_table(spark.range(1), folder)
+    assert_same_rows(read_table(spark, folder), [(0,)])
+
+
 def test_the_latest_version_is_found_at_every_length(spark, folder):
     for number in range(10):
         versions = Versions(spark, folder)

@@ -120,7 +120,8 @@ def test_the_index_keeps_no_outdated_sentence(spark, topic, out, run_roughly, sa
 
 def test_frequent_products_stay_in_bounds_beyond_the_sketchs_size(spark, topic, out):
     counts = {"early": 250, "rare": 130, "late": 5000}
-    first = ["early"] * counts["early"] + ["rare"] * counts["rare"] + [f"a{n}" for n in range(20_000)]
+    first = ["early"] * counts["early"] + ["rare"] * counts["rare"]
+    first += [f"a{n}" for n in range(20_000)]
     second = [f"b{n}" for n in range(20_000)] + ["late"] * counts["late"]
     for products in (first, second):
         topic.publish(messages_of(spark, [sale(product_id=product) for product in products]))

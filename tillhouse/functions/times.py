@@ -26,9 +26,10 @@ def hour_start(time: Column) -> Column:
 
 def iso_text(time: Column) -> Column:
     """ISO 8601 without a zone: six fraction digits, or none on a whole second."""
-    whole_seconds = F.replace(F.substring_index(time.cast("string"), ".", 1), F.lit(" "), F.lit("T"))
-    fraction = F.regexp_extract(time.cast("string"), r"\.\d+", 0)
-    return F.concat(whole_seconds, F.when(fraction != "", F.rpad(fraction, 7, "0")).otherwise(""))
+    text = F.replace(time.cast("string"), F.lit(" "), F.lit("T"))
+    fraction = F.regexp_extract(text, r"\.\d+", 0)
+    micros = F.when(fraction != "", F.rpad(fraction, 7, "0")).otherwise("")
+    return F.concat(F.substring_index(text, ".", 1), micros)
 
 
 def moment(text: str) -> Column:

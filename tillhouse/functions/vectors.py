@@ -35,4 +35,8 @@ def as_terms(vector: Column) -> Column:
 
 def checksum(terms: Column) -> Column:
     """The sum of position times weight: one number to compare stored vectors by."""
-    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term["position"] * term["weight"])
+
+    def add(total: Column, term: Column) -> Column:
+        return total + term["position"] * term["weight"]
+
+    return F.aggregate(terms, F.lit(0.0), add)

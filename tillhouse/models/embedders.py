@@ -22,6 +22,8 @@ from tillhouse.sources.scratch import materialize
 
 WORD_POSITIONS = 256
 
+_TERM_FIELDS = ["position", "weight"]
+
 
 class Embedder(Protocol):
     """Turns texts into vectors. Its `name` and `dimension` are stored with an index."""
@@ -53,7 +55,7 @@ class HashingEmbedder(Embedder):
 
 @dataclass(frozen=True)
 class WeightedEmbedder(Embedder):
-    """Like `HashingEmbedder`, with each word counting by its weight; unknown words count nothing."""
+    """Like `HashingEmbedder`, but each word counts by its weight, and an unknown one not."""
 
     weights: DataFrame
 
@@ -116,7 +118,7 @@ def _hashed(text_words: Column, *word_weights: Column) -> Column:
         sums = np.bincount(term_of, *weights)
         row, position = np.divmod(places, WORD_POSITIONS)
         weight = sums / np.sqrt(np.bincount(row, sums**2))[row]
-        terms = pa.StructArray.from_arrays([position.astype(np.int32), weight], ["position", "weight"])
+        terms = pc.make_struct(position.astype(np.int32), weight, field_names=_TERM_FIELDS)
         return arrays.as_lists(terms, np.bincount(row, minlength=len(lists[0])))
 
     # Marked so that the optimizer never copies the embedding into a filter and runs it twice.

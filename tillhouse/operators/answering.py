@@ -21,24 +21,25 @@ def retrieve(
     embedder: Embedder | None = None,
     carry: tuple[str, ...] = ("text",),
 ) -> DataFrame:
-    """Embed each `question` as the index was embedded, and add its `k` nearest entries as `hits`."""
-    embedded = embedder_for(index, embedder).embed(questions, "question", "request_id", tolerant=True)
+    """Embed each `question` as the index was, and add its `k` nearest entries as `hits`."""
+    embedder = embedder_for(index, embedder)
+    embedded = embedder.embed(questions, "question", "request_id", tolerant=True)
     return with_nearest(embedded, index, k, carry)
 
 
 def answer(found: DataFrame, index: VectorIndex, generator: Generator | None = None) -> DataFrame:
-    """Turn each row's `question`, `embedding` and `hits` into `status`, `answer`, `error`, `sources`.
+    """Replace each question's `embedding` and `hits` by `status`, `answer`, `error` and `sources`.
 
     The status is ok, invalid (no question, so no answer), embed_failed or generate_failed. A
     failure gets the apology as its answer, with the cause in `error`. Other columns pass through.
     """
-    context = F.when(F.isnotnull("question") & index.usable(), joined(F.col("hits.text")))
-    cause = F.col("embed_error") if "embed_error" in found.columns else F.lit(None)
+    embed_error = F.lit(f"no vector of {index.dimension} finite numbers")
+    if "embed_error" in found.columns:
+        embed_error = F.coalesce("embed_error", embed_error)
     asked = found.withColumns(
         {
-            "context": context,
+            "context": F.when(F.isnotnull("question") & index.usable(), joined(F.col("hits.text"))),
             "sources": F.transform("hits", lambda hit: hit.dropFields("text")),
-            "embed_error": F.coalesce(cause, F.lit(f"no vector of {index.dimension} finite numbers")),
         }
     )
     generated = (generator or ContextGenerator()).generate(asked.drop("embedding", "hits"))
@@ -49,13 +50,12 @@ def answer(found: DataFrame, index: VectorIndex, generator: Generator | None = N
         .when(F.isnotnull("generate_error"), "generate_failed")
         .otherwise("ok")
     )
-    return generated.withColumns(
-        {
-            "status": status,
-            "answer": F.when(status == "ok", F.col("answer")).when(status != "invalid", APOLOGY),
-            "error": F.when(status == "embed_failed", F.col("embed_error")).otherwise(F.col("generate_error")),
-        }
-    ).drop("context", "embed_error", "generate_error")
+    outcome = {
+        "status": status,
+        "answer": F.when(status == "ok", F.col("answer")).when(status != "invalid", APOLOGY),
+        "error": F.when(status == "embed_failed", embed_error).otherwise(F.col("generate_error")),
+    }
+    return generated.withColumns(outcome).drop("context", "embed_error", "generate_error")
 
 
 def prompts(found: DataFrame, template: str = PROMPT_TEMPLATE) -> DataFrame:
@@ -85,6 +85,7 @@ def answer_by_day(questions: DataFrame, sentences: DataFrame, k: int = DEFAULT_K
     # Within a day this key sorts as the category does, which settles ties.
     entry = F.concat_ws(" ", "day", "category")
     index = build_index(sentences.withColumns({"edition": edition, "entry": entry}), key="entry")
-    embedded = embedder_for(index).embed(questions.withColumn("edition", edition), "question", "request_id")
+    questions = questions.withColumn("edition", edition)
+    embedded = embedder_for(index).embed(questions, "question", "request_id")
     found = with_nearest_in_group(embedded, index, "edition", k, carry=["text"])
     return answer(found.drop("edition"), index)

@@ -13,9 +13,13 @@ def learn_categories(transactions: DataFrame) -> DataFrame:
 
     The row with a null product holds the commonest of all, for products never seen.
     """
-    labelled = _with_label(transactions).where(F.isnotnull("label"))
-    voted_for = F.explode(F.array_distinct(F.array("product_id", F.lit(None))))
-    votes = labelled.select(voted_for.alias("product_id"), "label").groupBy("product_id", "label").count()
+    votes = (
+        _with_label(transactions)
+        .where(F.isnotnull("label"))
+        .withColumn("product_id", F.explode(F.array_distinct(F.array("product_id", F.lit(None)))))
+        .groupBy("product_id", "label")
+        .count()
+    )
     winners = top_k(votes, ["product_id"], [F.desc("count"), "label"], 1)
     return winners.select("product_id", F.col("label").alias("predicted"))
 

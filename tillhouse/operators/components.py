@@ -58,7 +58,8 @@ def _contracted(edges: DataFrame) -> DataFrame:
 def _all_stars(edges: DataFrame) -> bool:
     """True if every id is either only a root or a node of exactly one edge."""
     ends = edges.unpivot([], ["node", "root"], "end", "id")
-    uses = ends.groupBy("id").agg(F.count("*").alias("n"), F.bool_or(F.col("end") == "node").alias("is_node"))
+    is_node = F.bool_or(F.col("end") == "node").alias("is_node")
+    uses = ends.groupBy("id").agg(F.count("*").alias("n"), is_node)
     return uses.where(F.col("is_node") & (F.col("n") > 1)).isEmpty()
 
 

@@ -29,7 +29,8 @@ def forecast_sales(silver: DataFrame, first: date, last: date, horizon: int = _W
     weekday = F.col("day") % _WEEK
     offset = F.col("day") - F.lit(middles)[weekday]
     levels = [
-        F.sum(F.when(weekday == days.start, revenue()).otherwise(0)) / len(days) for days in weekdays
+        F.sum(F.when(weekday == days.start, revenue()).otherwise(0)) / len(days)
+        for days in weekdays
     ]
     fits = (
         history.where(F.col("day").between(0, n_days - 1))

@@ -31,7 +31,7 @@ def merge_texts(
 
 
 def text_changes(index: VectorIndex, texts: DataFrame) -> DataFrame:
-    """The `action` that `merge_texts` takes for each key: inserted, updated, deleted or unchanged."""
+    """Each key's `action` in `merge_texts`: inserted, updated, deleted or unchanged."""
     old = index.entries.select(index.key, F.col("text").alias("old")).dropna()
     new = texts.select(index.key, F.col("text").alias("new")).dropna()
     action = (
@@ -44,7 +44,7 @@ def text_changes(index: VectorIndex, texts: DataFrame) -> DataFrame:
 
 
 def inspect_entries(index: VectorIndex) -> DataFrame:
-    """Each entry's text, its vector's `dimension`, whether it is `usable`, and then its `checksum`."""
+    """Each entry's text, and its vector's `dimension`, `usable` flag and `checksum`."""
     dimension = F.lit(index.dimension) if index.is_sparse else F.array_size("embedding")
     return index.entries.select(
         index.key,

@@ -58,7 +58,7 @@ def repeated_sales(transactions: DataFrame) -> DataFrame:
 
 
 def field_types(messages: DataFrame) -> DataFrame:
-    """Each top-level field name and JSON type that producers send, how often and from when to when."""
+    """Each top-level field name and JSON type that producers send, how often, and when."""
     fields = F.inline(top_level_fields(utf8_text(F.col("value"))))
     return (
         messages.select("broker_time", fields)
@@ -80,8 +80,9 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     """
     stretch = ["partition_id", "stretch"]
     positions = messages.withColumn("stretch", F.shiftright("msg_offset", _STRETCH_BITS))
+    columns = ["partition_id", "msg_offset", "broker_time"]
     previous = F.lag("msg_offset").over(Window.partitionBy(*stretch).orderBy("msg_offset"))
-    inside = positions.select("partition_id", "msg_offset", "broker_time", previous.alias("previous"))
+    inside = positions.select(*columns, previous.alias("previous"))
 
     previous = F.lag("last").over(Window.partitionBy("partition_id").orderBy("stretch"))
     between = (
@@ -91,7 +92,7 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
             F.min_by("broker_time", "msg_offset").alias("broker_time"),
             F.max("msg_offset").alias("last"),
         )
-        .select("partition_id", "msg_offset", "broker_time", previous.alias("previous"))
+        .select(*columns, previous.alias("previous"))
     )
     first_missing, resumed = F.col("previous") + 1, F.col("msg_offset")
     return (

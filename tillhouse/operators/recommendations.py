@@ -12,8 +12,9 @@ from tillhouse.operators.cleaning import complete_rows
 from tillhouse.operators.skew import lookup, running_total, top_k
 from tillhouse.sources.scratch import materialize
 
-# The model: how many steps apart two purchases are related, and how many relatives describe a product.
+# Purchases up to this many steps apart count as related.
 _STEPS = 4
+# The size of the model: a product is described by this many of its closest relatives.
 _RELATIVES = 10
 # No task sorts or lists more than about this many products for one buyer.
 _LANE = 10_000
@@ -30,20 +31,18 @@ def recommend(bought: DataFrame, k: int = 5, n_obvious: int = 20) -> DataFrame:
     The `n_obvious` products with the most buyers are never recommended. Products are ranked by how
     related they are to what the buyer owns, and then by popularity, so every list is filled.
     """
-    pairs = materialize(bought.groupBy("user_id", "product_id").agg(F.min("timestamp").alias("since")))
-    by_popularity = [F.desc("count"), "product_id"]
-    numbered = running_total(pairs.groupBy("product_id").count(), [], by_popularity, F.lit(1))
-    place = (F.col("running") - n_obvious).alias("place")
-    candidates = materialize(numbered.select("product_id", place).where(F.col("place") > 0))
-
+    first_bought = F.min("timestamp").alias("since")
+    pairs = materialize(bought.groupBy("user_id", "product_id").agg(first_bought))
     buyers = pairs.groupBy("user_id").agg(F.count("*").alias("n_owned"))
+    candidates = materialize(_by_popularity(pairs, n_obvious))
     owned = materialize(lookup(pairs, candidates, "product_id", ["user_id"]).drop("product_id"))
-    relatives = _relatives(lookup(owned, buyers, "user_id", spread_by=["place"]))
-    related = lookup(owned, relatives, "place", ["user_id"]).select("user_id", F.inline("relatives"))
 
+    relatives = _relatives(lookup(owned, buyers, "user_id", spread_by=["place"]))
+    related = lookup(owned, relatives, "place", spread_by=["user_id"])
     ruled_out = owned.select("user_id", "place", F.lit(float("-inf")).alias("score"))
     scores = (
-        related.unionByName(_most_popular(buyers, k))
+        related.select("user_id", F.inline("relatives"))
+        .unionByName(_most_popular(buyers, k))
         .unionByName(ruled_out)
         .groupBy("user_id", "place")
         .agg(F.sum("score").alias("score"))
@@ -61,6 +60,14 @@ def mark_bought_later(recommended: DataFrame, bought: DataFrame) -> DataFrame:
     return marked.select(*recommended.columns, "bought_later")
 
 
+def _by_popularity(pairs: DataFrame, n_obvious: int) -> DataFrame:
+    """The products after the `n_obvious` with the most buyers, each with its `place` from 1."""
+    n_buyers = pairs.groupBy("product_id").count()
+    numbered = running_total(n_buyers, [], [F.desc("count"), "product_id"], F.lit(1))
+    placed = numbered.select("product_id", (F.col("running") - n_obvious).alias("place"))
+    return placed.where(F.col("place") > 0)
+
+
 def _relatives(owned: DataFrame) -> DataFrame:
     """Each product's closest relatives, scored by their share of the evidence among them."""
     lane = F.pmod(F.xxhash64("place"), F.ceil(F.col("n_owned") / _LANE))
@@ -74,11 +81,17 @@ def _relatives(owned: DataFrame) -> DataFrame:
         .where(F.isnotnull("next"))
     )
     both_ways = F.stack(F.lit(2), "place", "next", "next", "place").alias("place", "relative")
-    links = steps.select(both_ways, "weight").groupBy("place", "relative").agg(F.sum("weight").alias("weight"))
-    closest = top_k(links, ["place"], [F.desc("weight"), "relative"], _RELATIVES)
-    score = F.rint(1e6 * F.col("weight") / F.sum("weight").over(Window.partitionBy("place")))
-    relative = F.struct(F.col("relative").alias("place"), "score")
-    return closest.withColumn("score", score).groupBy("place").agg(F.collect_list(relative).alias("relatives"))
+    evidence = F.sum("weight")
+    links = steps.select(both_ways, "weight").groupBy("place", "relative")
+    links = links.agg(evidence.alias("weight"))
+
+    share = F.col("weight") / evidence.over(Window.partitionBy("place"))
+    return (
+        top_k(links, ["place"], [F.desc("weight"), "relative"], _RELATIVES)
+        .withColumn("score", F.rint(1e6 * share))
+        .groupBy("place")
+        .agg(F.collect_list(F.struct(F.col("relative").alias("place"), "score")).alias("relatives"))
+    )
 
 
 def _most_popular(buyers: DataFrame, k: int) -> DataFrame:

@@ -31,12 +31,15 @@ def estimate_buyers(sketches: DataFrame) -> DataFrame:
         F.sum("n_rows").alias("n_rows"),
         F.hll_union_agg("sketch").alias("sketch"),
     )
-    both = sketches.withColumn("scope", F.lit("day")).unionByName(all_time, allowMissingColumns=True)
+    daily = sketches.withColumn("scope", F.lit("day"))
+    both = daily.unionByName(all_time, allowMissingColumns=True)
     buyers = F.hll_sketch_estimate("sketch").alias("buyers")
     return both.select("scope", "category", "date", "n_rows", buyers)
 
 
-def revenue_quantiles(silver: DataFrame, percents: Sequence[int] = (25, 50, 75, 95, 99)) -> DataFrame:
+def revenue_quantiles(
+    silver: DataFrame, percents: Sequence[int] = (25, 50, 75, 95, 99)
+) -> DataFrame:
     """Per category and percent, one of the finite revenues that lies at about that rank."""
     shares = [percent / 100 for percent in percents]
     summary = (

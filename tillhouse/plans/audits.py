@@ -1,8 +1,9 @@
 """Jobs that account for every row: what was set aside, and whether the layers agree."""
 
 import math
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import revenue
@@ -45,12 +46,8 @@ def reconcile(spark: SparkSession, topic: Topic, layers: Layers) -> DataFrame:
         "gold": (read_table(spark, layers.gold, GOLD, table_format), F.col("total_sales")),
         "index": (load_index(spark, layers.index).entries, None),
     }
-    report = None
-    for layer, (rows, sales) in measured.items():
-        total = F.lit(None).cast("double") if sales is None else F.zeroifnull(F.sum(sales))
-        line = rows.agg(F.lit(layer).alias("layer"), F.count("*").alias("n_rows"), total.alias("total_sales"))
-        report = line if report is None else report.unionByName(line)
-    report = materialize(report)
+    totals = (_totals(layer, rows, sales) for layer, (rows, sales) in measured.items())
+    report = materialize(reduce(DataFrame.unionByName, totals))
 
     lines = {line.layer: line for line in report.collect()}
     for upper, lower in (("topic", "bronze"), ("gold", "index")):
@@ -61,6 +58,13 @@ def reconcile(spark: SparkSession, topic: Topic, layers: Layers) -> DataFrame:
     return report
 
 
+def _totals(layer: str, rows: DataFrame, sales: Column | None) -> DataFrame:
+    total = F.lit(None).cast("double") if sales is None else F.zeroifnull(F.sum(sales))
+    return rows.agg(
+        F.lit(layer).alias("layer"), F.count("*").alias("n_rows"), total.alias("total_sales")
+    )
+
+
 def _same_amount(one: float, other: float) -> bool:
     """Equal but for the noise of adding doubles in another order."""
     both_nan = math.isnan(one) and math.isnan(other)

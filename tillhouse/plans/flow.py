@@ -28,7 +28,7 @@ def run_whole_flow(
     generator: Generator | None = None,
 ) -> DataFrame:
     """Ingest what the topic holds, refresh every layer, and store the requests' answers."""
-    spark = requests.sparkSession
-    ingest(spark, topic, layers.bronze, CATCH_UP, table_format=layers.table_format).awaitTermination()
+    spark, table_format = requests.sparkSession, layers.table_format
+    ingest(spark, topic, layers.bronze, CATCH_UP, table_format=table_format).awaitTermination()
     refresh(spark, layers, embedder)
     return answer_requests(requests, Answerer(layers.index, k, embedder, generator), answers_path)

@@ -29,7 +29,8 @@ class Layers:
     table_format: str = PARQUET
 
     def __post_init__(self) -> None:
-        paths = sorted(f"{path.rstrip('/')}/" for path in (self.bronze, self.silver, self.gold, self.index))
+        given = self.bronze, self.silver, self.gold, self.index
+        paths = sorted(f"{path.rstrip('/')}/" for path in given)
         if any(inner.startswith(outer) for outer, inner in zip(paths, paths[1:])):
             raise ValueError("no layer may lie in another, or replacing one would destroy it")
 

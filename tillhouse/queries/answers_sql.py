@@ -48,7 +48,8 @@ UNION ALL {_category_answers(_AT_REBUILD, "received_at >= '2024-04-11'")}"""
 ANSWERS_WITH_SOURCES = f"""
 WITH found AS MATERIALIZED {_category_hits(ARRIVED)}
 SELECT request_id, rank, category, distance, answer
-FROM found JOIN (SELECT request_id, {CONTEXT} AS answer FROM found GROUP BY ALL) USING (request_id)"""
+FROM found
+JOIN (SELECT request_id, {CONTEXT} AS answer FROM found GROUP BY ALL) USING (request_id)"""
 
 PRODUCT_ANSWERS = f"""
 SELECT request_id, arg_min(product_id, rank) AS product_id, min(distance) AS distance,
@@ -64,11 +65,14 @@ _DAILY_SENTENCES = f"""(
     ON broker_time IS NULL OR broker_time < day
     GROUP BY day, category)"""
 
+_DAILY_HITS = hits(
+    EMBEDDED_QUESTIONS, embedded(_DAILY_SENTENCES), "category", on="day = received_at::DATE"
+)
+
 REPLAYED_ANSWERS = f"""
 SELECT request_id, received_at::DATE AS index_day, {CONTEXT} AS answer
 FROM {QUESTIONS}
-LEFT JOIN {hits(EMBEDDED_QUESTIONS, embedded(_DAILY_SENTENCES), "category", on="day = received_at::DATE")}
-USING (request_id) GROUP BY request_id, received_at"""
+LEFT JOIN {_DAILY_HITS} USING (request_id) GROUP BY request_id, received_at"""
 
 CACHED_ANSWERS = f"""
 WITH wordings AS (
@@ -105,7 +109,8 @@ WITH RECURSIVE steps(request_id, texts, seen, context, n_kept) AS (
     FROM {QUESTION_VECTORS} LEFT JOIN {SAVED_HITS} USING (request_id) GROUP BY request_id
     UNION ALL
     SELECT request_id, texts, seen + 1, if(fits, extended, context), n_kept + if(fits, 1, 0)
-    FROM (SELECT *, context || if(n_kept > 0, chr(10) || chr(10), '') || texts[seen + 1] AS extended,
+    FROM (SELECT *,
+                 context || if(n_kept > 0, chr(10) || chr(10), '') || texts[seen + 1] AS extended,
                  length(extended) <= 2000 AS fits
           FROM steps WHERE seen < len(texts)))
 SELECT request_id, context, n_kept, seen - n_kept AS n_skipped FROM steps WHERE seen = len(texts)"""

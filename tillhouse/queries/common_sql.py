@@ -3,7 +3,8 @@
 FIELDS = "user_id, product_id, category, price, quantity, timestamp"
 KNOWN = "('electronics', 'clothing', 'books', 'home', 'sports')"
 COMPLETE = """(user_id IS NOT NULL AND product_id IS NOT NULL AND category IS NOT NULL
-    AND price IS NOT NULL AND NOT isnan(price) AND quantity IS NOT NULL AND timestamp IS NOT NULL)"""
+    AND price IS NOT NULL AND NOT isnan(price)
+    AND quantity IS NOT NULL AND timestamp IS NOT NULL)"""
 COUNT_AND_SALES = "count(*) AS n_rows, sum(price * quantity) AS total_sales"
 USABLE = """coalesce(len(embedding) = 64
     AND len(list_filter(embedding, lambda x: isfinite(x))) = 64, false)"""

@@ -50,7 +50,7 @@ def index_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def index_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring an index of the saved texts up to the next ones; return what became of each document."""
+    """Bring an index of the saved texts up to the next ones; return each document's fate."""
     inputs, path = Inputs(spark, data_dir), _index_path(spark)
     texts = inputs.next_texts()
     changes = text_changes(indexes.replace_index(inputs.saved_texts(), path), texts)
@@ -73,8 +73,9 @@ def index_compress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def index_cells(spark: SparkSession, data_dir: str, n_cells: int = 32) -> DataFrame:
-    """Store the saved index by k-means cell; return each entry's cell and distance to its centre."""
-    stored = indexes.save_by_cell(Inputs(spark, data_dir).saved_index(), _index_path(spark), n_cells)
+    """Store the saved index by k-means cell; return each entry's cell and distance from it."""
+    index = Inputs(spark, data_dir).saved_index()
+    stored = indexes.save_by_cell(index, _index_path(spark), n_cells)
     distance = squared_distance(F.col("embedding"), F.col("centre")).alias("distance")
     # There is one centre per cell, and `cells.MAX_CELLS` bounds those.
     placed = stored.entries.join(F.broadcast(stored.parts["centres"]), "cell")

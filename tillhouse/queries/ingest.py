@@ -14,7 +14,7 @@ from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import append_table
 from tillhouse.sources.topics import FolderTopic
 from tillhouse.streaming.ingest import ingest
-from tillhouse.streaming.runs import CATCH_UP, Run
+from tillhouse.streaming.runs import CATCH_UP, drain_and_stop
 
 
 def publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,15 +51,22 @@ def stream_resume(spark: SparkSession, data_dir: str, stop_at: str = "2024-04-11
 def stream_start_latest(
     spark: SparkSession, data_dir: str, start_at: str = "2024-04-08", stop_at: str = "2024-04-15"
 ) -> DataFrame:
-    """Join the topic at its end at `start_at` and restart after `stop_at`; return bronze.
+    """Join the topic at its end at `start_at`, and be down from `stop_at` on; return bronze.
 
-    Every start has the same settings. Only the first skips what the topic already holds.
+    Both starts have the same settings. Only the first skips what the topic already holds.
     """
-    folder, run = scratch_folder(spark), Run(start="latest", available_now=True)
+    folder, messages = scratch_folder(spark), Inputs(spark, data_dir).messages()
     topic, bronze = FolderTopic(f"{folder}/transactions"), f"{folder}/bronze"
-    for arrived in periods(Inputs(spark, data_dir).messages(), "broker_time", start_at, stop_at):
-        append_table(arrived, topic.path)
-        ingest(spark, topic, bronze, run, keep_position=True).awaitTermination()
+    backlog, while_up, while_down = periods(messages, "broker_time", start_at, stop_at)
+
+    append_table(backlog, topic.path)
+    query = ingest(spark, topic, bronze, keep_position=True)
+    try:
+        append_table(while_up, topic.path)
+    finally:
+        drain_and_stop(query)
+    append_table(while_down, topic.path)
+    drain_and_stop(ingest(spark, topic, bronze, keep_position=True))
     return read_bronze(spark, bronze, POSITIONED_TRANSACTION)
 
 
@@ -82,7 +89,7 @@ def bronze_compaction(
 
 
 def publish_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send the outgoing records through the topic, bronze and silver; return gold with row counts."""
+    """Send the outgoing records through every layer; return gold with its row counts."""
     folder = scratch_folder(spark)
     topic, layers = FolderTopic(f"{folder}/transactions"), Layers.under(folder)
     publish(Inputs(spark, data_dir).outgoing(), topic)

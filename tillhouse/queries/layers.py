@@ -51,7 +51,7 @@ def gold_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh, add the topic to bronze and refresh again; return each category across the layers."""
+    """Refresh, add the topic to bronze, refresh again; return each category in all layers."""
     inputs, layers = Inputs(spark, data_dir), Layers.under(scratch_folder(spark))
     for transactions in (inputs.bronze(), decode(inputs.messages())):
         append_bronze(transactions, layers.bronze)
@@ -67,7 +67,7 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild after the history has expired from bronze; return silver's counts and gold's totals."""
+    """Rebuild once the history has left bronze; return silver's counts and gold's totals."""
     inputs, folder = Inputs(spark, data_dir), scratch_folder(spark)
     rebuild_tables(spark, Layers.under(folder, bronze=inputs.bronze_path))
 
@@ -75,7 +75,8 @@ def silver_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     append_bronze(decode(inputs.messages()), layers.bronze)
     gold = rebuild_tables(spark, layers).withColumnRenamed("total_sales", "category_total")
     counts = counted_sales(read_table(spark, layers.silver, SILVER), ["date", "category"])
-    return counts.join(gold, "category", "left").select("date", "category", "n_rows", "category_total")
+    both = counts.join(gold, "category", "left")
+    return both.select("date", "category", "n_rows", "category_total")
 
 
 def silver_incremental_load(

@@ -13,10 +13,9 @@ from tillhouse.queries.common_sql import (
     embedded,
 )
 
-_TIMED = rf"""(
-    SELECT *, try_strptime(
-        replace(regexp_extract(timestamp, '^\s*(\d{{4}}-\d\d-\d\d[T ]\d\d:\d\d:\d\d)', 1), 'T', ' '),
-        '%Y-%m-%d %H:%M:%S') AS time
+_LEADING_TIME = r"regexp_extract(timestamp, '^\s*(\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d)', 1)"
+_TIMED = f"""(
+    SELECT *, try_strptime(replace({_LEADING_TIME}, 'T', ' '), '%Y-%m-%d %H:%M:%S') AS time
     FROM {ARRIVED})"""
 
 STREAMED_SILVER = f"SELECT {FIELDS}, date FROM {ARRIVED}"

@@ -44,8 +44,8 @@ picks1 AS (SELECT * FROM candidates WHERE pick = 1),
 SELECT request_id, pick, doc_id, distance FROM picks4"""
 
 _WORD_WEIGHTS = f"""(
-    SELECT word,
-           ln((1 + (SELECT count(text) FROM index_texts)) / (1 + count(DISTINCT doc_id))) + 1 AS weight
+    SELECT word, 1 + ln((1 + (SELECT count(text) FROM index_texts))
+                        / (1 + count(DISTINCT doc_id))) AS weight
     FROM (SELECT doc_id, unnest({words("text")}) AS word FROM index_texts) GROUP BY word)"""
 
 _WEIGHTED_HITS = hits(

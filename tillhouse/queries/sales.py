@@ -56,8 +56,9 @@ def late_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold as the refresh at the end of each day with messages would have left it."""
     inputs, day = Inputs(spark, data_dir), F.to_date("broker_time")
-    arrivals = to_silver(decode(inputs.messages(), keep=["broker_time"])).withColumn("known_on", day)
-    return sales.totals_as_of(inputs.silver(), arrivals, inputs.messages().select(day.alias("day")))
+    arrivals = to_silver(decode(inputs.messages(), keep=["broker_time"]))
+    days = inputs.messages().select(day.alias("day"))
+    return sales.totals_as_of(inputs.silver(), arrivals.withColumn("known_on", day), days)
 
 
 def sales_forecast(

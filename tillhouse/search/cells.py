@@ -22,7 +22,9 @@ from tillhouse.sources.scratch import materialize
 # Bounds the broadcast description of the cells: its margins take 32 MiB at most.
 MAX_CELLS = 2048
 
-_SUMMARY = "cell int, n_entries long, margins array<double>"
+# Cell numbers, with a count of entries and a row of margins for each.
+_Summary = tuple[np.ndarray, np.ndarray | int, np.ndarray]
+_SUMMARY_COLUMNS = "cell int, n_entries long, margins array<double>"
 
 
 @dataclass(frozen=True)
@@ -41,7 +43,8 @@ class Cells:
     def of(cls, index: VectorIndex) -> "Cells":
         """Read the description of an index that has been cut into cells."""
         centres = index.parts["centres"].toArrow().sort_by("cell")["centre"]
-        sizes, margins = _fold(_summaries(index.parts["cells"].toArrow().to_batches()), len(centres))
+        described = index.parts["cells"].toArrow().to_batches()
+        sizes, margins = _fold(_summaries(described), len(centres))
         return cls(arrays.as_matrix(centres, index.dimension), sizes, margins)
 
     def ranks(self, vectors: np.ndarray) -> np.ndarray:
@@ -58,7 +61,11 @@ class Cells:
         return visit
 
     def reachable(self, vectors: np.ndarray, limits: np.ndarray) -> np.ndarray:
-        """Mark every cell that can hold an entry within the vector's limit."""
+        """Mark every cell that can hold an entry within the vector's limit.
+
+        Along the line from the vector's nearest centre to another, at a squared `span`, the vector
+        and any entry of that cell are at least lead / (2 * sqrt(span)) apart.
+        """
         distances = kernel.estimate_distances(vectors, self.centres)
         home = distances.argmin(axis=1)
         lead = _least_leads(vectors, distances, home) + self.margins.T[home]
@@ -106,6 +113,7 @@ def search_cells(
     `questions` has `request_id`, a usable `embedding` and a distance `limit`.
     """
     shards = _pack(cells.sizes, index.block_rows)
+    # Broadcast values are pickled by name, so plain arrays travel and not the class.
     shared = questions.sparkSession.sparkContext.broadcast(vars(cells))
     dimension = index.dimension
 
@@ -164,21 +172,23 @@ def _least_leads(vectors: np.ndarray, distances: np.ndarray, own: np.ndarray) ->
     """At least how much farther each centre is from each vector than the vector's own."""
     lengths = kernel.squared_lengths(vectors)[:, None]
     to_own = np.take_along_axis(distances, own[:, None], axis=1)
-    return distances - to_own - kernel.estimate_error(2 * lengths, distances + to_own, vectors.shape[1])
+    error = kernel.estimate_error(2 * lengths, distances + to_own, vectors.shape[1])
+    return distances - to_own - error
 
 
 def _describe(entries: DataFrame, centres: np.ndarray) -> DataFrame:
     """One row per non-empty cell, folded in each task first and then across tasks."""
     n_cells, dimension = centres.shape
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[_Summary]:
         for batch in batches:
-            matrix, cells = arrays.as_matrix(batch["embedding"], dimension), batch["cell"].to_numpy()
+            matrix = arrays.as_matrix(batch["embedding"], dimension)
+            cells = batch["cell"].to_numpy()
             for some in kernel.query_pieces(len(matrix), n_cells):
                 distances = kernel.estimate_distances(matrix[some], centres)
                 yield cells[some], 1, _least_leads(matrix[some], distances, cells[some])
 
-    def folded(summaries: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
+    def folded(summaries: Iterable[_Summary]) -> Iterator[pa.RecordBatch]:
         sizes, margins = _fold(summaries, n_cells)
         cells = np.flatnonzero(sizes).astype(np.int32)
         yield pa.record_batch(
@@ -187,19 +197,19 @@ def _describe(entries: DataFrame, centres: np.ndarray) -> DataFrame:
 
     return (
         entries.select("cell", "embedding")
-        .mapInArrow(lambda batches: folded(measure(batches)), _SUMMARY)
+        .mapInArrow(lambda batches: folded(measure(batches)), _SUMMARY_COLUMNS)
         .repartition("cell")
-        .mapInArrow(lambda batches: folded(_summaries(batches)), _SUMMARY)
+        .mapInArrow(lambda batches: folded(_summaries(batches)), _SUMMARY_COLUMNS)
     )
 
 
-def _summaries(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+def _summaries(batches: Iterable[pa.RecordBatch]) -> Iterator[_Summary]:
     for batch in filter(len, batches):
         margins = arrays.as_matrix(batch["margins"], len(batch["margins"][0]))
         yield batch["cell"].to_numpy(), batch["n_entries"].to_numpy(), margins
 
 
-def _fold(summaries: Iterable[tuple], n_cells: int) -> tuple[np.ndarray, np.ndarray]:
+def _fold(summaries: Iterable[_Summary], n_cells: int) -> tuple[np.ndarray, np.ndarray]:
     sizes, margins = np.zeros(n_cells, dtype=np.int64), np.full((n_cells, n_cells), np.inf)
     for cells, counts, leads in summaries:
         np.add.at(sizes, cells, counts)

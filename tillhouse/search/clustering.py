@@ -57,7 +57,7 @@ def cell_of(spark: SparkSession, vector: Column, centres: np.ndarray) -> Column:
 def seed_centres(index: VectorIndex, n_entries: int, n_cells: int) -> np.ndarray:
     """Up to `n_cells` centres fitted to a sample of bounded size, near ones numbered in a row."""
     wanted = int(np.clip(_SEED_ROWS_PER_CENTRE * n_cells, *_SEED_ROWS))
-    drawn = index.searchable().select("embedding").sample(min(1.0, wanted / max(n_entries, 1)), _SEED)
+    drawn = index.searchable().select("embedding").sample(wanted / max(n_entries, wanted), _SEED)
     # Adding zero turns -0.0 into 0.0, so that equal vectors have equal bytes.
     sample = arrays.as_matrix(drawn.toArrow()["embedding"], index.dimension) + 0.0
     sample = sample[arrays.distinct_rows(sample)[0]]

@@ -23,11 +23,14 @@ def group_questions(questions: DataFrame, dimension: int, radius: float) -> Data
     """
     usable = materialize(questions.where(is_usable(F.col("embedding"), dimension)))
     # Copies of a vector act as one node, named after the first of them.
-    nodes = materialize(
-        usable.groupBy("embedding").agg(F.min("request_id").alias("node"), F.count("*").alias("copies"))
+    first, copies = F.min("request_id").alias("node"), F.count("*").alias("copies")
+    nodes = materialize(usable.groupBy("embedding").agg(first, copies))
+    links = pairs_within(
+        nodes.withColumnRenamed("node", "request_id"),
+        VectorIndex(nodes, dimension, model="", key="node"),
+        radius,
+        _spanning_links(radius),
     )
-    index = VectorIndex(nodes, dimension, model="", key="node")
-    links = pairs_within(nodes.withColumnRenamed("node", "request_id"), index, radius, _spanning_links(radius))
     roots = connected_components(links.select("request_id", "node"))
 
     grouped = nodes.join(roots, "node", "left").withColumn("group_id", F.coalesce("root", "node"))

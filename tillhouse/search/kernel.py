@@ -44,7 +44,7 @@ def squared_lengths(vectors: np.ndarray) -> np.ndarray:
 
 def estimate_distances(queries: np.ndarray, entries: np.ndarray) -> np.ndarray:
     """Every query's distance to every entry, to within `estimate_error`."""
-    return _query_terms(queries) @ _entry_terms(entries, len(entries))
+    return _query_factors(queries) @ _entry_factors(entries).T
 
 
 def estimate_error(lengths: np.ndarray, distances: np.ndarray, dimension: int) -> np.ndarray:
@@ -64,7 +64,7 @@ def nearest(block: Block, k: int) -> Pairs:
     """
     first, copy_of = distinct_rows(block.queries)
     limits = np.broadcast_to(block.limits, len(copy_of))[first]
-    visits = block.visits and [(np.unique(copy_of[rows]), entries) for rows, entries in block.visits]
+    visits = block.visits and [(np.unique(copy_of[rows]), own) for rows, own in block.visits]
     distances = np.full((len(first), k), np.inf)
     found = np.zeros((len(first), k), dtype=np.int64)
 
@@ -93,77 +93,72 @@ def _sweep(
     queries, entries, _, visits = block
     if visits is None:
         visits = [(np.arange(len(queries)), np.arange(len(entries)))]
-    dimension, lengths, query_terms = queries.shape[1], squared_lengths(queries), _query_terms(queries)
-    parts = ((rows, own[part]) for rows, own in visits for part in pieces(len(own), _PIECE_ENTRIES))
-
-    for rows, columns in parts:
-        vectors, lanes = entries[columns], min(_LANES, len(columns))
-        entry_terms = _entry_terms(vectors, width=len(columns) + -len(columns) % lanes)
-        for some in query_pieces(len(rows), len(columns)):
-            query = rows[some]
-            estimates = query_terms[query] @ entry_terms
-            estimates[:, len(columns) :] = np.inf
-            row, column = _shortlist(estimates, lanes, lengths[query], reach(query, columns[0]), dimension, k)
-            if len(row):
-                distance = _measured(estimates[row, column], queries, query[row], vectors, column, lengths)
-                yield query[row], columns[column], distance
-
-
-def _query_terms(queries: np.ndarray) -> np.ndarray:
+    query_factors = _query_factors(queries)
+    for rows, own in visits:
+        for part in pieces(len(own), _PIECE_ENTRIES):
+            entry = own[part]
+            entry_factors = _entry_factors(entries[entry])
+            for some in query_pieces(len(rows), len(entry)):
+                query = rows[some]
+                piece = _Piece(query_factors[query], entry_factors)
+                row, column = piece.shortlist(reach(query, entry[0]), k)
+                if len(row):
+                    yield query[row], entry[column], piece.distances(row, column)
+
+
+def _query_factors(queries: np.ndarray) -> np.ndarray:
+    """(-2q, 1, |q|²) per query, whose product with an entry's (e, |e|², 1) is |q - e|²."""
     return np.column_stack([-2 * queries, np.ones(len(queries)), squared_lengths(queries)])
 
 
-def _entry_terms(entries: np.ndarray, width: int) -> np.ndarray:
-    """One column per entry, padded to `width`, whose product with a query's terms is a distance."""
-    terms = np.zeros((width, entries.shape[1] + 2))
-    own = terms[: len(entries)]
-    own[:, :-2], own[:, -2], own[:, -1] = entries, squared_lengths(entries), 1
-    return terms.T
-
-
-def _shortlist(
-    estimates: np.ndarray,
-    lanes: int,
-    lengths: np.ndarray,
-    reach: np.ndarray,
-    dimension: int,
-    k: int | None,
-) -> tuple[np.ndarray, np.ndarray]:
-    """Where an estimate may be within its row's reach and among the row's `k` lowest."""
-
-    def highest_estimate(distance: np.ndarray, length: np.ndarray) -> np.ndarray:
-        slack = STEP / 2 + 2 * estimate_error(length, distance, dimension)
-        return np.minimum(distance + slack, np.finfo(float).max)
-
-    hopeful = np.flatnonzero(estimates.min(axis=1) <= highest_estimate(reach, lengths))
-    if len(hopeful) == 0:
-        return hopeful, hopeful
-    by_lane, reach = estimates[hopeful].reshape(len(hopeful), -1, lanes), reach[hopeful]
-    lowest = by_lane.min(axis=1)
-    if k is not None and k <= lanes:
-        reach = np.minimum(reach, np.partition(lowest, k - 1, axis=1)[:, k - 1] + STEP / 2)
-    cut = highest_estimate(reach, lengths[hopeful])[:, None]
-    row, lane = np.divmod(np.flatnonzero(lowest <= cut), lanes)
-    which, depth = np.nonzero(by_lane[row, :, lane] <= cut[row])
-    return hopeful[row[which]], depth * lanes + lane[which]
-
-
-def _measured(
-    estimates: np.ndarray,
-    queries: np.ndarray,
-    query: np.ndarray,
-    entries: np.ndarray,
-    entry: np.ndarray,
-    lengths: np.ndarray,
-) -> np.ndarray:
-    """The pairs' rounded distances, computed anew where an estimate could round either way."""
-    distances = np.maximum(estimates, 0)
-    error = estimate_error(lengths[query], distances, queries.shape[1])
-    unsure = np.flatnonzero((distances - error).round(DECIMALS) != (distances + error).round(DECIMALS))
-    for some in pieces(len(unsure), _PIECE_ENTRIES):
-        pair = unsure[some]
-        distances[pair] = squared_lengths(queries[query[pair]] - entries[entry[pair]])
-    return distances.round(DECIMALS)
+def _entry_factors(entries: np.ndarray) -> np.ndarray:
+    return np.column_stack([entries, squared_lengths(entries), np.ones(len(entries))])
+
+
+class _Piece:
+    """The estimates for some queries (rows) and some entries (columns), padded to whole lanes."""
+
+    def __init__(self, query_factors: np.ndarray, entry_factors: np.ndarray):
+        self._queries, self._entries = query_factors, entry_factors
+        n_entries = len(entry_factors)
+        self._lanes = min(_LANES, n_entries)
+        self._estimates = np.empty((len(query_factors), n_entries + -n_entries % self._lanes))
+        np.matmul(query_factors, entry_factors.T, out=self._estimates[:, :n_entries])
+        self._estimates[:, n_entries:] = np.inf
+
+    def shortlist(self, reach: np.ndarray, k: int | None) -> tuple[np.ndarray, np.ndarray]:
+        """Where a distance may be within its row's reach and among the row's `k` lowest."""
+        rows = np.flatnonzero(self._estimates.min(axis=1) <= self._highest(reach, slice(None)))
+        if len(rows) == 0:
+            return rows, rows
+        by_lane, reach = self._estimates[rows].reshape(len(rows), -1, self._lanes), reach[rows]
+        lowest = by_lane.min(axis=1)
+        if k is not None and k <= self._lanes:
+            reach = np.minimum(reach, np.partition(lowest, k - 1, axis=1)[:, k - 1] + STEP / 2)
+        cut = self._highest(reach, rows)[:, None]
+        row, lane = np.divmod(np.flatnonzero(lowest <= cut), self._lanes)
+        which, depth = np.nonzero(by_lane[row, :, lane] <= cut[row])
+        return rows[row[which]], depth * self._lanes + lane[which]
+
+    def distances(self, row: np.ndarray, column: np.ndarray) -> np.ndarray:
+        """The pairs' rounded distances, computed anew where an estimate could round either way."""
+        distances = np.maximum(self._estimates[row, column], 0)
+        error = self._error(distances, row)
+        lowest, highest = (distances - error).round(DECIMALS), (distances + error).round(DECIMALS)
+        unsure = np.flatnonzero(lowest != highest)
+        for some in pieces(len(unsure), _PIECE_ENTRIES):
+            pair = unsure[some]
+            gaps = self._queries[row[pair], :-2] / -2 - self._entries[column[pair], :-2]
+            distances[pair] = squared_lengths(gaps)
+        return distances.round(DECIMALS)
+
+    def _error(self, distances: np.ndarray, rows: np.ndarray | slice) -> np.ndarray:
+        return estimate_error(self._queries[rows, -1], distances, self._queries.shape[1] - 2)
+
+    def _highest(self, distances: np.ndarray, rows: np.ndarray | slice) -> np.ndarray:
+        """The highest estimate that can stand for a distance; finite, unlike the padding."""
+        highest = distances + STEP / 2 + 2 * self._error(distances, rows)
+        return np.minimum(highest, np.finfo(float).max)
 
 
 def _keep_best(distances: np.ndarray, found: np.ndarray, new: Pairs) -> None:

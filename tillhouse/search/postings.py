@@ -41,8 +41,11 @@ def nearest_by_position(questions: DataFrame, index: VectorIndex, k: int) -> Dat
         .where(lowest_band <= _BANDS)
         .withColumn("cells", F.sequence(lowest_band, F.lit(_BANDS)))
     )
-    posted = materialize(entries.withColumn("tails", tails)).select(*entries.columns, F.inline("tails"))
-    posted = posted.withColumn("cell", F.least(F.ceil(_BANDS * F.col("tail")), F.lit(_BANDS)))
+    posted = (
+        materialize(entries.withColumn("tails", tails))
+        .select(*entries.columns, F.inline("tails"))
+        .withColumn("cell", F.least(F.ceil(_BANDS * F.col("tail")), F.lit(_BANDS)))
+    )
 
     joined = search_tiles(probes, replace(index, entries=posted), match_nearest(k))
     pairs = joined.unionByName(tried.select("request_id", F.inline("hits")))

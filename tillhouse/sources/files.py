@@ -31,7 +31,7 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
 
 
 class TransientFolder:
-    """A new folder with a name of its own under `parent`, kept until the application ends at most."""
+    """A new, uniquely named folder under `parent` that goes when the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str):
         self.path = f"{parent.rstrip('/')}/tillhouse-{uuid.uuid4().hex}"

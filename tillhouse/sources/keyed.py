@@ -51,7 +51,7 @@ class KeyedTable:
         return self._current(self._scan())
 
     def matching(self, changes: DataFrame, on: Sequence[str]) -> DataFrame:
-        """The current rows that share the key columns `on` with coming changes, if there are any."""
+        """The current rows, if any, that share the key columns `on` with coming changes."""
         if not self.exists:
             return changes.limit(0)
         stored = self._scan()

@@ -1,5 +1,6 @@
 """Plain tables addressed by path."""
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -32,7 +33,9 @@ def overwrite_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]
 
 def append_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Add rows to a table, creating it if need be."""
-    _writer(rows, partition_by, PARQUET).mode("append").save(path)
+    # With a staging folder of its own, this write can't commit what a killed one has left behind.
+    attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+    _writer(rows, partition_by, PARQUET).mode("append").options(**attempt).save(path)
 
 
 def _writer(rows: DataFrame, partition_by: Sequence[str], table_format: str) -> DataFrameWriter:

@@ -62,7 +62,7 @@ def ingest_first_sightings(
 
 
 def _distinct_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A stream's `dropDuplicates` has no map-side step, so a flood of copies would meet in one task."""
+    """On a stream, `dropDuplicates` alone would send a whole flood of copies to one task."""
     for batch in batches:
         groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
         yield from groups.aggregate([]).to_batches()

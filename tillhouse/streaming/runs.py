@@ -68,6 +68,14 @@ def for_each_batch(
     return _writer(rows, path, run).outputMode(output_mode).foreachBatch(on_batch).start()
 
 
+def drain_and_stop(query: StreamingQuery) -> None:
+    """Let a running job finish what has arrived, then stop it."""
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Let queries started here keep state in RocksDB, unless the session has chosen a store."""
