@@ -13,8 +13,13 @@ pytest.register_assert_rewrite("tests.support")
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    """A session in a zone with daylight saving, where leaning on the zone shows."""
-    settings = {"spark.sql.session.timeZone": "America/New_York", "spark.driver.memory": "4g"}
+    """A session that tries a failed task again, in a time zone with daylight saving."""
+    settings = {
+        "spark.master": "local[4,2]",
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    }
     session = local_session(4, **settings)
     session.sparkContext.setLogLevel("OFF")
     yield session

@@ -13,7 +13,7 @@ from tillhouse.plans import layers as jobs
 from tillhouse.plans.audits import LayerMismatch, reconcile
 from tillhouse.retry import Retry
 from tillhouse.schemas import GOLD, SILVER
-from tillhouse.sources.indexes import index_exists
+from tillhouse.sources.indexes import index_version
 from tillhouse.sources.keyed import Load, read_keyed
 from tillhouse.sources.tables import append_table, overwrite_table, read_table
 from tillhouse.sources.topics import FolderTopic
@@ -88,7 +88,7 @@ def test_a_stage_is_retried_once_and_then_stops_the_refresh(spark, layers, monke
         with pytest.raises(OSError, match="away"):
             jobs.refresh(spark, layers, retry=AT_ONCE)
     assert len(calls) == 2
-    assert index_exists(spark, layers.index) == (failures == 1)
+    assert (index_version(spark, layers.index) is None) == (failures == 2)
 
 
 def test_layers_may_not_overlap(folder):

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.support import RECEIVED, assert_same_rows, messages_of, payload, sale, table
-from tillhouse.operators.messages import decode, encode, undecodable
+from tillhouse.operators.messages import decode, encode, repair, undecodable
 from tillhouse.operators.requests import parse_requests
 from tillhouse.schemas import REQUEST, TRANSACTION_COLUMNS
 
@@ -76,6 +76,13 @@ def test_each_undecodable_message_gets_the_first_reason_that_applies(spark):
     assert {row.value: row.reason for row in set_aside} == reasons
 
 
+def test_repair_forgives_names_and_quoting_but_guesses_nothing(spark):
+    forgiven = [sale(price=" 10", quantity="1"), sale(quantity=1.0, user_id=None, userID="ann")]
+    hopeless = [sale(quantity=1.5), sale(quantity=True), sale(price="10f"), sale(price=math.nan)]
+    repaired = repair(undecodable(messages_of(spark, [*forgiven, *hopeless, b"{"])))
+    assert_same_rows(repaired, [(0, offset, *sale().values()) for offset in range(len(forgiven))])
+
+
 def test_a_request_needs_a_string_question(spark):
     verdicts = {
         r'{"question": " Café?\n", "x": {"question": 1}}': ("valid", " Café?\n"),

@@ -41,6 +41,7 @@ STATED = {
     layers.silver_backfill: layers_sql.BACKFILLED_DATES,
     layers.gold_merge: layers_sql.MERGED_PRODUCT_SALES,
     quality.decode_quarantine: quality_sql.QUARANTINED_MESSAGES,
+    quality.quarantine_repair: quality_sql.REPAIRED_TRANSACTIONS,
     quality.silver_rejects: quality_sql.LOST_SALES,
     quality.contract_violations: quality_sql.RULE_VIOLATIONS,
     quality.layer_reconciliation: quality_sql.LAYER_TOTALS,
@@ -83,9 +84,11 @@ STATED = {
     answers.messages_to_answers: answers_sql.ANSWERS_WITH_SOURCES,
     answers.product_answers: answers_sql.PRODUCT_ANSWERS,
     answers.answers_as_of: answers_sql.REPLAYED_ANSWERS,
-    answers.answer_cache: answers_sql.CACHED_ANSWERS,
+    answers.answer_cache: answers_sql.CACHE_ENTRIES,
+    answers.cached_answers: answers_sql.ANSWERS_THROUGH_CACHE,
     answers.build_prompts: answers_sql.PROMPTS,
     answers.context_within_budget: answers_sql.BUDGETED_CONTEXTS,
+    answers.answer_health: answers_sql.DAILY_OUTCOMES,
     answers.answer_fallback: answers_sql.ANSWERS_OR_APOLOGIES,
 }
 

@@ -13,3 +13,12 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     a repeated parse or array build would otherwise run again at every mention.
     """
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def unpacked(struct: Column) -> Column:
+    """Select this to get a struct's fields as columns, all null for a null struct.
+
+    Unlike with `struct.*`, later filters aren't pushed below it, where each would compute the
+    whole struct again.
+    """
+    return F.inline(F.array(struct))

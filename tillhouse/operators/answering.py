@@ -12,6 +12,7 @@ from tillhouse.search.index import DEFAULT_K, VectorIndex
 
 # What the asker is told when a question can't be answered.
 APOLOGY = "Sorry, I couldn't process your query."
+STATUSES = ("ok", "invalid", "embed_failed", "generate_failed")
 
 
 def retrieve(

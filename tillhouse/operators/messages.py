@@ -2,17 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import MapType, StringType, StructType
 
+from tillhouse.functions.binding import unpacked
 from tillhouse.functions.money import to_cents
 from tillhouse.functions.payloads import json_object, parse_object, utf8_text
 from tillhouse.functions.rules import is_incomplete
 from tillhouse.functions.times import iso_text
-from tillhouse.schemas import TRANSACTION
+from tillhouse.schemas import POSITION_COLUMNS, TRANSACTION, TRANSACTION_COLUMNS
 
 _NUMBERS_AS_SENT = StructType().add("price", StringType()).add("quantity", StringType())
+_DECIMAL = r"^\s*(-?\d+(\.\d+)?([eE][-+]?\d+)?)\s*$"
+_WHOLE_NUMBER = r"^\s*(-?\d+)(\.0+)?\s*$"
 
 
 def encode(records: DataFrame) -> DataFrame:
@@ -36,8 +39,7 @@ def decode(
     A mistyped or absent field is null alone, and a payload that is no JSON object gives all nulls.
     """
     fields = parse_object(utf8_text(F.col("value")), schema)
-    # Filters aren't pushed through a generator. Through a projection each would parse again.
-    return messages.select(*keep, F.inline(F.array(fields)))
+    return messages.select(*keep, unpacked(fields))
 
 
 def undecodable(messages: DataFrame) -> DataFrame:
@@ -60,3 +62,27 @@ def undecodable(messages: DataFrame) -> DataFrame:
         .withColumn("sent", parse_object(text, _NUMBERS_AS_SENT))
         .select(*messages.columns, reason.alias("reason"))
     )
+
+
+def repair(quarantined: DataFrame) -> DataFrame:
+    """The position and transaction of each message that a more forgiving reading completes.
+
+    Names match whatever their case and underscores, so `userId` is `user_id`; the last with a value
+    counts. Numbers may be quoted, and a quantity may have a fraction of zero. Nothing is guessed.
+    """
+
+    def sent(name: str) -> Column:
+        def matches(field: Column) -> Column:
+            plain_name = F.replace(F.lower(field["key"]), F.lit("_"))
+            return (plain_name == name.replace("_", "")) & field["value"].isNotNull()
+
+        return F.try_element_at(F.filter("fields", matches), F.lit(-1))["value"]
+
+    values = {name: sent(name) for name in TRANSACTION_COLUMNS}
+    values["price"] = F.regexp_extract(values["price"], _DECIMAL, 1).try_cast("double")
+    values["quantity"] = F.regexp_extract(values["quantity"], _WHOLE_NUMBER, 1).try_cast("int")
+
+    as_text = parse_object(utf8_text(F.col("value")), MapType(StringType(), StringType()))
+    transaction = F.struct(*(value.alias(name) for name, value in values.items()))
+    parsed = quarantined.withColumn("fields", F.map_entries(as_text))
+    return parsed.select(*POSITION_COLUMNS, unpacked(transaction)).where(~is_incomplete())

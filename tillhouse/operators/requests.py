@@ -1,9 +1,9 @@
 """Raw requests to the question service."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.binding import let
+from tillhouse.functions.binding import let, unpacked
 from tillhouse.functions.payloads import top_level_fields
 from tillhouse.functions.text import normal_form
 
@@ -15,7 +15,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     is valid, and nothing is converted to a string.
     """
 
-    def verdict(fields):
+    def verdict(fields: Column) -> Column:
         question = F.get(fields, 0)["string"]
         status = (
             F.when(fields.isNull(), "not_object")
@@ -26,8 +26,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         return F.struct(status.alias("status"), question.alias("question"))
 
     asked = F.filter(top_level_fields(F.col("body")), lambda field: field["name"] == "question")
-    # Filters aren't pushed through a generator. Through a projection each would parse again.
-    return requests.select("*", F.inline(F.array(let(asked, verdict)))).drop("body")
+    return requests.select("*", unpacked(let(asked, verdict))).drop("body")
 
 
 def valid_questions(requests: DataFrame) -> DataFrame:
@@ -35,9 +34,14 @@ def valid_questions(requests: DataFrame) -> DataFrame:
     return parse_requests(requests).where(F.isnotnull("question")).drop("status")
 
 
+def question_key() -> Column:
+    """What questions that differ only in case, punctuation and spacing have in common."""
+    return normal_form(F.col("question")).alias("question_key")
+
+
 def distinct_questions(questions: DataFrame) -> DataFrame:
-    """One row per `question_key`, the question's words: its first request and `n_requests`."""
-    return questions.groupBy(normal_form(F.col("question")).alias("question_key")).agg(
+    """One row per `question_key`: its first request, and `n_requests`."""
+    return questions.groupBy(question_key()).agg(
         F.count("*").alias("n_requests"),
         F.min("request_id").alias("request_id"),
         F.min_by("question", "request_id").alias("question"),
@@ -51,4 +55,5 @@ def one_vector_per_request(vectors: DataFrame) -> DataFrame:
 
 def with_vectors(questions: DataFrame, vectors: DataFrame) -> DataFrame:
     """Add each question's `embedding` from a table with one per request, null if it has none."""
-    return questions.join(vectors, "request_id", "left")
+    joined = questions.join(vectors, "request_id", "left")
+    return joined.withColumn("embedding", F.when(F.isnotnull("question"), F.col("embedding")))

@@ -16,6 +16,15 @@ def task_count(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def spread(rows: DataFrame, n_tasks: int, key: str) -> DataFrame:
+    """Deal rows out evenly by their unique `key`.
+
+    Dealing in turn would depend on the other columns. If those came from a model and a lost task
+    ran again, rows could go to other tasks than before and so be lost or doubled.
+    """
+    return rows.repartition(n_tasks, F.xxhash64(key))
+
+
 def top_k(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """Each group's first `k` rows in `order`, with a `rank` from 1.
 

@@ -9,7 +9,7 @@ from tillhouse.search.clustering import settle
 from tillhouse.search.compression import compress
 from tillhouse.search.index import VectorIndex
 from tillhouse.search.reduction import reduce_index
-from tillhouse.sources.indexes import index_exists, load_index, save_index
+from tillhouse.sources.indexes import index_version, load_index, save_index
 
 
 def replace_index(
@@ -27,7 +27,7 @@ def merge_index(
     The embedder stays the index's own, with any word weights that it has learned.
     """
     spark = texts.sparkSession
-    if not index_exists(spark, path):
+    if index_version(spark, path) is None:
         return replace_index(texts, path, embedder, key)
     return save_index(merge_texts(load_index(spark, path), texts, embedder), path)
 

@@ -74,14 +74,24 @@ SELECT request_id, received_at::DATE AS index_day, {CONTEXT} AS answer
 FROM {QUESTIONS}
 LEFT JOIN {_DAILY_HITS} USING (request_id) GROUP BY request_id, received_at"""
 
-CACHED_ANSWERS = f"""
+_QUESTION_KEY = f"coalesce(array_to_string({words('question')}, ' '), '')"
+
+CACHE_ENTRIES = f"""
 WITH wordings AS (
-    SELECT coalesce(array_to_string({words("question")}, ' '), '') AS question_key,
+    SELECT {_QUESTION_KEY} AS question_key,
            count(*) AS n_requests, min(request_id) AS first_request_id
     FROM {QUESTIONS} GROUP BY ALL)
 SELECT question_key, n_requests, first_request_id, {CONTEXT} AS answer
 FROM wordings LEFT JOIN {NEXT_TEXT_HITS} ON request_id = first_request_id GROUP BY ALL"""
 
+ANSWERS_THROUGH_CACHE = f"""
+WITH asked AS (
+    SELECT request_id, received_at >= '2024-04-11' AS later,
+           row_number() OVER (PARTITION BY {_QUESTION_KEY} ORDER BY later, request_id) > 1 AS reused
+    FROM {QUESTIONS})
+SELECT request_id, 'ok' AS status, {CONTEXT} AS answer, reused
+FROM asked LEFT JOIN {NEXT_TEXT_HITS} USING (request_id) WHERE later GROUP BY request_id, reused"""
+
 _CONTEXTS = f"""(
     SELECT request_id, question, count(rank)::INT AS n_hits, {CONTEXT} AS context
     FROM {REQUESTS} LEFT JOIN {SAVED_HITS} USING (request_id) GROUP BY request_id, question)"""
@@ -103,6 +113,16 @@ SELECT request_id,
             WHEN status <> 'invalid' THEN 'Sorry, I couldn''t process your query.' END AS answer
 FROM {_CONTEXTS} LEFT JOIN {QUESTION_VECTORS} USING (request_id)"""
 
+DAILY_OUTCOMES = f"""
+SELECT received_at::DATE AS day, count(*) AS n_requests,
+       count(*) FILTER (status = 'ok') AS n_ok,
+       count(*) FILTER (status = 'invalid') AS n_invalid,
+       count(*) FILTER (status = 'embed_failed') AS n_embed_failed,
+       count(*) FILTER (status = 'generate_failed') AS n_generate_failed,
+       avg(distance) FILTER (status <> 'invalid') AS mean_distance
+FROM query_requests JOIN ({ANSWERS_OR_APOLOGIES}) USING (request_id)
+LEFT JOIN (SELECT * FROM {SAVED_HITS} WHERE rank = 1) USING (request_id) GROUP BY ALL"""
+
 BUDGETED_CONTEXTS = f"""
 WITH RECURSIVE steps(request_id, texts, seen, context, n_kept) AS (
     SELECT request_id, coalesce(list(text ORDER BY rank) FILTER (rank > 0), []), 0, '', 0

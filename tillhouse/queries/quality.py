@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators import quality
+from tillhouse.operators.messages import repair
 from tillhouse.plans import audits
 from tillhouse.plans.layers import Layers, refresh
 from tillhouse.queries.inputs import Inputs
@@ -20,6 +21,12 @@ def decode_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select(*POSITION_COLUMNS, "reason", F.length("value").alias("n_bytes"))
 
 
+def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales that can be won back from quarantine, where only names or quoting were wrong."""
+    path = f"{scratch_folder(spark)}/quarantine"
+    return repair(audits.quarantine_messages(Inputs(spark, data_dir).messages(), path))
+
+
 def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the incomplete bronze rows; return the rows and sales lost per missing fields."""
     path = f"{scratch_folder(spark)}/quarantine"

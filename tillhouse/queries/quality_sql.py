@@ -21,6 +21,24 @@ SELECT partition_id, msg_offset,
        octet_length(value)::INT AS n_bytes
 FROM {DECODED} WHERE NOT {COMPLETE}"""
 
+REPAIRED_TRANSACTIONS = rf"""
+WITH fields AS (
+    SELECT partition_id, msg_offset, replace(lower(entry.key), '_', '') AS name,
+           arg_max(entry.value ->> '$', entry.id) AS sent
+    FROM (SELECT * FROM {DECODED} WHERE NOT {COMPLETE}) message, json_each(message.doc) entry
+    WHERE entry.type <> 'NULL' GROUP BY ALL),
+repaired AS (
+    SELECT partition_id, msg_offset, sent['userid'] AS user_id, sent['productid'] AS product_id,
+           sent['category'] AS category,
+           CASE WHEN regexp_full_match(sent['price'], '\s*-?\d+(\.\d+)?([eE][-+]?\d+)?\s*')
+                THEN sent['price']::DOUBLE END AS price,
+           CASE WHEN regexp_full_match(sent['quantity'], '\s*-?\d+(\.0+)?\s*')
+                THEN try_cast(sent['quantity'] AS INT) END AS quantity,
+           sent['timestamp'] AS timestamp
+    FROM (SELECT partition_id, msg_offset, map(list(name), list(sent)) AS sent
+          FROM fields GROUP BY ALL))
+SELECT * FROM repaired WHERE {COMPLETE}"""
+
 LOST_SALES = f"""
 SELECT concat_ws(',',
            if(user_id IS NULL, 'user_id', NULL), if(product_id IS NULL, 'product_id', NULL),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from tillhouse.operators.skew import task_count
+from tillhouse.operators.skew import spread, task_count
 from tillhouse.search import arrays, kernel
 from tillhouse.search.index import VectorIndex
 from tillhouse.search.tiles import Match, pair_matcher, pair_schema
@@ -56,7 +56,7 @@ def with_nearest_in_block(
 
     # Marked so that the optimizer never copies the search into a filter and runs it twice.
     search = hits.asNondeterministic()(F.when(index.usable(), F.col("embedding")))
-    return _spread(questions, block).withColumn("hits", search)
+    return _balanced(questions, block).withColumn("hits", search)
 
 
 def match_against_block(
@@ -69,7 +69,7 @@ def match_against_block(
         for batch in batches:
             yield from pairs(pa.table(batch), shared.value)
 
-    return _spread(questions, block).mapInArrow(search, pair_schema(questions, index))
+    return _balanced(questions, block).mapInArrow(search, pair_schema(questions, index))
 
 
 def match_few_questions(questions: DataFrame, index: VectorIndex, match: Match) -> DataFrame:
@@ -85,7 +85,7 @@ def match_few_questions(questions: DataFrame, index: VectorIndex, match: Match)
     return entries.mapInArrow(search, pair_schema(questions, index))
 
 
-def _spread(questions: DataFrame, block: pa.Table) -> DataFrame:
+def _balanced(questions: DataFrame, block: pa.Table) -> DataFrame:
     if len(block) <= _WORTH_SPREADING:
         return questions
-    return questions.repartition(task_count(questions.sparkSession))
+    return spread(questions, task_count(questions.sparkSession), "request_id")

@@ -31,7 +31,8 @@ def group_questions(questions: DataFrame, dimension: int, radius: float) -> Data
         radius,
         _spanning_links(radius),
     )
-    roots = connected_components(links.select("request_id", "node"))
+    # A task that runs again may choose other links, and a mix of both choices could break a chain.
+    roots = connected_components(materialize(links.select("request_id", "node")))
 
     grouped = nodes.join(roots, "node", "left").withColumn("group_id", F.coalesce("root", "node"))
     sizes = grouped.groupBy("group_id").agg(F.sum("copies").alias("group_size"))

@@ -33,9 +33,10 @@ def save_index(index: VectorIndex, path: str) -> VectorIndex:
     return load_index(spark, path)
 
 
-def index_exists(spark: SparkSession, path: str) -> bool:
-    """True if an index has been saved at `path`."""
-    return Versions(spark, path).current is not None
+def index_version(spark: SparkSession, path: str) -> str | None:
+    """A name that changes whenever an index is saved at `path`; None if none has been."""
+    record = Versions(spark, path).current
+    return record["folders"][0] if record else None
 
 
 def load_index(spark: SparkSession, path: str, model: str | None = None) -> VectorIndex:
