@@ -106,6 +106,13 @@ def test_overlapping_loads_add_each_message_once_and_touch_no_other_date(spark,
     assert files_of(layers.silver, 1) == untouched
 
 
+def test_messages_without_a_position_are_not_loaded(spark, layers, folder):
+    topic = FolderTopic(f"{folder}/topic")
+    topic.publish(messages_of(spark, [sale()]))
+    with pytest.raises(ValueError, match="without a position"):
+        incremental.load_silver(topic.read(spark), layers.silver)
+
+
 def test_a_backfill_replaces_exactly_its_range(spark, layers):
     before = [*on_days(1, 2, 3, 5), sale(timestamp="bad")]
     overwrite_table(to_silver(bronze_of(spark, before)), layers.silver, ["date"])

@@ -19,7 +19,7 @@ from tillhouse.queries.inputs import Inputs
 from tillhouse.sources.tables import overwrite_table
 from tillhouse.sources.topics import FolderTopic
 from tillhouse.streaming.ingest import ingest_silver
-from tillhouse.streaming.runs import CATCH_UP
+from tillhouse.streaming.runs import CATCH_UP, await_all
 
 
 @pytest.fixture
@@ -46,8 +46,7 @@ def test_a_busy_date_is_written_by_many_tasks_and_a_quiet_one_by_one(
     topic, silver = FolderTopic(f"{folder}/topic"), f"{folder}/silver"
     topic.publish(messages_of(spark, sent).repartition(4))
     if streamed:
-        for query in ingest_silver(spark, topic, silver, f"{folder}/quarantine", CATCH_UP):
-            query.awaitTermination()
+        await_all(ingest_silver(spark, topic, silver, f"{folder}/quarantine", CATCH_UP))
     else:
         overwrite_table(to_silver(decode(topic.read(spark))), silver, ["date"])
     n_files = Counter(file.parent.name for file in Path(silver).glob("date=*/*.parquet"))

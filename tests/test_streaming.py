@@ -19,14 +19,15 @@ from tests.support import (
     table,
     texts_of,
 )
+from tillhouse.operators.cleaning import to_silver
 from tillhouse.operators.indexing import inspect_entries
 from tillhouse.plans.answers import Answerer
 from tillhouse.plans.incremental import build_totals
 from tillhouse.plans.indexes import replace_index
 from tillhouse.queries import ingest_sql, live_sql, quality_sql
 from tillhouse.queries.inputs import Inputs
-from tillhouse.schemas import POSITION_COLUMNS, POSITIONED_TRANSACTION, SILVER
-from tillhouse.sources.bronze import append_bronze, compact_bronze, read_bronze
+from tillhouse.schemas import POSITION_COLUMNS, POSITIONED_TRANSACTION, SILVER, TRANSACTION
+from tillhouse.sources.bronze import compact_bronze, read_bronze
 from tillhouse.sources.indexes import load_index
 from tillhouse.sources.keyed import read_keyed
 from tillhouse.sources.tables import append_table, read_table
@@ -34,7 +35,7 @@ from tillhouse.sources.topics import FolderTopic, KafkaTopic
 from tillhouse.streaming import totals
 from tillhouse.streaming.answers import answer_stream, read_answers, track_index
 from tillhouse.streaming.ingest import ingest, ingest_first_sightings, ingest_silver
-from tillhouse.streaming.runs import CATCH_UP, Run, checkpoint_of, for_each_batch
+from tillhouse.streaming.runs import CATCH_UP, Run, await_all, checkpoint_of, for_each_batch
 from tillhouse.streaming.sessions import read_sessions, track_sessions
 
 
@@ -67,8 +68,7 @@ def run_roughly(sample_dir, topic):
         for delivery, rows in enumerate([order[::3], order[1::3] + order[2::3]]):
             pq.write_table(messages.take(rows), f"{topic.path}/{delivery}.parquet")
             started = start()
-            for query in started if isinstance(started, list) else [started]:
-                query.awaitTermination()
+            await_all(started if isinstance(started, list) else [started])
             if delivery == 0:
                 for path in paths:
                     forget_last_commit(path)
@@ -189,7 +189,8 @@ def test_batches_are_loads_of_their_own_query(spark, topic, out):
 
 
 def test_compaction_changes_no_row_and_the_retired_files_can_go(spark, topic, out):
-    sent = []
+    sent = [tuple(sale(user_id="before the stream").values())]
+    append_table(table(spark, sent, TRANSACTION), out)
     for _ in range(2):
         for _ in range(2):
             topic.publish(messages_of(spark, [sale(), b"not json"]).coalesce(1))
@@ -202,7 +203,13 @@ def test_compaction_changes_no_row_and_the_retired_files_can_go(spark, topic, ou
         assert_same_rows(read_bronze(spark, out), sent)
     assert compact_bronze(spark, out) == []
     with pytest.raises(ValueError, match="belongs to a stream"):
-        append_bronze(bronze_of(spark, [sale()]), out)
+        append_table(bronze_of(spark, [sale()]), out)
+
+
+def test_a_stream_does_not_hide_a_rebuilt_silver(spark, topic, out):
+    append_table(to_silver(bronze_of(spark, [sale()])), out, ["date"])
+    with pytest.raises(ValueError, match="built by a batch job"):
+        ingest_silver(spark, topic, out, f"{out}-quarantine", CATCH_UP)
 
 
 def test_a_replayed_batch_keeps_its_answers_from_before_the_rebuild(spark, folder, out):

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.models.clients import HttpModel
 from tillhouse.models.hosted import HostedEmbedder, HostedGenerator
 from tillhouse.plans import answers, audits, flow, incremental, indexes, layers
-from tillhouse.schemas import REQUEST
+from tillhouse.schemas import MESSAGE, REQUEST
 from tillhouse.search.index import DEFAULT_K
 from tillhouse.sources.bronze import compact_bronze, read_bronze
 from tillhouse.sources.indexes import load_index
@@ -22,7 +22,7 @@ from tillhouse.sources.versions import Versions
 from tillhouse.streaming import totals
 from tillhouse.streaming.answers import answer_stream, track_index
 from tillhouse.streaming.ingest import ingest, ingest_first_sightings
-from tillhouse.streaming.runs import Run
+from tillhouse.streaming.runs import Run, await_all
 from tillhouse.streaming.sessions import track_sessions
 
 Arguments = argparse.Namespace
@@ -39,6 +39,12 @@ def _ingest(spark: SparkSession, given: Arguments) -> None:
     ingest(spark, given.topic, given.bronze, run, table_format=given.format).awaitTermination()
 
 
+def _ingest_silver(spark: SparkSession, given: Arguments) -> None:
+    """Stream the topic straight into silver and a quarantine table."""
+    run = Run(given.start, given.available_now)
+    await_all(ingest_silver(spark, given.topic, given.silver, given.quarantine, run))
+
+
 def _track(spark: SparkSession, given: Arguments) -> None:
     """Keep a table or the index current from the topic."""
     run = Run(given.start, given.available_now)
@@ -73,6 +79,11 @@ def _refresh(spark: SparkSession, given: Arguments) -> None:
     layers.refresh(spark, _layers(given), _embedder(given))
 
 
+def _load_silver(spark: SparkSession, given: Arguments) -> None:
+    """Add a table of messages to silver, leaving out those that it has already."""
+    incremental.load_silver(read_table(spark, given.messages, MESSAGE), given.silver)
+
+
 def _backfill(spark: SparkSession, given: Arguments) -> None:
     """Rebuild one range of dates in silver."""
     bronze = read_bronze(spark, given.bronze)
@@ -191,12 +202,14 @@ _ANSWERING = f"--k --generator {_EMBEDDING}"
 _COMMANDS = {
     "publish": (_publish, "records topic"),
     "ingest": (_ingest, "topic bronze --start --available-now --format"),
+    "ingest-silver": (_ingest_silver, "topic silver quarantine --start --available-now"),
     "track": (_track, "what topic path --start --available-now"),
     "retired": (_retired, "path"),
     "compact": (_compact, "bronze"),
     "tables": (_tables, "bronze silver gold --format"),
     "index": (_index, f"gold index --format {_EMBEDDING}"),
     "refresh": (_refresh, f"bronze silver gold index --format {_EMBEDDING}"),
+    "load-silver": (_load_silver, "messages silver"),
     "backfill": (_backfill, "bronze silver first last"),
     "reconcile": (_reconcile, "topic bronze silver gold index --format"),
     "replace-index": (_replace_index, f"texts index {_EMBEDDING}"),

@@ -27,7 +27,11 @@ def load_silver(messages: DataFrame, silver_path: str) -> None:
     what is missing. A rebuild forgets the positions: don't load messages that it has included.
     """
     rows = materialize(to_silver(decode(messages, keep=POSITION_COLUMNS)))
-    dates, lowest = rows.agg(F.collect_set("date"), F.min("msg_offset")).first()
+    unplaced = F.count_if(F.isnull("partition_id") | F.isnull("msg_offset"))
+    summary = rows.agg(F.collect_set("date"), F.min("msg_offset"), unplaced)
+    dates, lowest, n_unplaced = summary.first()
+    if n_unplaced:
+        raise ValueError("messages without a position can't be told from those loaded before")
     # Only the load's dates are opened, and file statistics skip rebuilt rows and older loads.
     held = read_loaded_silver(messages.sparkSession, silver_path).where(
         (F.col("date").isin(dates) | F.isnull("date")) & (F.col("msg_offset") >= lowest)

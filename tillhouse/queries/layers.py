@@ -14,10 +14,9 @@ from tillhouse.plans import incremental
 from tillhouse.plans.layers import Layers, rebuild_index, rebuild_silver, rebuild_tables, refresh
 from tillhouse.queries.inputs import Inputs, periods
 from tillhouse.schemas import GOLD, SILVER
-from tillhouse.sources.bronze import append_bronze
 from tillhouse.sources.keyed import Load, read_keyed
 from tillhouse.sources.scratch import scratch_folder
-from tillhouse.sources.tables import overwrite_table, read_table
+from tillhouse.sources.tables import append_table, overwrite_table, read_table
 
 
 def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +53,7 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh, add the topic to bronze, refresh again; return each category in all layers."""
     inputs, layers = Inputs(spark, data_dir), Layers.under(scratch_folder(spark))
     for transactions in (inputs.bronze(), decode(inputs.messages())):
-        append_bronze(transactions, layers.bronze)
+        append_table(transactions, layers.bronze)
         index = refresh(spark, layers)
 
     silver = read_table(spark, layers.silver, SILVER)
@@ -72,7 +71,7 @@ def silver_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     rebuild_tables(spark, Layers.under(folder, bronze=inputs.bronze_path))
 
     layers = Layers.under(folder)
-    append_bronze(decode(inputs.messages()), layers.bronze)
+    append_table(decode(inputs.messages()), layers.bronze)
     gold = rebuild_tables(spark, layers).withColumnRenamed("total_sales", "category_total")
     counts = counted_sales(read_table(spark, layers.silver, SILVER), ["date", "category"])
     both = counts.join(gold, "category", "left")

@@ -12,7 +12,7 @@ from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import read_table
 from tillhouse.streaming.answers import track_index
 from tillhouse.streaming.ingest import ingest_first_sightings, ingest_silver
-from tillhouse.streaming.runs import CATCH_UP
+from tillhouse.streaming.runs import CATCH_UP, await_all
 from tillhouse.streaming.sessions import read_sessions, track_sessions
 from tillhouse.streaming.totals import track_gold, track_hourly_sales, track_violations
 
@@ -20,8 +20,7 @@ from tillhouse.streaming.totals import track_gold, track_hourly_sales, track_vio
 def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean messages into silver as they arrive, quarantining the rest; return silver."""
     topic, folder = Inputs(spark, data_dir).topic, scratch_folder(spark)
-    for query in ingest_silver(spark, topic, f"{folder}/silver", f"{folder}/quarantine", CATCH_UP):
-        query.awaitTermination()
+    await_all(ingest_silver(spark, topic, f"{folder}/silver", f"{folder}/quarantine", CATCH_UP))
     return read_table(spark, f"{folder}/silver", SILVER)
 
 

@@ -8,28 +8,31 @@ from pyspark.sql.types import StructType
 
 from tillhouse.schemas import TRANSACTION
 from tillhouse.sources import files
-from tillhouse.sources.tables import PARQUET, append_table, read_table
+from tillhouse.sources.tables import PARQUET, is_streamed, read_table
 from tillhouse.sources.topics import file_name
 from tillhouse.sources.versions import Versions
 
 TARGET_FILE_BYTES = 128 << 20
 
+_NOTHING_YET = {"history": [], "folders": [], "retired": []}
+
 
 def read_bronze(
     spark: SparkSession, path: str, schema: StructType = TRANSACTION, table_format: str = PARQUET
 ) -> DataFrame:
-    """Scan bronze, with compacted files in place of the ones they have retired."""
-    compactions = _compactions(spark, path)
-    if compactions.current is None:
+    """Scan bronze, with its history, and with compacted files in place of retired ones."""
+    ledger = _ledger(spark, path)
+    if ledger.current is None:
         return read_table(spark, path, schema, table_format)
-    return spark.read.schema(schema).parquet(*_live_files(spark, path, compactions))
+    return spark.read.schema(schema).parquet(*_live_files(spark, path, ledger))
 
 
-def append_bronze(transactions: DataFrame, path: str) -> None:
-    """Add a batch of decoded transactions to a bronze table that no stream writes to."""
-    if files.exists(transactions.sparkSession, f"{path}/_spark_metadata"):
-        raise ValueError(f"{path} belongs to a stream, whose readers would not see added files")
-    append_table(transactions, path)
+def keep_history(spark: SparkSession, path: str) -> None:
+    """Before a stream first writes to bronze, record the files that its log would hide."""
+    history = [] if is_streamed(spark, path) else files.matching_names(spark, f"{path}/*.parquet")
+    if history:
+        ledger = _ledger(spark, path)
+        ledger.publish((ledger.current or _NOTHING_YET) | {"history": history})
 
 
 def compact_bronze(
@@ -41,38 +44,35 @@ def compact_bronze(
     and file log aren't touched, so it carries on afterwards. Returns the retired files, which a
     retention job may delete when no reader needs them any more.
     """
-    compactions = _compactions(spark, path)
-    small = _files_smaller_than(spark, _live_files(spark, path, compactions), target_bytes // 2)
+    ledger = _ledger(spark, path)
+    small = _files_smaller_than(spark, _live_files(spark, path, ledger), target_bytes // 2)
     if len(small) < 2:
         return []
-    folder = compactions.new_folder()
+    folder = ledger.new_folder()
     rows = spark.read.option("mergeSchema", "true").parquet(*small)
     n_files = math.ceil(sum(small.values()) / target_bytes)
-    rows.repartition(n_files).write.parquet(compactions.locate(folder))
-
-    before = compactions.current or {"folders": [], "retired": []}
-    compactions.publish(
-        {
-            "folders": [*before["folders"], folder],
-            "retired": [*before["retired"], *map(file_name, small)],
-        }
-    )
+    rows.repartition(n_files).write.parquet(ledger.locate(folder))
+
+    before = ledger.current or _NOTHING_YET
+    retired = [*before["retired"], *map(file_name, small)]
+    ledger.publish(before | {"folders": [*before["folders"], folder], "retired": retired})
     return sorted(small)
 
 
-def _compactions(spark: SparkSession, path: str) -> Versions:
-    return Versions(spark, f"{path}/_compacted")
+def _ledger(spark: SparkSession, path: str) -> Versions:
+    """What the stream's log doesn't know: earlier files, compacted folders and retired files."""
+    return Versions(spark, f"{path}/_ledger")
+
 
+def _live_files(spark: SparkSession, path: str, ledger: Versions) -> list[str]:
+    def listed(folder: str) -> set[str]:
+        return set(map(file_name, read_table(spark, folder, TRANSACTION).inputFiles()))
 
-def _live_files(spark: SparkSession, path: str, compactions: Versions) -> list[str]:
-    record = compactions.current or {"folders": [], "retired": []}
+    record = ledger.current or _NOTHING_YET
+    names = {path: listed(path).union(record["history"])}
+    names |= {folder: listed(folder) for folder in map(ledger.locate, record["folders"])}
     retired = set(record["retired"])
-    return [
-        f"{folder}/{name}"
-        for folder in [path, *map(compactions.locate, record["folders"])]
-        for name in map(file_name, read_table(spark, folder, TRANSACTION).inputFiles())
-        if name not in retired
-    ]
+    return [f"{folder}/{name}" for folder, own in names.items() for name in sorted(own - retired)]
 
 
 def _files_smaller_than(spark: SparkSession, paths: list[str], limit: int) -> dict[str, int]:

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from tillhouse.sources import files
+
 PARQUET = "parquet"
 
 
@@ -27,17 +29,29 @@ def overwrite_table(
 
 def overwrite_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions that `rows` has data for and leave the others alone."""
+    _refuse_streamed(rows.sparkSession, path)
     writer = _writer(rows, partition_by, PARQUET)
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(path)
 
 
 def append_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Add rows to a table, creating it if need be."""
+    _refuse_streamed(rows.sparkSession, path)
     # With a staging folder of its own, this write can't commit what a killed one has left behind.
     attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
     _writer(rows, partition_by, PARQUET).mode("append").options(**attempt).save(path)
 
 
+def is_streamed(spark: SparkSession, path: str) -> bool:
+    """True if a stream writes the table. Spark then reads only the files in that stream's log."""
+    return files.exists(spark, f"{path}/_spark_metadata")
+
+
+def _refuse_streamed(spark: SparkSession, path: str) -> None:
+    if is_streamed(spark, path):
+        raise ValueError(f"{path} belongs to a stream, whose readers would not see other files")
+
+
 def _writer(rows: DataFrame, partition_by: Sequence[str], table_format: str) -> DataFrameWriter:
     if not partition_by:
         return rows.write.format(table_format)

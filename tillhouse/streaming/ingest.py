@@ -10,7 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.operators.cleaning import complete_rows, to_silver
 from tillhouse.operators.messages import decode, undecodable
 from tillhouse.schemas import POSITION_COLUMNS, TRANSACTION_COLUMNS
-from tillhouse.sources.tables import PARQUET
+from tillhouse.sources import files
+from tillhouse.sources.bronze import keep_history
+from tillhouse.sources.tables import PARQUET, is_streamed
 from tillhouse.sources.topics import Topic
 from tillhouse.streaming.runs import LIVE, Run, append_stream, messages_for, state_on_disk
 
@@ -23,7 +25,12 @@ def ingest(
     keep_position: bool = False,
     table_format: str = PARQUET,
 ) -> StreamingQuery:
-    """Append one bronze row per message. Nothing is filtered: resends and broken messages stay."""
+    """Append one bronze row per message. Nothing is filtered: resends and broken messages stay.
+
+    Bronze may hold earlier data. Read the whole of it with `read_bronze`.
+    """
+    if table_format == PARQUET:
+        keep_history(spark, bronze_path)
     messages = messages_for(spark, topic, bronze_path, run)
     transactions = decode(messages, keep=POSITION_COLUMNS if keep_position else ())
     return append_stream(transactions, bronze_path, run, table_format=table_format)
@@ -36,6 +43,8 @@ def ingest_silver(
 
     Each table has its own query and checkpoint, so each gets every message exactly once.
     """
+    if not is_streamed(spark, silver_path) and files.matching_names(spark, f"{silver_path}/date=*"):
+        raise ValueError(f"{silver_path} was built by a batch job, whose rows a stream would hide")
     messages = messages_for(spark, topic, silver_path, run)
     clean = to_silver(decode(messages)).hint("rebalance", "date")
     return [

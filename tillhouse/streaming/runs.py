@@ -68,6 +68,17 @@ def for_each_batch(
     return _writer(rows, path, run).outputMode(output_mode).foreachBatch(on_batch).start()
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait for queries that belong together. If one fails, stop the others and raise its error."""
+    try:
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def drain_and_stop(query: StreamingQuery) -> None:
     """Let a running job finish what has arrived, then stop it."""
     try:
