@@ -16,7 +16,7 @@ from tillhouse.operators.quality import unusual_prices
 from tillhouse.operators.sales import best_sellers, total_sales
 from tillhouse.operators.skew import lookup, running_total
 from tillhouse.queries.inputs import Inputs
-from tillhouse.sources.tables import overwrite_table
+from tillhouse.sources.tables import overwrite_table, read_table
 from tillhouse.sources.topics import FolderTopic
 from tillhouse.streaming.ingest import ingest_silver
 from tillhouse.streaming.runs import CATCH_UP, await_all
@@ -30,8 +30,8 @@ def as_if_large(configure):
 
 
 def test_gold_reads_three_columns_and_sums_before_its_only_shuffle(spark, folder):
-    silver = overwrite_table(to_silver(bronze_of(spark, [sale()])), folder, ["date"])
-    plan = plan_of(total_sales(silver))
+    overwrite_table(to_silver(bronze_of(spark, [sale()])), folder, ["date"])
+    plan = plan_of(total_sales(read_table(spark, folder)))
     assert "ReadSchema: struct<category:string,price:double,quantity:int>" in plan
     assert "partial_sum" in plan and plan.count("hashpartitioning") == 1
 

@@ -2,6 +2,7 @@
 
 import math
 import re
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -26,7 +27,7 @@ from tillhouse.search import kernel
 from tillhouse.search.approximate import with_approximate_nearest
 from tillhouse.search.cells import Cells, cut_into_cells
 from tillhouse.search.diverse import with_diverse_nearest
-from tillhouse.search.exact import pairs_within, ranked_hits, with_nearest
+from tillhouse.search.exact import pairs_within, ranked_hits, with_nearest, with_nearest_in_group
 from tillhouse.search.groups import group_questions
 from tillhouse.search.index import BLOCK_BYTES_SETTING
 
@@ -57,6 +58,7 @@ def true_hits(questions, entries, k):
 @pytest.fixture
 def small_blocks(configure):
     configure(BLOCK_BYTES_SETTING, 80 * 8 * DIMENSION)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
 
 
 @pytest.fixture(params=["one block", "many blocks"])
@@ -131,6 +133,19 @@ def test_fewer_entries_than_k_are_all_returned(spark, folder, n_entries):
     assert_same_rows(ranked_hits(with_approximate_nearest(questions, by_cell)), expected)
 
 
+def test_a_question_sees_only_the_entries_of_its_group(spark, any_blocks):
+    index = index_of(spark, ENTRIES, DIMENSION)
+    index = replace(index, entries=index.entries.selectExpr("*", "doc_id DIV 400 AS edition"))
+    questions = vectors_of(spark, [*QUESTIONS, None]).selectExpr("*", "request_id % 3 AS edition")
+    expected = [
+        (question, rank, entry + 400 * edition, distance)
+        for edition, entries in enumerate(np.split(ENTRIES, [400]))
+        for question, rank, entry, distance in true_hits(QUESTIONS, entries, 4)
+        if question % 3 == edition
+    ]
+    assert_same_rows(ranked_hits(with_nearest_in_group(questions, index, "edition")), expected)
+
+
 def test_no_pair_within_the_radius_is_missed(spark, any_blocks):
     distances = all_distances(QUESTIONS, ENTRIES)
     radius = float(np.sort(distances[4])[5])

@@ -1,6 +1,7 @@
 """Streams under restarts, replayed batches and any order of arrival."""
 
 import random
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 from unittest.mock import MagicMock
@@ -180,12 +181,13 @@ def test_a_live_stream_runs_until_it_is_stopped(spark, topic, out):
 
 
 def test_batches_are_loads_of_their_own_query(spark, topic, out):
-    loads = []
-    topic.publish(messages_of(spark, [sale()]))
+    loads, topic = [], replace(topic, files_per_batch=1)
+    for _ in range(2):
+        topic.publish(messages_of(spark, [sale()]))
     messages = topic.stream(spark, checkpoint_of(out), "earliest")
     query = for_each_batch(messages, lambda _, load: loads.append(load), out, CATCH_UP)
     query.awaitTermination()
-    assert loads == [(query.id, 0)]
+    assert loads == [(query.id, 0), (query.id, 1)]
 
 
 def test_compaction_changes_no_row_and_the_retired_files_can_go(spark, topic, out):

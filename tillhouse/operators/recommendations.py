@@ -33,11 +33,11 @@ def recommend(bought: DataFrame, k: int = 5, n_obvious: int = 20) -> DataFrame:
     """
     first_bought = F.min("timestamp").alias("since")
     pairs = materialize(bought.groupBy("user_id", "product_id").agg(first_bought))
-    buyers = pairs.groupBy("user_id").agg(F.count("*").alias("n_owned"))
+    buyers = materialize(pairs.groupBy("user_id").agg(F.count("*").alias("n_owned")))
     candidates = materialize(_by_popularity(pairs, n_obvious))
     owned = materialize(lookup(pairs, candidates, "product_id", ["user_id"]).drop("product_id"))
 
-    relatives = _relatives(lookup(owned, buyers, "user_id", spread_by=["place"]))
+    relatives = materialize(_relatives(lookup(owned, buyers, "user_id", spread_by=["place"])))
     related = lookup(owned, relatives, "place", spread_by=["user_id"])
     ruled_out = owned.select("user_id", "place", F.lit(float("-inf")).alias("score"))
     scores = (

@@ -16,6 +16,11 @@ def task_count(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate of the rows' size, which for a stored table comes from its files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def spread(rows: DataFrame, n_tasks: int, key: str) -> DataFrame:
     """Deal rows out evenly by their unique `key`.
 
@@ -38,7 +43,19 @@ def top_k(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k:
 def lookup(
     rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join many `rows` to a `table` with one row per `key`, where both may be large.
+    """Join many `rows` to a `table` with one short row per `key`.
+
+    The table is broadcast if it is within the session's limit for that, and salted otherwise.
+    """
+    if estimated_bytes(table) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold():
+        return rows.join(F.broadcast(table), key, how)
+    return salted_lookup(rows, table, key, spread_by, how)
+
+
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Like `lookup`, but never by broadcast: for texts, which can be far larger than their files.
 
     The rows of the fullest keys are salted by `spread_by`, and their table rows are repeated for
     each salt. Fewer keys than there are tasks can overfill a task, which bounds their list.
@@ -54,7 +71,7 @@ def lookup(
     salted = rows.join(hot, key, "left").withColumn("_salt", salt).drop("_salts")
     every_salt = F.explode(F.sequence(F.lit(0).cast("long"), salts - 1))
     repeated = table.join(hot, key, "left").withColumn("_salt", every_salt).drop("_salts")
-    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+    return salted.join(repeated.hint("merge"), [key, "_salt"], how).drop("_salt")
 
 
 def running_total(

@@ -15,7 +15,7 @@ from tillhouse.schemas import GOLD, SILVER
 from tillhouse.sources.bronze import read_bronze
 from tillhouse.sources.indexes import load_index
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import overwrite_table, read_table
+from tillhouse.sources.tables import read_table, store
 from tillhouse.sources.topics import Topic
 
 
@@ -25,12 +25,12 @@ class LayerMismatch(RuntimeError):
 
 def quarantine_messages(messages: DataFrame, path: str) -> DataFrame:
     """Store the messages that can't reach silver, with their position, bytes and reason."""
-    return overwrite_table(undecodable(messages), path)
+    return store(undecodable(messages), path)
 
 
 def quarantine_rows(bronze: DataFrame, path: str) -> DataFrame:
     """Store the bronze rows that silver leaves out, with the names of their missing fields."""
-    return overwrite_table(incomplete_rows(bronze), path)
+    return store(incomplete_rows(bronze), path)
 
 
 def reconcile(spark: SparkSession, topic: Topic, layers: Layers) -> DataFrame:

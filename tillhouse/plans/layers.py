@@ -13,7 +13,7 @@ from tillhouse.retry import Retry
 from tillhouse.schemas import GOLD, SILVER
 from tillhouse.search.index import VectorIndex
 from tillhouse.sources.bronze import read_bronze
-from tillhouse.sources.tables import PARQUET, overwrite_table, read_table
+from tillhouse.sources.tables import PARQUET, overwrite_table, read_table, store
 
 RETRY_ONCE = Retry(attempts=2, wait=5.0)
 
@@ -43,10 +43,10 @@ class Layers:
 
 def rebuild_silver(
     spark: SparkSession, bronze_path: str, silver_path: str, table_format: str = PARQUET
-) -> DataFrame:
+) -> None:
     """Replace silver, partitioned by date, with the clean rows of all of bronze."""
     bronze = read_bronze(spark, bronze_path, table_format=table_format)
-    return overwrite_table(to_silver(bronze), silver_path, ["date"], table_format)
+    overwrite_table(to_silver(bronze), silver_path, ["date"], table_format)
 
 
 def rebuild_gold(
@@ -54,7 +54,7 @@ def rebuild_gold(
 ) -> DataFrame:
     """Replace gold with the all-time sales per category of the stored silver."""
     silver = read_table(spark, silver_path, SILVER, table_format)
-    return overwrite_table(total_sales(silver), gold_path, table_format=table_format)
+    return store(total_sales(silver), gold_path, table_format)
 
 
 def rebuild_index(

@@ -7,34 +7,34 @@ from tillhouse.operators.categories import learn_categories
 from tillhouse.operators.recommendations import purchases, recommend
 from tillhouse.operators.sentences import product_sentences
 from tillhouse.operators.sketches import buyer_sketches
-from tillhouse.sources.tables import overwrite_table
+from tillhouse.sources.tables import store
 
 
 def rebuild_daily_sales(silver: DataFrame, path: str) -> DataFrame:
     """Rows, units, buyers and sales per date and category."""
-    return overwrite_table(sales.daily_sales(silver), path)
+    return store(sales.daily_sales(silver), path)
 
 
 def rebuild_customer_sales(silver: DataFrame, path: str) -> DataFrame:
     """Purchases, spending and main category per buyer."""
-    return overwrite_table(sales.customer_totals(silver), path)
+    return store(sales.customer_totals(silver), path)
 
 
 def rebuild_product_sentences(silver: DataFrame, path: str) -> DataFrame:
     """One sales sentence per product."""
-    return overwrite_table(product_sentences(sales.total_sales(silver, ["product_id"])), path)
+    return store(product_sentences(sales.total_sales(silver, ["product_id"])), path)
 
 
 def rebuild_buyer_sketches(silver: DataFrame, path: str) -> DataFrame:
     """A mergeable sketch of the buyers per category and date."""
-    return overwrite_table(buyer_sketches(silver), path)
+    return store(buyer_sketches(silver), path)
 
 
 def rebuild_category_model(bronze: DataFrame, path: str) -> DataFrame:
     """The category that each product is usually filed under."""
-    return overwrite_table(learn_categories(bronze), path)
+    return store(learn_categories(bronze), path)
 
 
 def rebuild_recommendations(bronze: DataFrame, path: str) -> DataFrame:
     """New products to suggest to each buyer."""
-    return overwrite_table(recommend(purchases(bronze)), path)
+    return store(recommend(purchases(bronze)), path)

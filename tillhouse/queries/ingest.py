@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.messages import decode
-from tillhouse.operators.sales import counted_sales
 from tillhouse.plans.flow import publish
-from tillhouse.plans.layers import Layers, rebuild_gold, rebuild_silver
+from tillhouse.plans.layers import Layers, rebuild_tables
 from tillhouse.queries.inputs import Inputs, periods
-from tillhouse.schemas import POSITION_COLUMNS, POSITIONED_TRANSACTION
+from tillhouse.schemas import POSITION_COLUMNS, POSITIONED_TRANSACTION, SILVER
 from tillhouse.sources.bronze import compact_bronze, read_bronze
 from tillhouse.sources.scratch import scratch_folder
-from tillhouse.sources.tables import append_table
+from tillhouse.sources.tables import append_table, read_table
 from tillhouse.sources.topics import FolderTopic
 from tillhouse.streaming.ingest import ingest
 from tillhouse.streaming.runs import CATCH_UP, drain_and_stop
@@ -94,6 +93,7 @@ def publish_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     topic, layers = FolderTopic(f"{folder}/transactions"), Layers.under(folder)
     publish(Inputs(spark, data_dir).outgoing(), topic)
     ingest(spark, topic, layers.bronze, CATCH_UP).awaitTermination()
-    silver = rebuild_silver(spark, layers.bronze, layers.silver)
-    gold = rebuild_gold(spark, layers.silver, layers.gold)
-    return counted_sales(silver, ["category"]).drop("total_sales").join(gold, "category", "right")
+    gold = rebuild_tables(spark, layers)
+    silver = read_table(spark, layers.silver, SILVER)
+    counts = silver.groupBy("category").agg(F.count("*").alias("n_rows"))
+    return counts.join(gold, "category", "right")

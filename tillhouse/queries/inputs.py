@@ -19,6 +19,15 @@ from tillhouse.sources.topics import FolderTopic
 OUTSIDE_MODEL = "outside-model"
 OUTSIDE_DIMENSION = 64
 
+_SCHEMAS = {
+    "outgoing_transactions": """user_id string, product_id string, category string, price double,
+        quantity int, created_at timestamp_ntz""",
+    "query_requests": REQUEST,
+    "question_vectors": "request_id long, embedding array<float>",
+    "saved_index": "doc_id long, text string, embedding array<float>",
+    "index_texts": "doc_id long, text string",
+}
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -51,11 +60,11 @@ class Inputs:
 
     def outgoing(self) -> DataFrame:
         """Typed records that wait to be published."""
-        return read_table(self.spark, self._path("outgoing_transactions"))
+        return self._read("outgoing_transactions")
 
     def requests(self) -> DataFrame:
         """Raw requests to the question service."""
-        return read_table(self.spark, self._path("query_requests"), REQUEST)
+        return self._read("query_requests")
 
     def questions(self) -> DataFrame:
         """The valid requests with their questions."""
@@ -63,11 +72,11 @@ class Inputs:
 
     def question_vectors(self) -> DataFrame:
         """The outside model's vector for each request that it has one for."""
-        return one_vector_per_request(read_table(self.spark, self._path("question_vectors")))
+        return one_vector_per_request(self._read("question_vectors"))
 
     def saved_index(self) -> VectorIndex:
         """Notes on products, embedded by the outside model."""
-        entries = read_table(self.spark, self._path("saved_index"))
+        entries = self._read("saved_index")
         return VectorIndex(entries, OUTSIDE_DIMENSION, OUTSIDE_MODEL)
 
     def saved_texts(self) -> DataFrame:
@@ -76,7 +85,10 @@ class Inputs:
 
     def next_texts(self) -> DataFrame:
         """The full list of texts for the next index."""
-        return read_table(self.spark, self._path("index_texts"))
+        return self._read("index_texts")
+
+    def _read(self, name: str) -> DataFrame:
+        return read_table(self.spark, self._path(name), _SCHEMAS[name])
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

@@ -26,8 +26,9 @@ def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild silver from bronze; return silver."""
-    bronze = Inputs(spark, data_dir).bronze_path
-    return rebuild_silver(spark, bronze, f"{scratch_folder(spark)}/silver")
+    silver = f"{scratch_folder(spark)}/silver"
+    rebuild_silver(spark, Inputs(spark, data_dir).bronze_path, silver)
+    return read_table(spark, silver, SILVER)
 
 
 def sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

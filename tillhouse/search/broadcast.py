@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from tillhouse.operators.skew import spread, task_count
+from tillhouse.operators.skew import estimated_bytes, spread, task_count
 from tillhouse.search import arrays, kernel
 from tillhouse.search.index import VectorIndex
 from tillhouse.search.tiles import Match, pair_matcher, pair_schema
 
+# An index estimated at this many blocks counts as large without a scan to measure it.
+_NOT_WORTH_MEASURING = 16
 # Beyond this many entries, searching a question costs far more than shuffling it.
 _WORTH_SPREADING = 8192
 # Hits can carry long texts, so they are sent back for this many questions at a time.
@@ -24,6 +26,8 @@ _TERM_BYTES = 32
 def single_block(index: VectorIndex, carry: Sequence[str] = ()) -> pa.Table | None:
     """The searchable entries in key order if they measure at most `block_bytes`, else None."""
     entries = index.searchable().select(*dict.fromkeys([index.key, "embedding", *carry]))
+    if entries.inputFiles() and estimated_bytes(entries) > _NOT_WORTH_MEASURING * index.block_bytes:
+        return None
     texts = [field.name for field in entries.schema if isinstance(field.dataType, StringType)]
     vector_bytes = F.size("embedding").cast("long") * (_TERM_BYTES if index.is_sparse else 8)
     row_bytes = vector_bytes + F.octet_length(F.concat_ws("", *texts)) + 8 * len(entries.columns)
@@ -32,21 +36,25 @@ def single_block(index: VectorIndex, carry: Sequence[str] = ()) -> pa.Table | No
 
 
 def with_nearest_in_block(
-    questions: DataFrame, block: pa.Table, index: VectorIndex, k: int, carry: Sequence[str] = ()
+    questions: DataFrame,
+    block: pa.Table,
+    index: VectorIndex,
+    k: int,
+    carry: Sequence[str] = (),
+    group: str | None = None,
 ) -> DataFrame:
-    """Add each question's `hits` among one block of the index's entries."""
+    """Add each question's `hits` among one block of entries, or among those of its `group`."""
     shared = questions.sparkSession.sparkContext.broadcast(block)
     hit = index.entries.select(index.key, F.lit(0.0).alias("distance"), *carry)
     fields, names, dimension = [index.key, *carry], hit.columns, index.dimension
 
     @F.arrow_udf(ArrayType(hit.schema.toNullable()))
-    def hits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def hits(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         entries = arrays.LazyMatrix(shared.value["embedding"].combine_chunks(), dimension)
+        entry_groups = shared.value[group].to_numpy() if group else np.zeros(len(entries))
         payload = [shared.value[name].combine_chunks() for name in fields]
-        for vectors in batches:
-            asked = arrays.as_matrix(vectors, dimension)
-            row, entry, distance = kernel.nearest(kernel.Block(asked, entries), k)
-            row = np.flatnonzero(vectors.is_valid())[row]
+        for vectors, groups in batches:
+            row, entry, distance = _nearest_in_group(vectors, groups, entries, entry_groups, k)
             n_hits = np.bincount(row, minlength=len(vectors))
             for some in arrays.pieces(len(vectors), _RESULT_ROWS):
                 theirs = slice(*np.searchsorted(row, [some.start, some.stop]))
@@ -54,8 +62,9 @@ def with_nearest_in_block(
                 found = pa.StructArray.from_arrays([keys, distance[theirs], *carried], names)
                 yield arrays.as_lists(found, n_hits[some])
 
+    usable = F.when(index.usable(), F.col("embedding"))
     # Marked so that the optimizer never copies the search into a filter and runs it twice.
-    search = hits.asNondeterministic()(F.when(index.usable(), F.col("embedding")))
+    search = hits.asNondeterministic()(usable, F.col(group) if group else F.lit(0))
     return _balanced(questions, block).withColumn("hits", search)
 
 
@@ -85,6 +94,22 @@ def match_few_questions(questions: DataFrame, index: VectorIndex, match: Match)
     return entries.mapInArrow(search, pair_schema(questions, index))
 
 
+def _nearest_in_group(
+    vectors: pa.Array, groups: pa.Array, entries: arrays.LazyMatrix, of_entries: np.ndarray, k: int
+) -> kernel.Pairs:
+    """Like `kernel.nearest` for the non-null vectors, each among the entries of its own group."""
+    found, groups, valid = [], groups.to_numpy(), np.asarray(vectors.is_valid())
+    for group in np.unique(groups):
+        rows = np.flatnonzero(valid & (groups == group))
+        asked = arrays.as_matrix(vectors.take(rows), entries.dimension)
+        visit = np.arange(len(rows)), np.flatnonzero(of_entries == group)
+        row, entry, distance = kernel.nearest(kernel.Block(asked, entries, visits=[visit]), k)
+        found.append((rows[row], entry, distance))
+    row, entry, distance = map(np.concatenate, zip(*found))
+    order = np.argsort(row, kind="stable")
+    return row[order], entry[order], distance[order]
+
+
 def _balanced(questions: DataFrame, block: pa.Table) -> DataFrame:
     if len(block) <= _WORTH_SPREADING:
         return questions

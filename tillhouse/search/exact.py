@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.skew import lookup, top_k
+from tillhouse.operators.skew import salted_lookup, top_k
 from tillhouse.search import broadcast, kernel
 from tillhouse.search.cells import Cells, cut_into_cells, search_cells
 from tillhouse.search.index import DEFAULT_K, VectorIndex
@@ -65,9 +65,14 @@ def with_nearest_in_group(
 ) -> DataFrame:
     """Like `with_nearest`, among the entries that have the question's `group`.
 
-    `group` is a whole number with few values, such as the day of an index's edition.
+    `group` is a non-null whole number with few values, such as the day of an index's edition.
     """
-    questions, index = materialize(questions), replace(index, entries=materialize(index.entries))
+    index = replace(index, entries=materialize(index.entries))
+    block = broadcast.single_block(index, [*carry, group])
+    if block is not None:
+        return broadcast.with_nearest_in_block(questions, block, index, k, carry, group)
+
+    questions = materialize(questions)
     probes = questions.where(index.usable()).withColumns(
         {"shard": F.col(group), "cells": F.array(F.lit(0)), "limit": F.lit(np.inf)}
     )
@@ -114,7 +119,7 @@ def attach_hits(
     best = top_k(pairs, ["request_id"], ["distance", index.key], k)
     if carry:
         carried = index.entries.select(index.key, *carry)
-        best = lookup(materialize(best), carried, index.key, spread_by=["request_id"])
+        best = salted_lookup(materialize(best), carried, index.key, spread_by=["request_id"])
     ranked = F.struct("rank", F.struct(index.key, "distance", *carry).alias("hit"))
     hits = best.groupBy("request_id").agg(F.sort_array(F.collect_list(ranked))["hit"].alias("hits"))
     found = questions.join(hits, "request_id", "left")

@@ -12,7 +12,10 @@ PARQUET = "parquet"
 
 
 def read_table(
-    spark: SparkSession, path: str, schema: StructType | None = None, table_format: str = PARQUET
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    table_format: str = PARQUET,
 ) -> DataFrame:
     """Scan a table. Give the schema of a partitioned table, which has no files while empty."""
     return spark.read.load(path, format=table_format, schema=schema)
@@ -20,10 +23,15 @@ def read_table(
 
 def overwrite_table(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), table_format: str = PARQUET
-) -> DataFrame:
-    """Replace the whole table, partitions without new rows included, and return a scan of it."""
+) -> None:
+    """Replace the whole table, partitions without new rows included."""
     writer = _writer(rows, partition_by, table_format)
     writer.mode("overwrite").option("partitionOverwriteMode", "static").save(path)
+
+
+def store(rows: DataFrame, path: str, table_format: str = PARQUET) -> DataFrame:
+    """Replace an unpartitioned table and return a scan of it."""
+    overwrite_table(rows, path, table_format=table_format)
     return read_table(rows.sparkSession, path, rows.schema, table_format)
 
 
