@@ -5,9 +5,18 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import requests_of, table, texts_of
-from tests.test_messages import RECORD
+from tests.support import (
+    RECORD,
+    assert_same_rows,
+    bronze_of,
+    messages_of,
+    requests_of,
+    sale,
+    table,
+    texts_of,
+)
 from tillhouse.cli import main
+from tillhouse.sources.keyed import read_keyed
 from tillhouse.sources.tables import overwrite_table, read_table
 
 
@@ -39,13 +48,29 @@ def test_from_records_to_an_answer(spark, folder, run):
     assert answer == "Total sales for category books is 5.34\n"
 
 
+def test_messages_are_added_to_tables_built_from_history(spark, folder, run):
+    overwrite_table(bronze_of(spark, [sale()]), f"{folder}/bronze")
+    overwrite_table(messages_of(spark, [sale(quantity=2), b"not json"]), f"{folder}/topic")
+    run("tables @bronze @silver @gold")
+    run("start-gold @silver @live")
+    run("track gold @topic @live --start earliest --available-now")
+    run("load-silver @topic @silver")
+    run("ingest-silver @topic @streamed @quarantine --start earliest --available-now")
+    assert_same_rows(read_keyed(spark, f"{folder}/live"), [("books", 2, 30.0, "updated")])
+    names = "silver", "streamed", "quarantine"
+    assert [read_table(spark, f"{folder}/{name}").count() for name in names] == [2, 1, 1]
+
+
 def test_answering_a_table_from_an_index_of_texts(spark, folder, run):
     overwrite_table(texts_of(spark, {1: "lamps sell well", 2: "atlases don't"}), f"{folder}/texts")
     overwrite_table(requests_of(spark, ["Lamps?"]), f"{folder}/requests")
     run("replace-index @texts @index")
+    run("merge-index @texts @index")
     run("answer @requests @index @answers")
-    (stored,) = read_table(spark, f"{folder}/answers").collect()
-    assert stored.answer == "lamps sell well\n\natlases don't"
+    run("answer-stream @requests @index @streamed --available-now")
+    for name in ("answers", "streamed"):
+        (stored,) = read_table(spark, f"{folder}/{name}").collect()
+        assert stored.answer == "lamps sell well\n\natlases don't"
 
 
 def test_a_ready_made_query_is_run_by_name(run, sample_dir):

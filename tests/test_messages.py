@@ -7,13 +7,11 @@ from datetime import datetime
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.support import RECEIVED, assert_same_rows, messages_of, payload, sale, table
+from tests.support import RECEIVED, RECORD, assert_same_rows, messages_of, payload, sale, table
 from tillhouse.operators.messages import decode, encode, repair, undecodable
 from tillhouse.operators.requests import parse_requests
 from tillhouse.schemas import REQUEST, TRANSACTION_COLUMNS
 
-RECORD = """user_id string, product_id string, category string, price double, quantity int,
-    created_at timestamp_ntz"""
 NULLS = (None,) * 6
 
 texts = st.none() | st.text()

@@ -14,7 +14,7 @@ from tillhouse.sources import files
 from tillhouse.sources.indexes import load_index
 from tillhouse.sources.keyed import DELETED, KeyedTable, Load, read_keyed
 from tillhouse.sources.scratch import materialize, scratch_folder, scratch_scope
-from tillhouse.sources.tables import append_table, read_table
+from tillhouse.sources.tables import append_table, overwrite_table, read_table
 from tillhouse.sources.versions import Versions
 
 CHANGE = f"key string, value int, {DELETED} boolean"
@@ -95,6 +95,12 @@ def test_an_index_remembers_its_embedder_and_refuses_another(spark, folder):
         load_index(spark, folder, "another-model")
 
 
+def test_a_table_is_not_written_over_an_index(spark, folder):
+    replace_index(texts_of(spark, {1: "a"}), folder)
+    with pytest.raises(ValueError, match="an index"):
+        overwrite_table(spark.range(1), folder)
+
+
 def test_a_replaced_index_stays_whole_for_those_reading_it(spark, folder):
     old = replace_index(texts_of(spark, {1: "old", 2: "gone"}), folder)
     replace_index(texts_of(spark, {1: "new", 3: None}), folder)

@@ -34,7 +34,7 @@ from tillhouse.sources.keyed import read_keyed
 from tillhouse.sources.tables import append_table, read_table
 from tillhouse.sources.topics import FolderTopic, KafkaTopic
 from tillhouse.streaming import totals
-from tillhouse.streaming.answers import answer_stream, read_answers, track_index
+from tillhouse.streaming.answers import answer_stream, arriving_requests, read_answers, track_index
 from tillhouse.streaming.ingest import ingest, ingest_first_sightings, ingest_silver
 from tillhouse.streaming.runs import CATCH_UP, Run, await_all, checkpoint_of, for_each_batch
 from tillhouse.streaming.sessions import read_sessions, track_sessions
@@ -219,7 +219,7 @@ def test_a_replayed_batch_keeps_its_answers_from_before_the_rebuild(spark, folde
     for number, text in enumerate(["old", "new"]):
         replace_index(texts_of(spark, {1: text}), answerer.index_path)
         append_table(requests_of(spark, ["which?"], number), inbox)
-        answer_stream(spark, inbox, answerer, out, CATCH_UP).awaitTermination()
+        answer_stream(arriving_requests(spark, inbox), answerer, out, CATCH_UP).awaitTermination()
         forget_last_commit(out)
     answers = read_answers(spark, out).select("request_id", "answer")
     assert_same_rows(answers, [(0, "old"), (1, "new")])

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.models.clients import HttpModel
 from tillhouse.models.hosted import HostedEmbedder, HostedGenerator
 from tillhouse.plans import answers, audits, flow, incremental, indexes, layers
-from tillhouse.schemas import MESSAGE, REQUEST
+from tillhouse.schemas import MESSAGE, REQUEST, SILVER
 from tillhouse.search.index import DEFAULT_K
 from tillhouse.sources.bronze import compact_bronze, read_bronze
 from tillhouse.sources.indexes import load_index
@@ -20,8 +20,8 @@ from tillhouse.sources.tables import PARQUET, read_table
 from tillhouse.sources.topics import FolderTopic, KafkaTopic, Topic
 from tillhouse.sources.versions import Versions
 from tillhouse.streaming import totals
-from tillhouse.streaming.answers import answer_stream, track_index
-from tillhouse.streaming.ingest import ingest, ingest_first_sightings
+from tillhouse.streaming.answers import answer_stream, arriving_requests, track_index
+from tillhouse.streaming.ingest import ingest, ingest_first_sightings, ingest_silver
 from tillhouse.streaming.runs import Run, await_all
 from tillhouse.streaming.sessions import track_sessions
 
@@ -45,6 +45,11 @@ def _ingest_silver(spark: SparkSession, given: Arguments) -> None:
     await_all(ingest_silver(spark, given.topic, given.silver, given.quarantine, run))
 
 
+def _start_gold(spark: SparkSession, given: Arguments) -> None:
+    """Start, from silver, the totals that `track gold` adds to."""
+    incremental.build_totals(read_table(spark, given.silver, SILVER), given.path, ["category"])
+
+
 def _track(spark: SparkSession, given: Arguments) -> None:
     """Keep a table or the index current from the topic."""
     run = Run(given.start, given.available_now)
@@ -126,7 +131,8 @@ def _answer(spark: SparkSession, given: Arguments) -> None:
 def _answer_stream(spark: SparkSession, given: Arguments) -> None:
     """Answer request files as they arrive in a folder."""
     run = Run(available_now=given.available_now)
-    answer_stream(spark, given.requests, _answerer(given), given.answers, run).awaitTermination()
+    requests = arriving_requests(spark, given.requests)
+    answer_stream(requests, _answerer(given), given.answers, run).awaitTermination()
 
 
 def _query(spark: SparkSession, given: Arguments) -> None:
@@ -203,6 +209,7 @@ _COMMANDS = {
     "publish": (_publish, "records topic"),
     "ingest": (_ingest, "topic bronze --start --available-now --format"),
     "ingest-silver": (_ingest_silver, "topic silver quarantine --start --available-now"),
+    "start-gold": (_start_gold, "silver path"),
     "track": (_track, "what topic path --start --available-now"),
     "retired": (_retired, "path"),
     "compact": (_compact, "bronze"),

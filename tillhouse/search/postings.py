@@ -60,7 +60,7 @@ def _trial_block(entries: DataFrame, index: VectorIndex, k: int) -> pa.Table:
     """
     kinds = entries.withColumn("has_terms", F.size("embedding") > 0)
     lowest = top_k(kinds, ["has_terms"], [index.key], k).select(*entries.columns)
-    share = min(_TRIAL_ENTRIES, index.block_rows) / entries.count()
+    share = min(_TRIAL_ENTRIES, index.block_rows) / max(entries.count(), 1)
     trial = lowest.unionByName(entries.sample(min(1.0, share), seed=0))
     return trial.dropDuplicates([index.key]).toArrow().sort_by(index.key)
 

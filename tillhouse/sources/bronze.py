@@ -24,7 +24,7 @@ def read_bronze(
     ledger = _ledger(spark, path)
     if ledger.current is None:
         return read_table(spark, path, schema, table_format)
-    return spark.read.schema(schema).parquet(*_live_files(spark, path, ledger))
+    return spark.read.schema(schema).parquet(*_live_paths(spark, path, ledger))
 
 
 def keep_history(spark: SparkSession, path: str) -> None:
@@ -45,7 +45,7 @@ def compact_bronze(
     retention job may delete when no reader needs them any more.
     """
     ledger = _ledger(spark, path)
-    small = _files_smaller_than(spark, _live_files(spark, path, ledger), target_bytes // 2)
+    small = _files_smaller_than(spark, _live_paths(spark, path, ledger), target_bytes // 2)
     if len(small) < 2:
         return []
     folder = ledger.new_folder()
@@ -64,15 +64,22 @@ def _ledger(spark: SparkSession, path: str) -> Versions:
     return Versions(spark, f"{path}/_ledger")
 
 
-def _live_files(spark: SparkSession, path: str, ledger: Versions) -> list[str]:
+def _live_paths(spark: SparkSession, path: str, ledger: Versions) -> list[str]:
+    """The files that aren't retired, named by their folder where that is a whole compacted one."""
+
     def listed(folder: str) -> set[str]:
         return set(map(file_name, read_table(spark, folder, TRANSACTION).inputFiles()))
 
+    def live(folder: str, names: set[str]) -> list[str]:
+        return [f"{folder}/{name}" for name in sorted(names - retired)]
+
     record = ledger.current or _NOTHING_YET
-    names = {path: listed(path).union(record["history"])}
-    names |= {folder: listed(folder) for folder in map(ledger.locate, record["folders"])}
     retired = set(record["retired"])
-    return [f"{folder}/{name}" for folder, own in names.items() for name in sorted(own - retired)]
+    paths = live(path, listed(path).union(record["history"]))
+    for folder in map(ledger.locate, record["folders"]):
+        names = listed(folder)
+        paths += live(folder, names) if names & retired else [folder]
+    return paths
 
 
 def _files_smaller_than(spark: SparkSession, paths: list[str], limit: int) -> dict[str, int]:

@@ -27,7 +27,7 @@ def is_file(spark: SparkSession, path: str) -> bool:
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The names of the files and folders that match a glob pattern, in order."""
     file_system, location = _locate(spark, pattern)
-    return sorted(found.getPath().getName() for found in file_system.globStatus(location))
+    return sorted(found.getPath().getName() for found in file_system.globStatus(location) or [])
 
 
 class TransientFolder:

@@ -25,6 +25,8 @@ def overwrite_table(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), table_format: str = PARQUET
 ) -> None:
     """Replace the whole table, partitions without new rows included."""
+    if files.matching_names(rows.sparkSession, f"{path}/_{{checkpoints,versions}}"):
+        raise ValueError(f"{path} holds a stream's table, a keyed table or an index")
     writer = _writer(rows, partition_by, table_format)
     writer.mode("overwrite").option("partitionOverwriteMode", "static").save(path)
 

@@ -36,23 +36,28 @@ def track_index(
     return for_each_batch(total_sales(silver), merge, index_path, run, "complete")
 
 
+def arriving_requests(spark: SparkSession, path: str) -> DataFrame:
+    """The stream of the request files that arrive in a folder."""
+    return stream_files(spark, path, REQUEST)
+
+
 def answer_stream(
-    spark: SparkSession, requests_path: str, answerer: Answerer, answers_path: str, run: Run = LIVE
+    requests: DataFrame, answerer: Answerer, answers_path: str, run: Run = LIVE
 ) -> StreamingQuery:
-    """Answer the request files that arrive in a folder, each batch from the index saved by then.
+    """Answer a stream of raw requests, each batch from the index saved by then.
 
     A batch has its own partition of the answer table. One that was finished before a failure is
     left alone when it comes again, so no answer is repeated or changed.
     """
+    spark = requests.sparkSession
 
-    def answer_batch(requests: DataFrame, load: Load) -> None:
+    def answer_batch(batch: DataFrame, load: Load) -> None:
         folder = f"{answers_path}/batch={load.source}-{load.number}"
         finished = f"{folder}/_answered.json"
         if not files.exists(spark, finished):
-            overwrite_table(answerer.answer(parse_requests(requests)), folder)
+            overwrite_table(answerer.answer(parse_requests(batch)), folder)
             files.create_json(spark, finished, {})
 
-    requests = stream_files(spark, requests_path, REQUEST)
     return for_each_batch(requests, answer_batch, answers_path, run)
 
 
