@@ -54,6 +54,8 @@ def test_anything_but_one_whole_object_gives_six_nulls(spark):
     broken = [whole[:cut] for cut in range(len(whole))]
     broken += [None, b"null", b"17", b"[%s]" % whole, whole + b"}", whole * 2, whole + b',"x":1']
     broken += [whole.replace(b'"', b"'"), whole.replace(b"ann", b"\xff")]
+    broken += [whole.replace(b'ann"', rb"ann\1"), whole.replace(b"ann", rb"a\qn")]
+    broken += [whole.replace(b'"ann"', b'{]"a": 1}')]
     assert_same_rows(decode(messages_of(spark, broken)), [NULLS] * len(broken))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql.types import ArrayType, BooleanType, MapType, StringType, Struc
 
 from tillhouse.functions.binding import let
 
+_JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "faulty_text"}
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+"?)'
 _STRING_MARK = "s"
 _TYPE_BY_FIRST_CHARACTER = {
@@ -33,11 +34,16 @@ def parse_object(text: Column, shape: StructType | MapType) -> Column:
     """
     envelope = F.concat(F.lit('{"sent":['), text, F.lit('],"whole":true}'))
     schema = StructType().add("sent", ArrayType(shape)).add("whole", BooleanType())
+    schema = schema.add("faulty_text", StringType())
 
     def only_value(found: Column) -> Column:
-        return F.when(found["whole"] & (F.size(found["sent"]) == 1), found["sent"][0])
+        # The parser carries on after a mistyped field, but also after bad syntax inside a field.
+        # The few texts with a fault are parsed again without fields, so that nothing is forgiven.
+        again = F.from_json(found["faulty_text"], "whole boolean", _JSON_OPTIONS)
+        whole = F.when(found["faulty_text"].isNull(), found["whole"]).otherwise(again["whole"])
+        return F.when(whole & (F.size(found["sent"]) == 1), found["sent"][0])
 
-    return let(F.from_json(envelope, schema, {"allowSingleQuotes": "false"}), only_value)
+    return let(F.from_json(envelope, schema, _JSON_OPTIONS), only_value)
 
 
 def top_level_fields(text: Column) -> Column:

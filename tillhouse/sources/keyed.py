@@ -48,15 +48,20 @@ class KeyedTable:
         """The current rows."""
         if not self.exists:
             raise FileNotFoundError(f"no table at {self._path}")
-        return self._current(self._scan())
+        first, *later = self._folders()
+        rows = self._scan([first])
+        if later:
+            # The first folder holds most rows, and isn't shuffled while the changes are small.
+            changes = self._scan(later)
+            rows = _join(rows, changes, self.keys, "left_anti").unionByName(self._newest(changes))
+        return _undeleted(rows)
 
     def matching(self, changes: DataFrame, on: Sequence[str]) -> DataFrame:
         """The current rows, if any, that share the key columns `on` with coming changes."""
         if not self.exists:
             return changes.limit(0)
-        stored = self._scan()
-        same = [stored[column].eqNullSafe(changes[column]) for column in on]
-        return self._current(stored.join(changes, same, "left_semi"))
+        stored = self._scan(self._folders())
+        return _undeleted(self._newest(_join(stored, changes, on, "left_semi")))
 
     def replace(self, rows: DataFrame) -> None:
         """Start over with these rows and no memory of earlier loads."""
@@ -66,8 +71,8 @@ class KeyedTable:
         """Apply at most one change per key; a true `DELETED` column removes the key."""
         changes, kept_folders = self._stamped(changes), self._folders()
         if len(kept_folders) >= self._max_folders:
-            changes = self._newest(self._scan().unionByName(changes)).where(~F.col(DELETED))
-            kept_folders = []
+            everything = self._scan(kept_folders).unionByName(changes)
+            changes, kept_folders = self._newest(everything).where(~F.col(DELETED)), []
         applied = {load.source: load.number} if load else {}
         self._publish(changes, kept_folders, self._loads() | applied)
 
@@ -77,14 +82,9 @@ class KeyedTable:
     def _loads(self) -> dict[str, int]:
         return self._versions.current["loads"] if self.exists else {}
 
-    def _scan(self) -> DataFrame:
+    def _scan(self, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(self._versions.current["schema"])
-        return self._spark.read.schema(schema).parquet(*map(self._versions.locate, self._folders()))
-
-    def _current(self, rows: DataFrame) -> DataFrame:
-        if len(self._folders()) > 1:
-            rows = self._newest(rows)
-        return rows.where(~F.col(DELETED)).drop(DELETED, _VERSION)
+        return self._spark.read.schema(schema).parquet(*map(self._versions.locate, folders))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION)))
@@ -111,3 +111,11 @@ def read_keyed(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of the keyed table at `path`."""
     record = Versions(spark, path).current
     return KeyedTable(spark, path, record["keys"] if record else []).read()
+
+
+def _join(rows: DataFrame, others: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    return rows.join(others, [rows[column].eqNullSafe(others[column]) for column in on], how)
+
+
+def _undeleted(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(DELETED)).drop(DELETED, _VERSION)
