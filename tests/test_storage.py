@@ -88,6 +88,13 @@ def test_missing_tables_and_indexes_raise(spark, folder):
         load_index(spark, folder)
 
 
+def test_an_index_that_has_lost_a_file_raises_instead_of_answering_from_the_rest(spark, folder):
+    (file, *_) = replace_index(texts_of(spark, {1: "a", 2: "b"}), folder).entries.inputFiles()
+    Path(file.removeprefix("file:")).unlink()
+    with pytest.raises(OSError, match="damaged"):
+        load_index(spark, folder)
+
+
 def test_an_index_remembers_its_embedder_and_refuses_another(spark, folder):
     index = replace_index(texts_of(spark, {1: "a"}), folder)
     assert (index.model, index.dimension) == (HashingEmbedder.name, 256)

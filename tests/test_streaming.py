@@ -158,6 +158,8 @@ def test_a_resend_is_known_by_its_values_and_not_its_spelling(spark, topic, out)
     topic.publish(messages_of(spark, [sale(price=0), respelled, sale(price=0, category="Books")]))
     ingest_first_sightings(spark, topic, out, CATCH_UP).awaitTermination()
     assert_same_rows(read_table(spark, out).select("category"), [("books",), ("Books",)])
+    assert "RocksDB" in Path(checkpoint_of(out), "offsets", "0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
 def test_only_the_first_start_skips_the_backlog(spark, topic, out):

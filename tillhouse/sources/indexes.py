@@ -17,17 +17,19 @@ def save_index(index: VectorIndex, path: str) -> VectorIndex:
     spark = index.entries.sparkSession
     versions = Versions(spark, path)
     folder = versions.new_folder()
-    tables = {"entries": index.entries, **index.parts}
-    for name, rows in tables.items():
-        by_cell = name == "entries" and index.has_cells
-        overwrite_table(rows, f"{versions.locate(folder)}/{name}", ["cell"] if by_cell else [])
+    tables = {}
+    for name, rows in {"entries": index.entries, **index.parts}.items():
+        table_path = f"{versions.locate(folder)}/{name}"
+        overwrite_table(rows, table_path, ["cell"] if name == "entries" and index.has_cells else [])
+        n_files = len(read_table(spark, table_path, rows.schema).inputFiles())
+        tables[name] = {"schema": rows.schema.jsonValue(), "n_files": n_files}
     versions.publish(
         {
             "model": index.model,
             "dimension": index.dimension,
             "key": index.key,
             "folders": [folder],
-            "schemas": {name: rows.schema.jsonValue() for name, rows in tables.items()},
+            "tables": tables,
         }
     )
     return load_index(spark, path)
@@ -40,7 +42,7 @@ def index_version(spark: SparkSession, path: str) -> str | None:
 
 
 def load_index(spark: SparkSession, path: str, model: str | None = None) -> VectorIndex:
-    """Load the current index; raise if it is missing or wasn't embedded by the given `model`."""
+    """Load the current index; raise if it is missing, damaged, or not by the given `model`."""
     versions = Versions(spark, path)
     record = versions.current
     if record is None:
@@ -48,9 +50,10 @@ def load_index(spark: SparkSession, path: str, model: str | None = None) -> Vect
     if model is not None and model != record["model"]:
         raise ValueError(f"the index at {path} was embedded by {record['model']}, not by {model}")
     folder = versions.locate(record["folders"][0])
-    tables = {
-        name: read_table(spark, f"{folder}/{name}", StructType.fromJson(schema))
-        for name, schema in record["schemas"].items()
-    }
+    tables = {}
+    for name, saved in record["tables"].items():
+        tables[name] = read_table(spark, f"{folder}/{name}", StructType.fromJson(saved["schema"]))
+        if len(tables[name].inputFiles()) != saved["n_files"]:
+            raise OSError(f"the index at {path} is damaged: its {name} are not the files saved")
     entries = tables.pop("entries")
     return VectorIndex(entries, record["dimension"], record["model"], record["key"], tables)
