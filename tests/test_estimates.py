@@ -127,6 +127,17 @@ def test_a_buyer_who_owns_nearly_everything_gets_what_is_left(spark):
     )
 
 
+def test_a_buyer_with_a_huge_history_is_split_and_still_gets_a_full_list(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    bought = spark.range(25_003).selectExpr(
+        "if(id < 25000, 'guest', 'ann') AS user_id",
+        "format_string('p%05d', id) AS product_id",
+        "'2024-03-01' AS timestamp",
+    )
+    for_guest = recommend(bought, k=2).where(F.col("user_id") == "guest")
+    assert_same_rows(for_guest, [("guest", 1, "p25000"), ("guest", 2, "p25001")])
+
+
 def test_the_forecast_is_least_squares_also_over_broken_weeks(spark):
     first, sales = date(2024, 2, 7), np.random.default_rng(0).integers(0, 4, size=24) * 12.5
     rows = [

@@ -241,3 +241,15 @@ def test_kafka_is_subscribed_to_from_its_end_and_gives_message_columns(spark):
         "startingOffsets": "latest",
         "maxOffsetsPerTrigger": "10",
     }
+
+
+def test_kafka_is_sent_values_without_keys():
+    messages = MagicMock()
+    KafkaTopic("broker:9092").publish(messages)
+    messages.select.assert_called_once_with("value")
+    assert messages.select().write.save.call_args.kwargs == {
+        "format": "kafka",
+        "mode": "append",
+        "kafka.bootstrap.servers": "broker:9092",
+        "topic": "transactions",
+    }
