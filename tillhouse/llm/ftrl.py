@@ -20,26 +20,26 @@ class Ftrl:
 
     alpha: float = 1.0
     beta: float = 1.0
-    l1: float = 0.5
+    l1: float = 0.2
     l2: float = 0.0
-    epochs: int = 20
+    epochs: int = 8
 
     def fit(
-        self, examples: Sequence[np.ndarray], labels: np.ndarray, values: np.ndarray
+        self, examples: Sequence[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, width: int
     ) -> np.ndarray:
-        """One weight per coordinate, most of them zero.
+        """The weights of `width` coordinates, most of them zero.
 
-        An example lists its distinct coordinates, and coordinate `i` then has the value
-        `values[i]`. Coordinate 0 is the intercept, which every example lists first.
+        An example is its distinct coordinates and their values. Coordinate 0 is the intercept,
+        which every example lists first and which is free of the L1 penalty.
         """
-        pull, roots = np.zeros(len(values)), np.zeros(len(values))
+        pull, roots = np.zeros(width), np.zeros(width)
         shuffle = np.random.default_rng(0)
         for epoch in range(self.epochs):
             for done, one in enumerate(shuffle.permutation(len(examples))):
-                active = examples[one]
-                value, old_pull, old_roots = values[active], pull[active], roots[active]
+                active, values = examples[one]
+                old_pull, old_roots = pull[active], roots[active]
                 weights = self._weights(old_pull, old_roots, epoch + done / len(examples))
-                gradient = (sigmoid(weights @ value) - labels[one]) * value
+                gradient = (sigmoid(weights @ values) - labels[one]) * values
                 roots[active] = new_roots = np.sqrt(old_roots**2 + gradient**2)
                 pull[active] = old_pull + gradient - (new_roots - old_roots) / self.alpha * weights
         return self._weights(pull, roots, self.epochs)

@@ -1,4 +1,8 @@
-"""A toxicity classifier: sparse logistic regression over hashed word n-grams and skip-grams."""
+"""A toxicity classifier: sparse logistic regression over hashed word n-grams and skip-grams.
+
+Features are words, their stems, and pairs of words with up to two words between them. A feature's
+value is the square root of its rate in the text, so short and long texts are judged alike.
+"""
 
 from dataclasses import dataclass
 
@@ -15,13 +19,16 @@ from tillhouse.llm.tasks import map_texts, share
 from tillhouse.llm.words import Words, hash_strings
 from tillhouse.search.arrays import as_lists
 
-_STEM_LETTERS = 4
-_PAIR_DISTANCES = 1, 2, 3
-# The value of a present word, stem, bigram and skip-gram over one or two words. Pairs far
-# outnumber words, so they need more evidence before they earn a weight.
-_KIND_VALUES = np.array([1.0, 1.0, 0.5, 0.35, 0.35])
+_STEM_LETTERS = 4, 5, 6, 7
+_WORD, _STEM, *_PAIRS = range(5)
 _KIND_MASK = 0b111
-_INTERCEPT_VALUE = 4.0
+# Stems and pairs far outnumber words, so they need more evidence before they earn a weight.
+_KIND_SCALES = np.array([1.0, 0.5, 0.3, 0.2, 0.2])
+_INTERCEPT_SCALE = 4.0
+_PRIOR_EXAMPLES = 8
+# Rates are per so many words. Short texts are padded, and length dilutes a feature only so far.
+_UNIT_WORDS, _PADDING_WORDS, _LEAST_RATE = 200, 50, 0.1
+_SPARSE = "array<struct<feature: int, value: float>>"
 
 
 @dataclass(frozen=True)
@@ -34,78 +41,107 @@ class ToxicityModel:
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """How likely each text is toxic."""
-        owners, features = _occurrences(texts)
-        found = pd.Index(self.features).get_indexer(features)
-        present = pd.unique(owners[found >= 0] << 32 | found[found >= 0])
-        logits = np.bincount(present >> 32, self.weights[present & 0xFFFFFFFF], len(texts))
+        words = Words.of(texts).plain()
+        owners, features = _occurrences(words)
+        places = pd.Index(self.features).get_indexer(features)
+        owners, places, values = _values(words, owners[places >= 0], places[places >= 0])
+        logits = np.bincount(owners, self.weights[places] * values, len(texts))
         return sigmoid(logits + self.intercept)
 
 
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
-    sample: SampleBound = SampleBound(rows=10_000, text_bytes=20 << 20),
+    sample: SampleBound = SampleBound(rows=10_000, text_bytes=12 << 20),
     learner: Ftrl = Ftrl(),
-    min_examples: int = 2,
 ) -> ToxicityModel:
     """Learn from `docs` (doc_id, text) and `labels` (doc_id, label), where 1 means toxic.
 
     At most `sample` is learned from, which also bounds the model; see `draw_examples` for odd
-    rows. A feature must occur in `min_examples` examples. Without examples every score is 0.
+    rows. Without examples every score is 0.
     """
-    examples = draw_examples(
-        docs, labels, lambda text: map_texts(_feature_sets, "array<int>", text), sample
-    )
+    examples = draw_examples(docs, labels, lambda text: map_texts(_sparse, _SPARSE, text), sample)
     if not len(examples.labels):
         return ToxicityModel(np.empty(0, np.int32), np.empty(0), -np.inf)
-    sets = [row.values.to_numpy() for row in examples.features]
-    known = pd.Index(_frequent(np.concatenate(sets), min_examples))
-    places = map(known.get_indexer, sets)
-    coordinates = [np.append(0, own[own >= 0] + 1).astype(np.int32) for own in places]
-    features = known.to_numpy()
-    values = np.append(_INTERCEPT_VALUE, _KIND_VALUES[features & _KIND_MASK])
-    effects = learner.fit(coordinates, examples.labels, values) * values
-    used = np.flatnonzero(effects[1:])
-    return ToxicityModel(features[used], effects[1:][used], effects[0] + examples.prior_shift)
+    rows = [[field.to_numpy() for field in row.values.flatten()] for row in examples.features]
+    features = _repeated(np.concatenate([own for own, _ in rows]))
+    known = pd.Index(features)
+    for row in rows:
+        places = known.get_indexer(row[0])
+        row[0] = np.append(0, places[places >= 0] + 1).astype(np.int32)
+        row[1] = np.append(np.float32(1), row[1][places >= 0])
+
+    scales = _evidence([own for own, _ in rows], examples.labels, len(features) + 1)
+    scales[0], scales[1:] = _INTERCEPT_SCALE, scales[1:] * _KIND_SCALES[features & _KIND_MASK]
+    for coordinates, values in rows:
+        values *= scales[coordinates]
+    weights = learner.fit(rows, examples.labels, len(scales)) * scales
+    used = np.flatnonzero(weights[1:])
+    return ToxicityModel(features[used], weights[1:][used], weights[0] + examples.prior_shift)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicity") -> DataFrame:
     """Add the probability that each whole `text` is toxic, without a shuffle.
 
-    Every row is scored on its own, whatever its id. Null and empty texts get the model's base
-    rate. Other columns stay, except that one named `column` is replaced.
+    Every row is scored on its own, whatever its id. Null and empty texts get the score of the
+    intercept alone. Other columns stay, except that one named `column` is replaced.
     """
     shared = share(docs.sparkSession, model)
     score = map_texts(lambda texts: pa.array(shared.value.probabilities(texts)), "double", "text")
     return docs.withColumn(column, score)
 
 
-def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the 32-bit hash of every feature occurrence; the lowest bits name its kind."""
-    words = Words.of(texts).plain()
+def _occurrences(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the feature of every occurrence of a feature."""
     owners, hashes = owners_of(words.bounds), words.hashes()
-    stems = hash_strings(pc.utf8_slice_codeunits(words.vocabulary, 0, _STEM_LETTERS))
-    has_stem = (pc.utf8_length(words.vocabulary).to_numpy() >= _STEM_LETTERS)[words.codes]
-    kinds = [(owners, hashes), (owners[has_stem], stems[words.codes[has_stem]])]
+    found = [(owners, _feature(hashes, _WORD))]
+    n_letters = pc.utf8_length(words.vocabulary).to_numpy()[words.codes]
+    for length in _STEM_LETTERS:
+        stems = hash_strings(pc.utf8_slice_codeunits(words.vocabulary, 0, length))
+        has_stem = n_letters >= length
+        found.append((owners[has_stem], _feature(stems, _STEM)[words.codes[has_stem]]))
     as_first = mix(hashes)
-    for distance in _PAIR_DISTANCES:
+    for distance, kind in enumerate(_PAIRS, 1):
         together = owners[:-distance] == owners[distance:]
         pairs = (as_first[:-distance] ^ hashes[distance:]) * GOLDEN
-        kinds.append((owners[distance:][together], pairs[together]))
-    features = [
-        (own >> 32).astype(np.int32) & ~_KIND_MASK | kind for kind, (_, own) in enumerate(kinds)
-    ]
-    return np.concatenate([own for own, _ in kinds]), np.concatenate(features)
+        found.append((owners[distance:][together], _feature(pairs, kind)[together]))
+    return tuple(map(np.concatenate, zip(*found)))
+
 
+def _feature(hashes: np.ndarray, kind: int) -> np.ndarray:
+    """32-bit hashes whose lowest bits name their kind."""
+    return (hashes >> 32).astype(np.int32) & ~_KIND_MASK | kind
 
-def _feature_sets(texts: pa.Array) -> pa.Array:
-    owners, features = _occurrences(texts)
-    present = np.sort(pd.unique(owners << 32 | features.view(np.uint32)))
-    return as_lists(present.astype(np.int32), np.bincount(present >> 32, minlength=len(texts)))
 
+def _values(words: Words, owners: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, ...]:
+    """From occurrences to the text, feature and value of each distinct pair of the two."""
+    pairs, counts = np.unique(owners << 32 | features.astype(np.uint32), return_counts=True)
+    rates = counts * _UNIT_WORDS / (np.diff(words.bounds)[pairs >> 32] + _PADDING_WORDS)
+    return pairs >> 32, pairs.astype(np.int32), np.sqrt(rates.clip(_LEAST_RATE), dtype=np.float32)
+
+
+def _sparse(texts: pa.Array) -> pa.Array:
+    words = Words.of(texts).plain()
+    owners, features, values = _values(words, *_occurrences(words))
+    entries = pa.StructArray.from_arrays([features, values], ["feature", "value"])
+    return as_lists(entries, np.bincount(owners, minlength=len(texts)))
 
-def _frequent(features: np.ndarray, times: int) -> np.ndarray:
-    """The distinct values that occur at least `times` times. Sorts `features` in place."""
+
+def _repeated(features: np.ndarray) -> np.ndarray:
+    """The distinct values that occur more than once. Sorts `features` in place."""
     features.sort()
-    later = features[times - 1 :]
-    return pd.unique(later[later == features[: len(later)]])
+    return pd.unique(features[1:][features[1:] == features[:-1]])
+
+
+def _evidence(rows: list[np.ndarray], labels: np.ndarray, width: int) -> np.ndarray:
+    """The log of how much commoner each coordinate is in toxic examples, or 0 if it isn't.
+
+    Scaling features by it, after Wang and Manning, "Baselines and Bigrams" (2012), lets rare
+    insults through the L1 penalty and keeps ordinary words from excusing them.
+    """
+    counts = np.zeros((2, width))
+    for coordinates, label in zip(rows, labels):
+        counts[label, coordinates] += 1
+    shares = (np.bincount(labels, minlength=2) + 1) / (len(labels) + 2)
+    clean, toxic = counts / shares[:, None] + _PRIOR_EXAMPLES
+    return np.log(toxic / clean).clip(0)
