@@ -6,16 +6,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.decontamination import contamination
+from tillhouse.llm.language import fit_languages, with_language
+from tillhouse.llm.main_text import extract_main_text
 from tillhouse.llm.near_copies import near_copy_groups
+from tillhouse.llm.near_vectors import near_vector_groups
 from tillhouse.llm.packing import pack
 from tillhouse.llm.quality import fit_quality, with_quality
 from tillhouse.llm.tokens import token_pieces
 from tillhouse.llm.toxicity import fit_toxicity, with_toxicity
+from tillhouse.llm.url_rules import ALLOW, BLOCK, judge_urls
 
 DECISION_THRESHOLD = 0.3
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 TOKENIZER_FILE = "byte_bpe_50k.json"
+URL_RULES = [
+    ("com", "/", ALLOW),
+    ("example.com", "/en/", BLOCK),
+    ("www.example.com", "/en/", ALLOW),
+    ("net", "/es/", BLOCK),
+    ("net", "/fr/", BLOCK),
+]
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,6 +39,28 @@ def labels_for(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
     return table(spark, data_dir, "labels").select("doc_id", F.col(column).alias("label"))
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every page, without menus, adverts and the like."""
+    texts = extract_main_text(table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page's URL by the longest of `URL_RULES` that fits; allow the rest."""
+    rules = spark.range(1, numPartitions=1).select(
+        F.inline(F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES)))
+    )
+    return judge_urls(table(spark, data_dir, "pages"), rules.toDF("host", "path", "verdict"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language, holding a quarter of them out for evaluation."""
+    docs, held_out = table(spark, data_dir, "documents"), _in_fold(2, of=4)
+    judged = with_language(docs.select("doc_id", "text"), fit_languages(docs.where(~held_out)))
+    verdict = judged.drop("doc_id", "text").columns
+    return judged.select("doc_id", held_out.alias("held_out"), *verdict)
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality, holding a fifth of the labels out for evaluation."""
     docs, held_out = table(spark, data_dir, "documents"), _in_fold(0, of=5)
@@ -47,6 +80,11 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_copy_groups(table(spark, data_dir, "documents"))
 
 
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every embedding its group of near copies, and mark the one of each group to keep."""
+    return near_vector_groups(table(spark, data_dir, "embeddings"))
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into training sequences and list where each piece went."""
     return packing_manifest(table(spark, data_dir, "documents"))
