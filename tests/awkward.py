@@ -58,6 +58,9 @@ PAYLOADS = [
     payload(sale(category="only in messages", product_id="new")),
     payload(sale(user_id=True, product_id=7, price=12, quantity=-(2**31))),
     payload(sale(quantity=2**31)),
+    payload(sale(price="NaN")),
+    payload(SALES[0] | {"price": "+INF", "quantity": 2}),
+    payload(sale()) + b'],"x":[1',
     payload(sale(price={"price": 1})),
     payload(sale(price=None, quantity=[1])),
     b'{"note": 1, "note": "twice", "nested": {"a": 1, "a": 2}, "\\u006eame": -Infinity, "": "NaN"}',

@@ -6,13 +6,17 @@ from datetime import datetime
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.support import RECEIVED, RECORD, assert_same_rows, messages_of, payload, sale, table
+from tillhouse.functions.payloads import top_level_fields
 from tillhouse.operators.messages import decode, encode, repair, undecodable
 from tillhouse.operators.requests import parse_requests
 from tillhouse.schemas import REQUEST, TRANSACTION_COLUMNS
 
 NULLS = (None,) * 6
+# Endings that try to close a list around the object, as if it were part of a larger document.
+FORGED_TAILS = ['],"x":[1', '],"whole":true} junk', '],"sent":[{}', ',{}],"whole":true}', ",{}"]
 
 texts = st.none() | st.text()
 records = st.tuples(
@@ -49,6 +53,20 @@ def test_a_mistyped_field_is_null_alone(spark):
     assert [row.asDict() for row in decode(messages_of(spark, sent)).collect()] == read
 
 
+def test_only_six_strings_are_prices(spark):
+    prices = dict.fromkeys(["Infinity", "+Infinity", "+INF"], math.inf) | {"NaN": math.nan}
+    prices |= dict.fromkeys(["-Infinity", "-INF"], -math.inf)
+    prices |= dict.fromkeys(["INF", "inf", "nan", " NaN", "1", ""])
+    sent = messages_of(spark, [sale(user_id=text, price=text) for text in prices])
+    assert_same_rows(decode(sent).select("user_id", "price"), prices.items())
+
+
+def test_a_forged_tail_hides_all_fields_from_the_drift_report(spark):
+    bodies = table(spark, [('{"a": 1}' + tail,) for tail in ["", *FORGED_TAILS]], "body string")
+    counts = bodies.select(F.array_size(top_level_fields(F.col("body"))))
+    assert_same_rows(counts, [(1,), *[(None,)] * len(FORGED_TAILS)])
+
+
 def test_anything_but_one_whole_object_gives_six_nulls(spark):
     whole = payload(sale(coupon={"price": 1}))
     broken = [whole[:cut] for cut in range(len(whole))]
@@ -56,6 +74,7 @@ def test_anything_but_one_whole_object_gives_six_nulls(spark):
     broken += [whole.replace(b'"', b"'"), whole.replace(b"ann", b"\xff")]
     broken += [whole.replace(b'ann"', rb"ann\1"), whole.replace(b"ann", rb"a\qn")]
     broken += [whole.replace(b'"ann"', b'{]"a": 1}')]
+    broken += [whole + tail.encode() for tail in FORGED_TAILS]
     assert_same_rows(decode(messages_of(spark, broken)), [NULLS] * len(broken))
 
 
@@ -71,6 +90,9 @@ def test_each_undecodable_message_gets_the_first_reason_that_applies(spark):
         payload(sale(price=math.nan)): "incomplete",
         payload(sale(quantity=None)): "incomplete",
         b'{"PRICE": "1"}': "incomplete",
+        payload(sale(price="NaN")): "incomplete",
+        payload(sale(price="nan")): "mistyped",
+        **{payload(sale()) + tail.encode(): "corrupt" for tail in FORGED_TAILS},
     }
     set_aside = undecodable(messages_of(spark, [*reasons, sale(extra=1)])).collect()
     assert {row.value: row.reason for row in set_aside} == reasons
@@ -97,6 +119,7 @@ def test_a_request_needs_a_string_question(spark):
         '"question"': ("not_object", None),
         "": ("not_object", None),
         None: ("not_object", None),
+        **{'{"question": "a"}' + tail: ("not_object", None) for tail in FORGED_TAILS},
     }
     requests = table(spark, [(n, RECEIVED, body) for n, body in enumerate(verdicts)], REQUEST)
     parsed = parse_requests(requests).select("status", "question").collect()

@@ -62,7 +62,7 @@ def test_a_payload_is_parsed_once_however_many_filters_follow(spark, sample_dir)
     inputs = Inputs(spark, sample_dir)
     for rows in (to_silver(decode(inputs.messages())), inputs.questions()):
         plan = plan_of(rows)
-        assert plan.count('concat({"sent"') == 1 and "Python" not in plan
+        assert plan.count('concat({"sent') == 1 and "Python" not in plan
 
 
 def test_a_ranking_is_limited_before_its_shuffle(spark, sample_dir):

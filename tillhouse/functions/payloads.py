@@ -1,5 +1,6 @@
 """Strict reading of JSON objects, and writing them as producers do."""
 
+import secrets
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -9,6 +10,8 @@ from pyspark.sql.types import ArrayType, BooleanType, MapType, StringType, Struc
 from tillhouse.functions.binding import let
 
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "faulty_text"}
+# A name that no sender can know, so no payload can close or reopen the envelope around it.
+_SEAL = f"sent{secrets.token_hex(12)}"
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+"?)'
 _STRING_MARK = "s"
 _TYPE_BY_FIRST_CHARACTER = {
@@ -30,10 +33,14 @@ def parse_object(text: Column, shape: StructType | MapType) -> Column:
 
     A field of the wrong type is null alone. `from_json` can't tell that from a broken document and
     overlooks whatever follows the first value, so the text is parsed inside an envelope whose last
-    field is only reached when the text ends properly.
+    field is only reached when the text ends properly. In there it must be one of exactly two list
+    elements, the other being a seal.
     """
-    envelope = F.concat(F.lit('{"sent":['), text, F.lit('],"whole":true}'))
-    schema = StructType().add("sent", ArrayType(shape)).add("whole", BooleanType())
+    opening, closing = f'{{"{_SEAL}":[', f',{{"{_SEAL}":""}}],"whole":true}}'
+    envelope = F.concat(F.lit(opening), text, F.lit(closing))
+    is_struct = isinstance(shape, StructType)
+    element = StructType([*shape]).add(_SEAL, StringType()) if is_struct else shape
+    schema = StructType().add(_SEAL, ArrayType(element)).add("whole", BooleanType())
     schema = schema.add("faulty_text", StringType())
 
     def only_value(found: Column) -> Column:
@@ -41,7 +48,9 @@ def parse_object(text: Column, shape: StructType | MapType) -> Column:
         # The few texts with a fault are parsed again without fields, so that nothing is forgiven.
         again = F.from_json(found["faulty_text"], "whole boolean", _JSON_OPTIONS)
         whole = F.when(found["faulty_text"].isNull(), found["whole"]).otherwise(again["whole"])
-        return F.when(whole & (F.size(found["sent"]) == 1), found["sent"][0])
+        value, seal = F.get(found[_SEAL], 0), F.get(found[_SEAL], 1)[_SEAL]
+        sealed = (F.size(found[_SEAL]) == 2) & seal.isNotNull()
+        return F.when(whole & sealed, value.dropFields(_SEAL) if is_struct else value)
 
     return let(F.from_json(envelope, schema, _JSON_OPTIONS), only_value)
 

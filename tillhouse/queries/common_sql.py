@@ -17,10 +17,14 @@ OBJECTS = """(
                    THEN try(decode(value)::JSON) END AS doc
     FROM topic_messages)"""
 
+# The only strings that count as a price.
+_QUOTED_NUMBERS = "('NaN', 'Infinity', '+Infinity', '+INF', '-Infinity', '-INF')"
+
 DECODED = f"""(
     SELECT *, doc ->> 'user_id' AS user_id, doc ->> 'product_id' AS product_id,
            doc ->> 'category' AS category,
            CASE WHEN json_type(doc, '$.price') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+                  OR (doc ->> 'price') IN {_QUOTED_NUMBERS}
                 THEN (doc ->> 'price')::DOUBLE END AS price,
            CASE WHEN json_type(doc, '$.quantity') IN ('BIGINT', 'UBIGINT')
                 THEN try_cast(doc ->> 'quantity' AS INT) END AS quantity,
