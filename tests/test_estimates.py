@@ -138,6 +138,16 @@ def test_a_buyer_with_a_huge_history_is_split_and_still_gets_a_full_list(spark,
     assert_same_rows(for_guest, [("guest", 1, "p25000"), ("guest", 2, "p25001")])
 
 
+def test_recommendations_are_the_same_however_a_large_buyer_is_split(spark, configure):
+    bought = spark.range(3000).selectExpr(
+        "if(id % 3 = 0, 'guest', string(id % 200)) AS user_id",
+        "string(id % 10 * 100 + pmod(xxhash64(id), 100)) AS product_id",
+    )
+    whole = recommend(bought).collect()
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert_same_rows(recommend(bought.repartition(7), task_rows=3), whole)
+
+
 def test_the_forecast_is_least_squares_also_over_broken_weeks(spark):
     first, sales = date(2024, 2, 7), np.random.default_rng(0).integers(0, 4, size=24) * 12.5
     rows = [

@@ -1,23 +1,23 @@
-"""Item-based recommendations (Deshpande and Karypis, 2004) from purchase sequences.
+"""Recommendations from taste groups, which are learned from all purchases by label propagation.
 
-Two products are related when buyers come to them shortly after one another. That evidence grows
-in step with the purchases, where pairing everything a buyer owns would grow with their square.
-Inside this module a product goes by its `place` in the order of popularity.
+Each product starts as a group of its own. Buyers then join the group that they buy from most, and
+products the group that most of their buyers are in; see Raghavan et al., "Near linear time
+algorithm to detect community structures in large-scale networks" (2007). Every step costs a row per
+buyer and product, and no two products are ever paired. Inside this module a product goes by its
+`place` in the order of popularity.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.cleaning import complete_rows
 from tillhouse.operators.skew import lookup, running_total, top_k
 from tillhouse.sources.scratch import materialize
 
-# Purchases up to this many steps apart count as related.
-_STEPS = 4
-# The size of the model: a product is described by this many of its closest relatives.
-_RELATIVES = 10
-# No task sorts or lists more than about this many products for one buyer.
-_LANE = 10_000
+# Each buyer has this many votes to spread over their products. Whole numbers add up in any order.
+_VOTES = 10**6
+# Products that only popularity speaks for come after all those of the buyer's group.
+_AFTER_GROUP = 2**62
 
 
 def purchases(transactions: DataFrame) -> DataFrame:
@@ -25,30 +25,35 @@ def purchases(transactions: DataFrame) -> DataFrame:
     return complete_rows(transactions).where(F.col("quantity") > 0)
 
 
-def recommend(bought: DataFrame, k: int = 5, n_obvious: int = 20) -> DataFrame:
+def recommend(
+    bought: DataFrame, k: int = 5, n_obvious: int = 20, passes: int = 1, task_rows: int = 10_000
+) -> DataFrame:
     """(user_id, rank, product_id): for every buyer, the best `k` products they haven't bought.
 
-    The `n_obvious` products with the most buyers are never recommended. Products are ranked by how
-    related they are to what the buyer owns, and then by popularity, so every list is filled.
+    The `n_obvious` products with the most buyers are never recommended. The others are ranked by
+    their votes in the buyer's group, and then by popularity, so every list is filled. More `passes`
+    give fewer and slightly better groups. A very large buyer's list is walked `task_rows` at a
+    time, which has no effect on the result.
     """
-    first_bought = F.min("timestamp").alias("since")
-    pairs = materialize(bought.groupBy("user_id", "product_id").agg(first_bought))
-    buyers = materialize(pairs.groupBy("user_id").agg(F.count("*").alias("n_owned")))
+    pairs = materialize(bought.groupBy("user_id", "product_id").agg(F.count("*").alias("times")))
     candidates = materialize(_by_popularity(pairs, n_obvious))
-    owned = materialize(lookup(pairs, candidates, "product_id", ["user_id"]).drop("product_id"))
-
-    relatives = materialize(_relatives(lookup(owned, buyers, "user_id", spread_by=["place"])))
-    related = lookup(owned, relatives, "place", spread_by=["user_id"])
-    ruled_out = owned.select("user_id", "place", F.lit(float("-inf")).alias("score"))
-    scores = (
-        related.select("user_id", F.inline("relatives"))
-        .unionByName(_most_popular(buyers, k))
-        .unionByName(ruled_out)
+    buyers = materialize(pairs.groupBy("user_id").agg(F.count("*").alias("n_owned")))
+    owned = lookup(pairs, candidates, "product_id", spread_by=["user_id"]).drop("product_id")
+    votes = F.ceil(_VOTES / F.col("n_owned"))
+    owned = materialize(lookup(owned, buyers, "user_id", ["place"]).withColumn("votes", votes))
+
+    groups = _taste_groups(owned, passes)
+    wanted = _list_heads(buyers.join(groups, "user_id", "left"), k, task_rows)
+    favourites = wanted.join(_rankings(owned, groups), ["group", "position"])
+    orders = (
+        favourites.select("user_id", "place", F.col("position").alias("order"))
+        .union(wanted.select("user_id", "position", F.col("position") + _AFTER_GROUP))
+        .union(owned.select("user_id", "place", F.lit(0)))
         .groupBy("user_id", "place")
-        .agg(F.sum("score").alias("score"))
-        .where(F.col("score") >= 0)
+        .agg(F.min("order").alias("order"))
+        .where(F.col("order") > 0)
     )
-    best = materialize(top_k(scores, ["user_id"], [F.desc("score"), "place"], k))
+    best = top_k(orders, ["user_id"], ["order"], k)
     return lookup(best, candidates, "place", ["user_id"]).select("user_id", "rank", "product_id")
 
 
@@ -68,35 +73,37 @@ def _by_popularity(pairs: DataFrame, n_obvious: int) -> DataFrame:
     return placed.where(F.col("place") > 0)
 
 
-def _relatives(owned: DataFrame) -> DataFrame:
-    """Each product's closest relatives, scored by their share of the evidence among them."""
-    lane = F.pmod(F.xxhash64("place"), F.ceil(F.col("n_owned") / _LANE))
-    sequence = Window.partitionBy("user_id", lane).orderBy("since", "place")
-    following = F.array(*(F.lead("place", step + 1).over(sequence) for step in range(_STEPS)))
-    # An account that buys everything says little about taste. Whole numbers add up in any order.
-    weight = F.ceil(1000 / F.sqrt("n_owned")).alias("weight")
-    steps = (
-        owned.withColumn("following", following)
-        .select("place", F.explode("following").alias("next"), weight)
-        .where(F.isnotnull("next"))
-    )
-    both_ways = F.stack(F.lit(2), "place", "next", "next", "place").alias("place", "relative")
-    evidence = F.sum("weight")
-    links = steps.select(both_ways, "weight").groupBy("place", "relative")
-    links = links.agg(evidence.alias("weight"))
-
-    share = F.col("weight") / evidence.over(Window.partitionBy("place"))
-    return (
-        top_k(links, ["place"], [F.desc("weight"), "relative"], _RELATIVES)
-        .withColumn("score", F.rint(1e6 * share))
-        .groupBy("place")
-        .agg(F.collect_list(F.struct(F.col("relative").alias("place"), "score")).alias("relatives"))
-    )
+def _taste_groups(owned: DataFrame, passes: int) -> DataFrame:
+    """(user_id, group) for every buyer in `owned`."""
+    groups = _strongest(owned.withColumn("group", F.col("place")), "user_id", "times")
+    for number in range(passes):
+        ballots = lookup(owned, groups, "user_id", spread_by=["place"])
+        if number == 0:
+            # Otherwise most products would stay alone, outvoted by their own regulars.
+            ballots = ballots.withColumn("votes", F.expr("if(group = place, 0, votes)"))
+        of_products = _strongest(ballots, "place", "votes")
+        groups = _strongest(lookup(owned, of_products, "place", ["user_id"]), "user_id", "times")
+    return groups
+
+
+def _strongest(ballots: DataFrame, key: str, weight: str) -> DataFrame:
+    """For each `key`, the `group` with the most `weight`; ties go to the lower group."""
+    sums = ballots.groupBy(key, "group").agg(F.sum(weight).alias("sum"))
+    best = F.min_by("group", F.struct(-F.col("sum"), "group"))
+    return materialize(sums.groupBy(key).agg(best.alias("group")))
+
+
+def _rankings(owned: DataFrame, groups: DataFrame) -> DataFrame:
+    """(group, position, place) for every product that a group's buyers own, most votes first."""
+    ballots = lookup(owned, groups, "user_id", spread_by=["place"])
+    sums = ballots.groupBy("group", "place").agg(F.sum("votes").alias("votes"))
+    numbered = running_total(sums, ["group"], [F.desc("votes"), "place"], F.lit(1))
+    return numbered.select("group", F.col("running").alias("position"), "place")
 
 
-def _most_popular(buyers: DataFrame, k: int) -> DataFrame:
-    """For each buyer, as many of the first places as must hold `k` products they don't own."""
+def _list_heads(buyers: DataFrame, k: int, task_rows: int) -> DataFrame:
+    """For each buyer, as many first positions of a list as must hold `k` products new to them."""
     last, start = F.col("n_owned") + k, F.col("start")
-    lanes = buyers.withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(_LANE))))
-    place = F.explode(F.sequence(start, F.least(start + _LANE - 1, last))).alias("place")
-    return lanes.repartition("user_id", "start").select("user_id", place, F.lit(0.0).alias("score"))
+    stretches = buyers.withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(task_rows))))
+    position = F.explode(F.sequence(start, F.least(start + task_rows - 1, last))).alias("position")
+    return stretches.repartition("user_id", "start").select("user_id", "group", position)
