@@ -1,8 +1,8 @@
 """Every way of searching, against comparing all pairs."""
 
 import math
-import re
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -23,9 +23,10 @@ from tillhouse.operators.answering import retrieve
 from tillhouse.operators.indexing import build_index
 from tillhouse.operators.requests import valid_questions
 from tillhouse.plans.indexes import save_by_cell
-from tillhouse.search import kernel
+from tillhouse.search import cells, exact, kernel
 from tillhouse.search.approximate import with_approximate_nearest
-from tillhouse.search.cells import Cells, cut_into_cells
+from tillhouse.search.bounds import Cells
+from tillhouse.search.cells import cells_of, cut_into_cells, route
 from tillhouse.search.diverse import with_diverse_nearest
 from tillhouse.search.exact import pairs_within, ranked_hits, with_nearest, with_nearest_in_group
 from tillhouse.search.groups import group_questions
@@ -159,7 +160,7 @@ def test_cells_are_ruled_out_often_and_never_wrongly(spark):
     cell_of = np.array([row.cell for row in index.entries.orderBy("doc_id").collect()])
     distances = all_distances(QUESTIONS, ENTRIES)
     limits = np.sort(distances, axis=1)[:, 9]
-    visit = Cells.of(index).reachable(QUESTIONS.astype(float), limits)
+    visit = cells_of(index).reachable(QUESTIONS.astype(float), limits)
     assert visit[:, cell_of][distances <= limits[:, None]].all()
     assert visit.mean() < 0.2
 
@@ -175,10 +176,55 @@ def test_approximate_search_reaches_its_recall_on_data_without_clusters(spark, f
     assert np.mean([hit.distance <= fourth[hit.request_id] for hit in hits]) >= 0.93
 
 
+def test_approximate_search_holds_up_where_the_upper_level_is_full(spark, monkeypatch, configure):
+    monkeypatch.setattr(cells, "FAN_OUT", 8)
+    configure(BLOCK_BYTES_SETTING, 1000 * 8 * 16)
+    draw = np.random.default_rng(3)
+    vectors = draw.normal(size=(300, 16))[np.arange(12_600) % 300] + draw.normal(size=(12_600, 16))
+    entries, questions = np.split(vectors.astype(np.float32), [12_000])
+    index = cut_into_cells(index_of(spark, entries, 16))
+    assert index.entries.select("cell", "subcell").distinct().count() > 100
+
+    hits = ranked_hits(with_approximate_nearest(vectors_of(spark, questions), index)).collect()
+    fourth = np.partition(all_distances(questions, entries), 3, axis=1)[:, 3]
+    assert len(hits) == 4 * len(questions)
+    assert np.mean([hit.distance <= fourth[hit.request_id] for hit in hits]) >= 0.93
+
+
+def test_a_question_is_never_sent_to_a_cell_twice(spark):
+    index = cut_into_cells(index_of(spark, ENTRIES, DIMENSION))
+    known, questions = cells_of(index), exact.usable_questions(vectors_of(spark, QUESTIONS), index)
+    first = route(questions, index, known, lambda own, vectors, _: own.closest(vectors, 3, 1))
+    second = route(first, index, known, Cells.reachable)
+    stops = first.union(second).selectExpr("request_id", "explode(flatten(stops.cells))")
+    every_cell = np.flatnonzero(known.sizes).tolist()
+    assert_same_rows(stops, [(n, cell) for n in range(len(QUESTIONS)) for cell in every_cell])
+
+
+def test_equal_questions_are_searched_once(spark, small_blocks, monkeypatch):
+    counts, search = [], exact.broadcast.match_few_questions
+
+    def counting(questions, *others):
+        counts.append(questions.count())
+        return search(questions, *others)
+
+    monkeypatch.setattr(exact.broadcast, "match_few_questions", counting)
+    asked = np.tile(QUESTIONS[:3], (50, 1))
+    found = with_nearest(vectors_of(spark, asked), index_of(spark, ENTRIES, DIMENSION))
+    assert_same_rows(ranked_hits(found), true_hits(asked, ENTRIES, 4))
+    assert counts == [3]
+
+
 def test_a_search_reads_only_the_stored_cells_that_it_visits(spark, folder, small_blocks):
     index = save_by_cell(index_of(spark, ENTRIES, DIMENSION), folder)
+    known, question = cells_of(index), QUESTIONS[4:5].astype(float)
+    limit = np.sort(all_distances(question, ENTRIES))[:, 9]
+    far = np.flatnonzero(~known.closest(question, 6, 4) & ~known.reachable(question, limit))
+    unread = [file for cell in far for file in Path(folder).rglob(f"cell={cell}/*.parquet")]
+    for file in unread:
+        file.write_bytes(b"damaged for the test")
     hits = ranked_hits(with_nearest(vectors_of(spark, QUESTIONS[4:5]), index))
-    assert re.search(r"PartitionFilters: \[.*cell#\d+ (IN|=)", plan_of(hits))
+    assert len(unread) > len(known.sizes) / 2
     assert_same_rows(hits, true_hits(QUESTIONS[4:5], ENTRIES, 4))
 
 

@@ -77,7 +77,7 @@ def index_cells(spark: SparkSession, data_dir: str, n_cells: int = 32) -> DataFr
     index = Inputs(spark, data_dir).saved_index()
     stored = indexes.save_by_cell(index, _index_path(spark), n_cells)
     distance = squared_distance(F.col("embedding"), F.col("centre")).alias("distance")
-    # There is one centre per cell, and `cells.MAX_CELLS` bounds those.
+    # There is one centre per cell, and `cells.FAN_OUT` bounds those.
     placed = stored.entries.join(F.broadcast(stored.parts["centres"]), "cell")
     return placed.select("doc_id", "cell", distance)
 

@@ -1,56 +1,40 @@
-"""Approximate search: a question visits only the cells whose centres are nearest to it."""
+"""Approximate search: a question crosses only the cell borders that are close to it."""
 
 from collections.abc import Sequence
 
 import numpy as np
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillhouse.search import arrays
-from tillhouse.search.cells import Cells, search_cells
-from tillhouse.search.exact import attach_hits, usable_questions, with_nearest
+from tillhouse.search import kernel
+from tillhouse.search.bounds import Cells
+from tillhouse.search.cells import cells_of, route, search_cells
+from tillhouse.search.exact import attach_hits, usable_questions
 from tillhouse.search.index import DEFAULT_K, VectorIndex
 from tillhouse.search.tiles import match_nearest
 from tillhouse.sources.scratch import materialize
 
-_TRIAL_QUESTIONS = 512
-
 
 def with_approximate_nearest(
     questions: DataFrame,
     index: VectorIndex,
     k: int = DEFAULT_K,
     carry: Sequence[str] = (),
-    recall: float = 0.97,
-    n_cells: int | None = None,
+    reach: float = 0.3,
 ) -> DataFrame:
-    """Like `with_nearest` on an index with cells, finding about `recall` of the true hits.
+    """Like `with_nearest` on an index with cells, in one pass that may miss some hits.
 
-    Distances are true ones. How many cells a question must visit depends on the data, so unless
-    `n_cells` is given it is measured: a few hundred of the questions are first searched exactly.
+    Each question sets its own width, on both levels: it visits what could lie within the share
+    `reach` of its distance to the nearest centre. A hit is seldom straight across a border, so the
+    default finds about 97% of them. Distances are true ones.
     """
     if not index.has_cells:
         raise ValueError("approximate search needs an index that has been cut into cells")
-    questions, cells = materialize(questions), Cells.of(index)
-    askable = usable_questions(questions, index)
-    n_cells = n_cells or _cells_needed(askable, index, cells, k, recall)
 
     def nearby(known: Cells, vectors: np.ndarray, _: np.ndarray) -> np.ndarray:
-        return known.closest(vectors, n_cells, k)
+        to_centre = kernel.estimate_distances(vectors, known.centres).min(axis=1).clip(0)
+        return known.closest(vectors, 1, k) | known.reachable(vectors, reach * to_centre)
 
-    pairs = search_cells(askable, index, cells, nearby, match_nearest(k))
+    questions, cells = materialize(questions), cells_of(index)
+    routed = route(usable_questions(questions, index), index, cells, nearby)
+    pairs = search_cells(routed, index, cells, match_nearest(k), nearby)
     return attach_hits(questions, pairs, index, k, carry)
-
-
-def _cells_needed(
-    questions: DataFrame, index: VectorIndex, cells: Cells, k: int, recall: float
-) -> int:
-    trial = questions.orderBy(F.xxhash64("request_id")).limit(_TRIAL_QUESTIONS)
-    truth = with_nearest(trial, index, k, carry=["cell"]).select("embedding", "hits.cell").toArrow()
-    hit_cells = pc.list_flatten(truth["cell"]).to_numpy()
-    if len(hit_cells) == 0:
-        return 1
-    ranks = cells.ranks(arrays.as_matrix(truth["embedding"], index.dimension))
-    hit_ranks = ranks[pc.list_parent_indices(truth["cell"]).to_numpy(), hit_cells]
-    return int(np.quantile(hit_ranks, recall, method="higher")) + 1

@@ -4,6 +4,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
@@ -23,28 +24,38 @@ _RESULT_ROWS = 512
 _TERM_BYTES = 32
 
 
-def single_block(index: VectorIndex, carry: Sequence[str] = ()) -> pa.Table | None:
-    """The searchable entries in key order if they measure at most `block_bytes`, else None."""
-    entries = index.searchable().select(*dict.fromkeys([index.key, "embedding", *carry]))
+def single_block(index: VectorIndex, carry: Sequence[str] = ()) -> Broadcast | None:
+    """The searchable entries in key order, broadcast, if they measure at most `block_bytes`."""
+    columns = tuple(dict.fromkeys([index.key, "embedding", *carry]))
+    if columns not in index.blocks:
+        index.blocks[columns] = _measured_block(index, index.searchable().select(*columns))
+    return index.blocks[columns]
+
+
+def as_block(entries: DataFrame, key: str) -> Broadcast:
+    """Broadcast entries of a known, small size in key order."""
+    return entries.sparkSession.sparkContext.broadcast(entries.toArrow().sort_by(key))
+
+
+def _measured_block(index: VectorIndex, entries: DataFrame) -> Broadcast | None:
     if entries.inputFiles() and estimated_bytes(entries) > _NOT_WORTH_MEASURING * index.block_bytes:
         return None
     texts = [field.name for field in entries.schema if isinstance(field.dataType, StringType)]
     vector_bytes = F.size("embedding").cast("long") * (_TERM_BYTES if index.is_sparse else 8)
     row_bytes = vector_bytes + F.octet_length(F.concat_ws("", *texts)) + 8 * len(entries.columns)
     size = entries.agg(F.sum(row_bytes)).first()[0] or 0
-    return entries.toArrow().sort_by(index.key) if size <= index.block_bytes else None
+    return as_block(entries, index.key) if size <= index.block_bytes else None
 
 
 def with_nearest_in_block(
     questions: DataFrame,
-    block: pa.Table,
+    shared: Broadcast,
     index: VectorIndex,
     k: int,
     carry: Sequence[str] = (),
     group: str | None = None,
 ) -> DataFrame:
     """Add each question's `hits` among one block of entries, or among those of its `group`."""
-    shared = questions.sparkSession.sparkContext.broadcast(block)
     hit = index.entries.select(index.key, F.lit(0.0).alias("distance"), *carry)
     fields, names, dimension = [index.key, *carry], hit.columns, index.dimension
 
@@ -65,20 +76,20 @@ def with_nearest_in_block(
     usable = F.when(index.usable(), F.col("embedding"))
     # Marked so that the optimizer never copies the search into a filter and runs it twice.
     search = hits.asNondeterministic()(usable, F.col(group) if group else F.lit(0))
-    return _balanced(questions, block).withColumn("hits", search)
+    return _balanced(questions, shared).withColumn("hits", search)
 
 
 def match_against_block(
-    questions: DataFrame, block: pa.Table, index: VectorIndex, match: Match
+    questions: DataFrame, shared: Broadcast, index: VectorIndex, match: Match
 ) -> DataFrame:
     """The pairs of any number of questions with one block of entries."""
-    shared, pairs = questions.sparkSession.sparkContext.broadcast(block), pair_matcher(index, match)
+    pairs = pair_matcher(index, match)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from pairs(pa.table(batch), shared.value)
 
-    return _balanced(questions, block).mapInArrow(search, pair_schema(questions, index))
+    return _balanced(questions, shared).mapInArrow(search, pair_schema(questions, index))
 
 
 def match_few_questions(questions: DataFrame, index: VectorIndex, match: Match) -> DataFrame:
@@ -110,7 +121,7 @@ def _nearest_in_group(
     return row[order], entry[order], distance[order]
 
 
-def _balanced(questions: DataFrame, block: pa.Table) -> DataFrame:
-    if len(block) <= _WORTH_SPREADING:
+def _balanced(questions: DataFrame, shared: Broadcast) -> DataFrame:
+    if len(shared.value) <= _WORTH_SPREADING:
         return questions
     return spread(questions, task_count(questions.sparkSession), "request_id")

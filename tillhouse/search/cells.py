@@ -1,116 +1,67 @@
-"""An index cut into cells, and the choice of cells that a question has to visit.
+"""An index cut into cells on two levels, and sending questions to the cells that they must visit.
 
-Cells are ruled out by the hyperplane bound of Ramaswamy and Rose, "Adaptive Cluster Distance
-Bounding for High-Dimensional Indexing" (2011).
+The description of the upper level is broadcast, and decides which tasks a question goes to. Each
+cell is cut again into subcells, whose number has no limit. Those are judged where their entries
+are, and decide which of them the question is compared with.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.search import arrays, kernel
-from tillhouse.search.clustering import Clustering, cell_of, seed_centres
+from tillhouse.search.bounds import Cells, Choose
+from tillhouse.search.clustering import Clustering, cell_of, condense, nearest_centre, rough_centres
 from tillhouse.search.index import VectorIndex
 from tillhouse.search.tiles import Match, search_tiles
 from tillhouse.sources.scratch import materialize
 
-# Bounds the broadcast description of the cells: its margins take 32 MiB at most.
-MAX_CELLS = 2048
+# The most cells on the upper level, whose margins then take 32 MiB.
+FAN_OUT = 2048
 
-# Cell numbers, with a count of entries and a row of margins for each.
-_Summary = tuple[np.ndarray, np.ndarray | int, np.ndarray]
-_SUMMARY_COLUMNS = "cell int, n_entries long, margins array<double>"
-
-
-@dataclass(frozen=True)
-class Cells:
-    """What is known of an index's cells without reading its entries.
-
-    `margins[c, other]` is the least amount by which an entry of cell `c` is farther from the
-    centre of `other` than from its own.
-    """
-
-    centres: np.ndarray
-    sizes: np.ndarray
-    margins: np.ndarray
-
-    @classmethod
-    def of(cls, index: VectorIndex) -> "Cells":
-        """Read the description of an index that has been cut into cells."""
-        centres = index.parts["centres"].toArrow().sort_by("cell")["centre"]
-        described = index.parts["cells"].toArrow().to_batches()
-        sizes, margins = _fold(_summaries(described), len(centres))
-        return cls(arrays.as_matrix(centres, index.dimension), sizes, margins)
-
-    def ranks(self, vectors: np.ndarray) -> np.ndarray:
-        """For each vector and cell, how many centres are nearer than that cell's."""
-        return self._by_distance(vectors).argsort(axis=1)
-
-    def closest(self, vectors: np.ndarray, n_cells: int, n_entries: int) -> np.ndarray:
-        """Mark each vector's nearest `n_cells`, and more until they hold `n_entries`."""
-        order = self._by_distance(vectors)
-        sizes = self.sizes[order]
-        wanted = (np.arange(len(self.sizes)) < n_cells) | (sizes.cumsum(axis=1) - sizes < n_entries)
-        visit = np.zeros_like(wanted)
-        np.put_along_axis(visit, order, wanted, axis=1)
-        return visit
-
-    def reachable(self, vectors: np.ndarray, limits: np.ndarray) -> np.ndarray:
-        """Mark every cell that can hold an entry within the vector's limit.
-
-        Along the line from the vector's nearest centre to another, at a squared `span`, the vector
-        and any entry of that cell are at least lead / (2 * sqrt(span)) apart.
-        """
-        distances = kernel.estimate_distances(vectors, self.centres)
-        home = distances.argmin(axis=1)
-        lead = _least_leads(vectors, distances, home) + self.margins.T[home]
-        homes, home_of = np.unique(home, return_inverse=True)
-        spans = kernel.estimate_distances(self.centres[homes], self.centres)
-        lengths = kernel.squared_lengths(self.centres[homes])[:, None]
-        spans += kernel.estimate_error(lengths, spans, vectors.shape[1])
-        reach = (limits + kernel.STEP) * (1 + kernel.STEP)
-        return lead <= 2 * np.sqrt(spans)[home_of] * np.sqrt(reach)[:, None]
-
-    def _by_distance(self, vectors: np.ndarray) -> np.ndarray:
-        return kernel.estimate_distances(vectors, self.centres).argsort(axis=1)
+_DESCRIPTION = "cell int, n_entries long, margins array<double>, radius double"
 
 
 def cut_into_cells(index: VectorIndex, clustering: Clustering | None = None) -> VectorIndex:
-    """The searchable entries with a `cell` each, and the parts that describe the cells.
+    """The searchable entries with a `cell` and a `subcell` each, and parts that describe the cells.
 
-    Without a `clustering` there are about as many cells as each has entries.
+    Without a `clustering` there are about as many cells as each has entries, up to `FAN_OUT`.
     """
     spark = index.entries.sparkSession
     pivots, centres = clustering or _rough_clustering(index)
-    if len(centres) > MAX_CELLS:
-        raise ValueError(f"an index has at most {MAX_CELLS} cells")
+    if len(centres) > FAN_OUT:
+        raise ValueError(f"ask for at most {FAN_OUT} cells; each is cut into subcells anyway")
     cell = cell_of(spark, F.col("embedding"), pivots)["cell"]
     entries = materialize(index.searchable().withColumn("cell", cell))
+    cells = _describe(entries, centres)
     numbers = np.arange(len(centres), dtype=np.int32)
-    parts = {
-        "centres": spark.createDataFrame(
-            pa.table({"cell": numbers, "centre": arrays.as_vectors(centres)})
-        ),
-        "cells": _describe(entries, centres),
+    tables = {
+        "centres": pa.table({"cell": numbers, "centre": arrays.as_vectors(centres)}),
+        "cells": pa.Table.from_batches([_as_rows(cells)]),
     }
+    parts = {name: spark.createDataFrame(table).coalesce(1) for name, table in tables.items()}
+    entries = materialize(_with_subcells(replace(index, entries=entries), cells.sizes))
     return replace(index, entries=entries, parts=index.parts | parts)
 
 
-def search_cells(
-    questions: DataFrame,
-    index: VectorIndex,
-    cells: Cells,
-    choose: Callable[[Cells, np.ndarray, np.ndarray], np.ndarray],
-    match: Match,
-) -> DataFrame:
-    """Match each question against the cells that `choose` marks for its vector and limit.
+def cells_of(index: VectorIndex) -> Cells:
+    """Read the description of an index that has been cut into cells."""
+    centres = index.parts["centres"].toArrow().sort_by("cell")["centre"]
+    described = index.parts["cells"].toArrow().to_batches()
+    return _from_rows(described, arrays.as_matrix(centres, index.dimension))
+
+
+def route(questions: DataFrame, index: VectorIndex, cells: Cells, choose: Choose) -> DataFrame:
+    """Give each question, as `stops`, the cells that `choose` marks for its vector and limit.
 
-    `questions` has `request_id`, a usable `embedding` and a distance `limit`.
+    `questions` has `request_id`, a usable `embedding` and a distance `limit`. A question that has
+    been routed before doesn't go to the same cells again.
     """
     shards = _pack(cells.sizes, index.block_rows)
     # Broadcast values are pickled by name, so plain arrays travel and not the class.
@@ -118,34 +69,54 @@ def search_cells(
     dimension = index.dimension
 
     @F.arrow_udf("array<struct<shard: int, cells: array<int>>>")
-    def route(vectors: pa.Array, limits: pa.Array) -> pa.Array:
-        known = Cells(**shared.value)
+    def stops(vectors: pa.Array, limits: pa.Array, seen: pa.Array) -> pa.Array:
+        known, found = Cells(**shared.value), []
         matrix, reach = arrays.as_matrix(vectors, dimension), limits.to_numpy()
-        return pa.concat_arrays(
-            [
-                _stops(choose(known, matrix[some], reach[some]) & (known.sizes > 0), shards)
-                for some in kernel.query_pieces(len(matrix), len(shards))
-            ]
-        )
-
-    routed = materialize(
-        questions.withColumn("stops", route.asNondeterministic()("embedding", "limit"))
-    )
+        for some in kernel.query_pieces(len(matrix), len(shards)):
+            visit = choose(known, matrix[some], reach[some]) & (known.sizes > 0)
+            visit[pc.list_parent_indices(seen[some]), pc.list_flatten(seen[some])] = False
+            found.append(_stops(visit, shards))
+        return pa.concat_arrays(found)
+
+    seen = F.flatten("stops.cells") if "stops" in questions.columns else F.array()
+    chosen = stops.asNondeterministic()("embedding", "limit", seen.cast("array<int>"))
+    return materialize(questions.withColumn("stops", chosen))
+
+
+def search_cells(
+    routed: DataFrame, index: VectorIndex, cells: Cells, match: Match, choose: Choose | None = None
+) -> DataFrame:
+    """Match routed questions against their stops, or the subcells there that `choose` marks."""
     probes = routed.select("request_id", "embedding", "limit", F.inline("stops"))
     visited = [cell for (cell,) in probes.select(F.explode("cells")).distinct().collect()]
-    entries = index.entries.where(F.col("cell").isin(visited))
-    entries = entries.withColumn("shard", F.lit(shards)[F.col("cell")])
-    return search_tiles(probes, replace(index, entries=entries), match)
+    shard = F.lit(_pack(cells.sizes, index.block_rows))[F.col("cell")]
+    entries = index.entries.where(F.col("cell").isin(visited)).withColumn("shard", shard)
+    return search_tiles(probes, replace(index, entries=entries), match, choose)
 
 
 def _rough_clustering(index: VectorIndex) -> Clustering:
     n_entries = index.searchable().count()
-    centres = seed_centres(index, n_entries, min(MAX_CELLS, math.isqrt(n_entries)))
+    centres = rough_centres(index, n_entries, min(FAN_OUT, math.isqrt(n_entries)))
     if len(centres) == 0:
         centres = np.zeros((1, index.dimension))
     return Clustering(centres, centres)
 
 
+def _with_subcells(index: VectorIndex, sizes: np.ndarray) -> DataFrame:
+    """Cluster every cell's own entries, a large cell in blocks that each fit one task."""
+    dimension = index.dimension
+
+    def cluster(block: pa.Table) -> pa.Table:
+        vectors = arrays.as_matrix(block["embedding"], dimension)
+        centres, _ = condense(vectors, np.ones(len(vectors)), math.isqrt(len(vectors) // 4) or 1)
+        subcells = block["subcell"].to_numpy() << 32 | nearest_centre(vectors, centres)
+        return block.drop_columns("subcell").append_column("subcell", pa.array(subcells))
+
+    n_blocks = F.lit(-(-sizes // index.block_rows))[F.col("cell")]
+    blocks = index.entries.withColumn("subcell", F.pmod(F.xxhash64(index.key), n_blocks))
+    return blocks.groupBy("cell", "subcell").applyInArrow(cluster, blocks.schema)
+
+
 def _pack(sizes: np.ndarray, capacity: int) -> np.ndarray:
     """Give neighbouring small cells one shard, so that a question travels to them once."""
     shards, shard, filled = np.zeros(len(sizes), dtype=np.int32), 0, 0
@@ -168,51 +139,35 @@ def _stops(visit: np.ndarray, shards: np.ndarray) -> pa.ListArray:
     return arrays.as_lists(stops, np.bincount(row[first], minlength=len(visit)))
 
 
-def _least_leads(vectors: np.ndarray, distances: np.ndarray, own: np.ndarray) -> np.ndarray:
-    """At least how much farther each centre is from each vector than the vector's own."""
-    lengths = kernel.squared_lengths(vectors)[:, None]
-    to_own = np.take_along_axis(distances, own[:, None], axis=1)
-    error = kernel.estimate_error(2 * lengths, distances + to_own, vectors.shape[1])
-    return distances - to_own - error
-
+def _describe(entries: DataFrame, centres: np.ndarray) -> Cells:
+    """Measure the cells in each task first and then across tasks."""
 
-def _describe(entries: DataFrame, centres: np.ndarray) -> DataFrame:
-    """One row per non-empty cell, folded in each task first and then across tasks."""
-    n_cells, dimension = centres.shape
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[_Summary]:
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = Cells.empty(centres)
         for batch in batches:
-            matrix = arrays.as_matrix(batch["embedding"], dimension)
-            cells = batch["cell"].to_numpy()
-            for some in kernel.query_pieces(len(matrix), n_cells):
-                distances = kernel.estimate_distances(matrix[some], centres)
-                yield cells[some], 1, _least_leads(matrix[some], distances, cells[some])
-
-    def folded(summaries: Iterable[_Summary]) -> Iterator[pa.RecordBatch]:
-        sizes, margins = _fold(summaries, n_cells)
-        cells = np.flatnonzero(sizes).astype(np.int32)
-        yield pa.record_batch(
-            {"cell": cells, "n_entries": sizes[cells], "margins": arrays.as_vectors(margins[cells])}
-        )
-
-    return (
+            vectors = arrays.as_matrix(batch["embedding"], centres.shape[1])
+            cells.add_entries(vectors, batch["cell"].to_numpy())
+        yield _as_rows(cells)
+
+    described = (
         entries.select("cell", "embedding")
-        .mapInArrow(lambda batches: folded(measure(batches)), _SUMMARY_COLUMNS)
+        .mapInArrow(measure, _DESCRIPTION)
         .repartition("cell")
-        .mapInArrow(lambda batches: folded(_summaries(batches)), _SUMMARY_COLUMNS)
+        .mapInArrow(lambda batches: [_as_rows(_from_rows(batches, centres))], _DESCRIPTION)
     )
+    return _from_rows(described.toArrow().to_batches(), centres)
 
 
-def _summaries(batches: Iterable[pa.RecordBatch]) -> Iterator[_Summary]:
-    for batch in filter(len, batches):
-        margins = arrays.as_matrix(batch["margins"], len(batch["margins"][0]))
-        yield batch["cell"].to_numpy(), batch["n_entries"].to_numpy(), margins
+def _as_rows(cells: Cells) -> pa.RecordBatch:
+    used = np.flatnonzero(cells.sizes).astype(np.int32)
+    columns = [used, cells.sizes[used], arrays.as_vectors(cells.margins[used]), cells.radii[used]]
+    return pa.record_batch(columns, ["cell", "n_entries", "margins", "radius"])
 
 
-def _fold(summaries: Iterable[_Summary], n_cells: int) -> tuple[np.ndarray, np.ndarray]:
-    sizes, margins = np.zeros(n_cells, dtype=np.int64), np.full((n_cells, n_cells), np.inf)
-    for cells, counts, leads in summaries:
-        np.add.at(sizes, cells, counts)
-        for cell, lead in zip(cells, leads):
-            np.minimum(margins[cell], lead, out=margins[cell])
-    return sizes, margins
+def _from_rows(batches: Iterable[pa.RecordBatch], centres: np.ndarray) -> Cells:
+    cells = Cells.empty(centres)
+    for batch in batches:
+        used, sizes, radii = (batch[name].to_numpy() for name in ("cell", "n_entries", "radius"))
+        if len(used):
+            cells.merge(used, sizes, arrays.as_matrix(batch["margins"], len(centres)), radii)
+    return cells

@@ -1,5 +1,6 @@
 """k-means over an index: where to put the centres of its cells."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -12,9 +13,9 @@ from tillhouse.search.index import VectorIndex
 from tillhouse.search.sums import sum_over_vectors
 
 _SEED = 7
-_SEED_ROWS_PER_CENTRE = 32
-_SEED_ROWS = (8192, 65536)
-_SEED_STEPS = 12
+_STEPS = 8
+_FAN_IN = 32
+_WEIGHTED = "embedding array<double>, weight double"
 
 
 class Clustering(NamedTuple):
@@ -54,21 +55,50 @@ def cell_of(spark: SparkSession, vector: Column, centres: np.ndarray) -> Column:
     return place.asNondeterministic()(vector)
 
 
-def seed_centres(index: VectorIndex, n_entries: int, n_cells: int) -> np.ndarray:
-    """Up to `n_cells` centres fitted to a sample of bounded size, near ones numbered in a row."""
-    wanted = int(np.clip(_SEED_ROWS_PER_CENTRE * n_cells, *_SEED_ROWS))
-    drawn = index.searchable().select("embedding").sample(wanted / max(n_entries, wanted), _SEED)
+def condense(points: np.ndarray, weights: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """At most `count` weighted centres that stand for all of one task's weighted points."""
     # Adding zero turns -0.0 into 0.0, so that equal vectors have equal bytes.
-    sample = arrays.as_matrix(drawn.toArrow()["embedding"], index.dimension) + 0.0
-    sample = sample[arrays.distinct_rows(sample)[0]]
-    if len(sample) <= n_cells:
-        return sample
-    centres = np.random.default_rng(_SEED).choice(sample, n_cells, replace=False)
-    for _ in range(_SEED_STEPS):
-        cells = nearest_centre(sample, centres)
-        sizes = np.bincount(cells, minlength=n_cells)[:, None]
-        np.divide(_sums(sample, cells, n_cells), sizes, out=centres, where=sizes > 0)
-    return _in_walking_order(centres)
+    first, copy_of = arrays.distinct_rows(points + 0.0)
+    points, weights = points[first], np.bincount(copy_of, weights)
+    if len(points) <= count:
+        return points, weights
+    odds = np.sqrt(weights)
+    centres = np.random.default_rng(_SEED).choice(points, count, replace=False, p=odds / odds.sum())
+    for _ in range(_STEPS):
+        parts = (points[some] for some in kernel.query_pieces(len(points), count))
+        cells = np.concatenate([kernel.estimate_distances(own, centres).argmin(1) for own in parts])
+        sizes = np.bincount(cells, weights, count)
+        centres = _sums(points * weights[:, None], cells, count)[sizes > 0] / sizes[sizes > 0, None]
+    return centres, sizes[sizes > 0]
+
+
+def rough_centres(index: VectorIndex, n_entries: int, n_cells: int) -> np.ndarray:
+    """Up to `n_cells` centres learned from all entries in one pass, near ones numbered in a row.
+
+    Tasks condense their vectors into weighted centres, and ever fewer tasks condense those; see
+    Guha et al., "Clustering Data Streams" (2000).
+    """
+    dimension, room = index.dimension, max(index.block_rows, _FAN_IN * n_cells)
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        points, weights = np.empty((0, dimension)), np.empty(0)
+        for batch in batches:
+            if len(points) + len(batch) > room:
+                points, weights = condense(points, weights, n_cells)
+            points = np.vstack([points, arrays.as_matrix(batch["embedding"], dimension)])
+            weights = np.append(weights, batch["weight"])
+        if len(points):
+            points, weights = condense(points, weights, n_cells)
+            yield pa.record_batch({"embedding": arrays.as_vectors(points), "weight": weights})
+
+    points = index.searchable().select("embedding", F.lit(1.0).alias("weight"))
+    summary = points.mapInArrow(summarize, _WEIGHTED)
+    n_tasks = max(2, n_entries // room)
+    while n_tasks > 1:
+        n_tasks = -(-n_tasks // _FAN_IN)
+        summary = summary.repartition(n_tasks, "embedding").mapInArrow(summarize, _WEIGHTED)
+    centres = arrays.as_matrix(summary.toArrow()["embedding"], dimension)
+    return _in_walking_order(centres) if len(centres) else centres
 
 
 def settle(
@@ -79,7 +109,7 @@ def settle(
     No cell is empty, so there are fewer than `n_cells` only if there are fewer distinct vectors.
     """
     vectors = index.searchable().select("embedding")
-    pivots = centres = seed_centres(index, vectors.count(), n_cells)
+    pivots = centres = rough_centres(index, vectors.count(), n_cells)
     if len(centres) < n_cells:
         distinct = vectors.distinct().limit(n_cells).toArrow()["embedding"]
         pivots = centres = arrays.as_matrix(distinct, index.dimension)

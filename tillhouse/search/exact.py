@@ -6,6 +6,7 @@
   goes only where a bound can't rule out one of its hits.
 
 A large index that is stored by cell is always searched by cell, and only those cells are read.
+Against a large index, questions with equal vectors are searched once.
 """
 
 from collections.abc import Sequence
@@ -18,7 +19,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.skew import salted_lookup, top_k
 from tillhouse.search import broadcast, kernel
-from tillhouse.search.cells import Cells, cut_into_cells, search_cells
+from tillhouse.search.bounds import Cells
+from tillhouse.search.cells import cells_of, cut_into_cells, route, search_cells
+from tillhouse.search.clustering import nearest_centre
 from tillhouse.search.index import DEFAULT_K, VectorIndex
 from tillhouse.search.postings import nearest_by_position
 from tillhouse.search.tiles import Match, match_nearest, search_tiles
@@ -26,7 +29,7 @@ from tillhouse.sources.scratch import materialize
 
 # Questions count as few up to this share of a block.
 _FEW_QUESTIONS = 1 / 16
-_HOME_CELLS = 6
+_HOME_CELLS = 4
 
 
 def with_nearest(
@@ -44,7 +47,10 @@ def with_nearest(
         return broadcast.with_nearest_in_block(questions, block, index, k, carry)
 
     questions = materialize(questions)
-    askable = usable_questions(questions, index)
+    # A vector's digest stands in for the ids of all the requests that ask it.
+    digest = F.unhex(F.md5(F.col("embedding").cast("string")))
+    vectors = usable_questions(questions, index).withColumn("request_id", digest)
+    askable = materialize(vectors.dropDuplicates(["request_id"]))
     if index.has_cells:
         pairs = _nearest_by_cell(askable, index, k)
     elif askable.count() <= _FEW_QUESTIONS * index.block_rows:
@@ -53,7 +59,10 @@ def with_nearest(
         pairs = nearest_by_position(askable, _first_copies(index, k), k)
     else:
         pairs = _nearest_by_cell(askable, cut_into_cells(_first_copies(index, k)), k)
-    return attach_hits(questions, pairs, index, k, carry)
+    hits = _best_hits(pairs, index, k, carry).withColumnRenamed("request_id", "_digest")
+    named = questions.withColumn("_digest", digest)
+    found = salted_lookup(named, hits, "_digest", spread_by=["request_id"], how="left")
+    return found.select(*questions.columns, F.coalesce("hits", F.array()).alias("hits"))
 
 
 def with_nearest_in_group(
@@ -82,11 +91,16 @@ def with_nearest_in_group(
 
 
 def pairs_within(
-    questions: DataFrame, index: VectorIndex, radius: float, match: Match | None = None
+    questions: DataFrame,
+    index: VectorIndex,
+    radius: float,
+    match: Match | None = None,
+    mirrored: bool = False,
 ) -> DataFrame:
     """(request_id, key, distance) for every entry at most `radius` from a question.
 
-    A `match` of your own can condense the pairs inside the tasks, before they become rows.
+    A `match` of your own can condense the pairs inside the tasks, before they become rows. If the
+    questions are the entries themselves, `mirrored` lets one direction of a pair stand for both.
     """
     if radius < 0:
         raise ValueError("radius must not be negative")
@@ -95,9 +109,11 @@ def pairs_within(
     block = broadcast.single_block(index)
     if block is not None:
         return broadcast.match_against_block(askable, block, index, match)
-    if not index.has_cells:
+    if mirrored or not index.has_cells:
         index = cut_into_cells(index.without_texts())
-    return search_cells(askable, index, Cells.of(index), Cells.reachable, match)
+    cells = cells_of(index)
+    routed = route(askable, index, cells, _reachable_onwards if mirrored else Cells.reachable)
+    return search_cells(routed, index, cells, match, Cells.reachable)
 
 
 def ranked_hits(found: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -115,15 +131,25 @@ def usable_questions(questions: DataFrame, index: VectorIndex, limit: float = np
 def attach_hits(
     questions: DataFrame, pairs: DataFrame, index: VectorIndex, k: int, carry: Sequence[str]
 ) -> DataFrame:
-    """Add each question's best `k` pairs as `hits`. Carried columns are fetched after ranking."""
+    """Add each question's best `k` pairs as `hits`."""
+    found = questions.join(_best_hits(pairs, index, k, carry), "request_id", "left")
+    return found.withColumn("hits", F.coalesce("hits", F.array()))
+
+
+def _best_hits(pairs: DataFrame, index: VectorIndex, k: int, carry: Sequence[str]) -> DataFrame:
+    """(request_id, hits). Carried columns are fetched after ranking."""
     best = top_k(pairs, ["request_id"], ["distance", index.key], k)
     if carry:
         carried = index.entries.select(index.key, *carry)
         best = salted_lookup(materialize(best), carried, index.key, spread_by=["request_id"])
     ranked = F.struct("rank", F.struct(index.key, "distance", *carry).alias("hit"))
-    hits = best.groupBy("request_id").agg(F.sort_array(F.collect_list(ranked))["hit"].alias("hits"))
-    found = questions.join(hits, "request_id", "left")
-    return found.withColumn("hits", F.coalesce("hits", F.array()))
+    return best.groupBy("request_id").agg(F.sort_array(F.collect_list(ranked))["hit"].alias("hits"))
+
+
+def _reachable_onwards(known: Cells, vectors: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """The reachable cells from each vector's own on; the earlier ones come to it."""
+    own = nearest_centre(vectors, known.centres)[:, None]
+    return known.reachable(vectors, limits) & (np.arange(len(known.centres)) >= own)
 
 
 def _first_copies(index: VectorIndex, k: int) -> VectorIndex:
@@ -136,14 +162,15 @@ def _first_copies(index: VectorIndex, k: int) -> VectorIndex:
 
 
 def _nearest_by_cell(questions: DataFrame, index: VectorIndex, k: int) -> DataFrame:
-    """A question's nearest cells show how far its k-th hit can be; then all in reach count."""
-    cells = Cells.of(index)
+    """Search the nearest cells, which bound a question's k-th hit, and then the others in reach."""
+    cells = cells_of(index)
 
     def home(known: Cells, vectors: np.ndarray, _: np.ndarray) -> np.ndarray:
         return known.closest(vectors, _HOME_CELLS, k)
 
-    nearby = search_cells(questions, index, cells, home, match_nearest(k))
-    best = top_k(nearby, ["request_id"], ["distance"], k)
+    routed = route(questions, index, cells, home)
+    nearby = search_cells(routed, index, cells, match_nearest(k))
+    best = materialize(top_k(nearby, ["request_id"], ["distance", index.key], k).drop("rank"))
     limits = best.groupBy("request_id").agg(F.max("distance").alias("limit"))
-    bounded = questions.drop("limit").join(limits, "request_id")
-    return search_cells(bounded, index, cells, Cells.reachable, match_nearest(k))
+    onward = route(routed.drop("limit").join(limits, "request_id"), index, cells, Cells.reachable)
+    return best.union(search_cells(onward, index, cells, match_nearest(k), Cells.reachable))

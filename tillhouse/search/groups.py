@@ -30,6 +30,7 @@ def group_questions(questions: DataFrame, dimension: int, radius: float) -> Data
         VectorIndex(nodes, dimension, model="", key="node"),
         radius,
         _spanning_links(radius),
+        mirrored=True,
     )
     # A task that runs again may choose other links, and a mix of both choices could break a chain.
     roots = connected_components(materialize(links.select("request_id", "node")))

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass, field, replace
 
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -28,6 +29,8 @@ class VectorIndex:
     model: str
     key: str = "doc_id"
     parts: dict[str, DataFrame] = field(default_factory=dict)
+    # The broadcasts that searches have made of a small index, by their columns, for later searches.
+    blocks: dict[tuple[str, ...], Broadcast | None] = field(default_factory=dict, init=False)
 
     @property
     def is_sparse(self) -> bool:

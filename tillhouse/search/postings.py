@@ -11,12 +11,13 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.skew import top_k
 from tillhouse.search import arrays, kernel
-from tillhouse.search.broadcast import with_nearest_in_block
+from tillhouse.search.broadcast import as_block, with_nearest_in_block
 from tillhouse.search.index import VectorIndex
 from tillhouse.search.tiles import match_nearest, search_tiles
 from tillhouse.sources.scratch import materialize
@@ -52,7 +53,7 @@ def nearest_by_position(questions: DataFrame, index: VectorIndex, k: int) -> Dat
     return pairs.groupBy("request_id", index.key).agg(F.min("distance").alias("distance"))
 
 
-def _trial_block(entries: DataFrame, index: VectorIndex, k: int) -> pa.Table:
+def _trial_block(entries: DataFrame, index: VectorIndex, k: int) -> Broadcast:
     """Entries to try first, whose k-th distance limits the search.
 
     Entries that share no position with a question tie, those with terms and those without, so the
@@ -62,7 +63,7 @@ def _trial_block(entries: DataFrame, index: VectorIndex, k: int) -> pa.Table:
     lowest = top_k(kinds, ["has_terms"], [index.key], k).select(*entries.columns)
     share = min(_TRIAL_ENTRIES, index.block_rows) / max(entries.count(), 1)
     trial = lowest.unionByName(entries.sample(min(1.0, share), seed=0))
-    return trial.dropDuplicates([index.key]).toArrow().sort_by(index.key)
+    return as_block(trial.dropDuplicates([index.key]), index.key)
 
 
 def _tails(entries: DataFrame, dimension: int) -> Column:

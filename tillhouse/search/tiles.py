@@ -12,6 +12,7 @@ from pyspark.sql.types import DoubleType, StructType
 
 from tillhouse.operators.skew import task_count
 from tillhouse.search import arrays, kernel
+from tillhouse.search.bounds import Cells, Choose
 from tillhouse.search.index import VectorIndex
 
 Match = Callable[[kernel.Block], Iterable[kernel.Pairs]]
@@ -35,11 +36,12 @@ def pair_schema(questions: DataFrame, index: VectorIndex) -> StructType:
 
 
 def pair_matcher(
-    index: VectorIndex, match: Match
+    index: VectorIndex, match: Match, choose: Choose | None = None
 ) -> Callable[[pa.Table, pa.Table], Iterator[pa.RecordBatch]]:
     """The task-side step from some questions and some entries, in key order, to their pairs.
 
-    Questions that list `cells` are compared with the entries of those cells only.
+    Questions that list `cells` are compared with the entries of those cells only, and given
+    `choose`, only with those in the subcells that it marks.
     """
     key, dimension = index.key, index.dimension
 
@@ -50,6 +52,9 @@ def pair_matcher(
             questions["limit"].to_numpy(),
             _visits(questions, entries) if "cells" in questions.column_names else None,
         )
+        if choose:
+            subcells = entries["subcell"].to_numpy()
+            block = block._replace(visits=list(_narrowed(block, subcells, choose)))
         for question, entry, distance in match(block):
             found = [questions["request_id"].take(question), entries[key].take(entry), distance]
             yield from pa.table(found, ["request_id", key, "distance"]).to_batches()
@@ -57,23 +62,27 @@ def pair_matcher(
     return pairs
 
 
-def search_tiles(probes: DataFrame, index: VectorIndex, match: Match) -> DataFrame:
+def search_tiles(
+    probes: DataFrame, index: VectorIndex, match: Match, choose: Choose | None = None
+) -> DataFrame:
     """Match each probe against the entries of its `shard` that lie in one of its `cells`.
 
     A shard with many entries is split into blocks and one with many probes into slices. A tile is
     one block with one slice, so no task holds more than `block_rows` of either side.
     """
-    key, pairs = index.key, pair_matcher(index, match)
+    key, pairs = index.key, pair_matcher(index, match, choose)
+    places = ["cell", "subcell"] if choose else ["cell"]
+    lot = F.xxhash64(*places if choose else [key])
     layout, n_tiles = _lay_out(probes, index)
     blocks, slices = F.col("n_blocks"), F.col("n_slices")
 
-    own_block = F.col("first_tile") + F.pmod(F.xxhash64(key), blocks) * slices
+    own_block = F.col("first_tile") + F.pmod(lot, blocks) * slices
     entry_tiles = F.sequence(own_block, own_block + slices - 1)
     own_slice = F.col("first_tile") + F.pmod(F.xxhash64("request_id"), slices)
     probe_tiles = F.sequence(own_slice, own_slice + (blocks - 1) * slices, slices)
 
     tiled_entries = index.entries.join(layout, "shard").select(
-        F.explode(entry_tiles).alias("tile"), "embedding", key, "cell"
+        F.explode(entry_tiles).alias("tile"), "embedding", key, *places
     )
     tiled_probes = probes.join(layout, "shard").select(
         F.explode(probe_tiles).alias("tile"), "embedding", "request_id", "limit", "cells"
@@ -108,6 +117,20 @@ def _visits(questions: pa.Table, entries: pa.Table) -> list[tuple[np.ndarray, np
     return [(visitors[cell], rows) for cell, rows in members.items() if cell in visitors]
 
 
+def _narrowed(
+    block: kernel.Block, subcells: np.ndarray, choose: Choose
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The block's visits to cells as visits to those of their subcells that `choose` marks."""
+    for visitors, rows in block.visits:
+        names, subcell_of = np.unique(subcells[rows], return_inverse=True)
+        members = [rows[subcell_of == subcell] for subcell in range(len(names))]
+        known = Cells.empty(np.array([block.entries[own].mean(axis=0) for own in members]))
+        known.add_entries(block.entries[rows], subcell_of)
+        some = (visitors[part] for part in kernel.query_pieces(len(visitors), len(members)))
+        marks = np.vstack([choose(known, block.queries[own], block.limits[own]) for own in some])
+        yield from ((visitors[mark], own) for mark, own in zip(marks.T, members) if mark.any())
+
+
 def _lay_out(probes: DataFrame, index: VectorIndex) -> tuple[DataFrame, int]:
     """How each shard is tiled, and the number of tiles. Shards are few: cells, or days."""
     spark = probes.sparkSession
