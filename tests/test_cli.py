@@ -16,6 +16,7 @@ from tests.support import (
     texts_of,
 )
 from tillhouse.cli import main
+from tillhouse.plans import layers
 from tillhouse.sources.keyed import read_keyed
 from tillhouse.sources.tables import overwrite_table, read_table
 
@@ -38,6 +39,7 @@ def test_from_records_to_an_answer(spark, folder, run):
     run("publish @records @topic")
     run("ingest @topic @bronze --start earliest --available-now")
     run("compact @bronze")
+    run("catch-up @topic @bronze")
     run("refresh @bronze @silver @gold @index")
     run("backfill @bronze @silver 2024-03-01 2024-03-02")
     run("track index @topic @live --start earliest --available-now")
@@ -46,6 +48,16 @@ def test_from_records_to_an_answer(spark, folder, run):
     assert json.loads(run("status @index"))["searchable"] == 2
     answer = run("ask @index --k 1", "How are books doing?")
     assert answer == "Total sales for category books is 5.34\n"
+    retired = run("erase @bronze @silver @gold @index 2024-04-01")
+    assert retired == run("retired @bronze") + run("retired @silver") != ""
+    assert json.loads(run("status @index"))["searchable"] == 0
+
+
+def test_calls_to_a_model_can_be_limited(run, monkeypatch):
+    embedders = []
+    monkeypatch.setattr(layers, "rebuild_index", lambda *given: embedders.append(given[-1]))
+    run("index @gold @index --embedder https://models.invalid small 8 --tasks 3 --calls-per-task 2")
+    assert [(own.tasks, own.calls_per_task) for own in embedders] == [(3, 2)]
 
 
 def test_messages_are_added_to_tables_built_from_history(spark, folder, run):

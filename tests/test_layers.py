@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, bronze_of, messages_of, sale, table
 from tillhouse.operators.cleaning import to_silver
@@ -13,9 +14,10 @@ from tillhouse.plans import layers as jobs
 from tillhouse.plans.audits import LayerMismatch, reconcile
 from tillhouse.retry import Retry
 from tillhouse.schemas import GOLD, SILVER
+from tillhouse.sources import files
 from tillhouse.sources.indexes import index_version
 from tillhouse.sources.keyed import Load, read_keyed
-from tillhouse.sources.tables import append_table, overwrite_table, read_table
+from tillhouse.sources.tables import append_table, overwrite_table, read_table, retired_editions
 from tillhouse.sources.topics import FolderTopic
 
 AT_ONCE = Retry(attempts=2, wait=0)
@@ -91,6 +93,48 @@ def test_a_stage_is_retried_once_and_then_stops_the_refresh(spark, layers, monke
     assert (index_version(spark, layers.index) is None) == (failures == 2)
 
 
+def test_a_rebuild_that_fails_while_writing_leaves_the_old_rows_and_no_draft(spark, layers, folder):
+    overwrite_table(bronze_of(spark, on_days(1, 2)), layers.bronze)
+    jobs.rebuild_tables(spark, layers)
+    overwrite_table(bronze_of(spark, on_days(2, 2, 3)), layers.bronze)
+    old_files = files_of(layers.silver, 1)
+
+    def gives_up(day):
+        raise OSError(f"old table in place: {all(map(Path.exists, old_files))}")
+
+    with pytest.raises(Exception, match="old table in place: True"):
+        jobs.rebuild_tables(spark, layers, F.udf(gives_up, "boolean").asNondeterministic()("date"))
+    assert rows_per_day(spark, layers.silver) == {1: 1, 2: 1}
+    with pytest.raises(Exception, match="failed the table's check"):
+        jobs.rebuild_tables(spark, layers, gold_check=F.col("total_sales") < 25)
+    assert rows_per_day(spark, layers.silver) == {2: 2, 3: 1}
+    assert_same_rows(read_table(spark, layers.gold), [("books", 20.0)])
+    assert list(Path(folder).glob(".*.draft-*")) == []
+    [retired] = retired_editions(spark, layers.silver)
+    assert rows_per_day(spark, retired) == {1: 1, 2: 1}
+
+
+def test_a_switch_that_stops_halfway_is_finished_by_the_next_write(spark, layers, monkeypatch):
+    overwrite_table(spark.range(1), layers.gold)
+    move = files.move
+
+    def stopping(session, path, new_path):
+        if new_path == layers.gold:
+            raise OSError("stopped")
+        move(session, path, new_path)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(files, "move", stopping)
+        overwrite_table(spark.range(1, 2), layers.gold)
+    append_table(spark.range(2, 3), layers.gold)
+    assert_same_rows(read_table(spark, layers.gold), [(1,), (2,)])
+
+
+def test_later_messages_of_a_topic_are_another_load(spark):
+    loads = [incremental.load_of(messages_of(spark, [sale()], first)) for first in (0, 0, 1)]
+    assert loads[0] == loads[1] != loads[2]
+
+
 def test_layers_may_not_overlap(folder):
     with pytest.raises(ValueError, match="destroy"):
         jobs.Layers.under(folder, bronze=f"{folder}/silver/raw")

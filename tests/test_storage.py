@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, table, texts_of
 from tillhouse.models.embedders import HashingEmbedder
+from tillhouse.plans import answers
 from tillhouse.plans.indexes import replace_index
 from tillhouse.sources import files
 from tillhouse.sources.indexes import load_index
@@ -58,6 +60,26 @@ def test_upserts_and_deletes_act_like_a_dict_across_folding(spark, folder):
         assert len(Versions(spark, folder).current["folders"]) <= 2
 
 
+def test_folding_leaves_a_large_old_folder_alone(spark, folder):
+    stored = KeyedTable(spark, folder, ["key"], max_folders=3)
+    stored.replace(spark.range(20_000).selectExpr("string(id) AS key", "1 AS value"))
+    [first] = Versions(spark, folder).current["folders"]
+    for key in "0123":
+        stored.upsert(table(spark, [(key, None, True)], CHANGE))
+    folders = Versions(spark, folder).current["folders"]
+    assert folders[0] == first and len(folders) <= 3
+    assert stored.read().count() == 19_996
+
+
+def test_an_answerer_loads_an_unchanged_index_once(spark, folder, monkeypatch):
+    loads, answerer = Mock(wraps=load_index), answers.Answerer(folder)
+    monkeypatch.setattr(answers, "load_index", loads)
+    for text in "old", "new":
+        replace_index(texts_of(spark, {1: text}), folder)
+        assert [answerer.ask(spark, "which?") for _ in range(2)] == [text, text]
+    assert loads.call_count == 2
+
+
 def test_retired_folders_are_those_that_no_recent_version_uses(spark, folder):
     versions, names = Versions(spark, folder), []
     for _ in range(4):

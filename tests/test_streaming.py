@@ -1,6 +1,9 @@
 """Streams under restarts, replayed batches and any order of arrival."""
 
+import os
 import random
+import shutil
+import time
 from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
@@ -15,6 +18,7 @@ from tests.support import (
     assert_same_rows,
     bronze_of,
     messages_of,
+    plan_of,
     requests_of,
     sale,
     table,
@@ -153,6 +157,26 @@ def test_a_late_row_joins_two_sessions(spark, topic, out):
     )
 
 
+def test_a_batch_reads_only_the_sessions_near_its_times_however_late(spark, topic, out):
+    def deliver(*times):
+        topic.publish(messages_of(spark, [sale(timestamp=f"2024-{time}:00") for time in times]))
+        track_sessions(spark, topic, out, CATCH_UP).awaitTermination()
+
+    deliver("03-15T10:00")
+    far_away = {file: file.read_bytes() for file in Path(out).glob("v*/*.parquet")}
+    deliver("03-01T23:50", "03-02T00:40")
+    # With its pages wiped and only its footer left, a file fails any batch that reads its rows.
+    for file, content in far_away.items():
+        footer = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+        file.write_bytes(content[:4].ljust(footer, b"\0") + content[footer:])
+        file.with_name(f".{file.name}.crc").unlink()
+    deliver("03-31T09:00", "03-02T00:15")
+    for file, content in far_away.items():
+        file.write_bytes(content)
+    sessions = read_sessions(spark, out).select(F.day("session_start"), "n_rows")
+    assert_same_rows(sessions, [(1, 3), (15, 1), (31, 1)])
+
+
 def test_a_resend_is_known_by_its_values_and_not_its_spelling(spark, topic, out):
     respelled = dict(reversed(sale(price=-0.0, extra=1).items()))
     topic.publish(messages_of(spark, [sale(price=0), respelled, sale(price=0, category="Books")]))
@@ -169,6 +193,22 @@ def test_only_the_first_start_skips_the_backlog(spark, topic, out):
     assert_same_rows(read_bronze(spark, out).select("user_id"), [("later",), ("while down",)])
 
 
+def test_the_backlog_is_not_in_the_plan_and_a_slowly_written_file_counts(spark, topic, out):
+    def publish(user, age):
+        before = set(Path(topic.path).glob("*.parquet"))
+        topic.publish(messages_of(spark, [sale(user_id=user)]))
+        for file in set(Path(topic.path).glob("*.parquet")) - before:
+            os.utime(file, (time.time() - age,) * 2)
+
+    publish("ancient", age=3 * 86_400)
+    publish("recent", age=0)
+    ingest(spark, topic, out, Run(available_now=True)).awaitTermination()
+    publish("slow", age=600)
+    ingest(spark, topic, out, Run(available_now=True)).awaitTermination()
+    assert_same_rows(read_bronze(spark, out).select("user_id"), [("slow",)])
+    assert "part-" not in plan_of(topic.stream(spark, checkpoint_of(out), "latest"))
+
+
 def test_a_live_stream_runs_until_it_is_stopped(spark, topic, out):
     topic.publish(messages_of(spark, [sale(user_id="backlog")]))
     query = ingest(spark, topic, out)
@@ -192,7 +232,8 @@ def test_batches_are_loads_of_their_own_query(spark, topic, out):
     assert loads == [(query.id, 0), (query.id, 1)]
 
 
-def test_compaction_changes_no_row_and_the_retired_files_can_go(spark, topic, out):
+def test_compaction_changes_no_row_and_the_retired_files_can_go(spark, topic, out, configure):
+    configure("spark.sql.streaming.fileSink.log.compactInterval", 3)
     sent = [tuple(sale(user_id="before the stream").values())]
     append_table(table(spark, sent, TRANSACTION), out)
     for _ in range(2):
@@ -202,10 +243,12 @@ def test_compaction_changes_no_row_and_the_retired_files_can_go(spark, topic, ou
             sent += [tuple(sale().values()), (None,) * 6]
         assert_same_rows(read_bronze(spark, out), sent)
         for retired in compact_bronze(spark, out):
-            Path(retired.removeprefix("file:")).unlink()
+            (shutil.rmtree if os.path.isdir(retired) else os.remove)(retired)
         assert len(read_bronze(spark, out).inputFiles()) == 1
         assert_same_rows(read_bronze(spark, out), sent)
     assert compact_bronze(spark, out) == []
+    _, *compactions = sorted(Path(out, "_ledger", "_versions").glob("*.json"))
+    assert len({record.stat().st_size for record in compactions}) == 1
     with pytest.raises(ValueError, match="belongs to a stream"):
         append_table(bronze_of(spark, [sale()]), out)
 

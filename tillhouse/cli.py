@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models.clients import HttpModel
 from tillhouse.models.hosted import HostedEmbedder, HostedGenerator
-from tillhouse.plans import answers, audits, flow, incremental, indexes, layers
+from tillhouse.plans import answers, audits, flow, incremental, indexes, layers, upkeep
 from tillhouse.schemas import MESSAGE, REQUEST, SILVER
 from tillhouse.search.index import DEFAULT_K
-from tillhouse.sources.bronze import compact_bronze, read_bronze
+from tillhouse.sources.bronze import compact_bronze, read_bronze, retired_bronze
 from tillhouse.sources.indexes import load_index
 from tillhouse.sources.tables import PARQUET, read_table
 from tillhouse.sources.topics import FolderTopic, KafkaTopic, Topic
@@ -42,12 +42,13 @@ def _ingest(spark: SparkSession, given: Arguments) -> None:
 def _ingest_silver(spark: SparkSession, given: Arguments) -> None:
     """Stream the topic straight into silver and a quarantine table."""
     run = Run(given.start, given.available_now)
-    await_all(ingest_silver(spark, given.topic, given.silver, given.quarantine, run))
+    await_all(ingest_silver(spark, given.topic, given.silver, given.quarantine, run, given.format))
 
 
 def _start_gold(spark: SparkSession, given: Arguments) -> None:
     """Start, from silver, the totals that `track gold` adds to."""
-    incremental.build_totals(read_table(spark, given.silver, SILVER), given.path, ["category"])
+    silver = read_table(spark, given.silver, SILVER, given.format)
+    incremental.build_totals(silver, given.path, ["category"])
 
 
 def _track(spark: SparkSession, given: Arguments) -> None:
@@ -57,14 +58,25 @@ def _track(spark: SparkSession, given: Arguments) -> None:
 
 
 def _retired(spark: SparkSession, given: Arguments) -> None:
-    """Print the folders that an index or a keyed table no longer uses."""
-    for path in Versions(spark, given.path).retired_folders():
+    """Print the files and folders that a table or an index no longer uses."""
+    for path in Versions(spark, given.path).retired_folders() + retired_bronze(spark, given.path):
         print(path)
 
 
 def _compact(spark: SparkSession, given: Arguments) -> None:
     """Merge bronze's small files and print the files that this retires."""
-    for path in compact_bronze(spark, given.bronze):
+    for path in compact_bronze(spark, given.bronze, table_format=given.format):
+        print(path)
+
+
+def _catch_up(spark: SparkSession, given: Arguments) -> None:
+    """Append to bronze the topic's messages that it lacks."""
+    upkeep.catch_up_bronze(spark, given.topic, given.bronze, given.format)
+
+
+def _erase(spark: SparkSession, given: Arguments) -> None:
+    """Erase buyers last seen before a date, and print the retired files that must be deleted."""
+    for path in upkeep.erase_lapsed_buyers(spark, _layers(given), given.cut_off, _embedder(given)):
         print(path)
 
 
@@ -86,13 +98,13 @@ def _refresh(spark: SparkSession, given: Arguments) -> None:
 
 def _load_silver(spark: SparkSession, given: Arguments) -> None:
     """Add a table of messages to silver, leaving out those that it has already."""
-    incremental.load_silver(read_table(spark, given.messages, MESSAGE), given.silver)
+    incremental.load_silver(read_table(spark, given.messages, MESSAGE), given.silver, given.format)
 
 
 def _backfill(spark: SparkSession, given: Arguments) -> None:
     """Rebuild one range of dates in silver."""
-    bronze = read_bronze(spark, given.bronze)
-    incremental.backfill_silver(bronze, given.silver, given.first, given.last)
+    bronze = read_bronze(spark, given.bronze, table_format=given.format)
+    incremental.backfill_silver(bronze, given.silver, given.first, given.last, given.format)
 
 
 def _reconcile(spark: SparkSession, given: Arguments) -> None:
@@ -163,18 +175,23 @@ def _layers(given: Arguments) -> layers.Layers:
     return layers.Layers(given.bronze, given.silver, given.gold, given.index, given.format)
 
 
+def _concurrency(given: Arguments) -> dict[str, int | None]:
+    return {"tasks": given.tasks, "calls_per_task": given.calls_per_task}
+
+
 def _embedder(given: Arguments) -> HostedEmbedder | None:
     if not given.embedder:
         return None
     url, model, dimension = given.embedder
     service = HttpModel(url, model, given.key_variable)
-    return HostedEmbedder(service.embedding_client, model, int(dimension))
+    return HostedEmbedder(service.embedding_client, model, int(dimension), **_concurrency(given))
 
 
 def _answerer(given: Arguments) -> answers.Answerer:
     generator = None
     if given.generator:
-        generator = HostedGenerator(HttpModel(*given.generator, given.key_variable).language_client)
+        service = HttpModel(*given.generator, given.key_variable)
+        generator = HostedGenerator(service.language_client, **_concurrency(given))
     return answers.Answerer(given.index, given.k, _embedder(given), generator)
 
 
@@ -195,6 +212,7 @@ _ARGUMENTS = {
     "query": {"type": _ready_made, "help": "MODULE.NAME, such as sales.top_products"},
     "first": {"type": date.fromisoformat},
     "last": {"type": date.fromisoformat},
+    "cut_off": {"type": date.fromisoformat},
     "--start": {"choices": ["latest", "earliest"], "default": "latest"},
     "--available-now": {"action": "store_true", "help": "stop after catching up"},
     "--format": {"default": PARQUET, "help": "Spark format of bronze, silver and gold"},
@@ -202,22 +220,26 @@ _ARGUMENTS = {
     "--embedder": {"nargs": 3, "metavar": ("URL", "MODEL", "DIMENSION")},
     "--generator": {"nargs": 2, "metavar": ("URL", "MODEL")},
     "--key-variable": {"help": "environment variable with the models' access key"},
+    "--tasks": {"type": int, "help": "tasks that call a model; by default the shuffle partitions"},
+    "--calls-per-task": {"type": int, "default": HostedEmbedder.calls_per_task},
 }
-_EMBEDDING = "--embedder --key-variable"
+_EMBEDDING = "--embedder --key-variable --tasks --calls-per-task"
 _ANSWERING = f"--k --generator {_EMBEDDING}"
 _COMMANDS = {
     "publish": (_publish, "records topic"),
     "ingest": (_ingest, "topic bronze --start --available-now --format"),
-    "ingest-silver": (_ingest_silver, "topic silver quarantine --start --available-now"),
-    "start-gold": (_start_gold, "silver path"),
+    "ingest-silver": (_ingest_silver, "topic silver quarantine --start --available-now --format"),
+    "start-gold": (_start_gold, "silver path --format"),
     "track": (_track, "what topic path --start --available-now"),
     "retired": (_retired, "path"),
-    "compact": (_compact, "bronze"),
+    "compact": (_compact, "bronze --format"),
+    "catch-up": (_catch_up, "topic bronze --format"),
+    "erase": (_erase, f"bronze silver gold index cut_off --format {_EMBEDDING}"),
     "tables": (_tables, "bronze silver gold --format"),
     "index": (_index, f"gold index --format {_EMBEDDING}"),
     "refresh": (_refresh, f"bronze silver gold index --format {_EMBEDDING}"),
-    "load-silver": (_load_silver, "messages silver"),
-    "backfill": (_backfill, "bronze silver first last"),
+    "load-silver": (_load_silver, "messages silver --format"),
+    "backfill": (_backfill, "bronze silver first last --format"),
     "reconcile": (_reconcile, "topic bronze silver gold index --format"),
     "replace-index": (_replace_index, f"texts index {_EMBEDDING}"),
     "merge-index": (_merge_index, f"texts index {_EMBEDDING}"),

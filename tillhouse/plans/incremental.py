@@ -1,5 +1,7 @@
 """Bringing silver and gold up to date without rebuilding them. Every job is safe to repeat."""
 
+import hashlib
+import json
 from collections.abc import Sequence
 from datetime import date
 
@@ -9,18 +11,20 @@ from pyspark.sql import functions as F
 from tillhouse.operators.cleaning import to_silver
 from tillhouse.operators.messages import decode
 from tillhouse.operators.sales import add_totals, counted_sales
-from tillhouse.schemas import POSITION_COLUMNS, POSITIONED_SILVER, SILVER
+from tillhouse.schemas import POSITION_COLUMNS, POSITIONED_SILVER
 from tillhouse.sources.keyed import KeyedTable, Load
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import append_table, overwrite_partitions, overwrite_table, read_table
+from tillhouse.sources.tables import PARQUET, append_table, overwrite_partitions, read_table
 
 
-def read_loaded_silver(spark: SparkSession, silver_path: str) -> DataFrame:
+def read_loaded_silver(
+    spark: SparkSession, silver_path: str, table_format: str = PARQUET
+) -> DataFrame:
     """Silver with the position of each row's message, null for rows from a rebuild."""
-    return read_table(spark, silver_path, POSITIONED_SILVER)
+    return read_table(spark, silver_path, POSITIONED_SILVER, table_format)
 
 
-def load_silver(messages: DataFrame, silver_path: str) -> None:
+def load_silver(messages: DataFrame, silver_path: str, table_format: str = PARQUET) -> None:
     """Append the clean rows of those messages that silver doesn't hold yet.
 
     Rows keep their message's position, so a repeated, overlapping or half-written load adds just
@@ -33,22 +37,20 @@ def load_silver(messages: DataFrame, silver_path: str) -> None:
     if n_unplaced:
         raise ValueError("messages without a position can't be told from those loaded before")
     # Only the load's dates are opened, and file statistics skip rebuilt rows and older loads.
-    held = read_loaded_silver(messages.sparkSession, silver_path).where(
+    held = read_loaded_silver(messages.sparkSession, silver_path, table_format).where(
         (F.col("date").isin(dates) | F.isnull("date")) & (F.col("msg_offset") >= lowest)
     )
-    append_table(rows.join(held, list(POSITION_COLUMNS), "left_anti"), silver_path, ["date"])
+    new = rows.join(held, list(POSITION_COLUMNS), "left_anti")
+    append_table(new, silver_path, ["date"], table_format)
 
 
-def backfill_silver(bronze: DataFrame, silver_path: str, first: date, last: date) -> None:
+def backfill_silver(
+    bronze: DataFrame, silver_path: str, first: date, last: date, table_format: str = PARQUET
+) -> None:
     """Rebuild the dates from `first` to `last`, inclusive, and leave all others as they are."""
-    spark, in_range = bronze.sparkSession, F.col("date").between(first, last)
+    in_range = F.col("date").between(first, last)
     rows = materialize(to_silver(bronze).where(in_range))
-    stored = read_table(spark, silver_path, SILVER).where(in_range)
-    emptied = stored.select("date").distinct().subtract(rows.select("date").distinct()).collect()
-
-    overwrite_partitions(rows, silver_path, ["date"])
-    for (day,) in emptied:
-        overwrite_table(rows.drop("date").limit(0), f"{silver_path}/date={day}")
+    overwrite_partitions(rows, silver_path, "date", in_range, table_format)
 
 
 def build_totals(silver: DataFrame, gold_path: str, by: Sequence[str]) -> None:
@@ -57,6 +59,15 @@ def build_totals(silver: DataFrame, gold_path: str, by: Sequence[str]) -> None:
     KeyedTable(silver.sparkSession, gold_path, by).replace(totals)
 
 
+def load_of(messages: DataFrame) -> Load:
+    """Name a delivery by the range of offsets that it holds in each of the topic's partitions."""
+    ends = F.min("msg_offset"), F.max("msg_offset")
+    ranges = messages.groupBy("partition_id").agg(*ends).collect()
+    if any(None in own for own in ranges):
+        raise ValueError("messages without a position can't be told from those loaded before")
+    return Load(hashlib.sha256(json.dumps(sorted(ranges)).encode()).hexdigest())
+
+
 def merge_totals(new_silver: DataFrame, gold_path: str, by: Sequence[str], load: Load) -> None:
     """Add a load's rows and sales to the stored totals, unless it has been applied already.
 

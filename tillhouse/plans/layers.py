@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillhouse.models.embedders import Embedder
 from tillhouse.operators.cleaning import to_silver
@@ -42,19 +42,27 @@ class Layers:
 
 
 def rebuild_silver(
-    spark: SparkSession, bronze_path: str, silver_path: str, table_format: str = PARQUET
+    spark: SparkSession,
+    bronze_path: str,
+    silver_path: str,
+    table_format: str = PARQUET,
+    check: Column | None = None,
 ) -> None:
     """Replace silver, partitioned by date, with the clean rows of all of bronze."""
     bronze = read_bronze(spark, bronze_path, table_format=table_format)
-    overwrite_table(to_silver(bronze), silver_path, ["date"], table_format)
+    overwrite_table(to_silver(bronze), silver_path, ["date"], table_format, check)
 
 
 def rebuild_gold(
-    spark: SparkSession, silver_path: str, gold_path: str, table_format: str = PARQUET
+    spark: SparkSession,
+    silver_path: str,
+    gold_path: str,
+    table_format: str = PARQUET,
+    check: Column | None = None,
 ) -> DataFrame:
     """Replace gold with the all-time sales per category of the stored silver."""
     silver = read_table(spark, silver_path, SILVER, table_format)
-    return store(total_sales(silver), gold_path, table_format)
+    return store(total_sales(silver), gold_path, table_format, check)
 
 
 def rebuild_index(
@@ -69,10 +77,19 @@ def rebuild_index(
     return replace_index(category_sentences(gold), index_path, embedder, key="category")
 
 
-def rebuild_tables(spark: SparkSession, layers: Layers) -> DataFrame:
-    """Replace silver and then gold; return gold."""
-    rebuild_silver(spark, layers.bronze, layers.silver, layers.table_format)
-    return rebuild_gold(spark, layers.silver, layers.gold, layers.table_format)
+def rebuild_tables(
+    spark: SparkSession,
+    layers: Layers,
+    silver_check: Column | None = None,
+    gold_check: Column | None = None,
+) -> DataFrame:
+    """Replace silver and then gold; return gold.
+
+    If a write fails, or a row fails its layer's check, the error is raised, that layer stays as it
+    was, and no later one is touched.
+    """
+    rebuild_silver(spark, layers.bronze, layers.silver, layers.table_format, silver_check)
+    return rebuild_gold(spark, layers.silver, layers.gold, layers.table_format, gold_check)
 
 
 def refresh(

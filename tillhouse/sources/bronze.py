@@ -1,89 +1,149 @@
-"""The append-only bronze table, and compaction of the small files that a stream leaves in it."""
+"""The bronze table, and changing it by batch jobs while it belongs to a stream.
 
+Spark reads a stream's table through the stream's own file log, which nothing here touches. A small
+ledger adds what that log doesn't know, so only `read_bronze` sees earlier history, compactions,
+appended rows and erasures. A plain Spark reader goes on reading the files that the stream wrote,
+and fails once retired ones have been deleted.
+"""
+
+import json
 import math
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.schemas import TRANSACTION
 from tillhouse.sources import files
-from tillhouse.sources.tables import PARQUET, is_streamed, read_table
-from tillhouse.sources.topics import file_name
+from tillhouse.sources.tables import (
+    PARQUET,
+    append_table,
+    is_streamed,
+    overwrite_table,
+    read_table,
+    retired_editions,
+)
 from tillhouse.sources.versions import Versions
 
 TARGET_FILE_BYTES = 128 << 20
 
-_NOTHING_YET = {"history": [], "folders": [], "retired": []}
+# The ledger: files from before the stream, folders that batch jobs wrote, and how many of the
+# stream's first files those have replaced.
+_NOTHING_YET = {"history": [], "folders": [], "n_replaced": 0}
 
 
 def read_bronze(
-    spark: SparkSession, path: str, schema: StructType = TRANSACTION, table_format: str = PARQUET
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = TRANSACTION,
+    table_format: str = PARQUET,
 ) -> DataFrame:
-    """Scan bronze, with its history, and with compacted files in place of retired ones."""
+    """Scan all of bronze. Without a `schema`, it has every column that any of its files has."""
     ledger = _ledger(spark, path)
-    if ledger.current is None:
-        return read_table(spark, path, schema, table_format)
-    return spark.read.schema(schema).parquet(*_live_paths(spark, path, ledger))
+    paths = _live_paths(spark, path, ledger) if ledger.current else path
+    if schema is None:
+        return spark.read.load(paths, format=table_format, mergeSchema=True)
+    return read_table(spark, paths, schema, table_format)
 
 
-def keep_history(spark: SparkSession, path: str) -> None:
+def keep_history(spark: SparkSession, path: str, table_format: str = PARQUET) -> None:
     """Before a stream first writes to bronze, record the files that its log would hide."""
-    history = [] if is_streamed(spark, path) else files.matching_names(spark, f"{path}/*.parquet")
-    if history:
-        ledger = _ledger(spark, path)
-        ledger.publish((ledger.current or _NOTHING_YET) | {"history": history})
+    if not is_streamed(spark, path):
+        if history := files.matching_names(spark, f"{path}/*.{table_format}"):
+            _ledger(spark, path).publish(_NOTHING_YET | {"history": history})
+
+
+def append_bronze(rows: DataFrame, path: str, table_format: str = PARQUET) -> None:
+    """Add rows to bronze, whether or not a stream writes it too."""
+    if not is_streamed(rows.sparkSession, path):
+        return append_table(rows, path, table_format=table_format)
+    ledger = _ledger(rows.sparkSession, path)
+    return _publish(rows, ledger, ledger.current or _NOTHING_YET, table_format)
+
+
+def replace_bronze(rows: DataFrame, path: str, table_format: str = PARQUET) -> None:
+    """Make `rows` all of bronze. Stop its stream before reading them; it carries on afterwards."""
+    spark = rows.sparkSession
+    if not is_streamed(spark, path):
+        return overwrite_table(rows, path, table_format=table_format)
+    nothing_old = _NOTHING_YET | {"n_replaced": len(_streamed_files(spark, path))}
+    return _publish(rows, _ledger(spark, path), nothing_old, table_format)
 
 
 def compact_bronze(
-    spark: SparkSession, path: str, target_bytes: int = TARGET_FILE_BYTES
+    spark: SparkSession,
+    path: str,
+    target_bytes: int = TARGET_FILE_BYTES,
+    table_format: str = PARQUET,
 ) -> list[str]:
-    """Rewrite the files under half of `target_bytes` into files of about that size.
+    """Rewrite what the stream has added since the last time into files of about `target_bytes`.
 
-    The old files are retired in one step once the new ones are complete. The stream's checkpoint
-    and file log aren't touched, so it carries on afterwards. Returns the retired files, which a
-    retention job may delete when no reader needs them any more.
+    Older parts under half that size are taken along. The old files are retired in one step once
+    the new ones are complete, and the stream carries on. Returns the retired files and folders,
+    which a retention job may delete if all readers use `read_bronze`.
     """
-    ledger = _ledger(spark, path)
-    small = _files_smaller_than(spark, _live_paths(spark, path, ledger), target_bytes // 2)
+    if not is_streamed(spark, path):
+        raise ValueError(f"no stream has written to {path}")
+    ledger, streamed = _ledger(spark, path), _streamed_files(spark, path)
+    record = ledger.current or _NOTHING_YET
+    older = ((own, files.size(spark, own)) for own in _batch_paths(path, ledger))
+    small = {own: size for own, size in older if size < target_bytes // 2}
+    small.update(streamed[record["n_replaced"] :])
     if len(small) < 2:
         return []
-    folder = ledger.new_folder()
-    rows = spark.read.option("mergeSchema", "true").parquet(*small)
+    kept = {
+        "history": [name for name in record["history"] if f"{path}/{name}" not in small],
+        "folders": [name for name in record["folders"] if ledger.locate(name) not in small],
+        "n_replaced": len(streamed),
+    }
+    rows = spark.read.load(list(small), format=table_format, mergeSchema=True)
     n_files = math.ceil(sum(small.values()) / target_bytes)
-    rows.repartition(n_files).write.parquet(ledger.locate(folder))
-
-    before = ledger.current or _NOTHING_YET
-    retired = [*before["retired"], *map(file_name, small)]
-    ledger.publish(before | {"folders": [*before["folders"], folder], "retired": retired})
+    _publish(rows.repartition(n_files), ledger, kept, table_format)
     return sorted(small)
 
 
+def retired_bronze(spark: SparkSession, path: str) -> list[str]:
+    """The files and folders with former contents of bronze that are still in storage."""
+    ledger = _ledger(spark, path)
+    if ledger.current is None:
+        return retired_editions(spark, path)
+    replaced = [own for own, _ in _streamed_files(spark, path)[: ledger.current["n_replaced"]]]
+    past = {*ledger.read(0)["history"]} - {*ledger.current["history"]}
+    retired = [*replaced, *(f"{path}/{name}" for name in sorted(past))]
+    stored = [own for own in retired if files.exists(spark, own)]
+    return [*retired_editions(spark, path), *stored, *ledger.retired_folders(keep=1)]
+
+
 def _ledger(spark: SparkSession, path: str) -> Versions:
-    """What the stream's log doesn't know: earlier files, compacted folders and retired files."""
     return Versions(spark, f"{path}/_ledger")
 
 
+def _publish(rows: DataFrame, ledger: Versions, kept: dict, table_format: str) -> None:
+    folder = ledger.new_folder()
+    rows.write.save(ledger.locate(folder), table_format)
+    ledger.publish(kept | {"folders": [*kept["folders"], folder]})
+
+
+def _batch_paths(path: str, ledger: Versions) -> list[str]:
+    record = ledger.current or _NOTHING_YET
+    history = [f"{path}/{name}" for name in record["history"]]
+    return [*history, *map(ledger.locate, record["folders"])]
+
+
 def _live_paths(spark: SparkSession, path: str, ledger: Versions) -> list[str]:
-    """The files that aren't retired, named by their folder where that is a whole compacted one."""
+    streamed = _streamed_files(spark, path)[ledger.current["n_replaced"] :]
+    return _batch_paths(path, ledger) + [own for own, _ in streamed]
 
-    def listed(folder: str) -> set[str]:
-        return set(map(file_name, read_table(spark, folder, TRANSACTION).inputFiles()))
 
-    def live(folder: str, names: set[str]) -> list[str]:
-        return [f"{folder}/{name}" for name in sorted(names - retired)]
+def _streamed_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
+    """The path and size of each file that the stream has committed, oldest first.
 
-    record = ledger.current or _NOTHING_YET
-    retired = set(record["retired"])
-    paths = live(path, listed(path).union(record["history"]))
-    for folder in map(ledger.locate, record["folders"]):
-        names = listed(folder)
-        paths += live(folder, names) if names & retired else [folder]
-    return paths
-
-
-def _files_smaller_than(spark: SparkSession, paths: list[str], limit: int) -> dict[str, int]:
-    if not paths:
-        return {}
-    listing = spark.read.format("binaryFile").load(paths).where(F.col("length") < limit)
-    return dict(listing.select("path", "length").collect())
+    The log has a file per batch. Every so often one, named .compact, repeats all before it.
+    """
+    log = f"{path}/_spark_metadata"
+    names = files.matching_names(spark, f"{log}/[0-9]*")
+    names.sort(key=lambda name: int(name.partition(".")[0]))
+    first = max((place for place, name in enumerate(names) if name.endswith(".compact")), default=0)
+    texts = (files.read_text(spark, f"{log}/{name}") for name in names[first:])
+    entries = (json.loads(line) for text in texts for line in text.splitlines()[1:])
+    return [(f"{path}/{posixpath.basename(own['path'])}", own["size"]) for own in entries]

@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -30,6 +32,31 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().getName() for found in file_system.globStatus(location) or [])
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files of a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is free."""
+    (file_system, location), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    if file_system.exists(target) or not file_system.rename(location, target):
+        raise OSError(f"{path} could not be moved to {new_path}")
+
+
+@contextmanager
+def draft_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """A new path to write a folder to and move it from. If the block fails, the draft goes."""
+    path = f"{prefix}-{uuid.uuid4().hex}"
+    try:
+        yield path
+    except BaseException:
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, True)
+        raise
+
+
 class TransientFolder:
     """A new, uniquely named folder under `parent` that goes when the application ends."""
 
@@ -45,16 +72,21 @@ class TransientFolder:
         self._file_system.cancelDeleteOnExit(self._location)
 
 
-def read_json(spark: SparkSession, path: str) -> dict:
-    """Read a small JSON file."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small text file."""
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
 
 
+def read_json(spark: SparkSession, path: str) -> dict:
+    """Read a small JSON file."""
+    return json.loads(read_text(spark, path))
+
+
 def create_json(spark: SparkSession, path: str, content: dict) -> None:
     """Create a small JSON file that appears whole or not at all; raise if it already exists."""
     file_system, location = _locate(spark, path)

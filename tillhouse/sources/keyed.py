@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.sources import files
 from tillhouse.sources.versions import Versions
 
 DELETED = "_deleted"
@@ -24,14 +25,24 @@ class KeyedTable:
     """One row per key; a null key value is a value like any other.
 
     An upsert writes only the changed rows, and readers take each key's newest row. Once
-    `max_folders` have piled up, the next upsert folds them into one. The load's identity is
-    published together with its rows, so a retry can tell whether it has been applied.
+    `max_folders` have piled up, the next upsert folds them into one, except the oldest ones that
+    outweigh all after them. The load's identity is published together with its rows, so a retry can
+    tell whether it has been applied. Rows are stored in order of `cluster_by`, so that filters on
+    that column skip most of them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_folders: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        max_folders: int = 16,
+        cluster_by: str | None = None,
+    ):
         self._spark = spark
         self._path = path
         self._max_folders = max_folders
+        self._cluster_by = cluster_by
         self._versions = Versions(spark, path)
         self.keys = list(keys)
 
@@ -56,11 +67,16 @@ class KeyedTable:
             rows = _join(rows, changes, self.keys, "left_anti").unionByName(self._newest(changes))
         return _undeleted(rows)
 
-    def matching(self, changes: DataFrame, on: Sequence[str]) -> DataFrame:
-        """The current rows, if any, that share the key columns `on` with coming changes."""
+    def matching(
+        self, changes: DataFrame, on: Sequence[str], among: Column | None = None
+    ) -> DataFrame:
+        """The current rows, if any, that share the key columns `on` with coming changes.
+
+        Only rows `among` a condition are scanned. Once a key's row meets it, all later ones must.
+        """
         if not self.exists:
             return changes.limit(0)
-        stored = self._scan(self._folders())
+        stored = self._scan(self._folders()).where(F.lit(True) if among is None else among)
         return _undeleted(self._newest(_join(stored, changes, on, "left_semi")))
 
     def replace(self, rows: DataFrame) -> None:
@@ -71,8 +87,12 @@ class KeyedTable:
         """Apply at most one change per key; a true `DELETED` column removes the key."""
         changes, kept_folders = self._stamped(changes), self._folders()
         if len(kept_folders) >= self._max_folders:
-            everything = self._scan(kept_folders).unionByName(changes)
-            changes, kept_folders = self._newest(everything).where(~F.col(DELETED)), []
+            sizes = [files.size(self._spark, self._versions.locate(own)) for own in kept_folders]
+            light = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
+            n_kept = next(light, len(sizes) - 1)
+            changes = self._newest(self._scan(kept_folders[n_kept:]).unionByName(changes))
+            changes = changes if n_kept else changes.where(~F.col(DELETED))
+            kept_folders = kept_folders[:n_kept]
         applied = {load.source: load.number} if load else {}
         self._publish(changes, kept_folders, self._loads() | applied)
 
@@ -96,6 +116,8 @@ class KeyedTable:
 
     def _publish(self, rows: DataFrame, kept_folders: list[str], loads: dict[str, int]) -> None:
         folder = self._versions.new_folder()
+        if self._cluster_by:
+            rows = rows.hint("rebalance", self._cluster_by).sortWithinPartitions(self._cluster_by)
         rows.write.parquet(self._versions.locate(folder))
         self._versions.publish(
             {

@@ -1,19 +1,25 @@
 """Plain tables addressed by path."""
 
+import posixpath
 import secrets
+import time
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.sources import files
 
 PARQUET = "parquet"
+# Formats that are bare files. Any other is trusted to replace a table in a transaction of its own.
+FILE_FORMATS = PARQUET, "orc", "avro", "json", "csv"
+FAILED_CHECK = "a row has failed the table's check"
 
 
 def read_table(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     schema: StructType | str | None = None,
     table_format: str = PARQUET,
 ) -> DataFrame:
@@ -22,34 +28,79 @@ def read_table(
 
 
 def overwrite_table(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), table_format: str = PARQUET
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    table_format: str = PARQUET,
+    check: Column | None = None,
 ) -> None:
-    """Replace the whole table, partitions without new rows included."""
-    if files.matching_names(rows.sparkSession, f"{path}/_{{checkpoints,versions}}"):
+    """Replace the whole table, partitions without new rows included.
+
+    The rows go to a hidden folder beside the table, which takes the table's place when it is
+    complete. Until then, and if the write fails or a row fails `check`, the old table stays as it
+    is, so `rows` may be computed from it. Afterwards it is one of the `retired_editions`.
+    """
+    spark = rows.sparkSession
+    if files.matching_names(spark, f"{path}/_{{checkpoints,versions}}"):
         raise ValueError(f"{path} holds a stream's table, a keyed table or an index")
-    writer = _writer(rows, partition_by, table_format)
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").save(path)
-
-
-def store(rows: DataFrame, path: str, table_format: str = PARQUET) -> DataFrame:
+    writer = _writer(rows, partition_by, table_format, check)
+    if table_format not in FILE_FORMATS:
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").save(path)
+        return
+    finish_overwrite(spark, path)
+    with files.draft_folder(spark, _beside(path, "draft")) as draft:
+        writer.save(draft)
+        files.move(spark, draft, _beside(path, "ready"))
+    finish_overwrite(spark, path)
+
+
+def finish_overwrite(spark: SparkSession, path: str) -> None:
+    """Put a completely written edition in the table's place, if a stopped job has left one."""
+    if files.exists(spark, _beside(path, "ready")):
+        if files.exists(spark, path):
+            files.move(spark, path, _beside(path, f"retired-{time.time_ns()}"))
+        files.move(spark, _beside(path, "ready"), path)
+
+
+def retired_editions(spark: SparkSession, path: str) -> list[str]:
+    """The folders with what the table held before, oldest first, for a retention job to delete."""
+    pattern = _beside(path, "retired-*")
+    parent = posixpath.dirname(pattern)
+    return [posixpath.join(parent, name) for name in files.matching_names(spark, pattern)]
+
+
+def store(
+    rows: DataFrame, path: str, table_format: str = PARQUET, check: Column | None = None
+) -> DataFrame:
     """Replace an unpartitioned table and return a scan of it."""
-    overwrite_table(rows, path, table_format=table_format)
+    overwrite_table(rows, path, table_format=table_format, check=check)
     return read_table(rows.sparkSession, path, rows.schema, table_format)
 
 
-def overwrite_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace the partitions that `rows` has data for and leave the others alone."""
-    _refuse_streamed(rows.sparkSession, path)
-    writer = _writer(rows, partition_by, PARQUET)
+def overwrite_partitions(
+    rows: DataFrame, path: str, column: str, values: Column, table_format: str = PARQUET
+) -> None:
+    """Make `rows` the content of the partitions of `column` that the condition `values` selects."""
+    spark = rows.sparkSession
+    _refuse_streamed(spark, path)
+    stored = read_table(spark, path, rows.schema, table_format).where(values)
+    emptied = stored.select(column).distinct().subtract(rows.select(column).distinct()).collect()
+    writer = _writer(rows, [column], table_format)
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(path)
+    for (value,) in emptied:
+        nothing = _writer(rows.drop(column).limit(0), [], table_format)
+        nothing.mode("overwrite").save(f"{path}/{column}={value}")
 
 
-def append_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def append_table(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), table_format: str = PARQUET
+) -> None:
     """Add rows to a table, creating it if need be."""
     _refuse_streamed(rows.sparkSession, path)
+    finish_overwrite(rows.sparkSession, path)
     # With a staging folder of its own, this write can't commit what a killed one has left behind.
     attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
-    _writer(rows, partition_by, PARQUET).mode("append").options(**attempt).save(path)
+    _writer(rows, partition_by, table_format).mode("append").options(**attempt).save(path)
 
 
 def is_streamed(spark: SparkSession, path: str) -> bool:
@@ -57,14 +108,23 @@ def is_streamed(spark: SparkSession, path: str) -> bool:
     return files.exists(spark, f"{path}/_spark_metadata")
 
 
+def _beside(path: str, role: str) -> str:
+    parent, name = posixpath.split(path.rstrip("/"))
+    return posixpath.join(parent, f".{name}.{role}")
+
+
 def _refuse_streamed(spark: SparkSession, path: str) -> None:
     if is_streamed(spark, path):
         raise ValueError(f"{path} belongs to a stream, whose readers would not see other files")
 
 
-def _writer(rows: DataFrame, partition_by: Sequence[str], table_format: str) -> DataFrameWriter:
-    if not partition_by:
-        return rows.write.format(table_format)
-    # Rebalancing gives a small partition one file and splits a large one over many tasks.
-    balanced = rows.hint("rebalance", *partition_by)
-    return balanced.write.format(table_format).partitionBy(*partition_by)
+def _writer(
+    rows: DataFrame, partition_by: Sequence[str], table_format: str, check: Column | None = None
+) -> DataFrameWriter:
+    if partition_by:
+        # Rebalancing gives a small partition one file and splits a large one over many tasks.
+        rows = rows.hint("rebalance", *partition_by)
+    if check is not None:
+        rows = rows.where(F.assert_true(check, FAILED_CHECK).isNull())
+    writer = rows.write.format(table_format)
+    return writer.partitionBy(*partition_by) if partition_by else writer

@@ -1,6 +1,7 @@
 """The transaction topic: on Kafka, or a folder of message files that stands for it."""
 
 import re
+import uuid
 from dataclasses import dataclass, field
 from typing import Literal, Protocol
 
@@ -13,6 +14,8 @@ from tillhouse.sources import files
 
 Start = Literal["latest", "earliest"]
 
+_LONGEST_WRITE_SECONDS = 24 * 3600
+
 
 class Topic(Protocol):
     """Keyless messages, read with the columns of `schemas.MESSAGE`."""
@@ -79,24 +82,39 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession, checkpoint: str, start: Start) -> DataFrame:
         messages = stream_files(spark, self.path, MESSAGE, self.files_per_batch)
-        backlog = self._backlog(spark, checkpoint, start)
-        # A filter on the file name prunes whole files, so the backlog is never read.
-        return messages.where(~F.col("_metadata.file_name").isin(backlog)) if backlog else messages
-
-    def _backlog(self, spark: SparkSession, checkpoint: str, start: Start) -> list[str]:
-        """The files to skip for good, as recorded with the checkpoint at the first start."""
         if start not in ("latest", "earliest"):
             raise ValueError(f"start must be 'latest' or 'earliest', not {start!r}")
         record = f"{checkpoint}/start-position.json"
         if not files.exists(spark, record):
-            present = self.read(spark).inputFiles() if start == "latest" else []
-            files.create_json(spark, record, {"skipped": [file_name(uri) for uri in present]})
-        return files.read_json(spark, record)["skipped"]
-
-
-def file_name(uri: str) -> str:
-    """The last part of a file's URI."""
-    return uri.rpartition("/")[2]
+            backlog = self._record_backlog(spark, checkpoint) if start == "latest" else {}
+            files.create_json(spark, record, backlog)
+        backlog = files.read_json(spark, record)
+        if "recent" not in backlog:
+            return messages
+        recent = spark.read.schema("file string").parquet(f"{checkpoint}/{backlog['recent']}")
+        since_then = _written_since(messages, backlog["since"])
+        return since_then.join(recent, "file", "left_anti").drop("file")
+
+    def _record_backlog(self, spark: SparkSession, checkpoint: str) -> dict:
+        """Describe the files to skip for good: all before a time, and a table of the later ones.
+
+        The early files are never opened. The table lets a file count that was being written at the
+        first start and appears only afterwards.
+        """
+        listing = spark.read.format("binaryFile").load(self.path)
+        [newest] = listing.agg(F.unix_seconds(F.max("modificationTime"))).first()
+        if newest is None:
+            return {}
+        since, recent = newest - _LONGEST_WRITE_SECONDS, f"backlog-{uuid.uuid4().hex}"
+        _written_since(listing, since).select("file").write.parquet(f"{checkpoint}/{recent}")
+        return {"since": since, "recent": recent}
+
+
+def _written_since(scan: DataFrame, seconds: int) -> DataFrame:
+    """The rows of the files that were last changed at or after this time, each with its `file`."""
+    changed = F.col("_metadata.file_modification_time")
+    late = scan.where(changed >= F.timestamp_seconds(F.lit(seconds)))
+    return late.withColumn("file", F.col("_metadata.file_name"))
 
 
 def stream_files(

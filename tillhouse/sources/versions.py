@@ -20,7 +20,11 @@ class Versions:
         self._spark = spark
         self._path = path
         self.count = self._count_records()
-        self.current = files.read_json(spark, self._record(self.count - 1)) if self.count else None
+        self.current = self.read(self.count - 1) if self.count else None
+
+    def read(self, number: int) -> dict:
+        """The record of one version."""
+        return files.read_json(self._spark, self._record(number))
 
     def new_folder(self) -> str:
         """A name for a data folder that no earlier attempt has used."""
@@ -42,8 +46,7 @@ class Versions:
         Nothing is deleted here. A retention job can do that once no reader needs them.
         """
         recent = range(self.count)[-max(keep, 1) :]
-        records = [files.read_json(self._spark, self._record(number)) for number in recent]
-        used = {folder for record in records for folder in record["folders"]}
+        used = {folder for record in map(self.read, recent) for folder in record["folders"]}
         return [
             self.locate(folder)
             for folder in files.matching_names(self._spark, self.locate("v[0-9]*-*"))

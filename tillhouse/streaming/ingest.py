@@ -29,15 +29,19 @@ def ingest(
 
     Bronze may hold earlier data. Read the whole of it with `read_bronze`.
     """
-    if table_format == PARQUET:
-        keep_history(spark, bronze_path)
+    keep_history(spark, bronze_path, table_format)
     messages = messages_for(spark, topic, bronze_path, run)
     transactions = decode(messages, keep=POSITION_COLUMNS if keep_position else ())
     return append_stream(transactions, bronze_path, run, table_format=table_format)
 
 
 def ingest_silver(
-    spark: SparkSession, topic: Topic, silver_path: str, quarantine_path: str, run: Run = LIVE
+    spark: SparkSession,
+    topic: Topic,
+    silver_path: str,
+    quarantine_path: str,
+    run: Run = LIVE,
+    table_format: str = PARQUET,
 ) -> list[StreamingQuery]:
     """Append clean rows to silver under their own date, and all other messages to quarantine.
 
@@ -48,8 +52,8 @@ def ingest_silver(
     messages = messages_for(spark, topic, silver_path, run)
     clean = to_silver(decode(messages)).hint("rebalance", "date")
     return [
-        append_stream(clean, silver_path, run, partition_by=["date"]),
-        append_stream(undecodable(messages), quarantine_path, run),
+        append_stream(clean, silver_path, run, ["date"], table_format),
+        append_stream(undecodable(messages), quarantine_path, run, table_format=table_format),
     ]
 
 

@@ -1,6 +1,8 @@
 """A stream that keeps a table of shopping visits current."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,6 +14,8 @@ from tillhouse.sources.scratch import materialize
 from tillhouse.sources.topics import Topic
 from tillhouse.streaming.runs import LIVE, Run, for_each_batch, messages_for
 
+_KEY = "user_id", "session_start"
+
 
 def track_sessions(
     spark: SparkSession, topic: Topic, path: str, run: Run = LIVE, gap: int = GAP_SECONDS
@@ -19,15 +23,19 @@ def track_sessions(
     """Merge each batch into its buyers' stored sessions; a pause over `gap` seconds ends one.
 
     `session_window` needs a watermark, which would drop late rows, so the table is the state. A
-    row of any age can extend a session or join two, and only those sessions are rewritten.
+    row of any age can extend a session or join two, and only those sessions are rewritten. The
+    table is stored by day, and a batch reads only the days around its own event times.
     """
 
     def merge(transactions: DataFrame, load: Load) -> None:
-        sessions = KeyedTable(transactions.sparkSession, path, ["user_id", "session_start"])
+        sessions = KeyedTable(transactions.sparkSession, path, _KEY, cluster_by="first_day")
         if sessions.has_applied(load):
             return
         pieces = materialize(session_pieces(transactions, gap))
-        changes = merge_sessions(sessions.matching(pieces, ["user_id"]), pieces, gap)
+        days = {"first_day": F.to_date("session_start"), "last_day": F.to_date("session_end")}
+        nearby = _near(pieces, gap) if sessions.exists else None
+        known = sessions.matching(pieces, ["user_id"], nearby).drop(*days)
+        changes = merge_sessions(known, pieces, gap).withColumns(days)
         sessions.upsert(changes.withColumnRenamed("superseded", DELETED), load)
 
     transactions = complete_rows(decode(messages_for(spark, topic, path, run)))
@@ -36,4 +44,29 @@ def track_sessions(
 
 def read_sessions(spark: SparkSession, path: str) -> DataFrame:
     """The current sessions. Sales are stored unrounded, and rounded to cents here."""
-    return read_keyed(spark, path).withColumn("total_sales", F.round("total_sales", 2))
+    sessions = read_keyed(spark, path).drop("first_day", "last_day")
+    return sessions.withColumn("total_sales", F.round("total_sales", 2))
+
+
+def _near(pieces: DataFrame, gap: int) -> Column:
+    """Selects the sessions that touch a day within `gap` of some piece.
+
+    A few stray times lie years apart, so one range wouldn't do. The calendar bounds the list.
+    """
+    pause = timedelta(seconds=gap)
+    ends = F.col("session_start") - pause, F.col("session_end") + pause
+    spans = pieces.select(*(F.unix_date(F.to_date(end)) for end in ends)).distinct().collect()
+    ranges: list[list[int]] = []
+    for first, last in sorted(spans):
+        if ranges and first <= ranges[-1][1] + 1:
+            ranges[-1][1] = max(ranges[-1][1], last)
+        else:
+            ranges.append([first, last])
+    return _overlaps(ranges) if ranges else F.lit(False)
+
+
+def _overlaps(ranges: list[list[int]]) -> Column:
+    if half := len(ranges) // 2:
+        return _overlaps(ranges[:half]) | _overlaps(ranges[half:])
+    first, last = (F.date_from_unix_date(F.lit(day)) for day in ranges[0])
+    return (F.col("first_day") <= last) & (F.col("last_day") >= first)
