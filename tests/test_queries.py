@@ -30,6 +30,7 @@ STATED = {
     ingest.stream_start_latest: ingest_sql.BRONZE_WITHOUT_BACKLOG,
     ingest.bronze_compaction: ingest_sql.BRONZE,
     ingest.publish_to_gold: ingest_sql.PUBLISHED_SALES,
+    ingest.bronze_catch_up: ingest_sql.CAUGHT_UP_ROWS,
     layers.drop_incomplete: layers_sql.COMPLETE_ROWS,
     layers.silver_clean: layers_sql.SILVER_ROWS,
     layers.sales_by_category: layers_sql.CATEGORY_SALES,
@@ -40,6 +41,9 @@ STATED = {
     layers.silver_incremental_load: layers_sql.LOADED_DATES,
     layers.silver_backfill: layers_sql.BACKFILLED_DATES,
     layers.gold_merge: layers_sql.MERGED_PRODUCT_SALES,
+    layers.rebuild_after_failure: layers_sql.LAYERS_BY_ATTEMPT,
+    layers.layers_one_format: layers_sql.LAYERS_BY_DATE,
+    layers.buyer_erasure: layers_sql.LAYERS_AFTER_ERASURE,
     quality.decode_quarantine: quality_sql.QUARANTINED_MESSAGES,
     quality.quarantine_repair: quality_sql.REPAIRED_TRANSACTIONS,
     quality.silver_rejects: quality_sql.LOST_SALES,
@@ -78,6 +82,7 @@ STATED = {
     retrieval.retrieval_coverage: retrieval_sql.HITS_PER_ENTRY,
     retrieval.retrieval_drift: retrieval_sql.CHANGED_HITS,
     retrieval.question_groups: retrieval_sql.LINKED_QUESTIONS,
+    retrieval.embedder_comparison: retrieval_sql.EMBEDDER_QUALITY,
     answers.validate_requests: answers_sql.CHECKED_REQUESTS,
     answers.answer_questions: answers_sql.CATEGORY_ANSWERS,
     answers.stream_answers: answers_sql.ANSWERS_ACROSS_REBUILD,

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tillhouse.operators.messages import decode
 from tillhouse.plans.flow import publish
 from tillhouse.plans.layers import Layers, rebuild_tables
+from tillhouse.plans.upkeep import catch_up_bronze
 from tillhouse.queries.inputs import Inputs, periods
-from tillhouse.schemas import POSITION_COLUMNS, POSITIONED_TRANSACTION, SILVER
+from tillhouse.schemas import POSITION_COLUMNS, POSITIONED_TRANSACTION, SILVER, TRANSACTION_COLUMNS
 from tillhouse.sources.bronze import compact_bronze, read_bronze
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import append_table, read_table
@@ -87,6 +88,23 @@ def bronze_compaction(
     return read_bronze(spark, bronze)
 
 
+def bronze_catch_up(spark: SparkSession, data_dir: str, start_at: str = "2024-04-08") -> DataFrame:
+    """Win back what a stream skipped by starting at `start_at`; return the rows that this adds.
+
+    `n_added` counts the copies of a row that were appended, and `n_rows` those then in bronze.
+    """
+    inputs, bronze = Inputs(spark, data_dir), f"{scratch_folder(spark)}/bronze"
+    _, ingested = periods(inputs.messages(), "broker_time", start_at)
+    append_table(inputs.bronze().unionByName(decode(ingested)), bronze)
+    added = catch_up_bronze(spark, inputs.topic, bronze)
+    return (
+        added.unionByName(read_bronze(spark, bronze), allowMissingColumns=True)
+        .groupBy(*TRANSACTION_COLUMNS)
+        .agg(F.sum("n_added").alias("n_added"), F.count_if(F.isnull("n_added")).alias("n_rows"))
+        .where(F.isnotnull("n_added"))
+    )
+
+
 def publish_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send the outgoing records through every layer; return gold with its row counts."""
     folder = scratch_folder(spark)

@@ -15,3 +15,9 @@ BRONZE = f"SELECT {FIELDS} FROM {DECODED}"
 POSITIONED_BRONZE = f"SELECT partition_id, msg_offset, {FIELDS} FROM {DECODED}"
 
 BRONZE_WITHOUT_BACKLOG = f"{POSITIONED_BRONZE} WHERE broker_time >= '2024-04-08'"
+
+CAUGHT_UP_ROWS = f"""
+SELECT {FIELDS}, (sum(sent) - sum(held))::BIGINT AS n_added, sum(sent)::BIGINT AS n_rows
+FROM (SELECT {FIELDS}, 0 AS sent, 1 AS held FROM bronze_transactions
+      UNION ALL SELECT {FIELDS}, 1, (broker_time >= '2024-04-08')::INT FROM {DECODED})
+GROUP BY {FIELDS} HAVING n_added > 0"""

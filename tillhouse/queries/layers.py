@@ -1,8 +1,9 @@
 """Building silver, gold and the index from bronze, in full and in part."""
 
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.cleaning import complete_rows, to_silver
@@ -11,12 +12,24 @@ from tillhouse.operators.messages import decode
 from tillhouse.operators.sales import counted_sales, rows_and_sales, total_sales
 from tillhouse.operators.sentences import category_sentences
 from tillhouse.plans import incremental
-from tillhouse.plans.layers import Layers, rebuild_index, rebuild_silver, rebuild_tables, refresh
+from tillhouse.plans.layers import (
+    Layers,
+    rebuild_gold,
+    rebuild_index,
+    rebuild_silver,
+    rebuild_tables,
+    refresh,
+)
+from tillhouse.plans.upkeep import erase_lapsed_buyers
 from tillhouse.queries.inputs import Inputs, periods
 from tillhouse.schemas import GOLD, SILVER
-from tillhouse.sources.keyed import Load, read_keyed
-from tillhouse.sources.scratch import scratch_folder
-from tillhouse.sources.tables import append_table, overwrite_table, read_table
+from tillhouse.sources.bronze import read_bronze
+from tillhouse.sources.indexes import load_index
+from tillhouse.sources.keyed import read_keyed
+from tillhouse.sources.scratch import materialize, scratch_folder
+from tillhouse.sources.tables import FAILED_CHECK, append_table, overwrite_table, read_table
+from tillhouse.streaming.ingest import ingest_silver
+from tillhouse.streaming.runs import CATCH_UP, await_all
 
 
 def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +125,103 @@ def gold_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the topic into stored sales per product, and once more to no effect; return them."""
     inputs, gold = Inputs(spark, data_dir), f"{scratch_folder(spark)}/gold"
     incremental.build_totals(inputs.silver(), gold, ["product_id"])
-    arrived = to_silver(decode(inputs.messages()))
+    arrived, load = to_silver(decode(inputs.messages())), incremental.load_of(inputs.messages())
     for _ in range(2):
-        incremental.merge_totals(arrived, gold, ["product_id"], Load(inputs.topic.path))
+        incremental.merge_totals(arrived, gold, ["product_id"], load)
     return read_keyed(spark, gold)
+
+
+def rebuild_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse a rebuild that breaks off in silver, one that does in gold, and one that succeeds.
+
+    Returns what a reader finds in both tables after each of the three attempts.
+    """
+    inputs, layers = Inputs(spark, data_dir), Layers.under(scratch_folder(spark))
+    append_table(inputs.bronze(), layers.bronze)
+    rebuild_tables(spark, layers)
+    append_table(decode(inputs.messages()), layers.bronze)
+
+    fault = _fails_while_writing(to_silver(read_bronze(spark, layers.bronze)))
+    found = []
+    for attempt, checks in enumerate([{"silver_check": fault}, {"gold_check": fault}, {}], 1):
+        try:
+            rebuild_tables(spark, layers, **checks)
+        except Exception as error:
+            if FAILED_CHECK not in str(error):
+                raise
+        stored = _stored_sales(spark, layers, ["category"])
+        found.append(materialize(stored.select(F.lit(attempt).alias("attempt"), "*")))
+    return reduce(DataFrame.union, found)
+
+
+def layers_one_format(
+    spark: SparkSession,
+    data_dir: str,
+    table_format: str = "orc",
+    loaded_until: str = "2024-04-08",
+    first: date = date(2024, 3, 25),
+    last: date = date(2024, 3, 31),
+) -> DataFrame:
+    """Rebuild, load, backfill and stream in one format; return each layer by date and category."""
+    inputs, folder = Inputs(spark, data_dir), scratch_folder(spark)
+    layers = Layers.under(folder, table_format=table_format)
+    streamed, quarantine = f"{folder}/streamed", f"{folder}/quarantine"
+    await_all(ingest_silver(spark, inputs.topic, streamed, quarantine, CATCH_UP, table_format))
+
+    append_table(inputs.bronze(), layers.bronze, table_format=table_format)
+    rebuild_silver(spark, layers.bronze, layers.silver, table_format)
+    early, _ = periods(inputs.messages(), "broker_time", loaded_until)
+    for _ in range(2):
+        incremental.load_silver(early, layers.silver, table_format)
+    bronze = read_bronze(spark, layers.bronze, table_format=table_format)
+    everything = bronze.unionByName(decode(inputs.messages()))
+    incremental.backfill_silver(everything, layers.silver, first, last, table_format)
+    rebuild_gold(spark, layers.silver, layers.gold, table_format)
+
+    by = ["date", "category"]
+    live = counted_sales(read_table(spark, streamed, SILVER, table_format), by)
+    return _stored_sales(spark, layers, by).unionByName(live.withColumn("layer", F.lit("streamed")))
+
+
+def buyer_erasure(
+    spark: SparkSession, data_dir: str, cut_off: date = date(2024, 2, 1)
+) -> DataFrame:
+    """Erase the buyers last seen before `cut_off`; return what each layer keeps per category."""
+    inputs, layers = Inputs(spark, data_dir), Layers.under(scratch_folder(spark))
+    append_table(inputs.bronze(), layers.bronze)
+    refresh(spark, layers)
+    erase_lapsed_buyers(spark, layers, cut_off)
+
+    tables = {
+        "given": inputs.bronze(),
+        "bronze": read_bronze(spark, layers.bronze),
+        "silver": read_table(spark, layers.silver, SILVER),
+    }
+    category = F.lower("category").alias("category")
+    tagged = (rows.select(category, F.lit(name).alias("table")) for name, rows in tables.items())
+    given, bronze, silver = (F.count_if(F.col("table") == name) for name in tables)
+    counts = (given - bronze).alias("erased_rows"), bronze.alias("bronze_rows")
+    return (
+        reduce(DataFrame.union, tagged)
+        .groupBy("category")
+        .agg(*counts, silver.alias("silver_rows"))
+        .join(read_table(spark, layers.gold, GOLD), "category", "left")
+        .join(load_index(spark, layers.index).entries.drop("embedding"), "category", "left")
+    )
+
+
+def _fails_while_writing(silver: DataFrame) -> Column:
+    """A check that the last category fails.
+
+    It mentions the row number, which keeps Spark from moving it to before the tasks that write.
+    """
+    [last] = silver.agg(F.max("category")).first()
+    return (F.col("category") != last) | (F.monotonically_increasing_id() < 0)
+
+
+def _stored_sales(spark: SparkSession, layers: Layers, by: list[str]) -> DataFrame:
+    silver = counted_sales(read_table(spark, layers.silver, SILVER, layers.table_format), by)
+    gold = read_table(spark, layers.gold, GOLD, layers.table_format)
+    return silver.select(F.lit("silver").alias("layer"), "*").unionByName(
+        gold.withColumns({"layer": F.lit("gold"), "n_rows": F.lit(1)}), allowMissingColumns=True
+    )

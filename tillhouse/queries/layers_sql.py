@@ -8,6 +8,7 @@ from tillhouse.queries.common_sql import (
     EVERYTHING,
     SILVER,
     category_sentences,
+    cleaned,
     embedded,
 )
 
@@ -53,3 +54,33 @@ SELECT product_id, {COUNT_AND_SALES},
        CASE WHEN bool_and(arrived) THEN 'inserted' WHEN bool_or(arrived) THEN 'updated'
             ELSE 'unchanged' END AS action
 FROM {_BY_SOURCE} GROUP BY ALL"""
+
+LAYERS_BY_ATTEMPT = f"""
+SELECT attempt, layer, category, if(layer = 'gold', 1, count(*)) AS n_rows,
+       sum(price * quantity) AS total_sales
+FROM {_BY_SOURCE}, (VALUES (1), (2), (3)) attempts(attempt),
+     (VALUES ('silver', 2), ('gold', 3)) layers(layer, renewed_by)
+WHERE NOT arrived OR attempt >= renewed_by GROUP BY attempt, layer, category"""
+
+LAYERS_BY_DATE = f"""
+WITH silver AS (
+    SELECT * FROM {_BY_SOURCE}
+    WHERE NOT arrived OR broker_time < '2024-04-08' OR date BETWEEN '2024-03-25' AND '2024-03-31')
+SELECT 'silver' AS layer, date, category, {COUNT_AND_SALES} FROM silver GROUP BY ALL
+UNION ALL SELECT 'gold', NULL, category, 1, sum(price * quantity) FROM silver GROUP BY category
+UNION ALL SELECT 'streamed', date, category, {COUNT_AND_SALES} FROM {ARRIVED} GROUP BY ALL"""
+
+_EVERY_VISIT = cleaned("""(
+    SELECT user_id, '' AS product_id, '' AS category, 0.0 AS price, 0 AS quantity, timestamp
+    FROM bronze_transactions)""")
+_STAYS = f"""(user_id IS NULL OR user_id NOT IN (
+    SELECT user_id FROM {_EVERY_VISIT} GROUP BY ALL HAVING max(date) < '2024-02-01'))"""
+
+LAYERS_AFTER_ERASURE = f"""
+WITH bronze AS (SELECT lower(category) AS category, {_STAYS} AS stays FROM bronze_transactions),
+silver AS (SELECT * FROM {SILVER} WHERE {_STAYS})
+SELECT category, erased_rows, bronze_rows, coalesce(n_rows, 0) AS silver_rows, total_sales, text
+FROM (SELECT category, count(*) FILTER (NOT stays) AS erased_rows,
+             count(*) FILTER (stays) AS bronze_rows FROM bronze GROUP BY ALL)
+LEFT JOIN (SELECT category, {COUNT_AND_SALES} FROM silver GROUP BY ALL) USING (category)
+LEFT JOIN {category_sentences("silver")} USING (category)"""

@@ -43,16 +43,38 @@ picks1 AS (SELECT * FROM candidates WHERE pick = 1),
 {_next_pick(2)}, {_next_pick(3)}, {_next_pick(4)}
 SELECT request_id, pick, doc_id, distance FROM picks4"""
 
-_WORD_WEIGHTS = f"""(
-    SELECT word, 1 + ln((1 + (SELECT count(text) FROM index_texts))
+
+def _weighted_hits(questions: str, texts: str, k: int = 4) -> str:
+    weights = f"""(
+    SELECT word, 1 + ln((1 + (SELECT count(text) FROM {texts}))
                         / (1 + count(DISTINCT doc_id))) AS weight
-    FROM (SELECT doc_id, unnest({words("text")}) AS word FROM index_texts) GROUP BY word)"""
+    FROM (SELECT doc_id, unnest({words("text")}) AS word FROM {texts}) GROUP BY word)"""
+    return hits(embedded(questions, "question", weights), embedded(texts, "text", weights), k=k)
 
-_WEIGHTED_HITS = hits(
-    embedded(QUESTIONS, "question", _WORD_WEIGHTS), embedded("index_texts", "text", _WORD_WEIGHTS)
-)
 
-NEAREST_BY_WEIGHT = f"SELECT request_id, rank, doc_id, distance FROM {_WEIGHTED_HITS}"
+NEAREST_BY_WEIGHT = f"""
+SELECT request_id, rank, doc_id, distance FROM {_weighted_hits(QUESTIONS, "index_texts")}"""
+
+EMBEDDER_QUALITY = f"""
+WITH corpus AS (SELECT * FROM {SAVED_VECTORS} WHERE text IS NOT NULL),
+notes AS (SELECT doc_id, text FROM corpus),
+cases AS (SELECT request_id, question FROM {QUESTIONS} JOIN {QUESTION_VECTORS} USING (request_id)),
+sources AS (SELECT request_id, doc_id FROM {hits(QUESTION_VECTORS, "(FROM corpus)")}),
+ranked AS (
+    SELECT 'counts' AS embedder, *
+    FROM {hits(embedded("cases", "question"), embedded("notes"), k=20)}
+    UNION ALL SELECT 'weighted', * FROM {_weighted_hits("cases", "notes", k=20)}),
+trials AS (
+    FROM (VALUES ('counts'), ('weighted')) embedders(embedder), (VALUES (1), (4), (10), (20)) ks(k))
+SELECT embedder, k, count(request_id) AS n_cases, avg(sign(share)) AS hit_rate,
+       avg(share) AS recall, avg(reciprocal) AS mrr
+FROM trials LEFT JOIN (
+    SELECT embedder, k, request_id, count(*) FILTER (rank <= k) / count(*) AS share,
+           coalesce(1 / min(rank) FILTER (rank <= k), 0) AS reciprocal
+    FROM trials CROSS JOIN cases LEFT JOIN sources USING (request_id)
+    LEFT JOIN ranked USING (embedder, request_id, doc_id)
+    GROUP BY embedder, k, request_id) USING (embedder, k)
+GROUP BY embedder, k"""
 
 HITS_PER_ENTRY = f"""
 SELECT doc_id, count(rank) AS n_hits, count(*) FILTER (rank = 1) AS n_first,
