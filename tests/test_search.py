@@ -215,8 +215,10 @@ def test_equal_questions_are_searched_once(spark, small_blocks, monkeypatch):
     assert counts == [3]
 
 
-def test_a_search_reads_only_the_stored_cells_that_it_visits(spark, folder, small_blocks):
+def test_a_search_reads_only_the_stored_cells_that_it_visits(spark, folder, configure):
     index = save_by_cell(index_of(spark, ENTRIES, DIMENSION), folder)
+    # Against blocks this small, the index is known to be large without a scan to measure it.
+    configure(BLOCK_BYTES_SETTING, 16 * 8 * DIMENSION)
     known, question = cells_of(index), QUESTIONS[4:5].astype(float)
     limit = np.sort(all_distances(question, ENTRIES))[:, 9]
     far = np.flatnonzero(~known.closest(question, 6, 4) & ~known.reachable(question, limit))
