@@ -1,50 +1,57 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
 import json
+import string
 from collections.abc import Iterator
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillhouse.llm.numeric import bounds_of, owners_of, ranges
+from tillhouse.llm.numeric import bounds_of, owners_of
 from tillhouse.llm.tasks import blocks, share, whole_text
+from tillhouse.search.arrays import as_lists, pieces
 
 ID = np.dtype("<u4")
 _PIECE = "doc_id long, piece int, start long, length long, ids binary"
-_CACHE_BYTES = 96 << 20
-_BYTES_PER_ENTRY = 130
-_BLOCK_BYTES = 2 << 20
+_KNOWN = pa.schema({"word": pa.string(), "ids": pa.list_(pa.uint32())})
+_KNOWN_BYTES = 48 << 20
+_BLOCK_BYTES = 3 << 20
+_WORDS_PER_CALL = 500
 # The first bytes of the UTF-8 forms of control characters and of all Unicode white space.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_SPACES, _STOPS = b" \n", b".,"
+_CHANGE_TOKEN_LENGTHS = "unk_token", "continuing_subword_prefix", "end_of_word_suffix"
 
 
 class Encoder:
     """Gives the same ids as the tokenizer with this JSON `definition`, without special tokens.
 
-    A plain byte-level tokenizer never merges across the space before a word. Its texts are cut
-    there, and each distinct word is encoded once. Other tokenizers get whole texts.
+    A plain byte-level tokenizer never merges across the space or line break before a word, nor a
+    letter with the stop after it. Its texts are cut there, and only words that this process hasn't
+    met yet go to the tokenizer. Other tokenizers get whole texts.
     """
 
     def __init__(self, definition: str):
         self._definition = definition
-        self._by_word = _splits_before_words(json.loads(definition))
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._by_word = _splits_into_words(json.loads(definition))
+        self._known: list[pa.RecordBatch] = []
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one text after the other, and the bounds of each text in them."""
-        words, word_bounds = self._words(texts.cast(pa.large_string()))
+        if not self._by_word:
+            whole = [self._tokenize(text) for text in texts.to_pylist()]
+            return np.concatenate(whole), bounds_of([len(ids) for ids in whole])
+        words, word_bounds = _cut_into_words(texts.cast(pa.string()))
         words = words.dictionary_encode()
-        encoded = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False))
-        codes = words.indices.to_numpy()
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID.itemsize
-        places = ranges(bounds_of(lengths)[codes], lengths[codes])
-        return np.frombuffer(b"".join(encoded), ID)[places], bounds_of(lengths[codes])[word_bounds]
+        ids = self._ids_of(words.dictionary).take(words.indices)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[word_bounds].astype(np.int64)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -53,30 +60,36 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
-    def _words(self, texts: pa.LargeStringArray) -> tuple[pa.Array, np.ndarray]:
-        """The texts cut into words, without copying, and the bounds of each text in the words."""
-        if not self._by_word:
-            return texts, np.arange(len(texts) + 1)
-        _, offsets, data = texts.buffers()
-        bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-        content = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]
-        is_cut = np.zeros(len(content) + 1, bool)
-        is_cut[:-2] = (content[:-1] == ord(" ")) & ~_MAY_START_SPACE[content[1:]]
-        is_cut[bounds - bounds[0]] = True
-        cuts = np.flatnonzero(is_cut) + bounds[0]
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
-        return words, np.searchsorted(cuts, bounds)
-
-    def _ids_of(self, words: np.ndarray) -> list[bytes]:
-        if self._known_bytes > _CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        return [self._known.get(word) or self._learn(word) for word in words]
-
-    def _learn(self, word: str) -> bytes:
-        ids = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, ID).tobytes()
-        self._known[word] = ids
-        self._known_bytes += _BYTES_PER_ENTRY + len(word) + len(ids)
-        return ids
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """How many bytes of text each id stands for. The vocabulary has a character per byte."""
+        vocabulary = self._tokenizer.get_vocab()
+        return np.bincount([*vocabulary.values()], [*map(len, vocabulary)]).astype(np.int64)
+
+    def _tokenize(self, text: str | list[str]) -> np.ndarray:
+        [encoding] = self._tokenizer.encode_batch_fast(
+            [text], is_pretokenized=isinstance(text, list), add_special_tokens=False
+        )
+        return np.array(encoding.ids, ID)
+
+    def _ids_of(self, words: pa.Array) -> pa.ListArray:
+        known = pa.Table.from_batches(self._known, _KNOWN)
+        places = pc.index_in(known["word"], words)
+        found = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(words)), found)
+        if known.nbytes > _KNOWN_BYTES:
+            # Common words turn up early, so the older half is the one to keep.
+            del self._known[len(self._known) // 2 :]
+        self._known.append(self._learn(words.take(missing)))
+        ids = [*known["ids"].filter(places.is_valid()).chunks, self._known[-1]["ids"]]
+        return pa.concat_arrays(ids).take(np.append(found, missing).argsort())
+
+    def _learn(self, words: pa.Array) -> pa.RecordBatch:
+        calls = (words[some].to_pylist() for some in pieces(len(words), _WORDS_PER_CALL))
+        ids = np.concatenate([np.empty(0, ID), *map(self._tokenize, calls)])
+        word_bytes = bounds_of(pc.binary_length(words).to_numpy())
+        bounds = bounds_of(self._token_bytes[ids]).searchsorted(word_bytes)
+        return pa.record_batch([words, as_lists(ids, np.diff(bounds))], _KNOWN)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
@@ -95,13 +108,13 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
             for rows in blocks(batch["text"], block_bytes=_BLOCK_BYTES):
                 ids, bounds = encoder.value.encode(batch["text"][rows])
                 ended = np.insert(ids, bounds[1:], end_id)
-                yield _pieces(batch["doc_id"][rows], ended, np.diff(bounds) + 1, capacity)
+                yield _cut(batch["doc_id"][rows], ended, np.diff(bounds) + 1, capacity)
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
     return texts.mapInArrow(cut, _PIECE)
 
 
-def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:
+def _cut(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:
     piece_bounds = bounds_of(-(-sizes // capacity))
     doc = owners_of(piece_bounds)
     piece = np.arange(len(doc)) - piece_bounds[doc]
@@ -120,13 +133,34 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int
     )
 
 
-def _splits_before_words(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
-    added = definition.get("added_tokens", [])
+def _cut_into_words(texts: pa.StringArray) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut where no token can span, without copying, and each text's bounds in them."""
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1]
+    content = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]
+    is_cut = np.zeros(len(content) + 1, bool)
+    for space in _SPACES:
+        places = np.flatnonzero(content[:-1] == space)
+        is_cut[places] = ~_MAY_START_SPACE[content[places + 1]]
+    for stop in _STOPS:
+        places = np.flatnonzero(content == stop)
+        is_cut[places] = _IS_LETTER[content[places - 1]]
+    is_cut[bounds - bounds[0]] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32) + bounds[0]
+    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
+    return words, np.searchsorted(cuts, bounds)
+
+
+def _splits_into_words(definition: dict) -> bool:
+    splitter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens", [])
+    added_text = "".join(token["content"] for token in added).encode()
     return (
         definition.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(" " in one["content"] or one["lstrip"] or one["rstrip"] for one in added)
+        and not any(map(definition["model"].get, _CHANGE_TOKEN_LENGTHS))
+        and not any(token["lstrip"] or token["rstrip"] for token in added)
+        and added_text.isascii()
+        and set(added_text).isdisjoint(_SPACES + _STOPS)
     )
