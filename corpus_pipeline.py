@@ -29,7 +29,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that score as junk. Rows are judged one by one; a null text is empty."""
+    """Drop documents that score as junk, as null and blank texts do. Rows are judged one by one."""
     model = fit_quality(table(spark, sf_dir, "documents"), labels_for(spark, sf_dir, "quality"))
     return with_quality(docs, model, _SCORE).where(F.col(_SCORE) >= DECISION_THRESHOLD).drop(_SCORE)
 

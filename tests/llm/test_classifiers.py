@@ -109,9 +109,9 @@ def test_odd_rows_are_scored_whole(spark, fit, with_score, uninformed):
     assert [row[:2] for row in rows] == odd + usual
     assert all(row[name] == "mine" for row in rows for name in CLASHING if name != "score")
     null, empty, blank, long, once, twice = (row.score for row in rows[:6])
-    assert 0 <= null <= 1 and [empty, blank] == pytest.approx([null, null])
+    assert 0 <= null == empty == blank < 0.3
     assert long > 0.5 > once == pytest.approx(twice)
 
     assert with_score(docs.limit(0), model).collect() == []
     blind = fit(docs.limit(0), table(spark, [], LABELS))
-    assert blind.probabilities(pa.array(["", "any text"])).tolist() == [uninformed] * 2
+    assert blind.probabilities(pa.array(["", "any text"])).tolist() == [0, uninformed]

@@ -34,23 +34,29 @@ def test_each_stage_drops_its_own_cases_and_passes_odd_rows_on(spark, sample_dir
     rows = [(None, good[0]), (1, good[1]), (2, "\n".join(good[3:]))]
     doomed = {
         "toxicity": [(10, texts("toxic = 1 AND quality = 1")[0])],
-        "quality": [(11, texts("toxic = 0 AND quality = 0")[0])],
+        "quality": [(11, texts("toxic = 0 AND quality = 0")[0]), (20, None), (21, "")],
         "near_duplicates": [(1, good[1]), (12, good[1] + " more")],
         "decontamination": [(13, f"{good[2]} {items[0]}")],
     }
     rows += sum(doomed.values(), [])
-    given = table(spark, [*rows, (20, None), (21, "")], "doc_id long, text string")
+    given = table(spark, rows, "doc_id long, text string")
     given = current = with_clashing_columns(given.selectExpr("*", "string(NULL) AS lang"))
     for name, stage in corpus_pipeline.STAGES[:-1]:
         current = materialize(stage(spark, current, sample_dir))
         for row in doomed[name]:
             rows.remove(row)
         assert current.dtypes == given.dtypes
-        assert_same_rows(current.where("text != ''").select("doc_id", "text"), rows)
+        assert_same_rows(current.select("doc_id", "text"), rows)
     packed = corpus_pipeline.pack_sequences(spark, current, sample_dir)
     assert_same_rows(packed.where("piece = 0").select("doc_id"), current.select("doc_id"))
 
 
+def test_the_later_stages_keep_null_and_empty_texts(spark, sample_dir):
+    docs = table(spark, [(1, None), (2, ""), (3, ""), (None, None)], "doc_id long, text string")
+    for _, stage in corpus_pipeline.STAGES[2:]:
+        assert_same_rows(stage(spark, docs, sample_dir).select("doc_id"), docs.select("doc_id"))
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_no_documents_give_no_rows(spark, sample_dir, name, stage):
     docs = queries.table(spark, sample_dir, "documents").limit(0)

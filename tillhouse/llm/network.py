@@ -73,12 +73,10 @@ class Trainer:
 def best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     """The divisor of the logits with the least log loss.
 
-    Labels are softened as in Platt scaling, so that a few separable examples don't claim certainty.
+    A weak pull towards 1 keeps a few separable examples from claiming certainty.
     """
-    n_ones = labels.sum()
-    targets = np.where(labels, (n_ones + 1) / (n_ones + 2), 1 / (len(labels) - n_ones + 2))
     scaled = logits / _TEMPERATURES[:, None]
-    losses = (np.logaddexp(0, scaled) - targets * scaled).sum(axis=1)
+    losses = (np.logaddexp(0, scaled) - labels * scaled).sum(axis=1) + np.log(_TEMPERATURES) ** 2
     return float(_TEMPERATURES[losses.argmin()])
 
 

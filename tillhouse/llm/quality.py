@@ -23,8 +23,9 @@ class QualityModel:
     prior_shift: float
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        """How likely each text is of good quality."""
-        return sigmoid(self.network.logits(self.vectors.pool(texts)) + self.prior_shift)
+        """How likely each text is of good quality; 0 if it has no words."""
+        pooled = self.vectors.pool(texts)
+        return sigmoid(self.network.logits(pooled) + self.prior_shift) * pooled.any(axis=1)
 
 
 def fit_quality(
@@ -36,7 +37,7 @@ def fit_quality(
     """Learn from `docs` (doc_id, text) and `labels` (doc_id, label), where 1 means good.
 
     Word vectors come from all of `docs`, labelled or not. The network learns from at most
-    `sample`; see `draw_examples` for odd rows. Without examples every score is 0.5.
+    `sample`; see `draw_examples` for odd rows. Without examples any words score 0.5.
     """
     vectors = fit_word_vectors(docs)
     shared = share(docs.sparkSession, vectors)
@@ -52,8 +53,8 @@ def fit_quality(
 def with_quality(docs: DataFrame, model: QualityModel, column: str = "quality") -> DataFrame:
     """Add the probability that each whole `text` is of good quality, without a shuffle.
 
-    Every row is scored on its own, whatever its id. Null and empty texts all get the score of the
-    zero vector. Other columns stay, except that one named `column` is replaced.
+    Every row is scored on its own, whatever its id. Null, empty and blank texts score 0.
+    Other columns stay, except that one named `column` is replaced.
     """
     shared = share(docs.sparkSession, model)
     score = map_texts(lambda texts: pa.array(shared.value.probabilities(texts)), "double", "text")

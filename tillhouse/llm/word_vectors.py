@@ -37,19 +37,18 @@ class WordVectors:
     @property
     def n_features(self) -> int:
         """The length of a pooled vector."""
-        return 4 * self.table.shape[1] + 2
+        return 6 * self.table.shape[1] + 1
 
     def pool(self, texts: pa.Array) -> np.ndarray:
-        """Per text: its word vectors' mean and spread, their mean step, and the log of their count.
+        """Per text: its word vectors' mean, spread and mean step on each axis, and their log count.
 
         A word's vector is that of its spelling followed by that of its shape. A step is the squared
-        distance from one word to the next. A text without words gives zeros.
+        change from one word to the next. A text without words gives zeros.
         """
         words = Words.of(texts)
         vectors = np.hstack([self.table[own] for own in _slots(words, len(self.table))])
         counts = np.diff(words.bounds)[:, None]
-        sums, squares = np.zeros((2, len(texts), vectors.shape[1]))
-        steps = np.zeros((len(texts), 1))
+        sums, squares, steps = np.zeros((3, len(texts), vectors.shape[1]))
         for text, (start, stop) in enumerate(pairwise(words.bounds.tolist())):
             codes = words.codes[start:stop]
             for part in pieces(len(codes), _WORDS_AT_ONCE):
@@ -57,10 +56,12 @@ class WordVectors:
                 own, moves = with_next[:_WORDS_AT_ONCE], with_next[1:] - with_next[:-1]
                 sums[text] += np.einsum("ij->j", own)
                 squares[text] += np.einsum("ij,ij->j", own, own)
-                steps[text] += np.einsum("ij,ij->", moves, moves)
+                steps[text] += np.einsum("ij,ij->j", moves, moves)
         means = sums / counts.clip(1)
         spreads = np.sqrt((squares / counts.clip(1) - means**2).clip(0))
-        pooled = [means, spreads, steps / (counts - 1).clip(1), np.log1p(counts)]
+        # The first word counts as a step of the usual size, which this scales to 1.
+        relative_steps = (1 + steps * self.table.shape[1] / 2) / counts.clip(1)
+        pooled = [means, spreads, np.log(relative_steps), np.log1p(counts)]
         return np.hstack(pooled, dtype=np.float32)
 
 
