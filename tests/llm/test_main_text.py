@@ -5,7 +5,7 @@ import re
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import prose, with_clashing_columns
@@ -18,12 +18,13 @@ from tillhouse.llm.numeric import bounds_of
 from tillhouse.llm.suffix_array import shared_runs
 
 PAGES = "page_id long, url string, html string"
+TAGS = "p h1 div /div li td form main article /article script".split()
+FRAGMENTS = [*"<>/&\"'= x;#-!", *TAGS, *map("<{}>".format, TAGS)]
 NOTICE = "We use biscuits to improve your stay on this site."
 
 
 def article_of(page: str) -> list[str]:
-    blocks = text_blocks(page)
-    return [block.text for block in article_blocks(blocks, [1] * len(blocks))]
+    return [block.text for block in article_blocks(text_blocks(page), template_pages=5)]
 
 
 @given(
@@ -46,6 +47,7 @@ def test_the_suffix_array_finds_the_runs_that_counting_finds(pages, length, min_
         ("<p><b>one<br><p>two</i></p><ul><li>three<li>four", ["one", "two", "three", "four"]),
         ('<title>t</title><script>"</p>"</script><STYLE>p{}</STYLE><!-- <p>no -->yes', ["yes"]),
         ('<p title="a > b">kept</p><p hidden>no</p><p style="display: none">no', ["kept"]),
+        (f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A\ufffd"]),
         ("<p>cut off <a href='x", ["cut off"]),
         ("<header><h1>Site</h1></header><p>text</p><form>Name</form><footer>x", ["text"]),
         ("<div class='page has-sidebar'><p>text</p><div class=topAd>Buy</div></div>", ["text"]),
@@ -63,6 +65,13 @@ def test_the_suffix_array_finds_the_runs_that_counting_finds(pages, length, min_
             ["Title", "one", "quoted", "two"],
         ),
         ("<table><tr><td>Menu<td><p>first</p><p>second</table>", ["first", "second"]),
+        (
+            "<main><section><h2>One</h2><p>a</p></section><section><h2>Two</h2><p>bc</section>",
+            ["One", "a", "Two", "bc"],
+        ),
+        ("<div><h1>T</h1><div><p>a<p>b</div><div><p>c<p>d</div></div><div>e</div>", [*"Tabcd"]),
+        ("<div class=a><p>prices</p><table><tr><td>1<td>2</table></div><div>x", ["prices", *"12"]),
+        (f"<div><h1>Site</h1><p>Hi</div><div><h2>Title</h2><p>{NOTICE}", ["Title", NOTICE]),
         ("<div>" * 5000 + "deep", ["deep"]),
     ],
     ids=lambda value: str(value)[:20],
@@ -71,7 +80,35 @@ def test_markup_alone_leaves_the_article(page, expected):
     assert article_of(page) == expected
 
 
-@given(st.lists(st.sampled_from([*"<>/&\"'= x;#-!", "p", "div", "li", "td", "article", "script"])))
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "{menu}<div class=a>{title}<p>Keep the lead</p><div class=b>{text}</div></div>{rest}",
+        "{menu}<div class=a><div class=h>{title}<p>By Ann</div><div>{text}</div></div>{rest}",
+        "{menu}<div class=a>{title}<div>Keep one</div><h2>Keep</h2><div>Keep it</div></div>{menu}",
+        "<body>{menu}{title}{text}<ul><li>Keep the list</ul>{thread}{rest}",
+        "{menu}<article>{title}{text}{thread}</article>{rest}",
+        "<div class=a>{title}{text}</div><div><article><h3>Teaser</h3><p>Read on</article></div>",
+        "<main><article>{title}{text}</article><section><article><p>Well said</article></section>",
+        "<div class=content-sidebar><div>{title}{text}</div><div class=sidebar><p>Also</div></div>",
+        "<form>{menu}<div id=content>{title}{text}</div>{rest}</form>",
+        "<div class=a>{title}<div class=b>{text}</div><div class=c>{text}</div></div>{thread}",
+        "<div id=top><h1>Site</h1></div><div id=a><div class=post-header>{title}</div>{text}</div>",
+    ],
+)
+def test_the_article_is_found_where_names_tell_nothing_or_mislead(layout):
+    page = layout.format(
+        title="<h1>Keep the title</h1>",
+        text="<p>Keep this long paragraph of the article, which goes on and on.</p>" * 3,
+        menu="<div class=m><a href=a>Home</a> <a href=b>About</a></div><div class=n><p>Hello</div>",
+        thread="<div class=t><h3>Said</h3><div class=u><p>Yes</div><div class=u><p>No</div></div>",
+        rest="<div class=r><h3>More</h3><p>A teaser</p></div><div class=s>All ours</div>",
+    )
+    assert article_of(page) == re.findall("Keep[^<]*", page)
+
+
+@settings(max_examples=2000, deadline=None)
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=60))
 def test_no_markup_fails(parts):
     assert all(text == text.strip() != "" for text in article_of("".join(parts)))
 
@@ -92,6 +129,16 @@ def test_what_a_host_repeats_goes_however_the_host_is_sharded(spark):
         assert_same_rows(extract_main_text(table(spark, rows, PAGES), template), expected)
 
 
+def test_a_quotation_stays_where_an_equally_common_insert_goes(spark):
+    quotation = prose("quotation", 12)
+    shared = f"<p>{quotation}</p><div class=x7>{NOTICE}</div>"
+    rows = [(n, "a://b", f"<article><p>{prose(n, 30)}</p>{shared * (n % 2)}") for n in range(20)]
+    assert_same_rows(
+        extract_main_text(table(spark, rows, PAGES)),
+        [(n, url, prose(n, 30) + f"\n{quotation}" * (n % 2)) for n, url, _ in rows],
+    )
+
+
 def test_odd_pages_get_a_row_each(spark):
     long, copy = prose("long", 200_000), "<p>the same page under every address</p>"
     rows = [(1, None, None), (2, "", ""), (None, "x", "<nav>menu"), (3, "a://b", f"<p>{long}")]

@@ -1,33 +1,104 @@
 """Choosing one page's article from its blocks, given how often its host repeats each of them."""
 
+import os
 import re
-from collections import Counter
+import string
+from collections import defaultdict
+from collections.abc import Iterable
 
-from tillhouse.llm.html_blocks import Block, Zone
+from tillhouse.llm.html_blocks import HEADINGS, Block, Zone
 
 _MENU_LINK_SHARE = 0.6
 _PROSE_TAGS = "p", "h1"
+_TITLE_TAGS = "h1", "h2"
+_NAMELESS = "div./", "td./"
 _OUTER_ARTICLE = re.compile(r"(?:.*?/)??article\.[^/]*/|")
+_DIVISION = re.compile(r"/div\.[^/]*/$")
+_CELLS = re.compile(r"(td\.[^/]*/)+")
 
 
-def article_blocks(blocks: list[Block], repeats: list[int]) -> list[Block]:
-    """The article's blocks. `repeats` counts the pages that have each block, so 1 if it is unique.
+def article_blocks(blocks: list[Block], template_pages: float) -> list[Block]:
+    """The article's blocks, in page order.
 
-    The article lies in the most plainly marked zone, around the text that is most the page's own.
-    Whatever is repeated more often than that text is template. So a page that merely has copies
-    keeps its article.
+    The article lies around the text that is most the page's own. What is repeated more often than
+    that text is template, so a page that merely has copies keeps its article. The article's own
+    paragraphs go only if `template_pages` or more pages have them.
     """
-    texts = [(block, times) for block, times in zip(blocks, repeats) if not _is_menu(block)]
+    texts = [block for block in blocks if not _is_menu(block)]
     if not texts:
         return []
-    zone = max(block.zone for block, _ in texts)
-    headlines = [own for own in texts if own[0].tag == "h1"]
-    headline, _ = max(headlines, key=lambda own: (own[0].zone, -own[1]), default=(None, 0))
-    inside = [own for own in texts if own[0].zone == zone]
-    body = _body(inside, headline)
-    _, usual = max(body, key=lambda own: len(own[0].text) / own[1] ** 2)
-    chosen = {id(block) for block, _ in body} | {id(headline)}
-    return [block for block, times in texts if id(block) in chosen and times <= usual]
+    core = _core(texts)
+    main = max(core, key=_own_text)
+    up_to_core = texts[: max(n for n, block in enumerate(texts) if block is core[-1]) + 1]
+    headline = _headline(reversed(up_to_core))
+    if core[0].tag in _TITLE_TAGS and headline and not main.box.startswith(headline.box):
+        headline = None
+
+    zone = [block for block in texts if block.zone == main.zone]
+    body = _marked(zone, main) if main.zone == Zone.ARTICLE else _unmarked(zone, core, headline)
+    chosen = {*map(id, body), id(headline)}
+
+    def is_template(block: Block) -> bool:
+        is_paragraph = block.layout == main.layout and block.repeats < template_pages
+        return block.repeats > main.repeats and not is_paragraph
+
+    return [block for block in texts if id(block) in chosen and not is_template(block)]
+
+
+def _core(texts: list[Block]) -> list[Block]:
+    """The blocks of the one container that holds most of the article.
+
+    That is the fullest in the most plainly marked zone. But a comment can be longer than an article
+    and a teaser better marked, so the text under the headline has the first claim.
+    """
+    fullest, headline = _fullest(texts), _headline(texts)
+    if not headline or headline.repeats > max(fullest, key=_own_text).repeats:
+        return fullest
+    below = [own for own in texts if own.box.startswith(headline.box) and own.zone == headline.zone]
+    rival, first = _fullest(below), fullest[0]
+    if first.zone > headline.zone:
+        return max(fullest, rival, key=lambda own: (_n_paragraphs(own) > 1, _weight(own)))
+    # A site's name with its motto, or a title with its byline, is not an article.
+    is_remark = first.tag not in _TITLE_TAGS and first.box.count("/") > headline.box.count("/")
+    return rival if _n_paragraphs(below) >= max(_n_paragraphs(fullest), 2 - is_remark) else fullest
+
+
+def _marked(texts: list[Block], main: Block) -> list[Block]:
+    """All of the article element, but for articles within it and a thread of remarks at its end."""
+    outer = _OUTER_ARTICLE.match(main.layout)[0]
+    within = [block for block in texts if block.layout.startswith(outer)]
+    body = [block for block in within if "article." not in block.layout[len(outer) :]] or within
+
+    last = body[-1]
+    thread = last.box[:-1].rstrip(string.digits)
+    items = {own.box for own in body if own.layout == last.layout and own.box.startswith(thread)}
+    if len(items) > 1 and _DIVISION.search(last.layout) and not main.box.startswith(thread):
+        return [block for block in body if not block.box.startswith(thread)]
+    return body
+
+
+def _unmarked(texts: list[Block], core: list[Block], headline: Block | None) -> list[Block]:
+    """From the first to the last container that is part of the same text as `core`."""
+    box, layout = core[0].box, core[0].layout
+    scope = _common_box(box, headline.box) if headline else box
+    is_enclosed = scope != box and not all(block.box.startswith(scope) for block in texts)
+    is_frame = all(block.tag in HEADINGS for block in core)
+    # Like containers continue the text, unless nothing but their tag is alike.
+    continues = is_enclosed or len(core) == 1 or not layout.endswith(_NAMELESS)
+
+    def is_part(blocks: list[Block]) -> bool:
+        own = blocks[0]
+        if own.box.startswith(box):
+            return own.box == box or is_frame or bool(_CELLS.fullmatch(own.layout, len(layout)))
+        if own.layout == layout:
+            return continues
+        is_beside = is_enclosed and own.box.count("/") == box.count("/")
+        is_text = box.startswith(own.box) or (is_beside and _n_paragraphs(blocks) > 1)
+        return is_text and own.box.startswith(scope)
+
+    parts = {blocks[0].box for blocks in _by_box(texts) if is_part(blocks)}
+    places = [place for place, block in enumerate(texts) if block.box in parts]
+    return texts[places[0] : places[-1] + 1]
 
 
 def _is_menu(block: Block) -> bool:
@@ -35,23 +106,33 @@ def _is_menu(block: Block) -> bool:
     return block.link_share > _MENU_LINK_SHARE and not is_prose
 
 
-def _body(texts: list[tuple[Block, int]], headline: Block | None) -> list[tuple[Block, int]]:
-    """The blocks in and around the container that the article's paragraphs are in."""
-    own_text: Counter[int] = Counter()
-    for block, times in texts:
-        own_text[block.box] += len(block.text) / times**2
-    [(box, _)] = own_text.most_common(1)
-    if headline and any(block.box == headline.box and block.tag == "p" for block, _ in texts):
-        box = headline.box
-    places = [place for place, (block, _) in enumerate(texts) if block.box == box]
-    first = texts[places[0]][0]
-
-    if first.zone == Zone.ARTICLE:
-        # An article within an article is a reader's comment on it.
-        outer = _OUTER_ARTICLE.match(first.layout)[0]
-        within = [own for own in texts if own[0].layout.startswith(outer)]
-        return [own for own in within if "article." not in own[0].layout[len(outer) :]] or within
-    if len(places) == 1 or not first.layout.endswith("./"):
-        places = [place for place, (block, _) in enumerate(texts) if block.layout == first.layout]
-    between = texts[places[0] : places[-1] + 1]
-    return [own for own in between if own[0].layout.startswith(first.layout) or own[0].box < box]
+def _headline(texts: Iterable[Block]) -> Block | None:
+    headlines = (block for block in texts if block.tag == "h1")
+    return max(headlines, key=lambda block: (block.zone, -block.repeats), default=None)
+
+
+def _fullest(texts: list[Block]) -> list[Block]:
+    return max(_by_box(texts), key=lambda blocks: (blocks[0].zone, _weight(blocks)))
+
+
+def _by_box(texts: list[Block]) -> Iterable[list[Block]]:
+    boxes = defaultdict(list)
+    for block in texts:
+        boxes[block.box, block.zone].append(block)
+    return boxes.values()
+
+
+def _common_box(one: str, other: str) -> str:
+    return os.path.commonprefix([one, other]).rstrip(string.digits)
+
+
+def _own_text(block: Block) -> float:
+    return len(block.text) / block.repeats**2
+
+
+def _weight(blocks: list[Block]) -> float:
+    return sum(map(_own_text, blocks))
+
+
+def _n_paragraphs(blocks: list[Block]) -> int:
+    return sum(block.tag == "p" for block in blocks)

@@ -12,8 +12,8 @@ from typing import NamedTuple
 # Elements by their part in the HTML standard.
 _RAW = "script|style|title|textarea|iframe|noscript|noembed|noframes"
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_TEXT_LEVEL = _HEADINGS | set(
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_TEXT_LEVEL = HEADINGS | set(
     """address blockquote br caption dd details dl dt figcaption figure hgroup hr li ol p pre
     summary table tbody tfoot th thead tr ul""".split()
 )
@@ -45,6 +45,8 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Python refuses to read thousands of digits, and eight are beyond Unicode already.
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _SELF_CLOSING = '"/', "'/", " /"
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
@@ -61,16 +63,18 @@ class Zone(IntEnum):
 class Block(NamedTuple):
     """A paragraph, heading, list item or the like.
 
-    `box` numbers the innermost container around it, and `layout` names the tags and classes on the
-    way there, so that containers of one kind have one layout.
+    `box` lists the numbers of the containers around it, like a path, and `layout` their tags and
+    classes, so that containers of one kind have one layout. `repeats` counts the host's pages
+    that have the block, once that is known.
     """
 
     text: str
     tag: str
     zone: int
-    box: int
+    box: str
     layout: str
     link_share: float
+    repeats: int = 1
 
 
 class _Element(NamedTuple):
@@ -79,8 +83,10 @@ class _Element(NamedTuple):
     zone: Zone = Zone.UNMARKED
     in_header: bool = False
     in_link: bool = False
-    box: int = 0
+    box: str = ""
     layout: str = ""
+    # The enclosing elements, by number, that are furniture just by their name or by being a form.
+    suspects: tuple[int, ...] = ()
 
 
 def text_blocks(html: str) -> list[Block]:
@@ -88,7 +94,12 @@ def text_blocks(html: str) -> list[Block]:
 
     Character references are decoded, and each run of white space becomes one space.
     """
-    page, position = _Page(), 0
+    page = _read(html, wrappers=())
+    return (_read(html, wrappers) if (wrappers := page.wrappers()) else page).blocks
+
+
+def _read(html: str, wrappers: tuple[int, ...]) -> "_Page":
+    page, position = _Page(wrappers), 0
     for markup in _MARKUP.finditer(html):
         if markup.start() > position:
             page.add_text(html[position : markup.start()])
@@ -99,26 +110,36 @@ def text_blocks(html: str) -> list[Block]:
             page.open(markup["tag"].lower(), markup["attributes"])
     page.add_text(html[position:])
     page.end_block()
-    return page.blocks
+    return page
 
 
 class _Page:
     """The elements that are open at one point of a page, and the blocks before it."""
 
+    # Containers that are nested deeper than this count as part of the one around them.
     _LAYOUT_DEPTH = 64
 
-    def __init__(self) -> None:
+    def __init__(self, wrappers: tuple[int, ...]):
         self.blocks: list[Block] = []
+        self._wrappers = wrappers
+        self._n_within: Counter[tuple[str, tuple[int, ...]]] = Counter()
         self._open = [_Element("")]
         self._n_open: Counter[str] = Counter()
-        self._n_boxes = 0
+        self._n_elements = 0
         self._parts: list[str] = []
         self._link_chars = 0
 
+    def wrappers(self) -> tuple[int, ...]:
+        """The suspects that can't be furniture, since they hold a headline and most paragraphs."""
+        paragraphs = {around: n for (tag, around), n in self._n_within.items() if tag == "p"}
+        around = max(paragraphs, key=paragraphs.get, default=())
+        holds_most = paragraphs.get(around, 0) > max(1, sum(paragraphs.values()) / 2)
+        return around if holds_most and self._n_within["h1", around] else ()
+
     def add_text(self, text: str) -> None:
         element = self._open[-1]
-        if element.zone and (not element.in_header or element.block_tag in _HEADINGS):
-            self._parts.append(unescape(text))
+        if element.zone and (not element.in_header or element.block_tag in HEADINGS):
+            self._parts.append(unescape(_LONG_REFERENCE.sub(r"&#\1", text)))
             if element.in_link:
                 self._link_chars += len(" ".join(self._parts[-1].split()))
 
@@ -142,6 +163,7 @@ class _Page:
                 self.close(last)
         self._open.append(self._child(tag, attributes, is_block))
         self._n_open[tag] += 1
+        self._n_within[tag, self._open[-1].suspects] += 1
 
     def close(self, tag: str) -> None:
         if tag in _TEXT_LEVEL or tag in _CONTAINERS:
@@ -159,16 +181,21 @@ class _Page:
     def _child(self, tag: str, attributes: str, is_block: bool) -> _Element:
         parent = self._open[-1]
         said, kind = _read_tag(tag, attributes)
+        self._n_elements += 1
+        box, layout, suspects = parent.box, parent.layout, parent.suspects
+        if len(self._open) < self._LAYOUT_DEPTH:
+            if tag in _CONTAINERS:
+                box, layout = f"{box}{self._n_elements}/", f"{layout}{tag}.{kind}/"
+            if self._n_elements in self._wrappers:
+                said = Zone.UNMARKED
+            elif said == Zone.FURNITURE and (tag == "form" or kind):
+                suspects += (self._n_elements,)
         if said == Zone.MAIN:
             zone = max(parent.zone, said)
         elif said == Zone.FURNITURE or (tag == "header" and parent.zone < Zone.MAIN):
             zone = Zone.FURNITURE
         else:
             zone = parent.zone and max(parent.zone, said)
-        box, layout = parent.box, parent.layout
-        if tag in _CONTAINERS and len(self._open) < self._LAYOUT_DEPTH:
-            self._n_boxes += 1
-            box, layout = self._n_boxes, f"{layout}{tag}.{kind}/"
         return _Element(
             tag,
             tag if is_block else parent.block_tag,
@@ -177,6 +204,7 @@ class _Page:
             parent.in_link or (tag == "a" and "href" in attributes.lower()),
             box,
             layout,
+            suspects,
         )
 
 
@@ -192,9 +220,10 @@ def _read_tag(tag: str, attributes: str) -> tuple[Zone, str]:
 
     labels = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
     names = [[word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", own)] for own in labels]
-    if tag not in ("html", "body") and tag not in _HEADINGS:
+    kind = "".join(labels[:1])[:32].replace("/", "")
+    if tag not in ("html", "body") and tag not in HEADINGS:
         telling = (words for words in names if _LAYOUT_WORDS.isdisjoint(words))
         if any(not _FURNITURE_WORDS.isdisjoint(words) for words in telling):
-            return Zone.FURNITURE, ""
+            return Zone.FURNITURE, kind
     is_article = tag == "article" or values.get("itemprop") == "articleBody"
-    return Zone.ARTICLE if is_article else Zone.UNMARKED, "".join(labels[:1])[:32]
+    return Zone.ARTICLE if is_article else Zone.UNMARKED, kind

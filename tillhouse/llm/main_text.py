@@ -13,7 +13,7 @@ The texts are shuffled once: Spark reuses that one exchange for steps 2 to 4.
 
 from dataclasses import dataclass
 from itertools import pairwise
-from typing import Self
+from typing import Self, get_type_hints
 
 import numpy as np
 import pandas as pd
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tillhouse.llm.article import article_blocks
-from tillhouse.llm.html_blocks import Block, Zone, text_blocks
+from tillhouse.llm.html_blocks import Block, text_blocks
 from tillhouse.llm.numeric import bounds_of, mix, owners_of, ranges, window_hashes
 from tillhouse.llm.suffix_array import shared_runs
 from tillhouse.llm.tasks import map_texts
@@ -32,8 +32,8 @@ from tillhouse.llm.words import Words, hash_strings
 from tillhouse.operators.skew import lookup
 from tillhouse.sources.scratch import materialize
 
-_FIELD_TYPES = pa.string(), pa.string(), pa.int32(), pa.int32(), pa.string(), pa.float32()
-_BLOCKS = pa.list_(pa.struct(list(zip(Block._fields, _FIELD_TYPES))))
+_TYPES = {str: pa.string(), int: pa.int32(), float: pa.float32()}
+_BLOCKS = pa.list_(pa.struct({name: _TYPES[kind] for name, kind in get_type_hints(Block).items()}))
 _RUNS = "host long, run long"
 _RUN_COUNTS = "host long, run long, n_pages long"
 _ARTICLES = "page_id long, url string, text string"
@@ -46,9 +46,9 @@ class Template:
     """What counts as a host's template.
 
     A run is `run_tokens` tokens: words, and a tag at both ends of each block. It is common if
-    `percent` of the host's pages have it, and two at least. Inside an element marked as the
-    article, where repeats are mostly quotations and copies, it takes `article_percent` and
-    `article_pages`. A block is repeated if common runs cover `coverage` of its words. About
+    `percent` of the host's pages have it, and two at least. A block is repeated if common runs
+    cover `coverage` of its words. Among the article's own paragraphs, where repeats are mostly
+    quotations and copies, removing one takes `article_percent` and `article_pages`. About
     `shard_bytes` of HTML go to one task, which has no effect on the result.
     """
 
@@ -181,20 +181,18 @@ def _repeats(stream: _Stream, runs: pa.Table, template: Template) -> np.ndarray:
     bounds = bounds_of(n_words)
     by_word = covering[ranges(stream.block_tokens[:-1] + 1, n_words)]
     in_order = np.sort(owners_of(bounds) * (host_pages + 1) + by_word) % (host_pages + 1)
-    repeats = in_order[bounds[1:] - np.ceil(template.coverage * n_words).astype(np.int64)]
-
-    in_article = stream.blocks.field("zone").to_numpy() == Zone.ARTICLE
-    least = max(template.article_pages, template.article_percent * host_pages / 100)
-    return np.where(in_article & (repeats < least), 1, repeats)
+    return in_order[bounds[1:] - np.ceil(template.coverage * n_words).astype(np.int64)]
 
 
 def _articles(shard: pa.Table, runs: pa.Table, template: Template) -> pa.Table:
     stream = _Stream.of(shard)
     repeats = _repeats(stream, runs, template).tolist()
-    fields = (field.to_numpy(zero_copy_only=False).tolist() for field in stream.blocks.flatten())
-    blocks = list(map(Block, *fields))
+    *fields, _ = (own.to_numpy(zero_copy_only=False).tolist() for own in stream.blocks.flatten())
+    blocks = list(map(Block, *fields, repeats))
+    host_pages = runs["host_pages"][0].as_py() if len(runs) else 0
+    template_pages = max(template.article_pages, template.article_percent * host_pages / 100)
     texts = [
-        "\n".join(block.text for block in article_blocks(blocks[start:stop], repeats[start:stop]))
+        "\n".join(block.text for block in article_blocks(blocks[start:stop], template_pages))
         for start, stop in pairwise(stream.page_blocks.tolist())
     ]
     return shard.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
