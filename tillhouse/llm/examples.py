@@ -17,7 +17,10 @@ _LOTS = 2**40
 
 @dataclass(frozen=True)
 class SampleBound:
-    """A sample has at most `rows` documents, with at most `text_bytes` of text between them."""
+    """A sample has at most `rows` documents, with at most `text_bytes` of text between them.
+
+    No document in it is longer than a twentieth of that, lest a few crowd out all others.
+    """
 
     rows: int
     text_bytes: int
@@ -49,7 +52,7 @@ def draw_examples(
     texts = texts.withColumn("lot", F.pmod(F.xxhash64("doc_id", "text"), F.lit(_LOTS)))
     labelled = materialize(
         texts.select("doc_id", "lot", F.octet_length("text").alias("n_bytes"))
-        .where(F.col("n_bytes") <= bound.text_bytes)
+        .where(F.col("n_bytes") <= bound.text_bytes // 20)
         .distinct()
         .join(known.groupBy("doc_id").agg(F.max("label").alias("label")), "doc_id")
     )

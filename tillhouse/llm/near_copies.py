@@ -194,7 +194,8 @@ def _without_loners(members: DataFrame, texts: DataFrame, likeness: Likeness) ->
 
 def _spanning_links(tile: pa.Table, likeness: Likeness) -> pa.Table:
     """Compare a tile's members on their full sets and return (node, root) for those it joins."""
-    tile = tile.sort_by([("block", "ascending"), ("linked", "ascending")])
+    # A task that runs again must choose the same forest, since a mix of two could break a chain.
+    tile = tile.sort_by([(name, "ascending") for name in ("block", "linked", "node")])
     nodes, linked = tile["node"].to_numpy(), tile["linked"].to_numpy()
     block, low_block, high_block = (tile[name].to_numpy() for name in ("block", *TILE[1:]))
     sets = ShingleSets.of(tile["text"].combine_chunks(), likeness.width)

@@ -31,21 +31,25 @@ WITH RECURSIVE split AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x20\x09-\x0D]+') AS words
     FROM documents
-), nodes AS (
-    SELECT id, list_distinct([
-        array_to_string(words[start:start + 4], ' ')
-        FOR start IN range(1, greatest(len(words) - 4, least(len(words), 1)) + 1)
-    ]) AS shingles
+), placed AS (
+    SELECT id, len(words) AS n_words, unnest(words) AS word, unnest(range(len(words))) AS place
     FROM split
+), shingles AS (
+    SELECT DISTINCT id, string_agg(word, ' ') OVER five_words AS shingle
+    FROM placed
+    WINDOW five_words AS (PARTITION BY id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY place <= greatest(n_words - 5, 0)
+), nodes AS (
+    SELECT id, count(shingle) AS size FROM split LEFT JOIN shingles USING (id) GROUP BY id
 ), held AS (
-    SELECT id, len(shingles) AS size, unnest(shingles) AS shingle FROM nodes
+    SELECT * FROM shingles JOIN nodes USING (id)
 ), links AS (
     SELECT one.id, two.id AS other
     FROM held one JOIN held two USING (shingle)
     GROUP BY one.id, two.id, one.size, two.size
     HAVING 100 * count(*) >= 75 * (one.size + two.size - count(*))
 ), {_COMPONENTS}
-SELECT id AS doc_id, len(shingles) AS n_shingles, component_id, id = component_id AS kept
+SELECT id AS doc_id, size AS n_shingles, component_id, id = component_id AS kept
 FROM nodes JOIN components USING (id)
 """
 

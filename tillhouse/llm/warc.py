@@ -1,7 +1,8 @@
 """Writing pages to WARC files and reading them back, on the executors.
 
 Executors open the files through PyArrow, so a folder must be on a store that it knows, such as S3,
-GCS, HDFS or a shared mount. Files are streamed: a task holds one record at a time.
+GCS, HDFS or a shared mount. Files are streamed: a task holds one record at a time. A file named
+.warc.gz must have one gzip member per record, as crawlers write them.
 """
 
 import base64
