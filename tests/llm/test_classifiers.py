@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import CLASHING, prose, with_clashing_columns
 from tests.support import table, texts_of
@@ -65,11 +66,12 @@ def test_words_in_like_contexts_get_like_vectors_under_any_partitioning(spark):
 def test_the_sample_is_bounded_and_thins_only_the_common_class(spark):
     docs = texts_of(spark, {number: f"text {number:05}" for number in range(2000)})
     labels = table(spark, [(number, int(number < 40)) for number in range(2000)] * 2, LABELS)
-    sample = draw_examples(docs.union(docs), labels, lambda text: text, SampleBound(200, 10**6))
-    assert sample.labels.sum() == 40 and len(sample.labels) <= 200
+    sample = draw_examples(docs.union(docs), labels, SampleBound(200, 10**6))
+    texts, answers = sample.collect(F.col("text"))
+    assert answers.sum() == 40 and len(answers) <= 200
     assert np.exp(sample.prior_shift) == pytest.approx(100 / 1960)
-    short = draw_examples(docs, labels, lambda text: text, SampleBound(200, 505))
-    assert short.features.to_pylist() == sample.features.to_pylist()[:50]
+    fewer, _ = draw_examples(docs, labels, SampleBound(200, 505)).collect(F.col("text"))
+    assert fewer.to_pylist() == texts.to_pylist()[:50]
 
 
 def test_skip_grams_tell_an_insult_from_its_harmless_words(spark):

@@ -1,7 +1,6 @@
 """A bounded, repeatable sample of labelled documents to fit a classifier on."""
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,21 +27,24 @@ class SampleBound:
 
 @dataclass(frozen=True)
 class Examples:
-    """Features and 0/1 labels in a fixed pseudo-random order.
+    """Stored `rows` of (turn, label, text), where `turn` gives a fixed pseudo-random order.
 
     The commoner class may have been thinned out more than the other. Adding `prior_shift` to a
     model's log-odds undoes that.
     """
 
-    features: pa.ChunkedArray
-    labels: np.ndarray
+    rows: DataFrame
     prior_shift: float
 
+    def collect(self, features: Column) -> tuple[pa.ChunkedArray, np.ndarray]:
+        """Each example's features, which executors compute from `text`, and its label, in turn."""
+        table = self.rows.select("turn", "label", features.alias("features")).toArrow()
+        table = table.sort_by("turn")
+        return table["features"], table["label"].to_numpy()
 
-def draw_examples(
-    docs: DataFrame, labels: DataFrame, featurize: Callable[[Column], Column], bound: SampleBound
-) -> Examples:
-    """Compute the features of a sample of `docs` (doc_id, text) with `labels` (doc_id, label).
+
+def draw_examples(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> Examples:
+    """A sample of `docs` (doc_id, text) with `labels` (doc_id, label).
 
     Each class gets half of the rows, or all it has. Texts are taken whole. Null ids and labels
     other than 0 and 1 are ignored, repeated rows count once, and of two labels for one id 1 wins.
@@ -63,11 +65,10 @@ def draw_examples(
     drawn = labelled.withColumn("turn", turn).where("turn < 1").orderBy("turn").limit(bound.rows)
     bytes_so_far = F.sum("n_bytes").over(Window.partitionBy(F.lit(0)).orderBy("turn"))
     chosen = drawn.withColumn("fits", bytes_so_far <= bound.text_bytes).where("fits")
-    sample = (
+    sample = materialize(
         texts.join(F.broadcast(chosen), ["doc_id", "lot"])
+        .repartition(docs.sparkSession.sparkContext.defaultParallelism, "lot")
         .dropDuplicates(["doc_id", "lot"])
-        .select("turn", "label", featurize(F.col("text")).alias("features"))
-        .toArrow()
-        .sort_by("turn")
+        .select("turn", "label", "text")
     )
-    return Examples(sample["features"], sample["label"].to_numpy(), math.log(shares[0] / shares[1]))
+    return Examples(sample, math.log(shares[0] / shares[1]))

@@ -4,14 +4,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 from tillhouse.llm.examples import SampleBound, draw_examples
 from tillhouse.llm.network import Network, Trainer
 from tillhouse.llm.numeric import sigmoid
 from tillhouse.llm.tasks import map_texts, share
 from tillhouse.llm.word_vectors import WordVectors, fit_word_vectors
-from tillhouse.search.arrays import as_matrix, as_vectors
+from tillhouse.search.arrays import as_vectors
 
 
 @dataclass(frozen=True)
@@ -41,12 +42,11 @@ def fit_quality(
     """
     vectors = fit_word_vectors(docs)
     shared = share(docs.sparkSession, vectors)
-
-    def pooled(text: Column) -> Column:
-        return map_texts(lambda texts: as_vectors(shared.value.pool(texts)), "array<float>", text)
-
-    examples = draw_examples(docs, labels, pooled, sample)
-    network = trainer.fit(as_matrix(examples.features, vectors.n_features), examples.labels)
+    examples = draw_examples(docs, labels, sample)
+    pooled = map_texts(lambda texts: as_vectors(shared.value.pool(texts)), "array<float>", "text")
+    features, answers = examples.collect(pooled)
+    features = pc.list_flatten(features).to_numpy().reshape(-1, vectors.n_features)
+    network = trainer.fit(features, answers)
     return QualityModel(vectors, network, examples.prior_shift)
 
 

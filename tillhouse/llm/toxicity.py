@@ -11,6 +11,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.llm.examples import SampleBound, draw_examples
 from tillhouse.llm.ftrl import Ftrl
@@ -25,26 +26,23 @@ _KIND_MASK = 0b111
 # Stems and pairs far outnumber words, so they need more evidence before they earn a weight.
 _KIND_SCALES = np.array([1.0, 0.5, 0.3, 0.2, 0.2])
 _INTERCEPT_SCALE = 4.0
-_PRIOR_EXAMPLES = 8
+_PRIOR_EXAMPLES, _LEAST_EVIDENCE = 8, 0.25
 # Rates are per so many words. Short texts are padded, and length dilutes a feature only so far.
 _UNIT_WORDS, _PADDING_WORDS, _LEAST_RATE = 200, 50, 0.1
-_SPARSE = "array<struct<feature: int, value: float>>"
+_SPARSE = "array<struct<coordinate: int, value: float>>"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """The hashes of the features with a weight other than zero, and those weights."""
 
-    features: np.ndarray
+    features: pd.Index
     weights: np.ndarray
     intercept: float
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """How likely each text is toxic."""
-        words = Words.of(texts).plain()
-        owners, features = _occurrences(words)
-        places = pd.Index(self.features).get_indexer(features)
-        owners, places, values = _values(words, owners[places >= 0], places[places >= 0])
+        owners, places, values = _entries(texts, self.features)
         logits = np.bincount(owners, self.weights[places] * values, len(texts))
         return sigmoid(logits + self.intercept)
 
@@ -60,24 +58,19 @@ def fit_toxicity(
     At most `sample` is learned from, which also bounds the model; see `draw_examples` for odd
     rows. Without examples every score is 0.
     """
-    examples = draw_examples(docs, labels, lambda text: map_texts(_sparse, _SPARSE, text), sample)
-    if not len(examples.labels):
-        return ToxicityModel(np.empty(0, np.int32), np.empty(0), -np.inf)
-    rows = [[field.to_numpy() for field in row.values.flatten()] for row in examples.features]
-    features = _repeated(np.concatenate([own for own, _ in rows]))
-    known = pd.Index(features)
-    for row in rows:
-        places = known.get_indexer(row[0])
-        row[0] = np.append(0, places[places >= 0] + 1).astype(np.int32)
-        row[1] = np.append(np.float32(1), row[1][places >= 0])
-
-    scales = _evidence([own for own, _ in rows], examples.labels, len(features) + 1)
-    scales[0], scales[1:] = _INTERCEPT_SCALE, scales[1:] * _KIND_SCALES[features & _KIND_MASK]
-    for coordinates, values in rows:
-        values *= scales[coordinates]
-    weights = learner.fit(rows, examples.labels, len(scales)) * scales
+    examples = draw_examples(docs, labels, sample)
+    sizes = dict(examples.rows.groupBy("label").count().collect())
+    if not sizes:
+        return ToxicityModel(pd.Index([], dtype=np.int32), np.empty(0), -np.inf)
+    known, scales = _suspects(examples.rows, sizes)
+    shared = share(docs.sparkSession, (known, scales))
+    sparse = map_texts(lambda texts: _sparse(texts, *shared.value), _SPARSE, "text")
+    entries, answers = examples.collect(sparse)
+    rows = [[field.to_numpy() for field in row.values.flatten()] for row in entries]
+
+    weights = learner.fit(rows, answers, len(known) + 1) * np.append(_INTERCEPT_SCALE, scales)
     used = np.flatnonzero(weights[1:])
-    return ToxicityModel(features[used], weights[1:][used], weights[0] + examples.prior_shift)
+    return ToxicityModel(known[used], weights[1:][used], weights[0] + examples.prior_shift)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicity") -> DataFrame:
@@ -113,35 +106,48 @@ def _feature(hashes: np.ndarray, kind: int) -> np.ndarray:
     return (hashes >> 32).astype(np.int32) & ~_KIND_MASK | kind
 
 
-def _values(words: Words, owners: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, ...]:
-    """From occurrences to the text, feature and value of each distinct pair of the two."""
-    pairs, counts = np.unique(owners << 32 | features.astype(np.uint32), return_counts=True)
-    rates = counts * _UNIT_WORDS / (np.diff(words.bounds)[pairs >> 32] + _PADDING_WORDS)
-    return pairs >> 32, pairs.astype(np.int32), np.sqrt(rates.clip(_LEAST_RATE), dtype=np.float32)
-
-
-def _sparse(texts: pa.Array) -> pa.Array:
+def _entries(texts: pa.Array, known: pd.Index) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each text and each of its features that is `known`: the two by number, and the value."""
     words = Words.of(texts).plain()
-    owners, features, values = _values(words, *_occurrences(words))
-    entries = pa.StructArray.from_arrays([features, values], ["feature", "value"])
-    return as_lists(entries, np.bincount(owners, minlength=len(texts)))
+    owners, features = _occurrences(words)
+    places = known.get_indexer(features)
+    pairs, counts = np.unique(owners[places >= 0] << 32 | places[places >= 0], return_counts=True)
+    rates = counts * _UNIT_WORDS / (np.diff(words.bounds)[pairs >> 32] + _PADDING_WORDS)
+    return pairs >> 32, pairs.astype(np.int32), np.sqrt(rates.clip(_LEAST_RATE))
 
 
-def _repeated(features: np.ndarray) -> np.ndarray:
-    """The distinct values that occur more than once. Sorts `features` in place."""
-    features.sort()
-    return pd.unique(features[1:][features[1:] == features[:-1]])
+def _feature_sets(texts: pa.Array) -> pa.Array:
+    owners, features = _occurrences(Words.of(texts).plain())
+    pairs = np.sort(pd.unique(owners << 32 | features.view(np.uint32)))
+    return as_lists(pairs.astype(np.int32), np.bincount(pairs >> 32, minlength=len(texts)))
 
 
-def _evidence(rows: list[np.ndarray], labels: np.ndarray, width: int) -> np.ndarray:
-    """The log of how much commoner each coordinate is in toxic examples, or 0 if it isn't.
+def _suspects(examples: DataFrame, sizes: dict[int, int]) -> tuple[pd.Index, np.ndarray]:
+    """The features that are commoner in toxic examples, and the scale of each.
 
-    Scaling features by it, after Wang and Manning, "Baselines and Bigrams" (2012), lets rare
-    insults through the L1 penalty and keeps ordinary words from excusing them.
+    A scale grows with the log of how much commoner, after Wang and Manning, "Baselines and Bigrams"
+    (2012). That lets rare insults through the L1 penalty, and no ordinary word can excuse them.
     """
-    counts = np.zeros((2, width))
-    for coordinates, label in zip(rows, labels):
-        counts[label, coordinates] += 1
-    shares = (np.bincount(labels, minlength=2) + 1) / (len(labels) + 2)
-    clean, toxic = counts / shares[:, None] + _PRIOR_EXAMPLES
-    return np.log(toxic / clean).clip(0)
+    counts = [F.count_if(F.col("label") == label) for label in (0, 1)]
+    shares = [(sizes.get(label, 0) + 1) / (sum(sizes.values()) + 2) for label in (0, 1)]
+    clean, toxic = (count / part + _PRIOR_EXAMPLES for count, part in zip(counts, shares))
+    found = (
+        examples.withColumn("feature", F.explode(map_texts(_feature_sets, "array<int>", "text")))
+        .groupBy("feature")
+        .agg(F.when(counts[1] > 1, F.log(toxic / clean)).alias("evidence"))
+        .where(F.col("evidence") > _LEAST_EVIDENCE)
+        .toArrow()
+        .sort_by("feature")
+    )
+    features = found["feature"].to_numpy()
+    return pd.Index(features), found["evidence"].to_numpy() * _KIND_SCALES[features & _KIND_MASK]
+
+
+def _sparse(texts: pa.Array, known: pd.Index, scales: np.ndarray) -> pa.Array:
+    """Each text's coordinates and values: the intercept, and then its known features."""
+    owners, places, values = _entries(texts, known)
+    starts = owners.searchsorted(np.arange(len(texts)))
+    values = np.insert(values * scales[places], starts, _INTERCEPT_SCALE).astype(np.float32)
+    fields = {"coordinate": np.insert(places + 1, starts, 0), "value": values}
+    entries = pa.record_batch(fields).to_struct_array()
+    return as_lists(entries, np.bincount(owners, minlength=len(texts)) + 1)
