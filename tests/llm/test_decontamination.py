@@ -89,6 +89,12 @@ def test_the_sample_documents_with_an_item_are_found_without_python(spark, sampl
     assert "Python" not in plan_of(found)
 
 
+def test_a_long_repetitive_item_is_found_without_trying_every_alignment(spark):
+    docs = texts_of(spark, {1: "ha " * 60_000, 2: "ho " * 60_000})
+    leaks = find_leaks(docs, table(spark, [(7, "ha " * 20_000)], ITEMS))
+    assert_same_rows(leaks, [(1, 7, 1.0, 0)])
+
+
 def test_odd_rows(spark):
     item = prose("item", 30)
     items = [(8, item), (8, item), (7, item), (None, None), (1, ""), (2, "too short")]

@@ -170,7 +170,7 @@ def _keyed(windows: DataFrame, sizes: list[int], search: LeakSearch) -> DataFram
 
 
 def _item_index(items: DataFrame, search: LeakSearch) -> DataFrame:
-    """(key, item_size, item_print, item, n_words, offset) for every window of every item."""
+    """(key, item_size, item_print, item, n_words, offset) for each distinct window of an item."""
     sized = items.select("item", F.size("words").alias("n_words"), "words")
     room = F.col("n_words") - search.stride + 1
     largest = F.array_max(F.filter(F.lit(list(search.sizes)), lambda size: size <= room))
@@ -178,8 +178,9 @@ def _item_index(items: DataFrame, search: LeakSearch) -> DataFrame:
         _keyed(window_fingerprints(sized, search.sizes), list(search.sizes), search)
         .where(F.col("size").between(F.least(largest, F.lit(search.intact_words)), largest))
         .where("start + size <= n_words")
-        .select("key", "size", "fingerprint", "item", "n_words", "start")
-        .withColumnsRenamed({"size": "item_size", "fingerprint": "item_print", "start": "offset"})
+        .groupBy("key", "size", "fingerprint", "item", "n_words")
+        .agg(F.min("start").alias("offset"))
+        .withColumnsRenamed({"size": "item_size", "fingerprint": "item_print"})
     )
 
 
@@ -200,7 +201,18 @@ def _candidates(texts: DataFrame, index: DataFrame, search: LeakSearch) -> DataF
     def search_slice(number: int) -> DataFrame:
         entries = F.broadcast(index.where(slice_of == number))
         hits = windows.join(entries, "key").where(distance <= search.radius)
-        places = hits.selectExpr("doc", "item", "start - offset AS first_word", "n_words")
-        return materialize(places.distinct())
+        places = hits.withColumn("first_word", F.col("start") - F.col("offset"))
+        return materialize(_merged(places, search))
 
-    return reduce(DataFrame.union, map(search_slice, range(n_slices))).distinct()
+    return _merged(reduce(DataFrame.union, map(search_slice, range(n_slices))), search)
+
+
+def _merged(places: DataFrame, search: LeakSearch) -> DataFrame:
+    """One place for those within half the slack, whose stretches cover the item all the same.
+
+    However repetitive a text is, verifying an item then takes time in step with its length.
+    """
+    step = F.greatest(F.floor(F.col("n_words") * search.slack / 2), F.lit(1))
+    cell = F.floor(F.col("first_word") / step).alias("cell")
+    near = places.groupBy("doc", "item", "n_words", cell)
+    return near.agg(F.min("first_word").alias("first_word")).drop("cell")
