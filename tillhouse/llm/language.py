@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.kneser_ney import CharacterModels, Grams, estimate
-from tillhouse.llm.tasks import blocks, map_texts, share, whole_text
+from tillhouse.llm.tasks import blocks, map_batches, map_texts, share, whole_text
 from tillhouse.search.arrays import as_vectors
 from tillhouse.sources.scratch import materialize
 
@@ -76,7 +76,7 @@ def fit_languages(
     aside = F.pmod(F.xxhash64("text"), F.lit(calibration_every)) == 0
     texts = texts.where("lang IS NOT NULL").withColumn("aside", aside)
     counts = materialize(
-        texts.mapInArrow(_count_grams, _COUNTS)
+        map_batches(texts, _count_grams, _COUNTS)
         .groupBy("lang", "aside", "gram")
         .agg(F.sum("count").alias("count"))
     )

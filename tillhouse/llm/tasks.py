@@ -1,6 +1,9 @@
 """Running NumPy code over a column of texts in blocks of bounded size."""
 
+import ctypes
+import gc
 import pickle
+import platform
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -8,10 +11,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 1 << 20
+BATCH_BYTES = 2 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BYTES_PER_ROW = 128
 
 
@@ -21,10 +26,20 @@ def whole_text(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(column.cast("string")), F.lit(""))
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Have Spark pass Python `BATCH_BYTES` at a time, unless the session has chosen a size.
+
+    The usual batch of 10,000 rows is tens of megabytes of documents. The JVM and the worker each
+    hold several copies of it outside the heap, and their allocators keep that memory afterwards.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def blocks(*texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
     """Runs of rows that hold about `block_bytes` of text. No text is cut, however long."""
     sizes = sum(pc.binary_length(column).to_numpy() for column in texts) + _BYTES_PER_ROW
-    block_of = (np.cumsum(sizes) - sizes) // block_bytes
+    block_of = (np.cumsum(sizes) - sizes) * round(sizes.sum() / block_bytes) // sizes.sum()
     cuts = (np.flatnonzero(np.diff(block_of)) + 1).tolist()
     return (slice(start, stop) for start, stop in pairwise([0, *cuts, len(sizes)]))
 
@@ -33,11 +48,36 @@ def map_texts(compute: Callable[..., pa.Array], returns: str, *texts: Column | s
     """The column that `compute` gives, one value per row, for blocks of whole texts."""
 
     @F.arrow_udf(returns)
-    def by_block(*columns: pa.Array) -> pa.Array:
-        results = [compute(*(column[rows] for column in columns)) for rows in blocks(*columns)]
-        return pa.concat_arrays(results)
+    def by_block(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for columns in (batch.flatten() for batch in batches):
+            yield from (compute(*(column[rows] for column in columns)) for rows in blocks(*columns))
+        _release_memory()
+
+    _use_small_batches(SparkSession.active())
+    return by_block(F.struct(*map(whole_text, texts)))
+
+
+def map_batches(
+    rows: DataFrame,
+    change: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """`mapInArrow` for rows with texts, with the same care for memory as `map_texts`."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from change(batches)
+        _release_memory()
+
+    _use_small_batches(rows.sparkSession)
+    return rows.mapInArrow(run, schema)
+
 
-    return by_block(*map(whole_text, texts))
+def _release_memory() -> None:
+    """Hand freed memory back after a task, or an idle worker would keep its peak for good."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
 
 
 class _WithCode:

@@ -14,14 +14,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillhouse.llm.numeric import bounds_of, owners_of
-from tillhouse.llm.tasks import blocks, share, whole_text
+from tillhouse.llm.tasks import BATCH_BYTES, blocks, map_batches, share, whole_text
 from tillhouse.search.arrays import as_lists, pieces
 
 ID = np.dtype("<u4")
 _PIECE = "doc_id long, piece int, start long, length long, ids binary"
 _KNOWN = pa.schema({"word": pa.string(), "ids": pa.list_(pa.uint32())})
-_KNOWN_BYTES = 48 << 20
-_BLOCK_BYTES = 3 << 20
+_KNOWN_BYTES = 32 << 20
 _WORDS_PER_CALL = 500
 # The first bytes of the UTF-8 forms of control characters and of all Unicode white space.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -105,13 +104,13 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in blocks(batch["text"], block_bytes=_BLOCK_BYTES):
+            for rows in blocks(batch["text"], block_bytes=2 * BATCH_BYTES):
                 ids, bounds = encoder.value.encode(batch["text"][rows])
                 ended = np.insert(ids, bounds[1:], end_id)
                 yield _cut(batch["doc_id"][rows], ended, np.diff(bounds) + 1, capacity)
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
-    return texts.mapInArrow(cut, _PIECE)
+    return map_batches(texts, cut, _PIECE)
 
 
 def _cut(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.numeric import mix, owners_of
-from tillhouse.llm.tasks import blocks, whole_text
+from tillhouse.llm.tasks import blocks, map_batches, whole_text
 from tillhouse.llm.words import Words, hash_strings
 from tillhouse.search.arrays import as_matrix, as_vectors, pieces
 
@@ -80,10 +80,10 @@ def fit_word_vectors(docs: DataFrame, n_slots: int = 1 << 15, dimension: int = 3
         used = np.flatnonzero(sums.any(axis=1))
         yield pa.record_batch({"slot": used, "context": as_vectors(sums[used])})
 
+    texts = docs.select(whole_text("text").alias("text"))
     total = F.array(*(F.sum(F.col("context")[axis]) for axis in range(dimension)))
     summed = (
-        docs.select(whole_text("text").alias("text"))
-        .mapInArrow(sum_contexts, "slot long, context array<long>")
+        map_batches(texts, sum_contexts, "slot long, context array<long>")
         .groupBy("slot")
         .agg(total.alias("context"))
         .toArrow()
