@@ -61,7 +61,7 @@ def test_fingerprints_within_the_radius_share_a_key(spark):
 
 def test_whole_edited_and_partial_items_match_brute_force_in_slices(spark, configure):
     draw, stock = random.Random(1), "which of the following statements is true of"
-    items = [prose(n, n) for n in (6, 9, 14, 25, 33, 60, 200)]
+    items = [prose(n, n) for n in (5, 6, 9, 14, 25, 33, 60, 200)]
     items += [f"{stock} {prose((n,), 6)}" for n in range(5)]
     passages = [stock]
     for item in items:

@@ -1,8 +1,10 @@
 """Language identification, on the sample documents and on made-up languages."""
 
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
@@ -22,6 +24,10 @@ def counts_of(spark, text: str):
     return table(spark, rows, "lang string, gram long, count long")
 
 
+def verdict_on(spark, text: str, model):
+    return with_language(table(spark, [(text,)], "text string"), model).first()
+
+
 def plain_kneser_ney(training: str, text: str) -> list[float]:
     def grams(own: str) -> list[str]:
         padded = f"{' ' * (ORDER - 1)}{own} "
@@ -48,15 +54,24 @@ def plain_kneser_ney(training: str, text: str) -> list[float]:
 
 def test_the_hash_arrays_hold_interpolated_kneser_ney(spark):
     training, text = prose(1, 300, "abc語"), prose(2, 30, "abcd語")
-    models = estimate(counts_of(spark, training), max_grams=10**6)
+    models = estimate(counts_of(spark, training)).load()
     grams = Grams.of(pa.array(["other", f"1. {text.upper()}!"]))
     [chances] = models.probabilities(grams.grams[grams.bounds[1] :])
     assert chances == pytest.approx(plain_kneser_ney(training, text), rel=1e-5)
 
 
-def test_a_pruned_model_is_bounded_and_still_sums_to_one(spark):
-    models = estimate(counts_of(spark, prose(1, 2000, "abcde")), max_grams=300)
-    assert 0 < sum(len(own.hashes) for own in models.shares[0]) <= 300
+def test_the_stored_tables_hold_interpolated_kneser_ney(spark):
+    training, text = prose(1, 300, "abc語"), prose(2, 30, "abcd語")
+    models = estimate(counts_of(spark, training))
+    found = dict(models.probabilities(counts_of(spark, text).select("gram")).collect())
+    chances = [found[gram][0] for gram in Grams.of(pa.array([text])).grams.view(np.int64)]
+    assert chances == pytest.approx(plain_kneser_ney(training, text), rel=1e-5)
+
+
+def test_a_model_keeps_every_gram_and_sums_to_one(spark):
+    counts = counts_of(spark, prose(1, 2000, "abcde"))
+    models = estimate(counts).load()
+    assert len(models.shares[0][-1].hashes) == counts.count()
     context = Grams.of(pa.array(["abc"])).grams[2] << 16
     every_next = context | np.arange(1 << 16, dtype=np.uint64)
     assert models.probabilities(every_next).sum() == pytest.approx(1, rel=1e-5)
@@ -71,15 +86,26 @@ def test_held_out_sample_documents_get_their_language(spark, sample_dir):
     assert held_out.rejected.mean() < 0.05
 
 
-def test_odd_rows_and_unknown_languages(spark):
+def test_models_too_large_to_broadcast_give_the_same_verdicts(spark, sample_dir, configure):
+    docs = with_clashing_columns(queries.table(spark, sample_dir, "documents"))
+    model = fit_languages(docs)
+    whole = with_language(docs, model).orderBy("doc_id").toPandas()
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    joined = with_language(docs, replace(model, held_grams=model.models.n_grams // 4))
+    pd.testing.assert_frame_equal(joined.orderBy("doc_id").toPandas(), whole, rtol=1e-5)
+
+
+@pytest.mark.parametrize("held_grams", [10**6, 500])
+def test_odd_rows_and_unknown_languages(spark, held_grams):
     known = [(n, prose(n, 60, LETTERS[lang]), lang) for lang in LETTERS for n in range(200)]
     odd = [(1, None, "void"), (2, "", None), (None, "1 + \u0301", "void"), (3, "qrs " * 99, None)]
     odd += [(4, prose(4, 500, "abcdefg") + " " + prose(5, 200_000, "αβγδεζη"), None)] * 2
-    docs = with_clashing_columns(table(spark, odd + known, DOCS))
-    model = fit_languages(docs)
+    numbered = [(*row, place) for place, row in enumerate(odd + known)]
+    docs = with_clashing_columns(table(spark, numbered, f"{DOCS}, place int"))
+    model = fit_languages(docs, held_grams)
     assert model.models.languages == ["greek", "latin"]
 
-    rows = with_language(docs, model).collect()
+    rows = with_language(docs, model).orderBy("place").drop("place").collect()
     assert [(row.lang_pred, row.score, row.rejected) for row in rows[:3]] == [("und", 0, True)] * 3
     assert rows[3].rejected and rows[3].lang_pred in LETTERS
     assert rows[4] == rows[5] and (rows[4].lang_pred, rows[4].rejected) == ("greek", False)
@@ -87,10 +113,10 @@ def test_odd_rows_and_unknown_languages(spark):
 
     assert with_language(docs.limit(0), model).collect() == []
     blind = fit_languages(docs.limit(0))
-    assert blind.judge(pa.array(["some text"])).field("lang_pred").to_pylist() == ["und"]
+    assert verdict_on(spark, "some text", blind).lang_pred == "und"
 
 
 def test_tied_languages_go_to_the_first_by_name(spark):
     model = fit_languages(table(spark, [(1, "same text", "b"), (2, "same text", "a")], DOCS))
-    [verdict] = model.judge(pa.array(["some text"])).to_pylist()
+    verdict = verdict_on(spark, "some text", model)
     assert (verdict["lang_pred"], verdict["score"]) == ("a", 0.5)

@@ -93,6 +93,14 @@ def test_exchanges_win_back_what_small_partitions_waste(spark):
     assert sum(row.n_sequences for row in certificates if row.exchange == 0) == n_alone
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_rows_that_share_an_id_spread_over_all_partitions(spark, doc_id):
+    packing = pack(table(spark, [(doc_id, 0, 10)] * 1000, PIECES), 10, partition_pieces=100)
+    sizes = [row.n_sequences for row in packing.certificates.collect()]
+    assert len(sizes) == 10 and max(sizes) < 200
+    assert count_gapless_sequences(packing.pieces.collect(), 10) == 1000
+
+
 def test_a_piece_that_cannot_fit_is_refused(spark):
     with pytest.raises(ValueError, match="2 pieces"):
         pack(table(spark, [(1, 0, 11), (2, 0, None), (3, 0, 10)], PIECES), 10)

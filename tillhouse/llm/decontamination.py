@@ -35,8 +35,8 @@ class LeakSearch:
     An item is looked for with the largest of the window `sizes` that fits it wherever it starts,
     given the `stride` of the documents' windows. One changed word moves a fingerprint by more than
     a practical `radius`, so the smaller sizes down to `intact_words` are used as well: an edited
-    copy that reaches the default threshold has a run that long unchanged. An item too short for the
-    smallest window is no evidence of a leak and is ignored.
+    copy that reaches the default threshold has a run that long unchanged. The default sizes serve
+    every item that has a whole shingle. A shorter one is no evidence of a leak and is ignored.
 
     More `n_blocks` mean more keys per window but fewer chance hits, which suits large benchmarks.
     """
@@ -44,7 +44,7 @@ class LeakSearch:
     width: int = 5
     threshold: float = 0.75
     slack: float = 0.125
-    sizes: tuple[int, ...] = (5, 7, 11, 19, 31)
+    sizes: tuple[int, ...] = (4, 5, 7, 11, 19, 31)
     intact_words: int = 11
     stride: int = 2
     radius: int = 3

@@ -11,13 +11,13 @@ from functools import reduce
 from typing import Self
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.numeric import bounds_of, mix
+from tillhouse.operators.skew import lookup
 from tillhouse.sources.scratch import materialize
 
 ORDER = 4
@@ -101,54 +101,113 @@ class CharacterModels:
                 row += shares[order].get(own, 0.0)[own_of]
         return chances
 
-    def cross_entropies(self, texts: Grams) -> np.ndarray:
-        """A row per text: its nats per symbol under each language."""
-        gram_of, distinct = pd.factorize(texts.grams)
-        totals = np.empty((len(texts.has_letter), len(self.languages)))
-        for language, surprises in enumerate(-np.log(self.probabilities(distinct))):
-            totals[:, language] = np.add.reduceat(surprises[gram_of], texts.bounds[:-1])
-        return totals / np.diff(texts.bounds)[:, None]
 
+@dataclass(frozen=True)
+class StoredModels:
+    """Whole models of any size, as tables.
+
+    `grams` has (language, order, gram, count, share, backoff) for each of the `n_grams` n-grams,
+    where `language` is a place in `languages` and `backoff` belongs to the n-gram's context.
+    """
 
-def estimate(counts: DataFrame, max_grams: int) -> CharacterModels:
+    languages: list[str]
+    grams: DataFrame
+    n_grams: int
+
+    def load(self) -> CharacterModels:
+        """All of the models in memory, for callers that have checked `n_grams`."""
+        table = self.grams.drop("count").toArrow().to_pandas()
+        rows_of = table.groupby(["language", "order"]).indices
+        shares, backoffs = ([[] for _ in self.languages] for _ in range(2))
+        for language, order in np.ndindex(len(self.languages), ORDER):
+            own = table.iloc[rows_of.get((language, order), [])]
+            keys = own["gram"].to_numpy().view(np.uint64)
+            contexts, firsts = np.unique(keys >> _BITS, return_index=True)
+            shares[language].append(HashArray.of(keys, own["share"].to_numpy()))
+            backoffs[language].append(HashArray.of(contexts, own["backoff"].to_numpy()[firsts]))
+        return CharacterModels(self.languages, shares, backoffs)
+
+    def probabilities(self, grams: DataFrame) -> DataFrame:
+        """Like `CharacterModels.probabilities`, by a join: (gram, chances) for distinct `grams`."""
+        stored = _terms(F.col("order"), F.col("gram"))
+        values = [F.col("backoff"), F.col("share")]
+        entries = (F.struct(*own) for own in zip(stored, (one.alias("value") for one in values)))
+        by_language = F.map_from_entries(F.collect_list(F.struct("language", "value")))
+        known = materialize(
+            self.grams.select("language", F.inline(F.array(*entries)))
+            .distinct()
+            .groupBy("term")
+            .agg(by_language.alias("values"))
+        )
+        suffixes = [*(_suffix(length) for length in range(1, ORDER)), F.col("gram")]
+        needed = [term for n, suffix in enumerate(suffixes) for term in _terms(F.lit(n), suffix)]
+        wanted = grams.select("gram", F.explode(F.array(*needed)).alias("term"))
+        by_step = F.map_from_entries(F.collect_list(F.struct("term.step", "values")))
+
+        def chance(language: Column) -> Column:
+            so_far = F.lit(1 / _N_SYMBOLS)
+            for order in range(ORDER):
+                backoff, share = (F.col("found")[2 * order + kind][language] for kind in (0, 1))
+                so_far = so_far * F.coalesce(backoff, F.lit(1.0)) + F.coalesce(share, F.lit(0.0))
+            return so_far
+
+        languages = F.sequence(F.lit(0), F.lit(len(self.languages) - 1))
+        return (
+            lookup(wanted, known, "term", spread_by=["gram"], how="left")
+            .groupBy("gram")
+            .agg(by_step.alias("found"))
+            .select("gram", F.transform(languages, chance).alias("chances"))
+        )
+
+
+def estimate(counts: DataFrame) -> StoredModels:
     """Build one model per language from `counts` (lang, gram, count) of the highest order.
 
-    All counts enter the totals and discounts. If the models would hold more than `max_grams`
-    n-grams, those with the least counts hand their probability to the lower orders, so that each
-    context still sums to one.
+    Every n-gram is kept, however rare, so the models grow with the text that they learn from.
     """
     levels = [counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))]
-    for order in range(ORDER - 1, 0, -1):
-        suffix = F.col("gram").bitwiseAND(_suffix_mask(order)).alias("gram")
-        levels.insert(0, levels[0].groupBy("lang", suffix).count())
+    for length in range(ORDER - 1, 0, -1):
+        levels.insert(0, levels[0].groupBy("lang", _suffix(length).alias("gram")).count())
     numbered = (level.withColumn("order", F.lit(order)) for order, level in enumerate(levels))
     context = F.shiftrightunsigned("gram", _BITS)
     grams = materialize(reduce(DataFrame.union, numbered).withColumn("context", context))
 
-    # Counts of 1 and of 2 have the magnitudes 0 and 1 to themselves.
-    magnitude = F.ceil(F.log2(F.col("count") - 0.25))
-    spectrum = grams.groupBy("lang", "order", magnitude.alias("magnitude")).count().toArrow()
-    spectrum = spectrum.to_pandas().set_index(["lang", "order", "magnitude"])["count"]
-    at_least = spectrum.groupby("magnitude").sum()[::-1].cumsum()
-    too_rare = int(max(at_least.index[at_least > max_grams], default=-1))
-
-    totals = grams.groupBy("lang", "order", "context").agg(F.sum("count").alias("total"))
-    kept = grams.where(magnitude > too_rare).join(totals, ["lang", "order", "context"])
-    table = kept.drop("context").toArrow().to_pandas(strings_to_categorical=True)
-    rows_of = table.groupby(["lang", "order"], observed=True).indices
-
-    def arrays(lang: str, order: int) -> tuple[HashArray, HashArray]:
-        once, twice = (spectrum.get((lang, order, magnitude), 0) + 1 for magnitude in (0, 1))
-        own = table.iloc[rows_of.get((lang, order), [])].sort_values("gram")
-        keys = own["gram"].to_numpy().view(np.uint64)
-        shares = ((own["count"] - once / (once + 2 * twice)) / own["total"]).to_numpy()
-        contexts, context_of = np.unique(keys >> _BITS, return_inverse=True)
-        passed_down = (1 - np.bincount(context_of, shares)).clip(1e-15)
-        return HashArray.of(keys, shares), HashArray.of(contexts, passed_down)
-
-    languages = sorted(spectrum.index.unique("lang"))
-    built = [list(zip(*(arrays(lang, order) for order in range(ORDER)))) for lang in languages]
-    return CharacterModels(languages, [own for own, _ in built], [own for _, own in built])
+    once, twice = (F.count_if(F.col("count") == times) + 1 for times in (1, 2))
+    discounts = materialize(
+        grams.groupBy("lang", "order").agg(
+            (once / (once + 2 * twice)).alias("discount"), F.count("*").alias("n_grams")
+        )
+    )
+    sizes = dict(discounts.groupBy("lang").sum("n_grams").collect())
+    languages = sorted(sizes)
+
+    # A context has one n-gram per symbol at most, which bounds the groups of this join.
+    contexts = grams.groupBy("lang", "order", "context").agg(
+        F.sum("count").alias("total"), F.count("*").alias("n_followers")
+    )
+    number = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
+    table = grams.join(contexts.join(discounts, ["lang", "order"]), ["lang", "order", "context"])
+    table = table.select(
+        number.cast("int").alias("language"),
+        "order",
+        "gram",
+        "count",
+        F.expr("float((count - discount) / total)").alias("share"),
+        F.expr("float(discount * n_followers / total)").alias("backoff"),
+    )
+    return StoredModels(languages, materialize(table), sum(sizes.values()))
+
+
+def _terms(order: Column, gram: Column) -> list[Column]:
+    """The keys of an n-gram's two steps of interpolation: its context's backoff, then its share."""
+    return [
+        F.struct((2 * order + kind).alias("step"), symbols.alias("symbols")).alias("term")
+        for kind, symbols in enumerate([F.shiftrightunsigned(gram, _BITS), gram])
+    ]
+
+
+def _suffix(length: int) -> Column:
+    return F.col("gram").bitwiseAND(_suffix_mask(length))
 
 
 def _suffix_mask(length: int) -> int:

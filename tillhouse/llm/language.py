@@ -9,15 +9,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.kneser_ney import CharacterModels, Grams, estimate
-from tillhouse.llm.tasks import blocks, map_batches, map_texts, share, whole_text
-from tillhouse.search.arrays import as_vectors
+from tillhouse.llm.cross_entropy import with_cross_entropies
+from tillhouse.llm.kneser_ney import Grams, StoredModels, estimate
+from tillhouse.llm.tasks import blocks, map_batches, whole_text
 from tillhouse.sources.scratch import materialize
 
 UNDETERMINED = "und"
 _COUNTS = "lang string, aside boolean, gram long, count long"
-_FIT = "struct<n_symbols: long, has_letter: boolean, entropies: array<double>>"
-_VERDICT = "struct<lang_pred: string, score: double, cross_entropy: double, rejected: boolean>"
 _GRAMS_PER_TASK = 2_000_000
 _TEMPERATURES = [2 ** (step / 2) for step in range(12)]
 # Beyond about this many symbols a text's entropy varies with its topic rather than by chance.
@@ -40,37 +38,25 @@ class Calibration:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Character models with their calibration."""
+    """Character models with their calibration, and how many of their n-grams may be broadcast."""
 
-    models: CharacterModels
+    models: StoredModels
     calibration: Calibration
-
-    def judge(self, texts: pa.Array) -> pa.StructArray:
-        """The columns that `with_language` adds."""
-        if not self.models.languages:
-            never, zeros = np.zeros(len(texts), bool), np.zeros(len(texts))
-            return _verdicts(never, np.full(len(texts), UNDETERMINED), zeros, zeros, never)
-        grams = Grams.of(texts)
-        entropies, n_symbols = self.models.cross_entropies(grams), np.diff(grams.bounds)
-        best, lowest = entropies.argmin(axis=1), entropies.min(axis=1)
-        behind = (entropies - lowest[:, None]) * n_symbols[:, None] / self.calibration.temperature
-        usual = np.array([self.calibration.usual.get(own, np.inf) for own in self.models.languages])
-        unusual = (lowest - usual[best]) / _spread(n_symbols) > self.calibration.limit
-        languages = np.array(self.models.languages, object)[best]
-        return _verdicts(grams.has_letter, languages, 1 / np.exp(-behind).sum(1), lowest, unusual)
+    held_grams: int
 
 
 def fit_languages(
     docs: DataFrame,
-    max_grams: int = 2_000_000,
+    held_grams: int = 2_000_000,
     calibration_every: int = 10,
     false_rejections: float = 0.005,
 ) -> LanguageModel:
     """Learn from every whole `text` of `docs` that has a letter and a non-null `lang`.
 
-    The models hold at most `max_grams` n-grams, of 24 bytes or less each. They are first estimated
-    without one in `calibration_every` distinct texts. Those texts set the temperature, and the
-    limit that rejects the share `false_rejections` of them. Repeated rows count each time.
+    The models keep every n-gram. At most `held_grams`, of 24 bytes or less each, are broadcast and
+    the others are joined. The models are first estimated without one in `calibration_every`
+    distinct texts. Those texts set the temperature, and the limit that rejects the share
+    `false_rejections` of them. Repeated rows count each time.
     """
     texts = docs.select(F.col("lang").cast("string"), whole_text("text").alias("text"))
     aside = F.pmod(F.xxhash64("text"), F.lit(calibration_every)) == 0
@@ -80,42 +66,56 @@ def fit_languages(
         .groupBy("lang", "aside", "gram")
         .agg(F.sum("count").alias("count"))
     )
-    unexposed = estimate(counts.where("NOT aside"), max_grams)
-    calibration = _calibrate(texts.where("aside"), unexposed, false_rejections)
-    return LanguageModel(estimate(counts, max_grams), calibration)
+    unexposed = estimate(counts.where("NOT aside"))
+    unseen = texts.where(F.col("aside") & F.col("lang").isin(unexposed.languages))
+    measured = with_cross_entropies(unseen, unexposed, held_grams)
+    calibration = _calibrate(measured, unexposed.languages, false_rejections)
+    return LanguageModel(estimate(counts), calibration, held_grams)
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add the verdict on each whole `text`, without a shuffle, replacing columns of these names.
+    """Add the verdict on each whole `text`, replacing columns of these names.
 
     `lang_pred` is the language with the lowest `cross_entropy`, ties going to the first by name,
     and `score` its probability among the learned languages. `rejected` says that the text is too
     unlike even that language. A text that is null or has no letter, or any text if nothing was
     learned, is `und` with score 0 and rejected. Every row is judged on its own.
     """
-    shared = share(docs.sparkSession, model)
-    verdict = map_texts(lambda texts: shared.value.judge(texts), _VERDICT, "text")
-    names = "lang_pred", "score", "cross_entropy", "rejected"
-    return docs.withColumns({name: verdict[name] for name in names})
-
-
-def _verdicts(
-    known: np.ndarray,
-    languages: np.ndarray,
-    scores: np.ndarray,
-    entropies: np.ndarray,
-    unusual: np.ndarray,
-) -> pa.StructArray:
-    fields = {
-        "lang_pred": pa.array(np.where(known, languages, UNDETERMINED), pa.string()),
-        "score": scores * known,
-        "cross_entropy": pa.array(entropies, mask=~known),
-        "rejected": unusual | ~known,
-    }
-    return pa.record_batch(fields).to_struct_array()
-
-
-def _spread(n_symbols: np.ndarray | Column) -> np.ndarray | Column:
+    calibration, lowest = model.calibration, F.array_min("entropies")
+    known = F.col("has_letter") & F.isnotnull(lowest)
+    place = F.array_position("entropies", lowest).cast("int") - 1
+    best = F.get(_names(model.models.languages), place)
+    unusual = _excess(lowest, best, calibration.usual) > calibration.limit
+    judged = (
+        F.col("row")
+        .withField("lang_pred", F.when(known, best).otherwise(UNDETERMINED))
+        .withField("score", F.when(known, 1 / _odds(calibration.temperature)).otherwise(0.0))
+        .withField("cross_entropy", F.when(known, lowest))
+        .withField("rejected", ~known | F.coalesce(unusual, F.lit(False)))
+    )
+    measured = with_cross_entropies(docs, model.models, model.held_grams)
+    return measured.select(judged.alias("row")).select("row.*")
+
+
+def _names(languages: list[str]) -> Column:
+    return F.lit(languages).cast("array<string>")
+
+
+def _odds(temperature: float) -> Column:
+    """The summed likelihood of all languages, in units of the best one's."""
+    scale, lowest = F.col("n_symbols") / temperature, F.array_min("entropies")
+    return F.aggregate(
+        "entropies", F.lit(0.0), lambda so_far, own: so_far + F.exp((lowest - own) * scale)
+    )
+
+
+def _excess(entropy: Column, language: Column, usual: dict[str, float]) -> Column:
+    """By how many spreads an entropy lies above its language's usual one; null without one."""
+    means = F.map_from_arrays(_names([*usual]), F.lit([*usual.values()]).cast("array<double>"))
+    return (entropy - means[language]) / _spread(F.col("n_symbols"))
+
+
+def _spread(n_symbols: Column) -> Column:
     return (1 / n_symbols + 1 / _STEADY_SYMBOLS) ** 0.5
 
 
@@ -145,34 +145,19 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from merged()
 
 
-def _calibrate(texts: DataFrame, models: CharacterModels, false_rejections: float) -> Calibration:
-    shared = share(texts.sparkSession, models)
-
-    def measure(block: pa.Array) -> pa.StructArray:
-        grams = Grams.of(block)
-        fields = {"n_symbols": np.diff(grams.bounds), "has_letter": grams.has_letter}
-        entropies = as_vectors(shared.value.cross_entropies(grams))
-        return pa.record_batch(fields | {"entropies": entropies}).to_struct_array()
-
-    number = F.array_position(F.lit(models.languages).cast("array<string>"), F.col("lang"))
-    measured = materialize(
-        texts.where(number > 0)
-        .select("lang", map_texts(measure, _FIT, "text").alias("fit"))
-        .select("lang", "fit.*")
-        .withColumn("own", F.element_at("entropies", number.cast("int")))
-    ).where("has_letter")
+def _calibrate(measured: DataFrame, languages: list[str], false_rejections: float) -> Calibration:
+    number = F.array_position(_names(languages), F.col("lang")).cast("int")
+    measured = materialize(measured.select("row.lang", "n_symbols", "has_letter", "entropies"))
+    measured = measured.where("has_letter").withColumn("own", F.element_at("entropies", number))
     usual = dict(measured.groupBy("lang").agg(F.round(F.avg("own"), 6)).collect())
     if not usual:
         return Calibration(usual)
 
     def log_loss(temperature: float) -> Column:
-        scale, lowest = F.col("n_symbols") / temperature, F.array_min("entropies")
-        odds = F.transform("entropies", lambda entropy: F.exp((lowest - entropy) * scale))
-        total = F.aggregate(odds, F.lit(0.0), lambda so_far, one: so_far + one)
-        return F.round(F.avg(F.log(total) + (F.col("own") - lowest) * scale), 9)
+        behind = (F.col("own") - F.array_min("entropies")) * F.col("n_symbols") / temperature
+        return F.round(F.avg(F.log(_odds(temperature)) + behind), 9)
 
-    means = F.create_map(*(F.lit(part) for pair in usual.items() for part in pair))
-    excess = F.ceil((F.col("own") - means[F.col("lang")]) / _spread(F.col("n_symbols")), 2)
+    excess = F.ceil(_excess(F.col("own"), F.col("lang"), usual), 2)
     limit = F.percentile(excess, 1 - false_rejections)
     limit, *losses = measured.agg(limit, *map(log_loss, _TEMPERATURES)).first()
     return Calibration(usual, limit, _TEMPERATURES[np.argmin(losses)])

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.bins import best_fit_decreasing, lower_bound
+from tillhouse.operators.skew import lookup
 from tillhouse.sources.scratch import materialize
 
 _PLACEMENT = """row long, lot long, length long, partition long, sequence_id long, offset long,
@@ -41,8 +42,9 @@ def pack(
 
     Only lengths move between partitions; other columns are joined back at the end, and any named
     `sequence_id` or `offset` is replaced. Every row gets a place of its own, even with a null or
-    repeated id. Equal lengths are ordered by a hash of id and piece, so the input's layout doesn't
-    matter. No pieces give no sequences. A length that isn't 1 to `capacity` raises ValueError.
+    repeated id, and such rows spread over the partitions like any others. Equal lengths are ordered
+    by a hash of id and piece, so with distinct ids the input's layout doesn't matter. No pieces
+    give no sequences. A length that isn't 1 to `capacity` raises ValueError.
     """
     stored = materialize(
         pieces.select(
@@ -53,7 +55,7 @@ def pack(
         )
     )
     counts = _length_counts(stored, capacity)
-    moving = stored.select("row", "lot", "length", F.lit(None).cast("long").alias("sequence_id"))
+    moving = _with_own_lots(stored).withColumn("sequence_id", F.lit(None).cast("long"))
     n_moving, n_used, packed = int(counts.sum()), 0, []
     while True:
         n_partitions = max(1, -(-n_moving // partition_pieces))
@@ -95,6 +97,14 @@ def sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
+def _with_own_lots(pieces: DataFrame) -> DataFrame:
+    """(row, lot, length), where rows that share an id and piece draw again, to be dealt apart."""
+    shared = materialize(pieces.groupBy("lot").count().where("count > 1"))
+    lot = F.when(F.isnull("count"), F.col("lot")).otherwise(F.xxhash64("lot", "row"))
+    rows = lookup(pieces.drop("piece"), shared, "lot", spread_by=["row"], how="left")
+    return rows.select("row", lot.alias("lot"), "length")
+
+
 def _length_counts(pieces: DataFrame, capacity: int) -> np.ndarray:
     length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
     counts = np.zeros(capacity + 1, np.int64)
