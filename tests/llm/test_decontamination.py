@@ -37,6 +37,15 @@ def brute_force(texts: dict[int, str], items: list[str]) -> list[tuple]:
     return leaks
 
 
+def at_both_parities(copies: list[list[str]]) -> dict[int, str]:
+    return dict(enumerate(lead + " ".join(copy) for copy in copies for lead in ("", "so ")))
+
+
+def assert_matches_brute_force(spark, texts: dict[int, str], items: list[str]) -> None:
+    leaks = find_leaks(texts_of(spark, texts), table(spark, enumerate(items), ITEMS))
+    assert_same_rows(leaks.drop("first_word"), brute_force(texts, items))
+
+
 def test_a_fingerprint_is_the_majority_of_its_words_hashes(spark):
     rows, sizes = table(spark, [(prose(1, 40).split(),)], "words array<string>"), [1, 4, 11, 31]
     [hashes] = rows.select(F.transform("words", lambda word: F.xxhash64(word))).first()
@@ -80,6 +89,25 @@ def test_whole_edited_and_partial_items_match_brute_force_in_slices(spark, confi
     assert_same_rows(leaks.drop("first_word"), brute_force(texts, items))
 
 
+def test_one_edit_anywhere_in_an_item_of_any_length_matches_brute_force(spark):
+    # Made-up copies with one word inserted, changed or left out.
+    items = [prose(n, n) for n in range(5, 41)]
+    copies = [
+        words[:place] + added + words[place + n_dropped :]
+        for words in map(str.split, items)
+        for place in range(len(words))
+        for added, n_dropped in ((["x"], 0), (["x"], 1), ([], 1))
+    ]
+    assert_matches_brute_force(spark, at_both_parities(copies), items)
+
+
+def test_the_few_rare_words_of_a_stock_question_are_a_leak(spark):
+    items = [f"{prose('stock', 8)} {prose(n, 3)}" for n in range(100)]
+    texts = at_both_parities([items[0].split()[-7:]])
+    assert len(brute_force(texts, items)) == 2
+    assert_matches_brute_force(spark, texts, items)
+
+
 def test_the_sample_documents_with_an_item_are_found_without_python(spark, sample_dir):
     items = queries.table(spark, sample_dir, "benchmark").collect()
     docs = queries.table(spark, sample_dir, "documents").collect()

@@ -1,7 +1,7 @@
 """Finding benchmark items inside training documents, in SQL functions only.
 
 1. Windows slide over every document and get SimHash fingerprints. Their sizes follow the items':
-   lengths are rounded down to a short ladder, so that one pass serves all items.
+   the run that any leak leaves intact is rounded down to a short ladder, so one pass serves all.
 2. An equi-join on blocks of bits finds every item window within a Hamming radius.
 3. Each hit says where the item would lie in the document. That stretch is compared with the item
    on their real shingles, each weighted by how few items have it.
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import accumulate, chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.joins import broadcast_rows, by_keys
@@ -32,11 +32,10 @@ class LeakSearch:
     A shingle of `width` words that `d` of `n` items have weighs `ln(1 + n / d)`. The stretch is as
     long as the item, plus `slack` of that at both ends for inserted words.
 
-    An item is looked for with the largest of the window `sizes` that fits it wherever it starts,
-    given the `stride` of the documents' windows. One changed word moves a fingerprint by more than
-    a practical `radius`, so the smaller sizes down to `intact_words` are used as well: an edited
-    copy that reaches the default threshold has a run that long unchanged. The default sizes serve
-    every item that has a whole shingle. A shorter one is no evidence of a leak and is ignored.
+    One changed word moves a fingerprint by more than a practical `radius`. So an item is looked for
+    with the largest of the window `sizes` that fits into the run that every leak of it has intact,
+    wherever that starts, given the `stride` of the documents' windows. The size that fits into one
+    shingle is always among them. An item shorter than a shingle is no evidence and is ignored.
 
     More `n_blocks` mean more keys per window but fewer chance hits, which suits large benchmarks.
     """
@@ -45,11 +44,14 @@ class LeakSearch:
     threshold: float = 0.75
     slack: float = 0.125
     sizes: tuple[int, ...] = (4, 5, 7, 11, 19, 31)
-    intact_words: int = 11
     stride: int = 2
     radius: int = 3
     n_blocks: int = 4
 
+    def __post_init__(self):
+        if self.stride > self.width:
+            raise ValueError("a stride longer than a shingle would step over leaks")
+
 
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
@@ -107,18 +109,28 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower(whole_text("text")), F.lit(WORD), 0)
 
 
+def _runs(length: int) -> Column:
+    """Every run of `length` of the `words`, in order. Fewer words make one shorter run."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - length + 1, F.lit(1)))
+    return F.transform(starts, lambda start: F.array_join(F.slice("words", start, length), " "))
+
+
 def _shingles(width: int) -> Column:
     """One row for each distinct shingle of `words`."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - width + 1, F.lit(1)))
-    every = F.transform(starts, lambda start: F.array_join(F.slice("words", start, width), " "))
-    return F.explode(F.array_distinct(every)).alias("shingle")
+    return F.explode(F.array_distinct(_runs(width))).alias("shingle")
+
+
+def _span(search: LeakSearch) -> Column:
+    """The length of a stretch for the item with these `words`."""
+    return F.size("words") + 2 * F.ceil(F.size("words") * search.slack).cast("int")
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     texts = docs.select(_identity(docs).alias("doc"), "text")
     item = F.xxhash64("item_id", "text").alias("item")
     items = materialize(benchmark.select(item, "item_id", _words().alias("words")).distinct())
-    places = _candidates(texts, _item_index(items, search), search)
+    weights = _weights(items, search)
+    places = _candidates(texts, _item_index(items, weights, search), search)
 
     margin = F.ceil(F.col("n_words") * search.slack).cast("int")
     first = F.greatest(F.col("first_word") - margin, F.lit(0))
@@ -135,7 +147,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFra
     )
     best = F.min(F.struct(-F.col("similarity"), "first_word"))["first_word"]
     return (
-        shingles.join(_weights(items, search), ["item", "shingle"])
+        shingles.join(weights, ["item", "shingle"])
         .groupBy("doc", "item", "item_id", "first_word", "total")
         .agg((F.sum("weight") / F.col("total")).alias("similarity"))
         .where(F.col("similarity") >= search.threshold)
@@ -169,14 +181,46 @@ def _keyed(windows: DataFrame, sizes: list[int], search: LeakSearch) -> DataFram
     )
 
 
-def _item_index(items: DataFrame, search: LeakSearch) -> DataFrame:
+def _intact_runs(items: DataFrame, weights: DataFrame, search: LeakSearch) -> DataFrame:
+    """(item, words, intact), where every leak of the item has `intact` of its words in a row.
+
+    Even with the heaviest shingles, a leak takes `needed` of them. Each break between two runs
+    wastes `gap` of the stretch's shingles: `width` - 1, less the words by which the runs overlap,
+    which the item must then have twice. That bounds the number of runs, and so the longest.
+    """
+    by_weight = Window.partitionBy("item").orderBy(F.desc("weight"), "shingle")
+    heavier = F.sum("weight").over(by_weight) - F.col("weight")
+    fewest = (
+        weights.withColumn("share", heavier / F.col("total"))
+        .groupBy("item")
+        .agg(F.count_if(F.col("share") < search.threshold).alias("needed"))
+    )
+    overlaps = map(_runs, range(1, search.width))
+    unrepeated = (F.size(F.array_distinct(runs)) == F.size(runs) for runs in overlaps)
+    spare = _span(search) - search.width + 1 - F.col("needed")
+    n_runs = F.floor(F.try_divide(spare, "gap")) + 1
+    in_a_row = F.greatest(F.ceil(F.col("needed") / n_runs), F.lit(1))
+    return (
+        items.where(F.size("words") >= search.width)
+        .withColumn("gap", sum((own.cast("int") for own in unrepeated), F.lit(0)))
+        .join(fewest, "item")
+        .select("item", "words", (in_a_row + search.width - 1).alias("intact"))
+    )
+
+
+def _item_index(items: DataFrame, weights: DataFrame, search: LeakSearch) -> DataFrame:
     """(key, item_size, item_print, item, n_words, offset) for each distinct window of an item."""
-    sized = items.select("item", F.size("words").alias("n_words"), "words")
-    room = F.col("n_words") - search.stride + 1
-    largest = F.array_max(F.filter(F.lit(list(search.sizes)), lambda size: size <= room))
+    ladder = sorted({search.width - search.stride + 1, *search.sizes})
+    room = F.col("intact") - search.stride + 1
+    fitting = F.array_max(F.filter(F.lit(ladder), lambda size: size <= room)).alias("fitting")
+    sized = materialize(
+        _intact_runs(items, weights, search).select(
+            "item", F.size("words").alias("n_words"), fitting, "words"
+        )
+    )
     return materialize(
-        _keyed(window_fingerprints(sized, search.sizes), list(search.sizes), search)
-        .where(F.col("size").between(F.least(largest, F.lit(search.intact_words)), largest))
+        _keyed(window_fingerprints(sized, ladder), ladder, search)
+        .where("size = fitting")
         .where("start + size <= n_words")
         .groupBy("key", "size", "fingerprint", "item", "n_words")
         .agg(F.min("start").alias("offset"))
