@@ -108,6 +108,42 @@ def test_the_few_rare_words_of_a_stock_question_are_a_leak(spark):
     assert_matches_brute_force(spark, texts, items)
 
 
+def test_insertions_that_use_up_the_slack_match_brute_force(spark):
+    # Made-up copies with words inserted, up to one more than the slack allows.
+    items = [prose(n, n) for n in range(5, 41)]
+    copies = [
+        words[:place] + ["x"] * n_added + words[place:]
+        for words in map(str.split, items)
+        for place in (len(words) // 4, len(words) // 2, 3 * len(words) // 4)
+        for n_added in range(2, 2 * math.ceil(len(words) / 8) + 2)
+    ]
+    assert_matches_brute_force(spark, at_both_parities(copies), items)
+
+
+def test_rearranged_copies_of_items_with_repeats_match_brute_force(spark):
+    # Made-up items from small vocabularies, and copies that are rotated and patched at random.
+    draw, copies = random.Random(2), []
+    items = [
+        draw.choices(prose((n, n_distinct), n_distinct).split(), k=n)
+        for n in (6, 12, 20, 33, 70)
+        for n_distinct in (2, 4, 12, 500)
+    ]
+    for words in items * 30:
+        cut = draw.randrange(len(words))
+        copy = words[cut:] + words[: cut + draw.randrange(5)]
+        for _ in range(draw.randrange(4)):
+            place = draw.randrange(len(copy))
+            copy[place:place] = draw.choice([["x"], copy[max(place - 4, 0) : place]])
+        copies.append(["y"] * draw.randrange(90) + copy + draw.choices(words, k=5))
+    assert_matches_brute_force(spark, at_both_parities(copies), list(map(" ".join, items)))
+
+
+def test_the_earliest_of_the_best_copies_gives_the_place(spark):
+    item = prose("item", 32)
+    docs = texts_of(spark, {1: f" {prose(1, 25)} ".join([edited(item, 16), item, item])})
+    assert_same_rows(find_leaks(docs, table(spark, [(7, item)], ITEMS)), [(1, 7, 1.0, 57)])
+
+
 def test_the_sample_documents_with_an_item_are_found_without_python(spark, sample_dir):
     items = queries.table(spark, sample_dir, "benchmark").collect()
     docs = queries.table(spark, sample_dir, "documents").collect()

@@ -3,8 +3,8 @@
 1. Windows slide over every document and get SimHash fingerprints. Their sizes follow the items':
    the run that any leak leaves intact is rounded down to a short ladder, so one pass serves all.
 2. An equi-join on blocks of bits finds every item window within a Hamming radius.
-3. Each hit says where the item would lie in the document. That stretch is compared with the item
-   on their real shingles, each weighted by how few items have it.
+3. Every stretch around a hit is compared with the item on their real shingles, each weighted by how
+   few items have it, and the best one counts.
 
 Words are runs of letters and digits, lower-cased, so case, spacing and punctuation hide nothing.
 """
@@ -58,9 +58,9 @@ def find_leaks(
 ) -> DataFrame:
     """From `docs` (doc_id, text) and `benchmark` (item_id, text) to a row per leaked item.
 
-    The columns are doc_id, item_id, `similarity` and `first_word`, the place of the best match.
-    Null and empty texts leak nothing. Null ids are reported as they are, repeated rows count once,
-    and equally good matches go to the earlier. Other columns are ignored.
+    The columns are doc_id, item_id, `similarity` and `first_word`, the place of the best match's
+    first shingle. Null and empty texts leak nothing. Null ids are reported as they are, repeated
+    rows count once, and equally good matches go to the earlier. Other columns are ignored.
     """
     leaks = _leaks(docs, benchmark, search)
     return leaks.select("doc.doc_id", "item_id", "similarity", "first_word")
@@ -132,30 +132,53 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFra
     weights = _weights(items, search)
     places = _candidates(texts, _item_index(items, weights, search), search)
 
-    margin = F.ceil(F.col("n_words") * search.slack).cast("int")
-    first = F.greatest(F.col("first_word") - margin, F.lit(0))
-    stretch = F.slice("words", first + 1, F.col("first_word") + F.col("n_words") + margin - first)
-    listed = F.collect_list(F.struct("item", "first_word", "n_words")).alias("places")
+    section = F.slice("words", F.col("first") + 1, F.col("span") + search.width - 1)
+    listed = F.collect_list(F.struct("item", "span", "first")).alias("places")
     shingles = (
         by_keys(texts, texts["doc"], places.select("doc"))
         .dropDuplicates(["doc"])
         .join(places.groupBy("doc").agg(listed).hint("merge"), "doc")
         .select("doc", "places", _words().alias("words"))
         .select("doc", "words", F.inline("places"))
-        .select("doc", "item", "first_word", stretch.alias("words"))
-        .select("doc", "item", "first_word", _shingles(search.width))
+        .select("doc", "item", "span", "first", section.alias("words"))
+        .select("*", F.posexplode(_runs(search.width)).alias("pos", "shingle"))
+        .select("doc", "item", "span", "shingle", (F.col("first") + F.col("pos")).alias("start"))
     )
     best = F.min(F.struct(-F.col("similarity"), "first_word"))["first_word"]
     return (
-        shingles.join(weights, ["item", "shingle"])
-        .groupBy("doc", "item", "item_id", "first_word", "total")
-        .agg((F.sum("weight") / F.col("total")).alias("similarity"))
+        _stretches(shingles.join(weights, ["item", "shingle"]), search)
         .where(F.col("similarity") >= search.threshold)
         .groupBy("doc", "item_id")
         .agg(F.max("similarity").alias("similarity"), best.alias("first_word"))
     )
 
 
+def _stretches(matches: DataFrame, search: LeakSearch) -> DataFrame:
+    """(doc, item_id, first_word, similarity) for the stretch from each matching shingle on.
+
+    No other stretch can be better than all of these. As a stretch slides along, a match enters it
+    once it is within reach and the same shingle's previous match has left, so one running sum
+    scores them all and counts no shingle twice.
+    """
+    repeats = Window.partitionBy("doc", "item", "shingle").orderBy("start")
+    within_reach = F.col("start") + search.width - F.col("span")
+    entry = F.greatest(within_reach, F.lag("start").over(repeats) + 1)
+
+    def change(place: str, leaves: bool) -> Column:
+        return F.struct(F.col(place).alias("first_word"), F.lit(leaves).alias("leaves"))
+
+    sliding = Window.partitionBy("doc", "item").orderBy("first_word", "leaves")
+    weight = F.col("weight")
+    left = F.sum(F.when(F.col("leaves"), -weight).otherwise(weight)).over(sliding)
+    return (
+        matches.withColumn("entry", entry)
+        .select("*", F.inline(F.array(change("entry", False), change("start", True))))
+        .withColumn("similarity", (left + weight) / F.col("total"))
+        .where("leaves")
+        .select("doc", "item_id", "first_word", "similarity")
+    )
+
+
 def _weights(items: DataFrame, search: LeakSearch) -> DataFrame:
     """(item, item_id, shingle, weight, total), in whole numbers so that sums are exact."""
     shingles = items.select("item", "item_id", _shingles(search.width))
@@ -182,11 +205,11 @@ def _keyed(windows: DataFrame, sizes: list[int], search: LeakSearch) -> DataFram
 
 
 def _intact_runs(items: DataFrame, weights: DataFrame, search: LeakSearch) -> DataFrame:
-    """(item, words, intact), where every leak of the item has `intact` of its words in a row.
+    """(item, words, needed, n_runs, intact): every leak has `intact` of the words in a row.
 
     Even with the heaviest shingles, a leak takes `needed` of them. Each break between two runs
     wastes `gap` of the stretch's shingles: `width` - 1, less the words by which the runs overlap,
-    which the item must then have twice. That bounds the number of runs, and so the longest.
+    which the item must then have twice. That allows `n_runs` at most, which bounds the longest.
     """
     by_weight = Window.partitionBy("item").orderBy(F.desc("weight"), "shingle")
     heavier = F.sum("weight").over(by_weight) - F.col("weight")
@@ -199,37 +222,44 @@ def _intact_runs(items: DataFrame, weights: DataFrame, search: LeakSearch) -> Da
     unrepeated = (F.size(F.array_distinct(runs)) == F.size(runs) for runs in overlaps)
     spare = _span(search) - search.width + 1 - F.col("needed")
     n_runs = F.floor(F.try_divide(spare, "gap")) + 1
-    in_a_row = F.greatest(F.ceil(F.col("needed") / n_runs), F.lit(1))
+    in_a_row = F.greatest(F.ceil(F.col("needed") / F.col("n_runs")), F.lit(1))
     return (
         items.where(F.size("words") >= search.width)
         .withColumn("gap", sum((own.cast("int") for own in unrepeated), F.lit(0)))
         .join(fewest, "item")
-        .select("item", "words", (in_a_row + search.width - 1).alias("intact"))
+        .select("item", "words", "needed", n_runs.alias("n_runs"))
+        .withColumn("intact", in_a_row + search.width - 1)
     )
 
 
 def _item_index(items: DataFrame, weights: DataFrame, search: LeakSearch) -> DataFrame:
-    """(key, item_size, item_print, item, n_words, offset) for each distinct window of an item."""
+    """(key, item_size, item_print, item, span, least_hits) for each distinct window of an item.
+
+    Every leak has `least_hits` intact windows: one for each `stride` of its shingles, but for those
+    too near the end of a run for a window to fit.
+    """
     ladder = sorted({search.width - search.stride + 1, *search.sizes})
     room = F.col("intact") - search.stride + 1
-    fitting = F.array_max(F.filter(F.lit(ladder), lambda size: size <= room)).alias("fitting")
+    fitting = F.array_max(F.filter(F.lit(ladder), lambda size: size <= room))
+    at_ends = F.col("n_runs") * (F.col("fitting") + search.stride - 1 - search.width)
+    least_hits = F.ceil((F.col("needed") - F.coalesce(at_ends, F.lit(0))) / search.stride)
     sized = materialize(
-        _intact_runs(items, weights, search).select(
-            "item", F.size("words").alias("n_words"), fitting, "words"
-        )
+        _intact_runs(items, weights, search)
+        .withColumns({"n_words": F.size("words"), "span": _span(search), "fitting": fitting})
+        .select("item", "n_words", "span", "fitting", least_hits.alias("least_hits"), "words")
     )
     return materialize(
         _keyed(window_fingerprints(sized, ladder), ladder, search)
         .where("size = fitting")
         .where("start + size <= n_words")
-        .groupBy("key", "size", "fingerprint", "item", "n_words")
-        .agg(F.min("start").alias("offset"))
+        .select("key", "size", "fingerprint", "item", "span", "least_hits")
+        .distinct()
         .withColumnsRenamed({"size": "item_size", "fingerprint": "item_print"})
     )
 
 
 def _candidates(texts: DataFrame, index: DataFrame, search: LeakSearch) -> DataFrame:
-    """(doc, item, first_word, n_words) wherever two windows lie within the radius.
+    """(doc, item, span, first) for the sections around the windows that lie within the radius.
 
     Document windows are never shuffled. The index is broadcast, in as many slices as its measured
     size needs, with one pass over the documents for each.
@@ -240,23 +270,27 @@ def _candidates(texts: DataFrame, index: DataFrame, search: LeakSearch) -> DataF
     words = texts.select("doc", _words().alias("words"))
     windows = _keyed(window_fingerprints(words, sizes, search.stride), sizes, search)
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_print")))
-    slice_of = F.pmod(F.xxhash64("key", "item", "offset"), F.lit(n_slices))
+    slice_of = F.pmod(F.xxhash64("key", "item", "item_print"), F.lit(n_slices))
 
     def search_slice(number: int) -> DataFrame:
         entries = F.broadcast(index.where(slice_of == number))
         hits = windows.join(entries, "key").where(distance <= search.radius)
-        places = hits.withColumn("first_word", F.col("start") - F.col("offset"))
-        return materialize(_merged(places, search))
+        return materialize(hits.select("doc", "item", "span", "least_hits", "start").distinct())
 
-    return _merged(reduce(DataFrame.union, map(search_slice, range(n_slices))), search)
+    return _sections(reduce(DataFrame.union, map(search_slice, range(n_slices))).distinct())
 
 
-def _merged(places: DataFrame, search: LeakSearch) -> DataFrame:
-    """One place for those within half the slack, whose stretches cover the item all the same.
+def _sections(hits: DataFrame) -> DataFrame:
+    """The `first` word of each section of `span` words that a leak can reach into.
 
-    However repetitive a text is, verifying an item then takes time in step with its length.
+    All hits of such a leak lie in that section or the two beside it. However repetitive a text is,
+    a section is read once per item, so verifying takes time in step with the text's length.
     """
-    step = F.greatest(F.floor(F.col("n_words") * search.slack / 2), F.lit(1))
-    cell = F.floor(F.col("first_word") / step).alias("cell")
-    near = places.groupBy("doc", "item", "n_words", cell)
-    return near.agg(F.min("first_word").alias("first_word")).drop("cell")
+    own, span = F.col("start") - F.col("start") % F.col("span"), F.col("span")
+    return materialize(
+        hits.withColumn("first", F.explode(F.array(own - span, own, own + span)))
+        .groupBy("doc", "item", "span", "least_hits", "first")
+        .agg(F.count("*").alias("n_hits"))
+        .where((F.col("first") >= 0) & (F.col("n_hits") >= F.col("least_hits")))
+        .select("doc", "item", "span", "first")
+    )
