@@ -2,6 +2,8 @@
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import suppress
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -12,12 +14,13 @@ pytest.register_assert_rewrite("tests.support")
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
     """A session that tries a failed task again, in a time zone with daylight saving."""
     settings = {
         "spark.master": "local[4,2]",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
+        "spark.local.dir": str(tmp_path_factory.mktemp("spark")),
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     }
     session = local_session(4, **settings)
@@ -40,6 +43,22 @@ def folder(tmp_path) -> str:
     return str(tmp_path)
 
 
+@pytest.fixture
+def shuffled_bytes(spark) -> Callable[[], int]:
+    """Tells the size of the shuffle files that the test has made so far."""
+    local = Path(spark.conf.get("spark.local.dir"))
+
+    def sizes() -> dict[Path, int]:
+        found = {}
+        for file in local.glob("*/*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                found[file] = file.stat().st_size
+        return found
+
+    before = sizes()
+    return lambda: sum(size for file, size in sizes().items() if file not in before)
+
+
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[str, object], None]]:
     """Change session settings for one test."""
