@@ -148,6 +148,21 @@ def test_recommendations_are_the_same_however_a_large_buyer_is_split(spark, conf
     assert_same_rows(recommend(bought.repartition(7), task_rows=3), whole)
 
 
+def test_long_histories_are_not_unrolled_into_candidate_rows(spark):
+    def exploded_rows(step):
+        if step.nodeName().endswith("QueryStage"):
+            return exploded_rows(step.plan())
+        own = step.longMetric("numOutputRows").value() if step.nodeName() == "Generate" else 0
+        children = step.children()
+        return own + sum(exploded_rows(children.apply(n)) for n in range(children.size()))
+
+    bought = spark.range(4000).selectExpr("string(id % 20) user_id", "string(id % 999) product_id")
+    recommended = recommend(bought)
+    assert len(recommended.collect()) == 5 * 20
+    final_plan = recommended._jdf.queryExecution().executedPlan().executedPlan()
+    assert 0 < exploded_rows(final_plan) < 1000
+
+
 def test_the_forecast_is_least_squares_also_over_broken_weeks(spark):
     first, sales = date(2024, 2, 7), np.random.default_rng(0).integers(0, 4, size=24) * 12.5
     rows = [

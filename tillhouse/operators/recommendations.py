@@ -18,6 +18,7 @@ from tillhouse.sources.scratch import materialize
 _VOTES = 10**6
 # Products that only popularity speaks for come after all those of the buyer's group.
 _AFTER_GROUP = 2**62
+_OFFERS_PER_TASK = 250_000
 
 
 def purchases(transactions: DataFrame) -> DataFrame:
@@ -43,15 +44,21 @@ def recommend(
     owned = materialize(lookup(owned, buyers, "user_id", ["place"]).withColumn("votes", votes))
 
     groups = _taste_groups(owned, passes)
-    wanted = _list_heads(buyers.join(groups, "user_id", "left"), k, task_rows)
-    favourites = wanted.join(_rankings(owned, groups), ["group", "position"])
+    ballots = materialize(lookup(owned, groups, "user_id", spread_by=["place"]))
+    # These numbers take far more room in memory than in their files, so they are never broadcast.
+    rankings = materialize(_rankings(ballots)).hint("merge")
+    members = buyers.join(groups, "user_id", "left")
+    in_group = _first_free(members, ballots.join(rankings, ["group", "place"]), k, task_rows)
+    popular = _first_free(buyers, owned.withColumnRenamed("place", "position"), k, task_rows)
+    favourites = in_group.join(rankings, ["group", "position"])
+    # Left to itself, Spark sizes tasks by the buyers' bytes, before each becomes many offers.
+    cores = bought.sparkSession.sparkContext.defaultParallelism
     orders = (
         favourites.select("user_id", "place", F.col("position").alias("order"))
-        .union(wanted.select("user_id", "position", F.col("position") + _AFTER_GROUP))
-        .union(owned.select("user_id", "place", F.lit(0)))
+        .union(popular.select("user_id", "position", F.col("position") + _AFTER_GROUP))
+        .repartition(max(cores, 2 * k * buyers.count() // _OFFERS_PER_TASK), "user_id")
         .groupBy("user_id", "place")
         .agg(F.min("order").alias("order"))
-        .where(F.col("order") > 0)
     )
     best = top_k(orders, ["user_id"], ["order"], k)
     return lookup(best, candidates, "place", ["user_id"]).select("user_id", "rank", "product_id")
@@ -93,17 +100,26 @@ def _strongest(ballots: DataFrame, key: str, weight: str) -> DataFrame:
     return materialize(sums.groupBy(key).agg(best.alias("group")))
 
 
-def _rankings(owned: DataFrame, groups: DataFrame) -> DataFrame:
+def _rankings(ballots: DataFrame) -> DataFrame:
     """(group, position, place) for every product that a group's buyers own, most votes first."""
-    ballots = lookup(owned, groups, "user_id", spread_by=["place"])
     sums = ballots.groupBy("group", "place").agg(F.sum("votes").alias("votes"))
     numbered = running_total(sums, ["group"], [F.desc("votes"), "place"], F.lit(1))
     return numbered.select("group", F.col("running").alias("position"), "place")
 
 
-def _list_heads(buyers: DataFrame, k: int, task_rows: int) -> DataFrame:
-    """For each buyer, as many first positions of a list as must hold `k` products new to them."""
-    last, start = F.col("n_owned") + k, F.col("start")
+def _first_free(buyers: DataFrame, owned: DataFrame, k: int, task_rows: int) -> DataFrame:
+    """Add, from each stretch of a list, the first `k` values of `position` that aren't `owned`.
+
+    Only the head of the list that must hold `k` products new to the buyer is looked at.
+    """
+    last, start, position = F.col("n_owned") + k, F.col("start"), F.col("position")
     stretches = buyers.withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(task_rows))))
-    position = F.explode(F.sequence(start, F.least(start + task_rows - 1, last))).alias("position")
-    return stretches.repartition("user_id", "start").select("user_id", "group", position)
+    taken = (
+        owned.where(position <= last)
+        .groupBy("user_id", (position - (position - 1) % task_rows).alias("start"))
+        .agg(F.collect_list(position).alias("taken"))
+    )
+    stretch = F.sequence(start, F.least(start + task_rows - 1, last))
+    free = F.slice(F.array_except(stretch, F.coalesce("taken", F.array())), 1, k)
+    known = stretches.join(taken.hint("merge"), ["user_id", "start"], "left")
+    return known.select(*buyers.columns, F.explode(free).alias("position"))
