@@ -12,6 +12,7 @@ from tillhouse.models.clients import offline_embedding_client
 from tillhouse.operators.answering import retrieve
 from tillhouse.operators.indexing import build_index
 from tillhouse.search import kernel
+from tillhouse.search.diverse import with_diverse_nearest
 from tillhouse.search.exact import ranked_hits, with_nearest
 from tillhouse.search.index import BLOCK_BYTES_SETTING
 from tillhouse.search.postings import visits_by_position
@@ -78,3 +79,15 @@ def test_an_entry_that_shares_many_positions_or_none_is_found_once(k):
         return visits_by_position(asked, entries.astype(np.float32), reach, k)
 
     assert_nearest(kernel.Block(queries, entries, plan=plan), k)
+
+
+def test_alike_questions_share_their_candidates_vectors(spark, configure, shuffled_bytes):
+    centres = 10 * np.eye(DIMENSION, dtype="f4")
+    entries = ENTRIES + centres[np.arange(len(ENTRIES)) % 40]
+    asked = QUESTIONS + centres[np.arange(len(QUESTIONS)) % 40]
+    questions = vectors_of(spark, [*asked, asked[0], None])
+    expected = with_diverse_nearest(questions, index_of(spark, entries, DIMENSION)).collect()
+
+    configure(BLOCK_BYTES_SETTING, 1000 * 8 * DIMENSION)
+    assert_same_rows(with_diverse_nearest(questions, index_of(spark, entries, DIMENSION)), expected)
+    assert 0 < shuffled_bytes() < entries.nbytes + 20 * asked.nbytes
