@@ -6,14 +6,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, index_of, texts_of, vectors_of
+from tests.support import all_distances, assert_same_rows, index_of, texts_of, vectors_of
 from tests.test_search import true_hits
 from tillhouse.models.clients import offline_embedding_client
 from tillhouse.operators.answering import retrieve
 from tillhouse.operators.indexing import build_index
 from tillhouse.search import kernel
 from tillhouse.search.diverse import with_diverse_nearest
-from tillhouse.search.exact import ranked_hits, with_nearest
+from tillhouse.search.exact import pairs_within, ranked_hits, with_nearest
 from tillhouse.search.index import BLOCK_BYTES_SETTING
 from tillhouse.search.postings import visits_by_position
 from tillhouse.search.screening import screened
@@ -91,3 +91,11 @@ def test_alike_questions_share_their_candidates_vectors(spark, configure, shuffl
     configure(BLOCK_BYTES_SETTING, 1000 * 8 * DIMENSION)
     assert_same_rows(with_diverse_nearest(questions, index_of(spark, entries, DIMENSION)), expected)
     assert 0 < shuffled_bytes() < entries.nbytes + 20 * asked.nbytes
+
+
+def test_a_search_by_radius_shuffles_less_than_its_index(spark, small_blocks, shuffled_bytes):
+    pairs = pairs_within(vectors_of(spark, QUESTIONS), index_of(spark, ENTRIES, DIMENSION), 7.0)
+    distances = all_distances(QUESTIONS, ENTRIES)
+    inside = np.argwhere(distances <= 7.0).tolist()
+    assert_same_rows(pairs, [(one, other, float(distances[one, other])) for one, other in inside])
+    assert inside and 0 < shuffled_bytes() < ENTRIES.nbytes
