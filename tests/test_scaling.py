@@ -15,6 +15,7 @@ from tillhouse.operators.messages import decode
 from tillhouse.operators.quality import unusual_prices
 from tillhouse.operators.sales import best_sellers, total_sales
 from tillhouse.operators.skew import lookup, running_total
+from tillhouse.plans.layers import rebuild_silver
 from tillhouse.queries.inputs import Inputs
 from tillhouse.sources.tables import overwrite_table, read_table
 from tillhouse.sources.topics import FolderTopic
@@ -53,6 +54,21 @@ def test_a_busy_date_is_written_by_many_tasks_and_a_quiet_one_by_one(
     assert n_files["date=2024-03-01"] > 1 and n_files["date=2024-03-02"] == 1
 
 
+def test_a_rebuild_shuffles_only_the_rows_of_scattered_dates(spark, folder, shuffled_bytes):
+    sold = spark.range(0, 48_000, 1, 4).selectExpr(
+        "md5(string(id)) AS user_id",
+        "if(id % 100 = 0, '2024-02-01', concat('2024-03-0', 1 + id DIV 12000)) AS timestamp",
+    )
+    bronze = sold.crossJoin(bronze_of(spark, [sale()]).drop(*sold.columns))
+    overwrite_table(bronze, f"{folder}/bronze")
+    rebuild_silver(spark, f"{folder}/bronze", f"{folder}/silver")
+    assert 0 < shuffled_bytes() < 32 * 48_000 / 10
+    n_files = Counter(file.parent for file in Path(folder).glob("silver/date=*/*.parquet"))
+    assert list(n_files.values()) == [1] * 5
+    expected = to_silver(bronze)
+    assert_same_rows(read_table(spark, f"{folder}/silver").select(*expected.columns), expected)
+
+
 def test_cleaning_is_pushed_to_the_scan(spark, sample_dir):
     plan = plan_of(Inputs(spark, sample_dir).silver())
     assert "IsNotNull(user_id)" in plan and "Exchange" not in plan and "Python" not in plan
