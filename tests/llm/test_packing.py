@@ -9,7 +9,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -59,6 +59,7 @@ def count_gapless_sequences(rows: list, capacity: int) -> int:
 @pytest.mark.parametrize("name", [queries.TOKENIZER_FILE, "word_bpe_49k.json"])
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1, max_size=4))
+@example(texts=["\n\n", "a"])
 def test_encoding_by_word_gives_the_tokenizers_ids(name, texts):
     encoder, tokenizer = encoders(name)
     ids, bounds = encoder.encode(pa.array(["skipped ", *texts])[1:])

@@ -141,6 +141,8 @@ def _cut_into_words(texts: pa.StringArray) -> tuple[pa.Array, np.ndarray]:
     for space in _SPACES:
         places = np.flatnonzero(content[:-1] == space)
         is_cut[places] = ~_MAY_START_SPACE[content[places + 1]]
+    # What follows a text's last byte belongs to the next text, so no word starts there.
+    is_cut[bounds[1:] - bounds[0] - 1] = False
     for stop in _STOPS:
         places = np.flatnonzero(content == stop)
         is_cut[places] = _IS_LETTER[content[places - 1]]
