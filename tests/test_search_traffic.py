@@ -1,11 +1,34 @@
 """How often vectors, hits and texts are shuffled or stored when the index isn't broadcast."""
 
+from collections.abc import Callable
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
+import pytest
 
-from tests.support import index_of, vectors_of
+from tests.support import assert_same_rows, index_of, vectors_of
+from tests.test_search import true_hits
 from tillhouse.search import blocks
-from tillhouse.search.exact import usable_questions
+from tillhouse.search.exact import ranked_hits, usable_questions, with_nearest
 from tillhouse.search.index import BLOCK_BYTES_SETTING
+from tillhouse.sources.scratch import scratch_folder, scratch_scope
+
+DIMENSION = 64
+VECTORS = np.random.default_rng(1).random((1000, DIMENSION), "f4")
+
+
+@pytest.fixture
+def small_blocks(configure):
+    configure(BLOCK_BYTES_SETTING, 200 * 8 * DIMENSION)
+
+
+@pytest.fixture
+def stored_bytes(spark) -> Callable[[], int]:
+    """Tells the size of the scratch tables that the test has made so far."""
+    shared = Path(urlparse(scratch_folder(spark)).path).parent
+    before = set(shared.rglob("*.parquet"))
+    return lambda: sum(file.stat().st_size for file in set(shared.rglob("*.parquet")) - before)
 
 
 def test_a_question_sends_its_hits_once_however_many_blocks_there_are(spark, configure):
@@ -15,3 +38,18 @@ def test_a_question_sends_its_hits_once_however_many_blocks_there_are(spark, con
     pairs = blocks.nearest_by_block(questions, index, 4).collect()
     expected = [(n, 30 * n + step) for n in range(8) for step in range(4)]
     assert sorted(pair[:2] for pair in pairs) == expected
+
+
+def assert_finds_nearest(spark, index, asked):
+    found = ranked_hits(with_nearest(vectors_of(spark, asked), index))
+    assert_same_rows(found, true_hits(asked, VECTORS, 4))
+
+
+def test_stored_blocks_serve_later_searches_until_removed(spark, small_blocks, stored_bytes):
+    index = index_of(spark, VECTORS, DIMENSION)
+    with scratch_scope():
+        assert_finds_nearest(spark, index, VECTORS[:20])
+        after_first = stored_bytes()
+        assert_finds_nearest(spark, index, VECTORS[20:40])
+        assert stored_bytes() - after_first < VECTORS.nbytes / 2 < after_first
+    assert_finds_nearest(spark, index, VECTORS[:20])
