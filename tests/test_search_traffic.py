@@ -7,8 +7,9 @@ from urllib.parse import urlparse
 import numpy as np
 import pytest
 
-from tests.support import assert_same_rows, index_of, vectors_of
+from tests.support import assert_same_rows, index_of, requests_of, vectors_of
 from tests.test_search import true_hits
+from tillhouse.plans.answers import answer_embedded_requests
 from tillhouse.search import blocks
 from tillhouse.search.exact import ranked_hits, usable_questions, with_nearest
 from tillhouse.search.index import BLOCK_BYTES_SETTING
@@ -53,3 +54,15 @@ def test_stored_blocks_serve_later_searches_until_removed(spark, small_blocks, s
         assert_finds_nearest(spark, index, VECTORS[20:40])
         assert stored_bytes() - after_first < VECTORS.nbytes / 2 < after_first
     assert_finds_nearest(spark, index, VECTORS[:20])
+
+
+def test_answering_shuffles_no_vector_to_meet_its_hits(spark, folder, configure, shuffled_bytes):
+    configure(BLOCK_BYTES_SETTING, 40 * 8 * 640)
+    wide = VECTORS.reshape(100, 640)
+    requests, index = requests_of(spark, ["why"] * 101), index_of(spark, wide, 640)
+    vectors = vectors_of(spark, wide).hint("broadcast")
+    answered = answer_embedded_requests(requests, vectors, index, f"{folder}/answers", k=1)
+    good = answered.where("status != 'embed_failed'").select("request_id", "answer")
+    assert_same_rows(good, [(n, str(n)) for n in range(100)])
+    # Once to drop equal vectors, and once into slices.
+    assert 0 < shuffled_bytes() < 2.7 * wide.nbytes
