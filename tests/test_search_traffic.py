@@ -1,5 +1,6 @@
 """How often vectors, hits and texts are shuffled or stored when the index isn't broadcast."""
 
+import string
 from collections.abc import Callable
 from pathlib import Path
 from urllib.parse import urlparse
@@ -7,9 +8,10 @@ from urllib.parse import urlparse
 import numpy as np
 import pytest
 
-from tests.support import assert_same_rows, index_of, requests_of, vectors_of
+from tests.support import assert_same_rows, index_of, requests_of, table, vectors_of
 from tests.test_search import true_hits
 from tillhouse.plans.answers import answer_embedded_requests
+from tillhouse.queries import answers
 from tillhouse.search import blocks
 from tillhouse.search.exact import ranked_hits, usable_questions, with_nearest
 from tillhouse.search.index import BLOCK_BYTES_SETTING
@@ -18,6 +20,28 @@ from tillhouse.sources.scratch import scratch_folder, scratch_scope
 DIMENSION = 64
 VECTORS = np.random.default_rng(1).random((1000, DIMENSION), "f4")
 
+# Made up for these tests: four notes per question, padded with signs that don't compress.
+QUESTIONS = [f"a{n} b{n} c{n} d{n}" for n in range(250)]
+PADDING = np.random.default_rng(2).choice(list(string.punctuation), (1000, 1500))
+NOTES = [QUESTIONS[n // 4] + "".join(signs) for n, signs in enumerate(PADDING)]
+
+
+@pytest.fixture(scope="module")
+def shop(spark, tmp_path_factory) -> str:
+    """A folder of input tables in which every note is a hit of exactly one question."""
+    folder = tmp_path_factory.mktemp("shop")
+    rows = ((n, note, VECTORS[n // 4]) for n, note in enumerate(NOTES))
+    entries = table(spark, rows, "doc_id long, text string, embedding array<float>")
+    tables = {
+        "query_requests": requests_of(spark, QUESTIONS),
+        "question_vectors": vectors_of(spark, VECTORS[: len(QUESTIONS)]),
+        "saved_index": entries,
+        "index_texts": entries.drop("embedding"),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
 
 @pytest.fixture
 def small_blocks(configure):
@@ -66,3 +90,18 @@ def test_answering_shuffles_no_vector_to_meet_its_hits(spark, folder, configure,
     assert_same_rows(good, [(n, str(n)) for n in range(100)])
     # Once to drop equal vectors, and once into slices.
     assert 0 < shuffled_bytes() < 2.7 * wide.nbytes
+
+
+# Texts travel to their hits, on to their questions, and then to a hosted model's tasks.
+TEXT_SHUFFLES = {
+    answers.answer_health: 3,
+}
+
+
+@pytest.mark.parametrize("query", TEXT_SHUFFLES, ids=lambda query: query.__name__)
+def test_texts_go_straight_from_hits_to_questions(spark, shop, configure, request, query):
+    expected = query(spark, shop).collect()
+    shuffled_bytes = request.getfixturevalue("shuffled_bytes")
+    configure(BLOCK_BYTES_SETTING, 500 * 8 * DIMENSION)
+    assert_same_rows(query(spark, shop), expected)
+    assert 0 < shuffled_bytes() < (TEXT_SHUFFLES[query] + 0.7) * PADDING.size
