@@ -95,6 +95,7 @@ def test_answering_shuffles_no_vector_to_meet_its_hits(spark, folder, configure,
 # Texts travel to their hits, on to their questions, and then to a hosted model's tasks.
 TEXT_SHUFFLES = {
     answers.answer_health: 3,
+    answers.answer_with_model: 3,
 }
 
 
