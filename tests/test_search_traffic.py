@@ -96,6 +96,7 @@ def test_answering_shuffles_no_vector_to_meet_its_hits(spark, folder, configure,
 TEXT_SHUFFLES = {
     answers.answer_health: 3,
     answers.answer_with_model: 3,
+    answers.build_prompts: 2,
 }
 
 
