@@ -97,6 +97,7 @@ TEXT_SHUFFLES = {
     answers.answer_health: 3,
     answers.answer_with_model: 3,
     answers.build_prompts: 2,
+    answers.context_within_budget: 2,
 }
 
 
