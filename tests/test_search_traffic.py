@@ -11,7 +11,7 @@ import pytest
 from tests.support import assert_same_rows, index_of, requests_of, table, vectors_of
 from tests.test_search import true_hits
 from tillhouse.plans.answers import answer_embedded_requests
-from tillhouse.queries import answers
+from tillhouse.queries import answers, retrieval
 from tillhouse.search import blocks
 from tillhouse.search.exact import ranked_hits, usable_questions, with_nearest
 from tillhouse.search.index import BLOCK_BYTES_SETTING
@@ -108,3 +108,13 @@ def test_texts_go_straight_from_hits_to_questions(spark, shop, configure, reques
     configure(BLOCK_BYTES_SETTING, 500 * 8 * DIMENSION)
     assert_same_rows(query(spark, shop), expected)
     assert 0 < shuffled_bytes() < (TEXT_SHUFFLES[query] + 0.7) * PADDING.size
+
+
+def test_coverage_stores_the_questions_vectors_once(spark, folder, configure, stored_bytes):
+    vectors_of(spark, [*VECTORS, None, [1.0]]).write.parquet(f"{folder}/question_vectors.parquet")
+    entries = index_of(spark, [VECTORS[n % 2] for n in range(300)], DIMENSION).entries
+    entries.write.parquet(f"{folder}/saved_index.parquet")
+    expected = retrieval.retrieval_coverage(spark, folder).collect()
+    configure(BLOCK_BYTES_SETTING, 250 * 8 * DIMENSION)
+    assert_same_rows(retrieval.retrieval_coverage(spark, folder), expected)
+    assert VECTORS.nbytes < stored_bytes() < 2 * VECTORS.nbytes
