@@ -8,7 +8,7 @@ from urllib.parse import urlparse
 import numpy as np
 import pytest
 
-from tests.support import assert_same_rows, index_of, requests_of, table, vectors_of
+from tests.support import assert_same_rows, index_of, plan_of, requests_of, table, vectors_of
 from tests.test_search import true_hits
 from tillhouse.plans.answers import answer_embedded_requests
 from tillhouse.queries import answers, retrieval
@@ -118,3 +118,13 @@ def test_coverage_stores_the_questions_vectors_once(spark, folder, configure, st
     configure(BLOCK_BYTES_SETTING, 250 * 8 * DIMENSION)
     assert_same_rows(retrieval.retrieval_coverage(spark, folder), expected)
     assert VECTORS.nbytes < stored_bytes() < 2 * VECTORS.nbytes
+
+
+@pytest.mark.parametrize(("n_questions", "ranked_again"), [(20, True), (800, False)])
+def test_only_hits_from_several_parts_are_ranked_again(
+    spark, small_blocks, n_questions, ranked_again
+):
+    asked, entries = VECTORS[:n_questions], np.tile(VECTORS[:300], (3, 1))
+    hits = ranked_hits(with_nearest(vectors_of(spark, asked), index_of(spark, entries, DIMENSION)))
+    assert ("Window" in plan_of(hits)) == ranked_again
+    assert_same_rows(hits, true_hits(asked, entries, 4))
