@@ -10,6 +10,7 @@ import pytest
 
 from tests.support import assert_same_rows, index_of, plan_of, requests_of, table, vectors_of
 from tests.test_search import true_hits
+from tillhouse.models.embedders import WeightedEmbedder
 from tillhouse.plans.answers import answer_embedded_requests
 from tillhouse.queries import answers, retrieval
 from tillhouse.search import blocks
@@ -128,3 +129,20 @@ def test_only_hits_from_several_parts_are_ranked_again(
     hits = ranked_hits(with_nearest(vectors_of(spark, asked), index_of(spark, entries, DIMENSION)))
     assert ("Window" in plan_of(hits)) == ranked_again
     assert_same_rows(hits, true_hits(asked, entries, 4))
+
+
+def wordy_texts(n_texts):
+    """Texts of 200 words, made up for the tests."""
+    drawn = np.random.default_rng(3).integers(500, size=(n_texts, 200))
+    return [" ".join(f"w{n}" for n in words) for words in drawn]
+
+
+def test_weighing_shuffles_texts_but_not_their_words(spark, request):
+    texts = wordy_texts(500)
+    rows = table(spark, enumerate(texts), "doc_id long, text string")
+    embedder = WeightedEmbedder.fit(rows)
+    shuffled_bytes = request.getfixturevalue("shuffled_bytes")
+    embedded = embedder.embed(rows, "text", "doc_id").collect()
+    lengths = [sum(term.weight**2 for term in row.embedding) for row in embedded]
+    assert lengths == pytest.approx([1] * len(texts))
+    assert 0 < shuffled_bytes() < 2 * sum(map(len, texts))
