@@ -11,7 +11,8 @@ import pytest
 from tests.support import assert_same_rows, index_of, plan_of, requests_of, table, vectors_of
 from tests.test_search import true_hits
 from tillhouse.models.embedders import WeightedEmbedder
-from tillhouse.plans.answers import answer_embedded_requests
+from tillhouse.plans.answers import Answerer, answer_embedded_requests
+from tillhouse.plans.indexes import replace_index
 from tillhouse.queries import answers, retrieval
 from tillhouse.search import blocks
 from tillhouse.search.exact import ranked_hits, usable_questions, with_nearest
@@ -146,3 +147,13 @@ def test_weighing_shuffles_texts_but_not_their_words(spark, request):
     lengths = [sum(term.weight**2 for term in row.embedding) for row in embedded]
     assert lengths == pytest.approx([1] * len(texts))
     assert 0 < shuffled_bytes() < 2 * sum(map(len, texts))
+
+
+def test_an_answerer_is_done_with_the_vectors_after_its_search(spark, folder, small_blocks):
+    texts = list(enumerate(wordy_texts(40)))
+    replace_index(table(spark, texts, "doc_id long, text string"), f"{folder}/index")
+    questions = table(spark, texts, "request_id long, question string")
+    answered = Answerer(f"{folder}/index", k=1).answer(questions)
+    assert "embedding" not in plan_of(answered)
+    assert set(answered.columns) == {*questions.columns, "status", "answer", "error", "sources"}
+    assert_same_rows(answered.select("request_id", "answer"), texts)
