@@ -100,6 +100,7 @@ TEXT_SHUFFLES = {
     answers.answer_with_model: 3,
     answers.build_prompts: 2,
     answers.context_within_budget: 2,
+    retrieval.retrieve_top_k: 2,
 }
 
 
