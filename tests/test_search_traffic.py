@@ -3,6 +3,7 @@
 import string
 from collections.abc import Callable
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import numpy as np
@@ -11,6 +12,7 @@ import pytest
 from tests.support import assert_same_rows, index_of, plan_of, requests_of, table, vectors_of
 from tests.test_search import true_hits
 from tillhouse.models.embedders import WeightedEmbedder
+from tillhouse.models.generators import ContextGenerator
 from tillhouse.plans.answers import Answerer, answer_embedded_requests
 from tillhouse.plans.indexes import replace_index
 from tillhouse.queries import answers, retrieval
@@ -87,7 +89,9 @@ def test_answering_shuffles_no_vector_to_meet_its_hits(spark, folder, configure,
     wide = VECTORS.reshape(100, 640)
     requests, index = requests_of(spark, ["why"] * 101), index_of(spark, wide, 640)
     vectors = vectors_of(spark, wide).hint("broadcast")
-    answered = answer_embedded_requests(requests, vectors, index, f"{folder}/answers", k=1)
+    model = Mock(wraps=ContextGenerator())
+    answered = answer_embedded_requests(requests, vectors, index, f"{folder}/answers", model, k=1)
+    assert "embedding" not in plan_of(*model.generate.call_args.args)
     good = answered.where("status != 'embed_failed'").select("request_id", "answer")
     assert_same_rows(good, [(n, str(n)) for n in range(100)])
     # Once to drop equal vectors, and once into slices.
